@@ -39,8 +39,6 @@ def with_margins(
         .selectExpr("is_pooled", segment, "margin", "n_total AS n_calibration")
     )
     own = lookup_join(claims, margins.where("NOT is_pooled").drop("is_pooled"), [segment])
-    pooled = margins.where("is_pooled").first()
-    if pooled is None:
-        return own
+    pooled = margins.where("is_pooled").first() or {"margin": None, "n_calibration": 0}
     names = ("margin", "n_calibration")
     return own.withColumns({name: F.coalesce(name, F.lit(pooled[name])) for name in names})

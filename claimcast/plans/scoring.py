@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimcast import schema
 from claimcast.functions.gaps import first_gap
@@ -93,4 +92,4 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     calibration = model.score(inputs.complete_labelled(spark, data_dir))
     scored = model.score(inputs.complete_scoring(spark, data_dir), "loss")
     ranged = with_margins(scored.select("id", schema.SEGMENT, "loss"), calibration, schema.SEGMENT)
-    return ranged.select("id", "loss", "margin", F.col("n_calibration").cast("bigint"))
+    return ranged.select("id", "loss", "margin", "n_calibration")
