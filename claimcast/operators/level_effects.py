@@ -115,7 +115,8 @@ def _solve(rows: DataFrame, design: _Design, penalty: np.ndarray) -> np.ndarray:
     if dense.all():
         return np.linalg.solve(gram, target)
 
-    inverse = np.linalg.inv(gram)
+    # Not ``inv``: some OpenBLAS builds deadlock in it once the process has forked to start the JVM.
+    inverse = np.linalg.pinv(gram, hermitian=True)
     intercept_only = np.append(np.zeros(design.n_unknowns - 1), 1.0)
     frequency = _gradient(rows, design, intercept_only, with_label=False)
 

@@ -48,8 +48,9 @@ class Forest:
             maxBins=self.max_bins,
             seed=self.seed,
             featureSubsetStrategy="onethird",
-            # Otherwise every pass sends the whole growing forest to every task.
+            # Without these two, every pass sends the whole growing forest to every task.
             cacheNodeIds=True,
+            checkpointInterval=3,
         )
 
     @property
@@ -74,6 +75,8 @@ class Boosting:
             maxBins=self.max_bins,
             stepSize=self.step_size,
             seed=self.seed,
+            # Otherwise every task carries all earlier trees in the lineage of the residuals.
+            checkpointInterval=1,
         )
 
     @property

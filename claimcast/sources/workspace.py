@@ -14,12 +14,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimcast-"))
-    return context.getCheckpointDir()
+    if not configured:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        configured = tempfile.mkdtemp(prefix="claimcast-")
+    if not context.getCheckpointDir():
+        # MLlib looks for the folder on the context, which misses a setting made after its start.
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
