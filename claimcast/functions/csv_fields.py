@@ -9,17 +9,18 @@ from __future__ import annotations
 _INTEGER = r"r'\A[+-]?[0-9]++\z'"
 _DECIMAL = r"r'\A(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN)\z'"
 
-# One field with its comma. The group leaves out enclosing quotes; a stray quote is ordinary text.
+# One field with its comma: the opening quote, if any, and the text. A stray quote is ordinary text.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
-_FIELD = rf"""r'\G(?:"(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'"""
+_FIELD = rf"""r'\G("(?={_QUOTED_TEXT}",))?+((?<="){_QUOTED_TEXT}|[^,]*+)"?,'"""
 
 
 def split_fields(line: str) -> str:
     """The untrimmed fields of a line. Enclosing quotes are removed and protect commas."""
-    quoted_fields = f"regexp_extract_all(concat({line}, ','), {_FIELD}, 1)"
+    quotes, fields = (f"regexp_extract_all(concat({line}, ','), {_FIELD}, {n})" for n in (1, 2))
+    unescaped = """(field, quote) -> IF(quote = '', field, replace(field, '""', '"'))"""
     return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                    WHEN NOT contains({line}, '""') THEN {quoted_fields}
-                    ELSE transform({quoted_fields}, part -> replace(part, '""', '"')) END"""
+                    WHEN NOT contains({line}, '""') THEN {fields}
+                    ELSE zip_with({fields}, {quotes}, {unescaped}) END"""
 
 
 def _starts_like_number(field: str) -> str:

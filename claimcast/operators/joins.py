@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,10 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A key with more rows than this is split over several tasks.
 ROWS_PER_SALT = 1_000_000
 
+# Bounds the broadcast list of hot keys. Any further key has under 0.001% of the rows and is joined
+# without salt.
+MAX_HOT_KEYS = 100_000
+
 
 def _value_bytes(value: str, data_type: T.DataType) -> str:
     """SQL for the memory that a value takes in a broadcast row."""
@@ -31,33 +35,29 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def salted_join(
-    facts: DataFrame, partners: DataFrame, on: list[str], how: str, rows_per_salt: int
-) -> DataFrame:
-    """An inner or left join that splits the hot keys of ``facts`` and copies only their partners.
+def _salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """A shuffle join that splits the hot keys of ``facts`` and copies only their partners.
 
     The salt is the number of the input partition. That separates even identical rows and, unlike a
     random number, comes out the same when a task is retried.
     """
-    hot_keys = (
-        facts.groupBy(*on)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_n_salts"))
+    key_hash = F.xxhash64(*(F.col(quoted(key)).cast(facts.schema[key].dataType) for key in on))
+    hot_keys = stage(
+        facts.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
+        .orderBy(F.desc("_n_salts"))
+        .limit(MAX_HOT_KEYS)
     )
-    hot_keys = stage(hot_keys)
-    if measure_bytes(hot_keys) <= MAX_BROADCAST_BYTES:
-        hot_keys = F.broadcast(hot_keys)
+
+    def with_salt(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    has_null_key = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in on))
-    partition = F.spark_partition_id()
-    salt = F.when(has_null_key, partition).otherwise(F.pmod(partition, n_salts))
-    salted = facts.join(hot_keys, on, "left").withColumn("_salt", salt).drop("_n_salts")
-    copied = (
-        partners.join(hot_keys, on, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        .drop("_n_salts")
-    )
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    salted = with_salt(facts, F.spark_partition_id() % n_salts)
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
 def lookup_join(
@@ -76,4 +76,4 @@ def lookup_join(
     if facts.isStreaming:
         # A stream cannot be searched for hot keys beforehand; its batch size bounds them instead.
         return facts.join(lookup, on, "left")
-    return salted_join(facts, lookup, on, "left", ROWS_PER_SALT)
+    return _salted_left_join(facts, lookup, on)

@@ -122,8 +122,9 @@ class TreeSearch:
         self._spark = claims.sparkSession
         self._keep_predictions = keep_predictions
         self.features = features
-        self.rows = stage(features.assemble(claims).select("id", "fold", "features", "label"))
-        checksum = F.sum(F.hash("id", "features", "label"))
+        rows = features.assemble(claims).select("id", "fold", "features", "label")
+        self.rows = stage(rows).withColumn("features_hash", F.xxhash64("features"))
+        checksum = F.sum(F.hash("id", "features_hash", "label"))
         folds = sorted(map(tuple, self.rows.groupBy("fold").agg(F.count("*"), checksum).collect()))
         if not folds:
             raise NoTrainingRowsError("there are no complete labelled claims to cross-validate")
@@ -146,10 +147,7 @@ class TreeSearch:
         n_rows = sum(self._fold_sizes.values()) - self._fold_sizes[fold]
         fit = fit_vectors(vectors.where(F.col("fold") != fold), n_rows, self.features, largest)
         held_out = fit.predict_as(vectors.where(F.col("fold") == fold), variants).selectExpr(
-            "id",
-            "xxhash64(features) AS features_hash",
-            "label",
-            "posexplode(predictions) AS (variant, prediction)",
+            "id", "features_hash", "label", "posexplode(predictions) AS (variant, prediction)"
         )
         if self._keep_predictions:
             held_out = stage(held_out)

@@ -16,6 +16,8 @@ from claimcast.sources import files
 
 _MARKER = "_PUBLISHED"
 
+SNAPSHOT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -75,21 +77,20 @@ class MergedTable:
 
     Most versions store only their changes, and readers fold them into the last snapshot with
     ``merge``, which must give the same result however the rows are batched: the newest row per
-    key, say, or sums per key. Every ``snapshot_every``-th version stores the whole table.
+    key, say, or sums per key. Every ``SNAPSHOT_EVERY``-th version stores the whole table.
     """
 
     versions: Versions
     name: str
     merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 32
 
     def _since_snapshot(self, version: int) -> DataFrame:
-        snapshot = version - version % self.snapshot_every
+        snapshot = version - version % SNAPSHOT_EVERY
         return self.versions.read_appended(self.name, range(snapshot, version + 1))
 
     def write(self, version: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a version and return what was stored."""
-        if version and version % self.snapshot_every == 0:
+        if version and version % SNAPSHOT_EVERY == 0:
             changes = self._since_snapshot(version - 1).unionByName(changes)
         return self.versions.write(version, self.name, self.merge(changes))
 

@@ -82,7 +82,8 @@ class FileScoring(StreamJob):
         )
 
         def write(batch: DataFrame, version: int) -> None:
-            paths = [escape_glob(path) for (path,) in batch.collect()]
+            # The file source lists files twice if another name in the batch looks like a pattern.
+            paths = sorted({escape_glob(path) for (path,) in batch.collect()})
             self._write(number_lines(self.spark, paths), model, version)
 
         self._consume(listing.select("path"), write)

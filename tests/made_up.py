@@ -166,6 +166,12 @@ def delivered_files(rng: random.Random) -> dict[str, list[str]]:
     return files
 
 
+def deliver(files: dict[str, list[str]], folder: Path) -> None:
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
 def _file_lines(rng: random.Random) -> pa.Table:
     rows = [
         {"file_name": file_name, "line_no": line_no, "line_text": text}
