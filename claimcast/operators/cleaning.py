@@ -1,4 +1,4 @@
-"""Drop incomplete claims, and account for what is dropped."""
+"""Deal with gaps and repeats: drop incomplete claims, account for them, or fill them in."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.functions.gaps import finite_sql, gap_sql, is_floating
-from claimcast.functions.sqltext import array_of, quoted
+from claimcast.errors import NoTrainingRowsError
+from claimcast.functions.gaps import finite_sql, gap_sql, is_finite, is_floating
+from claimcast.functions.sqltext import array_of, literal, quoted, sum_of
+from claimcast.operators.levels import count_levels
+from claimcast.schema import input_columns, is_categorical
 from claimcast.sources.tables import small_table
 
 
@@ -52,3 +55,51 @@ def count_gaps(table: DataFrame) -> DataFrame:
         "column_name string, n_rows bigint, n_dropped bigint, n_missing bigint, "
         "n_only_missing bigint",
     )
+
+
+def fill_gaps(claims: DataFrame, examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill gaps with the most frequent level or the mean of the complete ``examples``.
+
+    ``n_filled`` counts the gaps that a row had in ``columns``. Of equally frequent levels, the
+    first in byte order is taken.
+    """
+    categoricals = list(filter(is_categorical, columns))
+    measures = [name for name in columns if name not in categoricals]
+    n_examples, *means = examples.agg(F.count("*"), *(F.avg(quoted(m)) for m in measures)).first()
+    if not n_examples:
+        raise NoTrainingRowsError("there are no complete claims to take typical values from")
+    commonest = F.min_by("level_code", F.struct(-F.col("frequency"), "level_code"))
+    modes = count_levels(examples, categoricals).groupBy("column_name").agg(commonest)
+    typical = dict(modes.collect()) | dict(zip(measures, means))
+    gaps = {field.name: gap_sql(field) for field in claims.schema if field.name in typical}
+    filled = {
+        name: F.expr(f"IF({gap}, {literal(typical[name])}, {quoted(name)})")
+        for name, gap in gaps.items()
+    }
+    n_filled = F.expr(sum_of([f"int({gap})" for gap in gaps.values()]))
+    return claims.withColumns({**filled, "n_filled": n_filled})
+
+
+def find_repeated_ids(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
+    """The ids with several rows: in which tables, in how many versions and with what losses.
+
+    A version is a distinct combination of input values. Only its digest is shuffled.
+    """
+    inputs = ", ".join(map(quoted, input_columns(labelled)))
+    version = f"unhex(sha2(to_json(struct({inputs})), 256)) AS version"
+    rows = labelled.selectExpr("id", version, "true AS is_labelled", "loss").unionByName(
+        scoring.selectExpr("id", version, "false AS is_labelled"), allowMissingColumns=True
+    )
+    loss = F.when(is_finite("loss"), F.col("loss"))
+    return (
+        rows.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(
+            F.expr("count_if(is_labelled) AS n_labelled"),
+            F.expr("count_if(NOT is_labelled) AS n_scoring"),
+            F.count_distinct("version").alias("n_versions"),
+            F.min(loss).alias("min_loss"),
+            F.max(loss).alias("max_loss"),
+        )
+        .where("n_labelled + n_scoring > 1")
+    )

@@ -6,6 +6,7 @@ For squared error the best subset of levels is a leading run of the levels order
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,14 +20,16 @@ from claimcast.sources.tables import small_table
 from claimcast.sources.workspace import stage
 
 
-def best_cuts(cells: DataFrame, by: Sequence[str], min_side: int = 1) -> DataFrame:
+def best_cuts(
+    cells: DataFrame, by: Sequence[str], min_side: int = 1, largest_group: float = math.inf
+) -> DataFrame:
     """The cut that removes the most squared error in each group of cells.
 
     A cell is a value or level with ``n`` rows whose labels sum to ``total``; cells are ordered by
     ``position`` and ``level_code``. The result has ``n_cells``, the ``gain`` (null if no cut leaves
     ``min_side`` rows on both sides), the last cell on the left and its running totals.
     """
-    summed = running_totals(cells, by, ["position", "level_code"], ["n", "total"])
+    summed = running_totals(cells, by, ["position", "level_code"], ["n", "total"], largest_group)
     n_right = "(n_total - n_through)"
     gap = f"total_through / n_through - (total_total - total_through) / {n_right}"
     gain = f"""CASE WHEN least(n_through, {n_right}) >= {min_side}

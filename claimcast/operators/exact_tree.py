@@ -219,7 +219,8 @@ def grow_exact_tree(
         if not shortlist:
             break
         cells = stage(_exact_cells(open_rows, shortlist))
-        found = best_cuts(cells, ["node_no", "feature"], min_side).where("gain > 0").collect()
+        per_feature = best_cuts(cells, ["node_no", "feature"], min_side, cells.count())
+        found = per_feature.where("gain > 0").collect()
         cuts = {}
         for number, node in frontier.items():
             cut = _winner([row for row in found if row.node_no == number], node, features.columns)

@@ -16,8 +16,8 @@ from claimcast.functions.sqltext import quoted
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Above this estimated size, a scan has enough row groups to keep the cores busy by itself.
-_SPREAD_BELOW_BYTES = 256 * 2**20
+# Less input is done before a shuffle pays off, and more has row groups enough for several tasks.
+_BYTES_WORTH_SPREADING = range(2**20, 2**27)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -35,13 +35,25 @@ def compute_once(table: DataFrame, **expressions: str) -> DataFrame:
     return table.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def where_computed(table: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which costly computed columns are not null, without computing them twice."""
+    renamed = table.withColumnsRenamed({name: f"_{name}" for name in columns})
+    settled = compute_once(renamed, **{name: quoted(f"_{name}") for name in columns})
+    present = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    return settled.where(present).drop(*(f"_{name}" for name in columns))
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before heavy per-row work; leave a large one alone."""
-    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
-    if n_bytes > _SPREAD_BELOW_BYTES:
+    """Deal the rows of a few small files out to all cores before heavy per-row work.
+
+    Such a file is one row group, which one task has to read. Any other input is left as it is.
+    """
+    if table.isStreaming:
         return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism)
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
+    return table.repartition(n_cores) if n_bytes in _BYTES_WORTH_SPREADING else table
 
 
 @contextmanager

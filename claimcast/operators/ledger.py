@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimcast.functions.gaps import is_finite
 from claimcast.functions.sqltext import quoted
 from claimcast.operators.cleaning import clean_labelled, drop_incomplete
+from claimcast.operators.frames import spread
 from claimcast.operators.joins import lookup_join, measure_bytes
 from claimcast.operators.ordering import earliest, latest
 from claimcast.sources.workspace import stage
@@ -41,7 +42,7 @@ def apply_settlements(labelled: DataFrame, feed: DataFrame, settlements: DataFra
         columns = (f"{loss} AS loss" if name == "loss" else quoted(name) for name in labelled.columns)
         return table.selectExpr(*columns, f"{outcome} AS outcome")
 
-    remaining = lookup_join(labelled, current, ["id"], measure_bytes(current)).where(
+    remaining = lookup_join(spread(labelled), current, ["id"], measure_bytes(current)).where(
         "has_entry IS NULL OR settled IS NOT NULL"
     )
     known_ids = labelled.select("id").distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from claimcast.errors import ModelError, NoTrainingRowsError
 from claimcast.functions.arrays import to_matrix
 from claimcast.operators.features import FeatureSet
+from claimcast.operators.frames import spread
 from claimcast.operators.linear_model import INTERCEPT, LinearModel
 from claimcast.operators.sums import sum_into_array
 from claimcast.sources.tables import small_table
@@ -159,7 +160,7 @@ def fit_level_effects(
         raise ModelError(f"{design.n_levels} levels are more than a model of {MAX_LEVELS} can hold")
     measures = [slot.column for slot in features.slots if not slot.is_categorical]
     penalty = np.repeat([level_penalty, slope_penalty, 0.0], [design.n_levels, len(measures), 1])
-    rows = stage(features.assemble(labelled).select("features", "label"))
+    rows = stage(features.assemble(spread(labelled)).select("features", "label"))
     solution = _solve(rows, design, penalty)
 
     positions = np.arange(len(design.sizes)).repeat(design.sizes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -64,11 +64,21 @@ def measure_columns(levels: DataFrame) -> dict[str, ColumnSize]:
     return {name: ColumnSize(*size) for name, *size in sorted(sizes.collect())}
 
 
+def _position_sql(column: str, levels: Collection[str]) -> str:
+    """SQL for the position of a row's level among ``levels``, from 1, or 0 if it is not there."""
+    if levels and not any("," in level for level in levels):
+        # One library call per column; a hundred generated search loops take seconds to compile.
+        position = f"find_in_set({quoted(column)}, {literal(','.join(levels))})"
+    else:
+        position = f"int(array_position({text_array(levels)}, {quoted(column)}))"
+    return f"coalesce({position}, 0)"
+
+
 @dataclass(frozen=True)
 class LevelLookup:
     """A number for each known level of some categorical columns, such as a rank or a weight.
 
-    Columns with few levels are looked up in array literals, which needs neither shuffle nor
+    Columns with few levels are looked up in literals, which needs neither shuffle nor
     broadcast. The others are joined, so no column is limited in its number of levels.
     """
 
@@ -107,14 +117,12 @@ class LevelLookup:
 
     def sql(self, column: str, default: float | None = None) -> str:
         """SQL for the number of a row's level, or ``default``; for use in ``append``."""
+        otherwise = "CAST(NULL AS INT)" if default is None else literal(default)
         if column in self.inlined:
             levels = self.inlined[column]
-            position = f"array_position({text_array(levels)}, {quoted(column)})"
-            values = ", ".join(["CAST(NULL AS INT)", *map(literal, levels.values())])
-            found = f"array({values})[{position}]"
-        else:
-            found = quoted(f"_found_{column}")
-        return found if default is None else f"coalesce({found}, {literal(default)})"
+            values = ", ".join([otherwise, *map(literal, levels.values())])
+            return f"get(array({values}), {_position_sql(column, levels)})"
+        return f"coalesce({quoted(f'_found_{column}')}, {otherwise})"
 
     def append(self, claims: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Append named SQL expressions that are built from ``sql``."""

@@ -11,7 +11,6 @@ from claimcast import schema
 from claimcast.errors import ModelError, NoTrainingRowsError
 from claimcast.functions.sqltext import literal, quoted, sum_of
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import compute_once
 from claimcast.operators.least_squares import ElasticNet, LinearFit, fit_elastic_net
 from claimcast.operators.levels import LevelLookup, measure_columns
 from claimcast.operators.moments import total_moments
@@ -73,8 +72,7 @@ class LinearModel:
         schema.require_columns(claims, [*self._effects.sizes, *slopes], "the input of the model")
         terms += [f"{literal(weight)} * {quoted(name)}" for name, weight in slopes.items()]
         terms += [self._effects.sql(name, unknown_weight) for name in self._effects.sizes]
-        summed = self._effects.append(claims, {"_sum": sum_of(terms)})
-        return compute_once(summed, **{output: "_sum"}).drop("_sum")
+        return self._effects.append(claims, {output: sum_of(terms)})
 
 
 def fit_linear(labelled: DataFrame, features: FeatureSet, settings: ElasticNet) -> LinearFit:

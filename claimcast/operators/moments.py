@@ -112,7 +112,7 @@ def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def moments_by(
     rows: DataFrame, key: Column, n_keys: int, weigh: RowWeights | None = None
 ) -> dict[int, Moments]:
-    """The moments of ``features`` and ``label`` for each of a few whole-number keys.
+    """The moments of ``features`` and ``label`` for a few whole-number keys, by ascending key.
 
     No claim is shuffled: each task reduces its rows to one matrix per key. ``n_keys`` bounds the
     number of keys. ``weigh`` maps a block of rows, with the label last, to their weights.

@@ -6,6 +6,7 @@ third of all claims, that task would be the whole job.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,57 +15,76 @@ from pyspark.sql import functions as F
 from claimcast.functions.sqltext import quoted
 from claimcast.sources.workspace import stage
 
-# A group of up to this many rows is numbered by a single task.
+# Groups known to have at most this many rows are each handled by one task.
 MAX_WINDOW_ROWS = 100_000
 
 
-def running_totals(
+def _window_totals(
     table: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+) -> DataFrame:
+    window = Window.partitionBy(*by).orderBy(*order)
+    frames = {
+        "through": window.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return table.withColumns(
+        {f"{name}_{kind}": F.sum(name).over(frames[kind]) for name in amounts for kind in frames}
+    )
+
+
+def running_totals(
+    table: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    amounts: Sequence[str],
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Add ``<amount>_through`` (the sum up to and including the row) and ``<amount>_total``.
 
     Sums run within the groups ``by``, whose keys must not be null; ``order`` must be free of ties,
-    so aggregate equal values first. The sorted table is cut into ranges of even size. Each range
-    is summed on its own and then shifted by the sums of its group's other ranges.
+    so aggregate equal values first. Unless the groups are known to be small, the sorted table is
+    cut into ranges of even size. Each range is summed on its own and then shifted by the sums of
+    its group's other ranges.
     """
+    if largest_group <= MAX_WINDOW_ROWS:
+        return _window_totals(table, by, order, amounts)
     # Staged, because range boundaries come from a sample and both uses must see the same ones.
     ranged = stage(
         table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    group = Window.partitionBy(*by)
+    pieces, group = [*by, "_range"], Window.partitionBy(*by)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift_of = {f"{name}_through": F.sum(name).over(earlier) for name in amounts}
+    shift_of |= {f"{name}_total": F.sum(name).over(group) - F.col(name) for name in amounts}
     # Only groups cut by a boundary need a shift: at most two rows per range are broadcast.
     shifts = (
-        ranged.groupBy(*by, "_range")
+        ranged.groupBy(*pieces)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *by,
-            "_range",
+            *pieces,
             F.count("*").over(group).alias("_n_ranges"),
-            *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in amounts),
-            *((F.sum(name).over(group) - F.col(name)).alias(f"_{name}_else") for name in amounts),
+            F.struct(*(shift.alias(name) for name, shift in shift_of.items())).alias("_shift"),
         )
         .where(F.col("_n_ranges") > 1)
     )
-    piece = Window.partitionBy(*by, "_range").orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [
-        (F.sum(name).over(frame) + F.coalesce(f"_{name}_{shift}", F.lit(0))).alias(f"{name}_{kind}")
-        for name in amounts
-        for kind, frame, shift in (("through", so_far, "before"), ("total", whole, "else"))
-    ]
-    return ranged.join(F.broadcast(shifts), [*by, "_range"], "left").select(*table.columns, *sums)
+    shifted = {name: F.col(name) + F.coalesce(f"_shift.{name}", F.lit(0)) for name in shift_of}
+    return (
+        _window_totals(ranged, pieces, order, amounts)
+        .join(F.broadcast(shifts), pieces, "left")
+        .withColumns(shifted)
+        .drop("_range", "_n_ranges", "_shift")
+    )
 
 
 def number_rows(
-    table: DataFrame, name: str, by: Sequence[str], order: Sequence[str | Column], largest: int
+    table: DataFrame,
+    name: str,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    largest_group: float = math.inf,
 ) -> DataFrame:
-    """Number the rows of each group from 0. ``largest`` bounds the size of the groups."""
-    if largest <= MAX_WINDOW_ROWS:
-        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        return table.withColumn(name, number - 1)
-    counted = running_totals(table.withColumn("rows", F.lit(1)), by, order, ["rows"])
+    """Number the rows of each group from 0."""
+    counted = running_totals(table.withColumn("rows", F.lit(1)), by, order, ["rows"], largest_group)
     return counted.select(*table.columns, (F.col("rows_through") - 1).cast("int").alias(name))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.functions.gaps import gap_sql, is_floating
-from claimcast.functions.sqltext import array_of, column_array, quoted, text_array
+from claimcast.functions.sqltext import column_array, literal, quoted, text_array
 from claimcast.operators.evaluation import QUANTILE_ACCURACY
 from claimcast.operators.features import FeatureSet
+from claimcast.operators.frames import spread
 from claimcast.operators.moments import total_moments
 from claimcast.sources.tables import small_table
 
@@ -46,26 +47,21 @@ def equal_frequency_edges(claims: DataFrame, columns: Sequence[str], n_bins: int
 def distinct_estimates(table: DataFrame) -> DataFrame:
     """Per column, the number of values without gaps and an estimate of how many are distinct.
 
-    Hashing brings all columns to one type, so a single HyperLogLog aggregate serves them all.
+    Each column has its own HyperLogLog aggregate. Grouping by column instead would exceed the 128
+    groups beyond which Spark sorts the input of such aggregates.
     """
     hashes = []
     for field in table.schema:
         # Adding zero turns a negative zero into the zero it equals.
         value = f"{quoted(field.name)} + 0D" if is_floating(field) else quoted(field.name)
-        hashes.append(f"IF({gap_sql(field)}, NULL, xxhash64({value}))")
-    estimates = (
-        table.selectExpr(f"{array_of(hashes, 'BIGINT')} AS hashes")
-        .selectExpr("posexplode(hashes) AS (position, hash)")
-        .groupBy("position")
-        .agg(
-            F.count("hash").alias("n_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("approx_distinct"),
-        )
-    )
-    names = small_table(
-        table.sparkSession, enumerate(table.columns), "position int, column_name string"
+        hashes.append(f"IF({gap_sql(field)}, NULL, xxhash64({value})) AS {quoted(field.name)}")
+    summaries = ", ".join(
+        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS n_values,
+            hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BITS})) AS approx_distinct)"""
+        for name in table.columns
     )
-    return names.join(estimates, "position", "left").drop("position").fillna(0)
+    summarised = spread(table).selectExpr(*hashes).selectExpr(f"array({summaries}) AS summaries")
+    return summarised.select(F.inline("summaries"))
 
 
 def correlations(labelled: DataFrame, features: FeatureSet) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.errors import ModelError
 from claimcast.functions.sqltext import literal, text_array
 from claimcast.operators import ordering
 from claimcast.operators.levels import (
@@ -19,6 +20,8 @@ from claimcast.operators.levels import (
 )
 from claimcast.sources.workspace import stage
 
+MAX_LISTED_BYTES = 32 * 2**20
+
 
 def encoded_name(column: str) -> str:
     return f"idx_{column}"
@@ -61,7 +64,9 @@ class Vocabulary:
         return LevelLookup.of(numbers, self.sizes)
 
     def level_lists(self, columns: Sequence[str]) -> dict[str, list[str]]:
-        """The levels by ascending number, for columns that are known to have few of them."""
+        """The levels of the columns by ascending number, as Python lists."""
+        if sum(self.sizes[name].n_bytes for name in columns) > MAX_LISTED_BYTES:
+            raise ModelError("too many levels to list; exclude the many-levelled columns")
         wanted = self.table.where(f"array_contains({text_array(columns)}, column_name)")
         lists = {name: [] for name in columns}
         for _, name, level in sorted(wanted.select("idx", "column_name", "level_code").collect()):

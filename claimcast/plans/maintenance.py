@@ -10,7 +10,6 @@ from claimcast.errors import ModelError, NoTrainingRowsError
 from claimcast.functions.sqltext import column_array
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.features import prepare_claims
-from claimcast.operators.frames import cached
 from claimcast.operators.ledger import MESSAGE_ORDER, apply_settlements, settled_cases
 from claimcast.operators.tree_fitting import Boosting, TreeSettings, fit_trees
 from claimcast.operators.tree_model import TreeModel
@@ -78,13 +77,13 @@ class StoredVocabulary:
         if merges := self._versions.published()[1:]:
             counted = self._versions.read_appended("messages", merges)
             messages = messages.join(counted, "message_id", "left_anti")
-        with cached(messages):
-            if messages.count():
-                vocabulary = Vocabulary(self._versions.read("levels"), columns)
-                self._versions.publish_tables(
-                    levels=vocabulary.extended(messages, MESSAGE_ORDER),
-                    messages=messages.select("message_id"),
-                )
+        messages = stage(messages)
+        if messages.count():
+            vocabulary = Vocabulary(self._versions.read("levels"), columns)
+            self._versions.publish_tables(
+                levels=vocabulary.extended(messages, MESSAGE_ORDER),
+                messages=messages.select("message_id"),
+            )
 
     def read(self) -> DataFrame:
         """The current levels; ``is_new`` marks those that the starting vocabulary lacked."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimcast import schema
 from claimcast.functions.splits import random_fold, random_split
 from claimcast.functions.sqltext import column_array, sum_of
-from claimcast.operators.cleaning import count_gaps
+from claimcast.operators.cleaning import count_gaps, find_repeated_ids
 from claimcast.operators.features import describe_columns
 from claimcast.operators.frames import in_parallel, union_all
 from claimcast.operators.vocabulary import Vocabulary, encoded_name
@@ -47,6 +47,11 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, report, ["claims_train", "claims_test"], at_once=2))
 
 
+def repeated_claim_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that the jobs would count more than once, with conflicting values, or on both sides."""
+    return find_repeated_ids(*inputs.claim_tables(spark, data_dir))
+
+
 def split_and_fold_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded 75/25 split of the labelled claims, and ten folds within the training part."""
     return (

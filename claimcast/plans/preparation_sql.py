@@ -38,6 +38,17 @@ FROM (SELECT *, sum(is_gap::INT) OVER (PARTITION BY table_name, row_no) AS n_gap
 GROUP BY table_name, column_name
 """
 
+REPEATED_CLAIMS = f"""
+WITH {packed("train", "claims_train")}, {packed("test", "claims_test")}
+SELECT id, count(*) FILTER (is_labelled) AS n_labelled,
+       count(*) FILTER (NOT is_labelled) AS n_scoring,
+       count(DISTINCT (cats, conts::VARCHAR)) AS n_versions,
+       min(loss) FILTER (isfinite(loss)) AS min_loss, max(loss) FILTER (isfinite(loss)) AS max_loss
+FROM (SELECT id, cats, conts, true AS is_labelled, loss FROM train
+      UNION ALL SELECT id, cats, conts, false, NULL FROM test)
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
 FEATURE_COLUMNS = f"""
 WITH {LABELLED}, {SCORING}, {vocabulary_of("labelled", "scoring")},
 listed AS (

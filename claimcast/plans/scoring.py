@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast import schema
-from claimcast.functions.gaps import first_gap
+from claimcast.functions.gaps import first_gap, has_gap
 from claimcast.functions.sqltext import quoted
+from claimcast.operators.cleaning import fill_gaps
 from claimcast.operators.intervals import with_margins
 from claimcast.plans import inputs
 from claimcast.sources.models import Model, load_model, saved_trees
-from claimcast.sources.tables import read_input, table_path, write_predictions
+from claimcast.sources.tables import read_input, read_table, table_path, write_predictions
 from claimcast.sources.workspace import new_folder, stage
 
 
@@ -86,6 +87,18 @@ def score_saved_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_saved_trees(spark, data_dir, "boosted")
 
 
+@inputs.empty_without_training_rows("id bigint, n_filled int, loss double")
+def score_incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fallback prediction of the saved boosted model for the claims that scoring leaves out.
+
+    Gaps in the columns that the model tests are filled with typical values of the labelled claims.
+    """
+    model, claims = saved_trees(spark, data_dir, "boosted"), read_table(spark, data_dir, "claims_test")
+    examples = inputs.complete_labelled(spark, data_dir)
+    filled = fill_gaps(claims.where(has_gap(claims.schema)), examples, model.trees.columns)
+    return model.score(filled, "loss").select("id", "n_filled", "loss")
+
+
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% range for each scored claim, from the saved boosted model's errors in its segment."""
     model = saved_trees(spark, data_dir, "boosted")

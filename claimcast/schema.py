@@ -23,7 +23,6 @@ _CLAIM_COLUMNS = ", ".join(
     [f"{name} string" for name in CATEGORICALS] + [f"{name} double" for name in MEASURES]
 )
 LABELLED_SCHEMA = f"id bigint, {_CLAIM_COLUMNS}, loss double"
-SCORING_SCHEMA = f"id bigint, {_CLAIM_COLUMNS}"
 FEED_SCHEMA = (
     "message_id bigint, id bigint, reported_at timestamp_ntz, received_at timestamp_ntz, "
     + _CLAIM_COLUMNS
@@ -32,6 +31,7 @@ SETTLEMENT_SCHEMA = (
     "entry_id bigint, id bigint, settled_at timestamp_ntz, received_at timestamp_ntz, loss double"
 )
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
+PREDICTIONS_SCHEMA = "id bigint, loss double"
 
 
 def is_categorical(name: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimcast.functions.gaps import has_gap, is_finite
 from claimcast.functions.sqltext import quoted
 from claimcast.operators.cleaning import drop_incomplete
-from claimcast.operators.frames import cached, union_all
+from claimcast.operators.frames import cached, union_all, where_computed
 from claimcast.operators.ledger import MESSAGE_ORDER
 from claimcast.operators.ordering import latest
 from claimcast.operators.pairing import add_up_pair_sums, pair_sums
@@ -114,13 +114,18 @@ class AccuracyMonitor(StreamJob):
         return MergedTable(self.versions, "weekly_sums", add_up_pair_sums)
 
     def run(self, feed: DataFrame, settlements: DataFrame, model: Model) -> None:
-        predictions = model.score(drop_incomplete(feed), "amount").selectExpr(
+        scored = where_computed(model.score(drop_incomplete(feed), "amount"), "amount")
+        predictions = scored.selectExpr(
             "true AS is_prediction", "message_id AS event_id", "id", "reported_at AS at", "amount"
         )
-        outcomes = settlements.selectExpr(
-            "false AS is_prediction", "entry_id AS event_id", "id", "settled_at AS at", "loss AS amount"
+        outcomes = settlements.where(is_finite("loss")).selectExpr(
+            "false AS is_prediction",
+            "entry_id AS event_id",
+            "id",
+            "settled_at AS at",
+            "loss AS amount",
         )
-        events = predictions.unionByName(outcomes).where(is_finite("amount"))
+        events = predictions.unionByName(outcomes)
         self._consume(events.dropDuplicates(["is_prediction", "event_id"]), self._write)
 
     def _write(self, batch: DataFrame, version: int) -> None:

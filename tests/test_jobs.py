@@ -16,6 +16,7 @@ from claimcast.operators.tree_model import TreeModel
 from claimcast.plans import linear_models, maintenance, preparation, training, tree_models
 from claimcast.plans.families import LINEAR, TreeFamily
 from claimcast.plans.report import read_report
+from claimcast.plans.scoring import score_incomplete_claims
 from claimcast.plans.training import TrainingOutputs
 from claimcast.sources.models import load_model, save_model, saved_trees
 from claimcast.sources.tables import read_table
@@ -133,6 +134,32 @@ def test_tree_job_picks_and_reports_the_better_candidate(spark, grid, tmp_path):
     assert_same_rows(exported(tmp_path / "predictions"), expected)
 
 
+def test_exported_mllib_model_predicts_like_the_converged_fit(spark, medium_dir):
+    labelled = by_hand.complete_rows(medium_dir, "claims_train")
+    unlabelled = by_hand.complete_rows(medium_dir, "claims_test")
+    x, scoring_x = (by_hand.encode(rows, labelled + unlabelled) for rows in (labelled, unlabelled))
+    fit = by_hand.elastic_net(x, by_hand.losses(labelled))
+    expected = sorted(zip([row["id"] for row in unlabelled], by_hand.predict_linear(fit, scoring_x)))
+    actual = sorted(training.export_mllib_model(spark, medium_dir).collect())
+    assert [row.id for row in actual] == [claim_id for claim_id, _ in expected]
+    # MLlib's optimiser is still a little short of the optimum after its ten iterations.
+    assert by_hand.rmse(np.subtract(actual, expected)[:, 1]) < 0.02 * by_hand.losses(labelled).std()
+
+
+def test_incomplete_claims_are_scored_with_typical_values(spark, odd_dir):
+    examples = by_hand.complete_rows(odd_dir, "claims_train")
+    trees, typical, expected = by_hand.NodeTable.saved(odd_dir, "boosted"), {}, []
+    for name in {node["feature"] for node in trees.nodes.values()} - {""}:
+        values = sorted(row[name] for row in examples)
+        typical[name] = max(values, key=values.count) if name.startswith("cat") else np.mean(values)
+    for row in by_hand.read_rows(odd_dir, "claims_test"):
+        filled = {name: typical[name] for name in typical if not by_hand.is_complete({0: row[name]})}
+        if not by_hand.is_complete(row):
+            expected.append((row["id"], len(filled), trees.predict(row | filled)))
+    assert any(n_filled for _, n_filled, _ in expected)
+    assert_same_rows(score_incomplete_claims(spark, odd_dir).collect(), expected)
+
+
 def test_inputs_are_checked_before_fitting(spark):
     labelled = spark.createDataFrame(made_up.narrow_claims(5))
     with pytest.raises(SchemaError, match="labelled table lacks the columns id, loss"):

@@ -26,6 +26,7 @@ from tests.comparing import assert_matches_sql
 STATEMENTS = {
     preparation.drop_incomplete_claims: preparation_sql.COMPLETE_CLAIMS,
     preparation.missing_value_report: preparation_sql.MISSING_VALUES,
+    preparation.repeated_claim_report: preparation_sql.REPEATED_CLAIMS,
     preparation.select_feature_columns: preparation_sql.FEATURE_COLUMNS,
     preparation.fit_vocabulary: preparation_sql.POOLED_VOCABULARY,
     preparation.encode_categoricals: preparation_sql.LEVEL_NUMBERS,
