@@ -40,7 +40,7 @@ _OPTIONS = {
     "--save-as": {"help": "write the result there as Parquet instead of showing its first rows"},
     "--unscored": {"help": "where to set aside the claims that get no prediction"},
     "--single-file": {"action": "store_true", "help": "write the predictions as one CSV file"},
-    "--interval": {"help": "keep running at this pace, such as '1 minute', after the waiting input"},
+    "--interval": {"help": "keep running at this pace, such as '1 minute', instead of stopping"},
 }
 
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -202,7 +202,7 @@ def _ledger_tables(spark: SparkSession, args: Arguments):
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("claimcast", description="Predict the cost of claims on Spark.")
+    parser = argparse.ArgumentParser("claimcast", description="Predict claim costs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
         summary = inspect.getdoc(run)

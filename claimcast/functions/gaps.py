@@ -20,6 +20,12 @@ def finite_sql(expression: str) -> str:
     return f"abs({expression}) < CAST('Infinity' AS DOUBLE)"
 
 
+def filled_sql(field: T.StructField) -> str:
+    """For filters: true exactly where the column has no gap."""
+    name = quoted(field.name)
+    return finite_sql(name) if is_floating(field) else f"{name} IS NOT NULL"
+
+
 def gap_sql(field: T.StructField) -> str:
     """True where the column has a gap; never null."""
     name = quoted(field.name)

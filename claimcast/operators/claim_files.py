@@ -68,7 +68,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
            AS header_ok""",
     )
     positions = f"coalesce(positions, array_repeat(-1, {len(_DECLARED)}))"
-    aligned = compute_once(split, texts=f"transform({positions}, at -> nullif(get(fields, at), ''))")
+    in_declared_order = f"transform({positions}, at -> nullif(get(fields, at), ''))"
+    aligned = compute_once(split, texts=in_declared_order)
     amount_texts = f"slice(texts, {_FIRST_AMOUNT}, {len(MEASURES) + 1})"
     typed = compute_once(
         aligned,
@@ -127,7 +128,10 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .selectExpr("file_name", "posexplode(fields) AS (position, field)")
         .where("field != ''")
         .groupBy("file_name", "position")
-        .agg(F.count("*").alias("n_values"), F.expr(f"max({csv_fields.type_rank('field')}) AS rank"))
+        .agg(
+            F.count("*").alias("n_values"),
+            F.max(F.expr(csv_fields.type_rank("field"))).alias("rank"),
+        )
     )
     named = _headers(lines).selectExpr("file_name", "posexplode(names) AS (position, column_name)")
     return named.join(found, ["file_name", "position"], "left").selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.errors import NoTrainingRowsError
-from claimcast.functions.gaps import finite_sql, gap_sql, is_finite, is_floating
+from claimcast.functions.gaps import filled_sql, gap_sql, is_finite
 from claimcast.functions.sqltext import array_of, literal, quoted, sum_of
 from claimcast.operators.levels import count_levels
 from claimcast.schema import input_columns, is_categorical
@@ -18,11 +18,7 @@ from claimcast.sources.tables import small_table
 def drop_incomplete(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows without a null, NaN or infinity in ``columns``, by default in any column."""
     # Not ``dropna``: Catalyst rewrites its single test for every subset of aliased columns.
-    tests = [
-        finite_sql(quoted(field.name)) if is_floating(field) else f"{quoted(field.name)} IS NOT NULL"
-        for field in table.schema
-        if columns is None or field.name in columns
-    ]
+    tests = [filled_sql(field) for field in table.schema if not columns or field.name in columns]
     return table.where(" AND ".join(tests))
 
 

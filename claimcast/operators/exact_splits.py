@@ -59,7 +59,7 @@ def screen_columns(labelled: DataFrame) -> DataFrame:
         .groupBy("slot", "position")
         .agg(*sums)
         .selectExpr(
-            f"{text_array(measures)}[slot] AS column_name", "'' AS level_code", "n", "total", "position"
+            f"{text_array(measures)}[slot] AS column_name", "'' AS level_code", "* EXCEPT (slot)"
         )
     )
     cuts = best_cuts(levels.unionByName(values), ["column_name"]).selectExpr(

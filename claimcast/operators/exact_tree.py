@@ -119,7 +119,9 @@ class _Shortlister:
                 stretches[name] = _WHOLE_COLUMN
         return stretches
 
-    def shortlist(self, rows: DataFrame, nodes: Mapping[int, _Node]) -> dict[int, dict[str, Stretch]]:
+    def shortlist(
+        self, rows: DataFrame, nodes: Mapping[int, _Node]
+    ) -> dict[int, dict[str, Stretch]]:
         """For each node that may have a useful split, the stretches in which its best one lies."""
         histograms = self._histograms(rows, nodes)
         found = {number: self._stretches(histograms[:, at]) for at, number in enumerate(nodes)}
@@ -138,7 +140,8 @@ def _cell_sql(name: str, stretch: Stretch) -> str:
         parts = ("0D", value, "0D")
     else:
         (low, high), (bottom, top) = map(literal, stretch), map(literal, _WHOLE_COLUMN)
-        parts = (f"IF({value} <= {low}, {bottom}, IF({value} > {high}, {top}, {value}))", "''", value)
+        position = f"IF({value} <= {low}, {bottom}, IF({value} > {high}, {top}, {value}))"
+        parts = (position, "''", value)
     template = "struct({} AS feature, {} AS position, {} AS level_code, {} AS value)"
     return template.format(literal(name), *parts)
 
@@ -172,10 +175,8 @@ def _descend(
 ) -> DataFrame:
     """Move the rows of the split nodes to their children; all others get a null ``node_no``."""
     on_levels = {number: cut for number, cut in cuts.items() if is_categorical(cut.feature)}
-    goes_left = {
-        number: "is_left" if number in on_levels else f"{quoted(cut.feature)} <= {literal(cut.value)}"
-        for number, cut in cuts.items()
-    }
+    goes_left = {no: f"{quoted(cut.feature)} <= {literal(cut.value)}" for no, cut in cuts.items()}
+    goes_left |= dict.fromkeys(on_levels, "is_left")
     if on_levels:
         leading_runs = {
             number: f"feature = {literal(cut.feature)} AND (position, level_code)"

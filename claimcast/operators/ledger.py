@@ -25,7 +25,8 @@ def current_losses(settlements: DataFrame) -> DataFrame:
 
 def settled_cases(feed: DataFrame, settlements: DataFrame) -> DataFrame:
     """Each claim's latest message with its latest amount as ``label``, if both are complete."""
-    return clean_labelled(latest(feed, ["id"], MESSAGE_ORDER).join(current_losses(settlements), "id"))
+    newest = latest(feed, ["id"], MESSAGE_ORDER)
+    return clean_labelled(newest.join(current_losses(settlements), "id"))
 
 
 def apply_settlements(labelled: DataFrame, feed: DataFrame, settlements: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def apply_settlements(labelled: DataFrame, feed: DataFrame, settlements: DataFra
     current = stage(current_losses(usable).selectExpr("id", "loss AS settled", "true AS has_entry"))
 
     def as_rows(table: DataFrame, loss: str, outcome: str) -> DataFrame:
-        columns = (f"{loss} AS loss" if name == "loss" else quoted(name) for name in labelled.columns)
+        columns = (f"{loss} AS loss" if c == "loss" else quoted(c) for c in labelled.columns)
         return table.selectExpr(*columns, f"{outcome} AS outcome")
 
     remaining = lookup_join(spread(labelled), current, ["id"], measure_bytes(current)).where(

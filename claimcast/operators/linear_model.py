@@ -36,7 +36,7 @@ class LinearModel:
         """Fold the level numbering into the weights, so that the model takes raw claims."""
         levels = features.vocabulary.table
         named = dict(named_coefficients(fit, features))
-        per_rank = [f"{literal(name)}, {literal(named.pop(name))}" for name in features.categoricals]
+        per_rank = [f"{literal(c)}, {literal(named.pop(c))}" for c in features.categoricals]
         weights = small_table(
             levels.sparkSession,
             [(name, "", weight) for name, weight in named.items()],

@@ -81,7 +81,7 @@ def _sums_by_sorting(predictions: DataFrame, outcomes: DataFrame, horizon: int)
             "copies * n_total",
             "copies * n_total * amount",
             "copies * sum_total",
-            "copies * greatest(squares_total - 2 * amount * sum_total + n_total * amount * amount, 0D)",
+            "copies * greatest(squares_total + amount * (n_total * amount - 2 * sum_total), 0D)",
             "copies * (amount * (2 * n_through - n_total) + sum_total - 2 * sum_through)",
         )
         .toDF("period", *PAIR_SUMS)

@@ -55,9 +55,10 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
         # Adding zero turns a negative zero into the zero it equals.
         value = f"{quoted(field.name)} + 0D" if is_floating(field) else quoted(field.name)
         hashes.append(f"IF({gap_sql(field)}, NULL, xxhash64({value})) AS {quoted(field.name)}")
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{}}, {_SKETCH_BITS}))"
     summaries = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS n_values,
-            hll_sketch_estimate(hll_sketch_agg({quoted(name)}, {_SKETCH_BITS})) AS approx_distinct)"""
+        f"struct({literal(name)} AS column_name, count({quoted(name)}) AS n_values, "
+        f"{estimate.format(quoted(name))} AS approx_distinct)"
         for name in table.columns
     )
     summarised = spread(table).selectExpr(*hashes).selectExpr(f"array({summaries}) AS summaries")

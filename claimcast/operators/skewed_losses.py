@@ -44,7 +44,8 @@ def fit_log_loss(
     """Fit ``ln(label)`` on the claims with a positive label, with Duan's (1983) smearing factor."""
     logged = labelled.where(F.col("label") > 0).withColumn("label", F.log("label"))
     fit = fit_linear(logged, features, settings)
-    smearing = apply_fit(logged, fit, features).selectExpr("avg(exp(label - prediction))").first()[0]
+    fitted = apply_fit(logged, fit, features)
+    (smearing,) = fitted.selectExpr("avg(exp(label - prediction))").first()
     return LogFit(fit, smearing, features)
 
 

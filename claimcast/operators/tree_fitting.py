@@ -122,7 +122,7 @@ def _slot_metadata(features: FeatureSet, n_rows: int) -> dict:
 
 
 def _number_nodes(tree: pa.Table) -> pa.Table:
-    """Number the nodes of one saved tree so that the children of ``n`` are ``2n`` and ``2n + 1``."""
+    """Number the nodes of a saved tree so that node ``n`` has the children ``2n``, ``2n + 1``."""
     tree = tree.sort_by("id")
     left, right = tree["leftChild"].to_numpy(), tree["rightChild"].to_numpy()
     node_no = np.ones(len(tree), np.int64)
@@ -191,7 +191,7 @@ class TreeFit:
         nodes = described.selectExpr(
             "treeID + 1 AS tree_no",
             "node_no",
-            "CASE WHEN slot < 0 THEN 'leaf' WHEN size(levels) > 0 THEN 'cat' ELSE 'cont' END AS kind",
+            "IF(slot < 0, 'leaf', IF(size(levels) > 0, 'cat', 'cont')) AS kind",
             f"coalesce(get({text_array(self.features.columns)}, slot), '') AS feature",
             "IF(slot >= 0 AND size(levels) = 0, get(bounds, 0), 0D) AS threshold",
             """filter(levels, (level, idx) -> IF(
@@ -212,7 +212,7 @@ def fit_vectors(
         raise NoTrainingRowsError("there are no complete labelled claims to fit trees on")
     too_wide = set(features.columns) - set(features.with_at_most(settings.max_bins).columns)
     if too_wide:
-        raise ValueError(f"more levels than {settings.max_bins} bins in {', '.join(sorted(too_wide))}")
+        raise ValueError(f"{sorted(too_wide)} have more levels than the {settings.max_bins} bins")
     described = vectors.withMetadata("features", _slot_metadata(features, n_rows))
     return TreeFit(settings.estimator().fit(described), settings, features)
 

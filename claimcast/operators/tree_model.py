@@ -89,7 +89,7 @@ class Trees:
 
 
 def _link_children(tree_no: np.ndarray, node_no: np.ndarray, is_split: np.ndarray) -> np.ndarray:
-    """The position of each left child. Sorted by number, children pair up in their parents' order."""
+    """The position of each left child. Once sorted, children pair up in their parents' order."""
     parents, children = np.flatnonzero(is_split), np.flatnonzero(node_no != 1)
     expected = (2 * node_no[parents, None] + [0, 1]).ravel()
     if not (
@@ -205,6 +205,7 @@ class TreeModel:
         claims = claims.withColumn(output, F.lit(0.0))
         for first in range(0, len(sizes), per_pass):
             numbers = [tree_no for tree_no, _ in sizes[first : first + per_pass]]
-            part = TreeModel(self.table.where(F.col("tree_no").isin(numbers))).score(claims, "_part")
+            some_trees = TreeModel(self.table.where(F.col("tree_no").isin(numbers)))
+            part = some_trees.score(claims, "_part")
             claims = stage(part.withColumn(output, F.col(output) + F.col("_part")).drop("_part"))
         return claims

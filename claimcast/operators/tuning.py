@@ -139,7 +139,9 @@ class TreeSearch:
 
     def _recorded_rmse(self, candidate: TreeSettings, fold: int) -> float | None:
         path = self._record_path(candidate, fold, "rmse.txt")
-        return float(files.read_text(self._spark, path)) if files.exists(self._spark, path) else None
+        if not files.exists(self._spark, path):
+            return None
+        return float(files.read_text(self._spark, path))
 
     def _fit_and_record(
         self, vectors: DataFrame, largest: TreeSettings, variants: list[TreeSettings], fold: int
@@ -157,7 +159,8 @@ class TreeSearch:
             if self._keep_predictions:
                 own = held_out.where(F.col("variant") == variant).drop("variant")
                 own.write.parquet(self._record_path(candidate, fold, "held_out"), mode="overwrite")
-            files.write_text(self._spark, self._record_path(candidate, fold, "rmse.txt"), repr(rmse))
+            record = self._record_path(candidate, fold, "rmse.txt")
+            files.write_text(self._spark, record, repr(rmse))
 
     def score(self, grid: Sequence[TreeSettings]) -> Scores:
         """Score every candidate on every fold. One fit serves all numbers of trees."""

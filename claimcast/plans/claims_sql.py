@@ -16,7 +16,7 @@ MESSAGE_IS_COMPLETE = f"reported_at IS NOT NULL AND {CLAIM_IS_COMPLETE}"
 
 
 def packed(name: str, source: str, condition: str = "true") -> str:
-    """A CTE of claims with a ``row_no``, and their values also as the lists ``cats`` and ``conts``."""
+    """A CTE of claims with a ``row_no``, and their values as the lists ``cats`` and ``conts``."""
     return f"""{name} AS MATERIALIZED (
         SELECT row_number() OVER () AS row_no, *, {CATS} AS cats, {CONTS} AS conts
         FROM {source} WHERE {condition})"""
@@ -52,7 +52,7 @@ def vocabulary_of(*sources: str) -> str:
 
 
 def linear_scores(name: str, claims: str) -> str:
-    """A CTE of ``row_no, prediction`` for the packed claims whose levels all have a saved weight."""
+    """A CTE of ``row_no, prediction`` for the packed claims whose levels all have a weight."""
     return f"""{name} AS (
         SELECT row_no, sum(term)
                + (SELECT weight FROM saved_linear_weights WHERE feature = 'intercept') AS prediction

@@ -72,7 +72,8 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residuals_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid against the saved boosted model's loss at every level, also of unused columns."""
-    scored = saved_trees(spark, data_dir, "boosted").score(inputs.complete_labelled(spark, data_dir))
+    model = saved_trees(spark, data_dir, "boosted")
+    scored = model.score(inputs.complete_labelled(spark, data_dir))
     n_rows, rmse = error_metrics("label", "prediction", ["rmse"])
     means = [F.avg("label").alias("mean_loss"), F.avg("prediction").alias("mean_prediction")]
     columns = schema.categorical_columns(scored)

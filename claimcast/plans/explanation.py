@@ -24,7 +24,8 @@ def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved boosted model's mean prediction as each measure moves from 0 to 1 in tenths."""
-    claims, model = inputs.complete_scoring(spark, data_dir), saved_trees(spark, data_dir, "boosted")
+    model = saved_trees(spark, data_dir, "boosted")
+    claims = inputs.complete_scoring(spark, data_dir)
     steps = [step_no / 10 for step_no in range(11)]
     return explanation.mean_response(claims, model, schema.numeric_columns(claims), steps)
 

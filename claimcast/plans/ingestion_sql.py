@@ -8,15 +8,17 @@ _IS_DECIMAL = r"regexp_full_match(field, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+
 _IS_UNREADABLE = f"""field IS NOT NULL AND column_name NOT LIKE 'cat%'
     AND NOT IF(column_name = 'id', {_IS_BIGINT}, {_IS_DECIMAL})"""
 
-# ``cells`` has one row per non-empty line below a header and declared column; ``parsed`` one per line.
+# ``parsed`` has a row per non-empty line below a header, ``cells`` one per declared column of it.
 PARSED_LINES = f"""
 split AS MATERIALIZED (
     SELECT *, list_transform(
         regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-        lambda part: IF(regexp_full_match(part, '"([^"]|"")*"'), replace(part[2:-2], '""', '"'), part)
+        lambda part: IF(
+            regexp_full_match(part, '"([^"]|"")*"'), replace(part[2:-2], '""', '"'), part)
     ) AS fields
     FROM claim_file_lines),
-headers AS (SELECT file_name, line_text AS header_text, fields AS names FROM split WHERE line_no = 1),
+headers AS (
+    SELECT file_name, line_text AS header_text, fields AS names FROM split WHERE line_no = 1),
 body AS MATERIALIZED (
     SELECT file_name, line_no, fields, coalesce(len(fields) = len(names), false) AS width_ok,
            line_text = header_text AS repeats_header

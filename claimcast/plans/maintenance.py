@@ -18,7 +18,7 @@ from claimcast.plans import inputs
 from claimcast.sources.models import load_model, save_model, saved_trees
 from claimcast.sources.tables import read_table, small_table
 from claimcast.sources.versions import Versions
-from claimcast.sources.workspace import new_folder
+from claimcast.sources.workspace import new_folder, stage
 
 _LEDGER_TABLES = ("claims_train", "claim_feed", "claim_settlements")
 
@@ -46,7 +46,7 @@ class SettledClaims:
 
 
 def merge_settled_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled table with revised losses, without withdrawn claims and with newly settled ones."""
+    """The labelled table with revised losses and newly settled claims, without withdrawn ones."""
     tables = (read_table(spark, data_dir, name) for name in _LEDGER_TABLES)
     merged = SettledClaims(spark, new_folder(spark, "settled-claims")).merge(*tables)
     return merged.selectExpr(
@@ -71,7 +71,7 @@ class StoredVocabulary:
             self._versions.publish_tables(levels=vocabulary.table)
 
     def merge(self, feed: DataFrame) -> None:
-        """Count in the complete messages that are not counted yet. Known levels keep their number."""
+        """Count in the complete messages not counted yet. Known levels keep their number."""
         columns = schema.categorical_columns(feed)
         messages = drop_incomplete(feed).selectExpr(*MESSAGE_ORDER, *columns).distinct()
         if merges := self._versions.published()[1:]:
@@ -110,8 +110,8 @@ def challenge_current_model(
 ) -> DataFrame:
     """Retrain, test both models on settled claims, and publish the new one only if it is better.
 
-    The challenger is kept under ``<model_path>/candidates`` either way. The current model changes in
-    the very last step, so a job that stops midway leaves it as it was.
+    The challenger is kept under ``<model_path>/candidates`` either way. The current model changes
+    in the very last step, so a job that stops midway leaves it as it was.
     """
     spark = labelled.sparkSession
     current = load_model(spark, model_path)
@@ -129,15 +129,13 @@ def challenge_current_model(
         challenger = load_model(spark, f"{model_path}/candidates")
         cases = challenger.score(cases, "retrained")
 
-    errors = {
-        f"{name}_{metric}": formula.format(error=f"{name} - label")
-        for name in ("saved", "retrained")
-        for metric, formula in (("rmse", "sqrt(avg(pow({error}, 2)))"), ("mae", "avg(abs({error}))"))
-    }
     comparison = cases.selectExpr(
         "count(*) AS n_cases",
         "avg(label) AS mean_loss",
-        *(f"{formula} AS {name}" for name, formula in errors.items()),
+        "sqrt(avg(pow(saved - label, 2))) AS saved_rmse",
+        "avg(abs(saved - label)) AS saved_mae",
+        "sqrt(avg(pow(retrained - label, 2))) AS retrained_rmse",
+        "avg(abs(retrained - label)) AS retrained_mae",
     ).selectExpr("*", "(retrained_rmse < saved_rmse) IS TRUE AS promoted")
     verdict = comparison.first()
     if verdict.promoted:

@@ -29,13 +29,15 @@ FROM newest JOIN entries USING (id) ANTI JOIN train USING (id) WHERE loss IS NOT
 
 EXTENDED_VOCABULARY = f"""
 WITH {LABELLED}, {SCORING}, {COMPLETE_MESSAGES}, {vocabulary_of("labelled", "scoring")},
-arrivals AS (SELECT cats, row_number() OVER (ORDER BY received_at, message_id) AS turn FROM messages),
+arrivals AS (
+    SELECT cats, row_number() OVER (ORDER BY received_at, message_id) AS turn FROM messages),
 seen AS (
     SELECT column_name, level_code, count(*) AS added, min(turn) AS first_turn
     FROM {levels_of("arrivals", "turn")} GROUP BY column_name, level_code)
 SELECT column_name, level_code,
        CAST(row_number() OVER (
-           PARTITION BY column_name ORDER BY vocabulary.idx NULLS LAST, first_turn) - 1 AS INT) AS idx,
+           PARTITION BY column_name ORDER BY vocabulary.idx NULLS LAST, first_turn
+       ) - 1 AS INT) AS idx,
        coalesce(vocabulary.frequency, 0) + coalesce(added, 0) AS frequency,
        vocabulary.idx IS NULL AS is_new
 FROM vocabulary FULL JOIN seen USING (column_name, level_code)

@@ -48,7 +48,7 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_claim_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims that the jobs would count more than once, with conflicting values, or on both sides."""
+    """Claims that the jobs would count twice, with conflicting values, or in both tables."""
     return find_repeated_ids(*inputs.claim_tables(spark, data_dir))
 
 
@@ -84,7 +84,7 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_with_training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scoring claims under the numbering of the labelled ones; new and null levels rank last."""
+    """All scoring claims as numbered by the labelled ones; new and null levels rank last."""
     vocabulary = inputs.prepared_labelled(spark, data_dir).features.vocabulary
     unknown = [f"int({encoded_name(c)} = {vocabulary.n_levels(c)}D)" for c in vocabulary.columns]
     return vocabulary.encode(read_table(spark, data_dir, "claims_test")).selectExpr(

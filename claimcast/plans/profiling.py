@@ -42,7 +42,7 @@ def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how far incoming claims have drifted from the labelled ones in each column."""
+    """How far each month's incoming claims have drifted from the labelled ones, per column."""
     baseline = read_table(spark, data_dir, "claims_train")
     columns = schema.categorical_columns(baseline)
     month = F.trunc(F.to_date("reported_at"), "month").alias("report_month")

@@ -69,7 +69,8 @@ gaps AS (
     FROM pooled
     WINDOW own AS (PARTITION BY column_name), so_far AS (PARTITION BY column_name ORDER BY measure))
 SELECT column_name, count(*) FILTER (is_train) AS n_train, count(*) FILTER (NOT is_train) AS n_test,
-       avg(measure) FILTER (is_train) AS mean_train, avg(measure) FILTER (NOT is_train) AS mean_test,
+       avg(measure) FILTER (is_train) AS mean_train,
+       avg(measure) FILTER (NOT is_train) AS mean_test,
        max(gap) AS ks_distance
 FROM (SELECT unnest({list(MEASURES)}) AS column_name) LEFT JOIN gaps USING (column_name)
 GROUP BY column_name
@@ -87,7 +88,8 @@ counts AS (
           FROM {levels_of("dated", "report_month")}
           UNION ALL
           SELECT unnest((SELECT list(report_month) FROM months)), column_name, level_code, n, 0
-          FROM (SELECT column_name, level_code, count(*) AS n FROM {levels_of("train")} GROUP BY ALL))
+          FROM (SELECT column_name, level_code, count(*) AS n
+                FROM {levels_of("train")} GROUP BY ALL))
     GROUP BY ALL),
 shares AS (
     SELECT *, greatest(n_before / greatest((SELECT count(*) FROM train), 1), 0.0001) AS p,

@@ -83,7 +83,7 @@ def score_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_saved_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scoring claim with the saved boosted model's prediction, or the gap that prevents it."""
+    """Every scoring claim with the saved boosted model's prediction, or with its first gap."""
     return _score_saved_trees(spark, data_dir, "boosted")
 
 
@@ -93,7 +93,8 @@ def score_incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gaps in the columns that the model tests are filled with typical values of the labelled claims.
     """
-    model, claims = saved_trees(spark, data_dir, "boosted"), read_table(spark, data_dir, "claims_test")
+    model = saved_trees(spark, data_dir, "boosted")
+    claims = read_table(spark, data_dir, "claims_test")
     examples = inputs.complete_labelled(spark, data_dir)
     filled = fill_gaps(claims.where(has_gap(claims.schema)), examples, model.trees.columns)
     return model.score(filled, "loss").select("id", "n_filled", "loss")

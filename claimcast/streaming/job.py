@@ -55,9 +55,9 @@ class StreamJob:
     """A streaming job that keeps its checkpoint and its output tables in one folder.
 
     Each micro-batch writes one version of all output tables and publishes them together. After a
-    stop Spark replays the last batch, which then replaces its own unpublished version or is skipped.
-    Without an ``interval``, such as ``"1 minute"``, a run handles all waiting input and returns;
-    with one it keeps going.
+    stop Spark replays the last batch, which then replaces its own unpublished version or is
+    skipped. Without an ``interval``, such as ``"1 minute"``, a run handles all waiting input and
+    returns; with one it keeps going.
     """
 
     # Versions below this one are written before the stream starts.

@@ -68,7 +68,7 @@ class DailyPredictedLoss(StreamJob):
 
     def _write(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
-            late = batch.where("late_message IS NOT NULL").select("message_id", "id", "late_message")
+            late = batch.select("message_id", "id", "late_message").dropna()
             self.versions.write(version, "late_messages", late)
             counted = batch.where("late_message IS NULL AND loss IS NOT NULL").drop("late_message")
             self._claims.write(version, counted)

@@ -68,5 +68,6 @@ class LinearRefit(StreamJob):
 def stream_linear_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model after all labelled claims have streamed in."""
     job = LinearRefit(spark, new_folder(spark, "refitted-model"))
-    job.run(stream_table(spark, data_dir, "claims_train"), read_table(spark, data_dir, "claims_test"))
+    numbered_by = read_table(spark, data_dir, "claims_test")
+    job.run(stream_table(spark, data_dir, "claims_train"), numbered_by)
     return job.results()

@@ -39,8 +39,9 @@ class MessageScoring(StreamJob):
     def _write(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
             scored = batch.where("status = 'scored'").select("message_id", "id", "loss")
+            unscored = batch.where("status != 'scored'").drop("loss")
             self.versions.write(version, "predictions", scored)
-            self.versions.write(version, "quarantine", batch.where("status != 'scored'").drop("loss"))
+            self.versions.write(version, "quarantine", unscored)
 
     def predictions(self) -> DataFrame:
         return self.versions.read_appended("predictions")
@@ -117,7 +118,8 @@ class FileScoring(StreamJob):
 def stream_score_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved boosted model's prediction for each usable line of the delivered scoring files."""
     job = FileScoring(spark, new_folder(spark, "scored-files"))
-    job.watch_lines(table_path(data_dir, "claim_file_lines"), saved_trees(spark, data_dir, "boosted"))
+    model = saved_trees(spark, data_dir, "boosted")
+    job.watch_lines(table_path(data_dir, "claim_file_lines"), model)
     return job.results()
 
 
@@ -152,7 +154,7 @@ class CurrentPredictions(StreamJob):
 
 
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved boosted model's current prediction per claim, after all messages and corrections."""
+    """The saved boosted model's prediction per claim, after all messages and corrections."""
     job = CurrentPredictions(spark, new_folder(spark, "current-predictions"))
     job.run(
         read_table(spark, data_dir, "claims_test"),

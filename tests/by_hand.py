@@ -18,7 +18,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def is_complete(row: dict) -> bool:
-    return all(v is not None and (not isinstance(v, float) or math.isfinite(v)) for v in row.values())
+    numbers = [value for value in row.values() if isinstance(value, float)]
+    return None not in row.values() and all(map(math.isfinite, numbers))
 
 
 def complete_rows(data_dir: str, name: str) -> list[dict]:
@@ -87,7 +88,8 @@ class NodeTable:
         visited = [self.nodes[tree_no, 1]]
         while (node := visited[-1])["kind"] != "leaf":
             value = row[node["feature"]]
-            left = value in node["left_levels"] if node["kind"] == "cat" else value <= node["threshold"]
+            by_level = node["kind"] == "cat"
+            left = value in node["left_levels"] if by_level else value <= node["threshold"]
             visited.append(self.nodes[tree_no, 2 * node["node_no"] + (not left)])
         return visited
 

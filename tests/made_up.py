@@ -84,7 +84,8 @@ def _feed(rng: random.Random) -> pa.Table:
     for message_id in range(200):
         claim_id = HOT_ID if rng.random() < 0.33 else rng.randrange(1080, 1170)
         reported = _START + timedelta(hours=12 * rng.randrange(150))
-        delay = timedelta(hours=rng.choice([-12, 0, 12, 12, 48, 700]), microseconds=rng.randrange(2))
+        hours = rng.choice([-12, 0, 12, 12, 48, 700])
+        delay = timedelta(hours=hours, microseconds=rng.randrange(2))
         row = claim(rng, claim_id) | {"message_id": message_id, "id": claim_id}
         row |= {"reported_at": reported, "received_at": reported + delay}
         if rng.random() < 0.05:
@@ -232,7 +233,7 @@ def odd_tables() -> dict[str, pa.Table]:
     }
 
 
-NARROW_COLUMNS = ["id", "cat1", "cat2", "cat5", "cat71", "cat90", "cat116", "cont1", "cont2", "loss"]
+NARROW_COLUMNS = "id cat1 cat2 cat5 cat71 cat90 cat116 cont1 cont2 loss".split()
 
 
 def narrow_claims(n_rows: int, seed: int = 1) -> pa.Table:

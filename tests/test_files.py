@@ -30,7 +30,8 @@ def fields_of(spark, lines: list[str]) -> list[list[str]]:
 
 def test_fields_survive_a_standard_csv_writer(spark):
     rng = random.Random(2)
-    rows = [["".join(rng.choices('a ,"é', k=rng.randrange(5))) for _ in range(4)] for _ in range(500)]
+    texts = ["".join(rng.choices('a ,"é', k=rng.randrange(5))) for _ in range(2000)]
+    rows = [texts[at : at + 4] for at in range(0, len(texts), 4)]
     rows.append(["x," * 50_000, '"' * 5_000])
     text = io.StringIO()
     csv.writer(text).writerows(rows)
@@ -44,8 +45,8 @@ def test_stray_quotes_are_ordinary_text(spark):
 
 def test_inferred_types_and_gaps(spark, tmp_path):
     # Made-up lines: an empty field, a NaN, a quoted empty field, the text NA and a short line.
-    lines = ["id,cat1,b,c", "1,01,0.5,1", "2,,0.5,2", "3,1,NaN,3", '4,"",1.0,4', "5,1,2.0,NA", "6,2"]
-    (tmp_path / "claims.csv").write_text("\n".join(lines))
+    lines = ["1,01,0.5,1", "2,,0.5,2", "3,1,NaN,3", '4,"",1.0,4', "5,1,2.0,NA", "6,2"]
+    made_up.deliver({"claims.csv": ["id,cat1,b,c", *lines]}, tmp_path)
     table = read_csv(spark, str(tmp_path))
     assert table.dtypes == [("id", "int"), ("cat1", "string"), ("b", "double"), ("c", "string")]
     assert [row[:2] for row in drop_incomplete(table).collect()] == [(1, "01"), (5, "1")]
@@ -77,7 +78,8 @@ def test_lines_are_numbered_across_blocks(spark, files, tmp_path, settings):
 
 
 def test_folder_is_read_into_named_columns(spark, tmp_path):
-    made_up.deliver({"a.csv": ["loss,cat2,id", '7,"x,y",3'], "b.csv": ["id,cont1", "4,oops"]}, tmp_path)
+    files = {"a.csv": ["loss,cat2,id", '7,"x,y",3'], "b.csv": ["id,cont1", "4,oops"]}
+    made_up.deliver(files, tmp_path)
     claims = ingestion.read_delivered_claims(spark, str(tmp_path))
     assert claims.columns == ["file_name", "line_no", "id", *CATEGORICALS, *MEASURES, "loss"]
     found = claims.select("id", "cat2", "cont1", "loss").collect()
@@ -100,7 +102,7 @@ def test_no_line_is_loaded_twice(spark, files, tmp_path, monkeypatch):
     load()
     tables = load()
 
-    body = [(name, no) for name in files for no, text in enumerate(files[name][1:], start=2) if text]
+    body = [(name, no) for name in files for no, text in enumerate(files[name][1:], 2) if text]
     assert_same_rows(tables.statuses().drop("status").collect(), body)
     loaded = tables.statuses().where("status = 'loaded'")
     is_labelled = F.col("file_name").startswith("train")

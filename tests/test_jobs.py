@@ -139,7 +139,8 @@ def test_exported_mllib_model_predicts_like_the_converged_fit(spark, medium_dir)
     unlabelled = by_hand.complete_rows(medium_dir, "claims_test")
     x, scoring_x = (by_hand.encode(rows, labelled + unlabelled) for rows in (labelled, unlabelled))
     fit = by_hand.elastic_net(x, by_hand.losses(labelled))
-    expected = sorted(zip([row["id"] for row in unlabelled], by_hand.predict_linear(fit, scoring_x)))
+    ids = [row["id"] for row in unlabelled]
+    expected = sorted(zip(ids, by_hand.predict_linear(fit, scoring_x)))
     actual = sorted(training.export_mllib_model(spark, medium_dir).collect())
     assert [row.id for row in actual] == [claim_id for claim_id, _ in expected]
     # MLlib's optimiser is still a little short of the optimum after its ten iterations.
@@ -153,7 +154,8 @@ def test_incomplete_claims_are_scored_with_typical_values(spark, odd_dir):
         values = sorted(row[name] for row in examples)
         typical[name] = max(values, key=values.count) if name.startswith("cat") else np.mean(values)
     for row in by_hand.read_rows(odd_dir, "claims_test"):
-        filled = {name: typical[name] for name in typical if not by_hand.is_complete({0: row[name]})}
+        gaps = [name for name in typical if not by_hand.is_complete({name: row[name]})]
+        filled = {name: typical[name] for name in gaps}
         if not by_hand.is_complete(row):
             expected.append((row["id"], len(filled), trees.predict(row | filled)))
     assert any(n_filled for _, n_filled, _ in expected)
@@ -179,7 +181,11 @@ def test_job_without_training_rows_stops_before_writing(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "query",
-    [training.forest_loss_job, linear_models.linear_level_effects, tree_models.regression_tree_exact],
+    [
+        training.forest_loss_job,
+        linear_models.linear_level_effects,
+        tree_models.regression_tree_exact,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_queries_without_training_rows_are_empty(spark, gappy_dir, query):
@@ -188,7 +194,8 @@ def test_queries_without_training_rows_are_empty(spark, gappy_dir, query):
 
 @pytest.fixture
 def ledger_tables(spark, odd_dir):
-    return [read_table(spark, odd_dir, n) for n in ("claims_train", "claim_feed", "claim_settlements")]
+    names = ("claims_train", "claim_feed", "claim_settlements")
+    return [read_table(spark, odd_dir, name) for name in names]
 
 
 def test_merging_the_same_settlements_again_changes_nothing(spark, ledger_tables, tmp_path):
@@ -246,7 +253,7 @@ def test_only_a_better_model_is_promoted(spark, odd_dir, ledger_tables, tmp_path
 
     entries = newest("claim_settlements", "settled_at", "entry_id")
     messages = newest("claim_feed", "received_at", "message_id")
-    cases = [messages[key] | {"loss": entries[key]["loss"]} for key in messages.keys() & entries.keys()]
+    cases = [messages[key] | {"loss": entries[key]["loss"]} for key in messages if key in entries]
     saved = by_hand.NodeTable(inflated.toArrow().to_pylist())
     errors = [saved.predict(row) - row["loss"] for row in filter(by_hand.is_complete, cases)]
     assert (won.n_cases, won.saved_rmse) == (len(errors), pytest.approx(by_hand.rmse(errors)))

@@ -33,7 +33,8 @@ def test_linear_scoring_and_encoding_stay_in_the_jvm_without_a_shuffle(spark, sm
 
 
 def test_tree_scoring_needs_no_shuffle(spark, small_dir):
-    scored = saved_trees(spark, small_dir, "forest").score(inputs.complete_scoring(spark, small_dir))
+    model = saved_trees(spark, small_dir, "forest")
+    scored = model.score(inputs.complete_scoring(spark, small_dir))
     assert "Exchange" not in plan_of(scored) and "BatchEvalPython" not in plan_of(scored)
 
 
@@ -43,7 +44,8 @@ def test_metrics_read_only_the_columns_they_need(spark, small_dir):
 
 
 def test_worst_errors_are_limited_before_the_shuffle(spark, small_dir):
-    assert "row_number(), 10, Partial" in plan_of(evaluation.largest_errors_per_segment(spark, small_dir))
+    plan = plan_of(evaluation.largest_errors_per_segment(spark, small_dir))
+    assert "row_number(), 10, Partial" in plan
 
 
 def test_vocabulary_jobs_do_not_grow_with_the_columns(spark, small_dir):
@@ -81,11 +83,13 @@ def test_a_feature_may_have_any_number_of_levels(spark, at_scale):
 
 def test_running_totals_equal_a_plain_window(spark, at_scale):
     rng = random.Random(4)
-    rows = [("hot" if at % 3 else f"g{at % 40}", rng.random(), rng.randrange(9)) for at in range(900)]
+    names = ["hot" if at % 3 else f"g{at % 40}" for at in range(900)]
+    rows = [(name, rng.random(), rng.randrange(9)) for name in names]
     table = spark.createDataFrame(rows, "name string, value double, n bigint")
     group = Window.partitionBy("name")
     expected = table.select("*", F.sum("n").over(group.orderBy("value")), F.sum("n").over(group))
-    assert_same_rows(running_totals(table, ["name"], ["value"], ["n"]).collect(), expected.collect())
+    actual = running_totals(table, ["name"], ["value"], ["n"])
+    assert_same_rows(actual.collect(), expected.collect())
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])

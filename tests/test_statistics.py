@@ -19,9 +19,11 @@ from tests.comparing import assert_same_rows
 
 
 def test_metrics_agree_with_mllib(spark):
-    pairs = spark.createDataFrame([(3.0, 2.5), (-0.5, 0.0), (2.0, 2.0), (7.0, 8.0)], ["label", "prediction"])
+    rows = [(3.0, 2.5), (-0.5, 0.0), (2.0, 2.0), (7.0, 8.0)]
+    pairs = spark.createDataFrame(rows, ["label", "prediction"])
     ours = pairs.agg(*error_metrics("label", "prediction")).first()
-    theirs = [RegressionEvaluator(metricName=n).evaluate(pairs) for n in ("mse", "rmse", "mae", "r2", "var")]
+    names = ("mse", "rmse", "mae", "r2", "var")
+    theirs = [RegressionEvaluator(metricName=name).evaluate(pairs) for name in names]
     assert list(ours) == pytest.approx([4, *theirs])
     swapped = pairs.agg(*error_metrics("prediction", "label")).first()
     assert (swapped.r2, swapped.explained_variance) == pytest.approx((0.957371, 7.359375))
@@ -32,8 +34,8 @@ def assert_binomial(count: int, n: int, p: float) -> None:
 
 
 def test_splits_and_folds_are_even_and_independent(spark):
-    drawn = spark.range(200_000).groupBy(F.col("id") < 100_000, random_split(), random_fold()).count()
-    cells = drawn.collect()
+    drawn = spark.range(200_000).groupBy(F.col("id") < 100_000, random_split(), random_fold())
+    cells = drawn.count().collect()
     assert len(cells) == 40
     for _, split, _, count in cells:
         assert_binomial(count, 100_000, 0.075 if split == "training" else 0.025)
@@ -107,7 +109,8 @@ def test_bootstrap_matches_resampling_the_rows(spark, request, folder):
     for row in rows:
         power = {"rmse": 2, "mae": 1}[row.metric]
         own = np.array(errors[row.estimator]) ** power
-        assert (row.n_rows, row.metric_value) == (len(own), pytest.approx(own.mean() ** (1 / power)))
+        assert row.n_rows == len(own)
+        assert row.metric_value == pytest.approx(own.mean() ** (1 / power))
         assert 0 <= row.lower_bound <= row.upper_bound
         if len(own) >= 100:
             resampled = rng.choice(own, (5_000, len(own))).mean(axis=1) ** (1 / power)

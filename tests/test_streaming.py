@@ -76,7 +76,8 @@ def test_messages_are_scored_once(spark, odd_dir, deliveries, feed):
     job, model = scoring.MessageScoring(spark, deliveries.output), saved_linear(spark, odd_dir)
     deliveries.play(lambda: job.run(feed, model))
     assert_matches_sql(job.results(), scoring_sql.SCORED_MESSAGES, odd_dir)
-    assert all(f'"message_id":{r.message_id},' in r.unscored_claim for r in job.quarantine().collect())
+    for row in job.quarantine().collect():
+        assert f'"message_id":{row.message_id},' in row.unscored_claim
 
 
 def test_files_in_a_folder_are_scored_once(spark, odd_dir, deliveries, tmp_path):
@@ -86,7 +87,8 @@ def test_files_in_a_folder_are_scored_once(spark, odd_dir, deliveries, tmp_path)
         files.setdefault(row["file_name"], []).append(row["line_text"])
     pieces = [dict(sorted(files.items())[at::N_PIECES]) for at in range(N_PIECES)]
     deliveries.arrivals.append(lambda at: made_up.deliver(pieces[at], tmp_path / "inbox"))
-    job, model = scoring.FileScoring(spark, deliveries.output), saved_trees(spark, odd_dir, "boosted")
+    job = scoring.FileScoring(spark, deliveries.output)
+    model = saved_trees(spark, odd_dir, "boosted")
     deliveries.play(lambda: job.watch_folder(str(tmp_path / "inbox"), model))
     assert_matches_sql(job.results(), scoring_sql.SCORED_LINES, odd_dir)
     exported = read_csv(spark, f"{deliveries.output}/v*/predictions", "id bigint, loss double")
@@ -95,16 +97,19 @@ def test_files_in_a_folder_are_scored_once(spark, odd_dir, deliveries, tmp_path)
 
 def test_newest_message_wins_in_any_arrival_order(spark, odd_dir, deliveries, feed):
     job = scoring.CurrentPredictions(spark, deliveries.output)
-    claims, model = read_table(spark, odd_dir, "claims_test"), saved_trees(spark, odd_dir, "boosted")
+    claims = read_table(spark, odd_dir, "claims_test")
+    model = saved_trees(spark, odd_dir, "boosted")
     deliveries.play(lambda: job.run(claims, feed, model))
     assert_matches_sql(job.results(), scoring_sql.CURRENT_PREDICTIONS, odd_dir)
 
 
 def test_daily_totals_follow_corrections(spark, odd_dir, deliveries, feed):
-    job, model = monitoring.DailyPredictedLoss(spark, deliveries.output), saved_linear(spark, odd_dir)
+    job = monitoring.DailyPredictedLoss(spark, deliveries.output)
+    model = saved_linear(spark, odd_dir)
     deliveries.play(lambda: job.run(feed, model))
     assert_matches_sql(job.results(), monitoring_sql.DAILY_TOTALS, odd_dir)
-    late = "SELECT DISTINCT message_id FROM claim_feed WHERE received_at > reported_at + INTERVAL 2 DAYS"
+    late = """SELECT DISTINCT message_id FROM claim_feed
+              WHERE received_at > reported_at + INTERVAL 2 DAYS"""
     assert_matches_sql(job.late_messages().select("message_id"), late, odd_dir)
 
 

@@ -51,7 +51,8 @@ def test_standard_grids():
     assert forests == [(trees, 20, bins) for trees in (5, 10, 15) for bins in (23, 27, 30)]
     boosters = [(each.num_trees, each.max_depth, each.max_bins) for each in BOOSTED.grid]
     assert boosters == [(10, 10, bins) for bins in (25, 27, 29)]
-    assert (FOREST.n_folds, FOREST.max_levels, BOOSTED.n_folds, BOOSTED.max_levels) == (10, 23, 10, 25)
+    assert (FOREST.n_folds, FOREST.max_levels) == (10, 23)
+    assert (BOOSTED.n_folds, BOOSTED.max_levels) == (10, 25)
 
 
 @pytest.mark.parametrize("settings_", [SMALL_FOREST, SMALL_BOOSTING], ids=["forest", "boosted"])
@@ -76,7 +77,7 @@ def test_boosted_nodes_hold_mean_targets_and_optimal_level_splits(labelled, rows
                 members[node["node_no"]].append(at)
             fitted[at] += node["tree_weight"] * node["node_value"]
         spread = {number: targets[at].var() * len(at) for number, at in members.items()}
-        assert {(tree_no, number) for number in members} == {k for k in table.nodes if k[0] == tree_no}
+        assert set(members) == {number for tree, number in table.nodes if tree == tree_no}
         for number, at in members.items():
             node = table.nodes[tree_no, number]
             assert (node["n_rows"], node["tree_weight"]) == (len(at), 1 if tree_no == 1 else 0.1)
@@ -84,13 +85,15 @@ def test_boosted_nodes_hold_mean_targets_and_optimal_level_splits(labelled, rows
             if node["kind"] != "leaf":
                 gain = spread[number] - spread[2 * number] - spread[2 * number + 1]
                 columns = ["cat1", "cat2", "cat71", "cat90"]
-                assert gain >= by_hand.best_split([rows[i] for i in at], targets[at], columns)[0] - 1e-3
+                best_gain, *_ = by_hand.best_split([rows[i] for i in at], targets[at], columns)
+                assert gain >= best_gain - 1e-3
 
 
 def test_first_trees_of_a_forest_are_the_smaller_forest(prepared):
     fit = fit_trees(prepared.labelled, prepared.features, SMALL_FOREST)
     first_two = fit.to_model().table.where("tree_no <= 2").withColumn("tree_weight", F.lit(0.5))
-    vectors = as_vectors(prepared.features.assemble(TreeModel(first_two).score(prepared.labelled, "two")))
+    scored = TreeModel(first_two).score(prepared.labelled, "two")
+    vectors = as_vectors(prepared.features.assemble(scored))
     variants = [replace(SMALL_FOREST, num_trees=2), SMALL_FOREST]
     for row in fit.model.transform(fit.predict_as(vectors, variants)).collect():
         assert row.predictions == pytest.approx([row.two, row.prediction])
@@ -120,7 +123,8 @@ def test_search_scores_are_the_errors_on_the_held_out_fold(labelled, rows, tmp_p
     """A single split of a two-level column predicts the level means of the other folds."""
     family = TreeFamily("stump", (Boosting(num_trees=1, max_depth=1),), n_folds=3)
     complete = labelled.where(F.col("id").isin([row["id"] for row in rows]))
-    scores = tree_models.search_on_id_folds(complete.select("id", "cat1", "loss"), family, str(tmp_path))
+    one_column = complete.select("id", "cat1", "loss")
+    scores = tree_models.search_on_id_folds(one_column, family, str(tmp_path))
     folds, y = np.array([row["id"] % 3 for row in rows]), by_hand.losses(rows)
     is_b = np.array([row["cat1"] == "B" for row in rows])
     for row in scores.collect():
@@ -204,12 +208,14 @@ def test_unusable_models_and_inputs_are_refused(spark, odd_dir):
 
 
 def test_permutation_loss_is_the_mean_over_all_donors(spark, odd_dir):
-    claims, table = by_hand.complete_rows(odd_dir, "claims_train"), NodeTable.saved(odd_dir, "boosted")
+    claims = by_hand.complete_rows(odd_dir, "claims_train")
+    table = NodeTable.saved(odd_dir, "boosted")
 
     def mse(change: dict) -> float:
         return np.mean([(table.predict(row | change) - row["loss"]) ** 2 for row in claims])
 
-    found = {row.feature: row for row in explanation.permutation_importances(spark, odd_dir).collect()}
+    result = explanation.permutation_importances(spark, odd_dir)
+    found = {row.feature: row for row in result.collect()}
     assert len(found) == 130
     assert found["cat2"].mse_increase == 0
     for name in ("cont1", "cont2", "cat71", "cat90"):
