@@ -16,7 +16,6 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimcast.errors import NoTrainingRowsError
 from claimcast.functions.splits import SEED
