@@ -69,7 +69,7 @@ class LinearModel:
         if INTERCEPT not in slopes:
             raise ModelError("the linear model has no intercept")
         terms = [literal(slopes.pop(INTERCEPT))]
-        schema.require_columns(claims, [*self._effects.sizes, *slopes], "the input of the model")
+        schema.require_inputs(claims, [*self._effects.sizes, *slopes], "the input of the model")
         terms += [f"{literal(weight)} * {quoted(name)}" for name, weight in slopes.items()]
         terms += [self._effects.sql(name, unknown_weight) for name in self._effects.sizes]
         return self._effects.append(claims, {output: sum_of(terms)})

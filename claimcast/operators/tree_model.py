@@ -164,7 +164,7 @@ class TreeModel:
     def with_features(self, claims: DataFrame, output: str = "features") -> DataFrame:
         """Append the values that the trees test, as an array in the order of ``trees.columns``."""
         trees = self.trees
-        schema.require_columns(claims, trees.columns, "the input of the model")
+        schema.require_inputs(claims, trees.columns, "the input of the model")
         lookup = LevelLookup.numbering(claims.sparkSession, trees.levels)
         values = (
             lookup.sql(name, len(trees.levels[name])) if name in trees.levels else quoted(name)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.errors import NoTrainingRowsError
-from claimcast.functions.metrics import error_metrics
 from claimcast.operators.features import FeatureSet
 from claimcast.operators.frames import in_parallel
 from claimcast.operators.least_squares import ElasticNet, LinearFit, fit_elastic_net
@@ -29,6 +28,9 @@ from claimcast.sources.workspace import stage
 
 Settings = ElasticNet | TreeSettings
 
+# The columns by which out-of-fold predictions of one claim find each other; copies share them.
+ROW_KEY = ("id", "features_hash", "label")
+
 MAX_FITS_AT_ONCE = 10
 
 # Heap that MLlib needs per node while a model grows: the node, its statistics and their copies.
@@ -148,16 +150,15 @@ class TreeSearch:
     ) -> None:
         n_rows = sum(self._fold_sizes.values()) - self._fold_sizes[fold]
         fit = fit_vectors(vectors.where(F.col("fold") != fold), n_rows, self.features, largest)
-        held_out = fit.predict_as(vectors.where(F.col("fold") == fold), variants).selectExpr(
-            "id", "features_hash", "label", "posexplode(predictions) AS (variant, prediction)"
-        )
+        held_out = fit.predict_as(vectors.where(F.col("fold") == fold), variants).drop("features")
         if self._keep_predictions:
             held_out = stage(held_out)
-        scores = held_out.groupBy("variant").agg(*error_metrics("label", "prediction", ["rmse"]))
-        for variant, _, rmse in scores.collect():
-            candidate = variants[variant]
+        predictions = [F.col("predictions")[at] for at in range(len(variants))]
+        errors = (F.sqrt(F.avg((each - F.col("label")) ** 2)) for each in predictions)
+        scores = held_out.agg(*errors).first()
+        for candidate, prediction, rmse in zip(variants, predictions, scores):
             if self._keep_predictions:
-                own = held_out.where(F.col("variant") == variant).drop("variant")
+                own = held_out.select(*ROW_KEY, prediction.alias("prediction"))
                 own.write.parquet(self._record_path(candidate, fold, "held_out"), mode="overwrite")
             record = self._record_path(candidate, fold, "rmse.txt")
             files.write_text(self._spark, record, repr(rmse))

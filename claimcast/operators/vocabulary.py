@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimcast.errors import ModelError
 from claimcast.functions.sqltext import literal, text_array
 from claimcast.operators import ordering
+from claimcast.operators.joins import lookup_join
 from claimcast.operators.levels import (
     ColumnSize,
     LevelLookup,
@@ -89,23 +90,20 @@ class Vocabulary:
         show them.
         """
         keys = ["column_name", "level_code"]
-        seen = aggregate_levels(
-            claims,
-            self.columns,
-            [F.count("*").alias("added"), F.min(F.struct(*arrival)).alias("first_seen")],
-            using=arrival,
-        )
+        added = [F.count("*").alias("added"), F.min(arrival[0]).alias(arrival[0])]
+        seen = aggregate_levels(claims, self.columns, added, using=arrival[:1])
         frequency = F.coalesce("frequency", F.lit(0)) + F.coalesce("added", F.lit(0))
-        merged = stage(
-            self.table.join(seen, keys, "full").select(
-                *keys, frequency.alias("frequency"), "idx", "first_seen"
-            )
-        )
+        merged = stage(self.table.join(seen, keys, "full").withColumn("frequency", frequency))
         new = merged.where("idx IS NULL")
-        order = ["first_seen", "level_code"]
-        largest = _largest(measure_columns(new))
-        new = ordering.number_rows(new, "arrival_no", ["column_name"], order, largest)
+        # A minimum over several columns makes Spark sort, so only the few rows that can be a new
+        # level's first take part in it.
+        moments = new.select(arrival[0], F.lit(True).alias("brings_new")).distinct()
+        bringers = lookup_join(claims, moments, [arrival[0]]).where("brings_new")
+        first_seen = F.min(F.struct(*arrival)).alias("first_seen")
+        firsts = aggregate_levels(bringers, self.columns, [first_seen], using=arrival)
+        order, largest = ["first_seen", "level_code"], _largest(measure_columns(new))
+        new = ordering.number_rows(new.join(firsts, keys), "arrival_no", keys[:1], order, largest)
         taken = ", ".join(f"{literal(name)}, {self.n_levels(name)}" for name in self.columns)
         new_number = f"map({taken})[column_name] + arrival_no AS idx"
-        known = merged.where("idx IS NOT NULL").drop("first_seen")
+        known = merged.where("idx IS NOT NULL").select(*keys, "frequency", "idx")
         return known.unionByName(new.selectExpr(*keys, "frequency", new_number))

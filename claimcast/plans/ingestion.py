@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.operators import claim_files
-from claimcast.operators.frames import cached, union_all
+from claimcast.operators.frames import union_all
 from claimcast.sources.lines import read_lines
 from claimcast.sources.tables import read_table, table_path
 from claimcast.sources.versions import Versions
-from claimcast.sources.workspace import new_folder
+from claimcast.sources.workspace import new_folder, stage
 
 _LINE_KEY = ["file_name", "line_no"]
 
@@ -47,15 +47,15 @@ class LoadedClaims:
         if self._versions.published():
             lines = lines.join(self.statuses(), _LINE_KEY, "left_anti")
         judged = claim_files.parse_lines(lines).withColumn("status", claim_files.line_status())
-        judged = judged.withColumn("line_text", F.expr("IF(status = 'loaded', NULL, line_text)"))
-        with cached(judged):
-            claims = claim_files.as_claims(judged.where("status = 'loaded'"))
-            rejected = judged.where("status != 'loaded'")
-            self._versions.publish_tables(
-                quarantine=rejected.select(*_LINE_KEY, "line_text", "status"),
-                labelled=claims.where(claim_files.is_labelled_file()),
-                scoring=claims.where(~claim_files.is_labelled_file()).drop("loss"),
-            )
+        rejected_text = F.when(F.col("status") != "loaded", F.col("line_text"))
+        judged = stage(judged.withColumn("line_text", rejected_text))
+        claims = claim_files.as_claims(judged.where("status = 'loaded'"))
+        rejected = judged.where("status != 'loaded'")
+        self._versions.publish_tables(
+            quarantine=rejected.select(*_LINE_KEY, "line_text", "status"),
+            labelled=claims.where(claim_files.is_labelled_file()),
+            scoring=claims.where(~claim_files.is_labelled_file()).drop("loss"),
+        )
 
 
 def run_load_job(spark: SparkSession, input_path: str, output_path: str) -> LoadedClaims:

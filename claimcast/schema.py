@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ SETTLEMENT_SCHEMA = (
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
 PREDICTIONS_SCHEMA = "id bigint, loss double"
 
+_NUMBER_TYPES = (T.NumericType, T.BooleanType)
+
 
 def is_categorical(name: str) -> bool:
     """A column is categorical by its name, whatever its values look like."""
@@ -59,6 +61,16 @@ def require_columns(table: DataFrame, names: Iterable[str], described_as: str) -
         raise SchemaError(f"{described_as} lacks the columns {', '.join(absent)}")
 
 
+def require_inputs(table: DataFrame, names: Sequence[str], described_as: str) -> None:
+    """The columns must exist, and those that are not categorical must be numeric."""
+    require_columns(table, names, described_as)
+    types = {field.name: field.dataType for field in table.schema}
+    for name in names:
+        if not (is_categorical(name) or isinstance(types[name], _NUMBER_TYPES)):
+            found = types[name].simpleString()
+            raise SchemaError(f"{name} must be numeric in {described_as}, not {found}")
+
+
 def conform(claims: DataFrame) -> DataFrame:
     """Give claim columns their standard types, so that type inference cannot change a result.
 
@@ -70,10 +82,10 @@ def conform(claims: DataFrame) -> DataFrame:
             wanted = T.LongType() if isinstance(field.dataType, T.IntegralType) else field.dataType
         elif is_categorical(field.name):
             wanted = T.StringType()
-        elif isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+        elif isinstance(field.dataType, _NUMBER_TYPES):
             wanted = T.DoubleType()
         else:
-            raise SchemaError(f"{field.name} must be numeric, not {field.dataType.simpleString()}")
+            wanted = field.dataType
         if wanted != field.dataType:
             casts[field.name] = F.col(quoted(field.name)).cast(wanted)
     return claims.withColumns(casts) if casts else claims
@@ -82,13 +94,15 @@ def conform(claims: DataFrame) -> DataFrame:
 def checked_labelled(labelled: DataFrame) -> DataFrame:
     """The labelled claims under standard types, provided they have an id and a numeric loss."""
     require_columns(labelled, ["id", "loss"], "the labelled table")
+    require_inputs(labelled, ["loss", *input_columns(labelled)], "the labelled table")
     return conform(labelled)
 
 
 def checked_scoring(scoring: DataFrame, labelled: DataFrame) -> DataFrame:
     """The scoring claims, cut to the id and the input columns of the labelled table."""
     wanted = ["id", *input_columns(labelled)]
-    require_columns(scoring, wanted, "the scoring table")
+    require_columns(scoring, ["id"], "the scoring table")
+    require_inputs(scoring, input_columns(labelled), "the scoring table")
     if scoring.columns != wanted:
         scoring = scoring.selectExpr(*map(quoted, wanted))
     return conform(scoring)

@@ -62,7 +62,8 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving such files, as a stream."""
     parent, separator, name = path.rstrip("/").rpartition("/")
     # The file source refuses the path of a single file but accepts a pattern that matches one.
-    pattern = f"{files.escape_glob(parent)}{separator}{{{files.escape_glob(name)}}}"
+    only_choice = files.escape_glob(name).replace(",", "\\,")
+    pattern = f"{files.escape_glob(parent)}{separator}{{{only_choice}}}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(pattern)
 

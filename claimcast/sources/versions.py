@@ -39,11 +39,14 @@ class Versions:
     def next_version(self) -> int:
         return max(self.published(), default=-1) + 1
 
-    def latest(self) -> int:
+    def _readable(self) -> list[int]:
         published = self.published()
         if not published:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return published[-1]
+        return published
+
+    def latest(self) -> int:
+        return self._readable()[-1]
 
     def write(self, version: int, name: str, table: DataFrame) -> DataFrame:
         """Write one table of an unpublished version and return its reader."""
@@ -67,7 +70,7 @@ class Versions:
 
     def read_appended(self, name: str, versions: Iterable[int] | None = None) -> DataFrame:
         """A table to which each version adds rows, by default with all published additions."""
-        versions = self.published() if versions is None else versions
+        versions = self._readable() if versions is None else versions
         return self.spark.read.parquet(*(self.path(version, name) for version in versions))
 
 

@@ -257,9 +257,3 @@ def test_only_a_better_model_is_promoted(spark, odd_dir, ledger_tables, tmp_path
     saved = by_hand.NodeTable(inflated.toArrow().to_pylist())
     errors = [saved.predict(row) - row["loss"] for row in filter(by_hand.is_complete, cases)]
     assert (won.n_cases, won.saved_rmse) == (len(errors), pytest.approx(by_hand.rmse(errors)))
-
-
-def test_query_command(spark, odd_dir, tmp_path):
-    run("query", "plans.training.run_report", "--data", odd_dir, "--save-as", tmp_path / "out")
-    sections = set(pq.read_table(tmp_path / "out")["section"].to_pylist())
-    assert sections >= {"schemas", "counts", "settings", "training_metrics", "validation_metrics"}

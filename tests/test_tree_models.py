@@ -201,6 +201,8 @@ def test_unusable_models_and_inputs_are_refused(spark, odd_dir):
     model, claims = saved_trees(spark, odd_dir, "forest"), complete_scoring(spark, odd_dir)
     with pytest.raises(SchemaError, match="cat71"):
         model.score(claims.drop("cat71"))
+    with pytest.raises(SchemaError, match="cont1 must be numeric"):
+        model.score(claims.withColumn("cont1", F.lit("NA")))
     with pytest.raises(ModelError, match="children"):
         TreeModel(model.table.where("node_no != 3")).score(claims)
     with pytest.raises(ModelError, match="no nodes"):
