@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from claimcast import schema
-from claimcast.functions.splits import random_split
 from claimcast.operators.features import prepare_claims
-from claimcast.plans import ingestion, maintenance, scoring, training, tree_models
+from claimcast.plans import ingestion, maintenance, preparation, scoring, training, tree_models
 from claimcast.plans.families import BOOSTED, FAMILIES, FOREST
 from claimcast.sources.models import load_model, save_model
 from claimcast.sources.tables import read_input, stream_parquet
+from claimcast.sources.versions import Versions
 from claimcast.streaming.monitoring import AccuracyMonitor, DailyPredictedLoss, InputQuality
 from claimcast.streaming.refit import LinearRefit
 from claimcast.streaming.scoring import CurrentPredictions, FileScoring, MessageScoring
@@ -56,10 +56,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 @_command("--labelled", "--scoring", "--output")
 def prepare(spark: SparkSession, args: Arguments) -> None:
-    """Write training, validation and scoring rows with feature arrays, and the slot names."""
-    prepared = prepare_claims(read_input(spark, args.labelled), read_input(spark, args.scoring))
-    prepared.feature_rows(random_split()).write.parquet(f"{args.output}/rows", mode="overwrite")
-    prepared.features.slot_table().write.parquet(f"{args.output}/slots", mode="overwrite")
+    """Write training, validation and scoring rows with their feature arrays."""
+    rows = preparation.run_preparation_job(spark, args.labelled, args.scoring)
+    Versions(spark, args.output).publish_tables(rows=rows)
 
 
 @_command("family", "--labelled", "--scoring", "--output", "--single-file")
@@ -76,7 +75,7 @@ def search(spark: SparkSession, args: Arguments) -> None:
     """Score a family's candidates fold by fold; run it again to resume after a stop."""
     labelled, family = read_input(spark, args.labelled), FAMILIES[args.tree_family]
     scores = tree_models.search_on_id_folds(labelled, family, f"{args.output}/progress")
-    scores.write.parquet(f"{args.output}/scores", mode="overwrite")
+    Versions(spark, args.output).publish_tables(scores=scores)
 
 
 @_command("--model", "--model-name", "--scoring", "--output", "--unscored", "--single-file")

@@ -63,17 +63,6 @@ class FeatureSet:
         wide = [slot for slot in self.slots if slot.is_categorical and slot.n_levels > max_levels]
         return self.without([slot.column for slot in wide])
 
-    def slot_table(self) -> DataFrame:
-        """The feature names in slot order, with the categorical ones marked."""
-        return small_table(
-            self.vocabulary.table.sparkSession,
-            [
-                (position, slot.feature_name, slot.is_categorical, slot.n_levels)
-                for position, slot in enumerate(self.slots)
-            ],
-            "slot int, feature_name string, is_categorical boolean, n_levels bigint",
-        )
-
     def assemble(self, claims: DataFrame) -> DataFrame:
         """Append ``features``: level numbers and measures as an array of doubles."""
         values = (
@@ -99,9 +88,19 @@ class PreparedClaims:
         )
 
     def feature_rows(self, split: Column) -> DataFrame:
-        """All claims as ``split, id, label, features``."""
-        assembled = self.features.assemble(self.with_splits(split))
-        return assembled.select("split", "id", "label", "features")
+        """All claims as ``split, id, label, features``.
+
+        The metadata of ``features``, which Parquet keeps, lists the slots' ``names`` and marks
+        those that are ``categorical``.
+        """
+        slots = self.features.slots
+        metadata = {
+            "names": [slot.feature_name for slot in slots],
+            "categorical": [slot.is_categorical for slot in slots],
+        }
+        return self.features.assemble(self.with_splits(split)).select(
+            "split", "id", "label", F.col("features").alias("features", metadata=metadata)
+        )
 
 
 def prepare_claims(

@@ -9,12 +9,12 @@ from claimcast import schema
 from claimcast.functions.splits import random_fold, random_split
 from claimcast.functions.sqltext import column_array, sum_of
 from claimcast.operators.cleaning import count_gaps, find_repeated_ids
-from claimcast.operators.features import describe_columns
+from claimcast.operators.features import describe_columns, prepare_claims
 from claimcast.operators.frames import in_parallel, union_all
 from claimcast.operators.vocabulary import Vocabulary, encoded_name
 from claimcast.plans import inputs
 from claimcast.plans.families import FOREST
-from claimcast.sources.tables import read_table
+from claimcast.sources.tables import read_input, read_table, table_path
 
 
 def _complete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +92,13 @@ def encode_with_training_vocabulary(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
-def prepare_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training, validation and scoring rows with the feature arrays that the training jobs use.
-
-    ``claimcast prepare`` does the same for CSV files or tables and also writes the slot names.
-    """
-    prepared = inputs.prepared_together(spark, data_dir)
+def run_preparation_job(spark: SparkSession, labelled_path: str, scoring_path: str) -> DataFrame:
+    """Read, check, clean, split and encode claims from headed CSV files or tables."""
+    prepared = prepare_claims(read_input(spark, labelled_path), read_input(spark, scoring_path))
     return prepared.feature_rows(random_split())
+
+
+def prepare_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training, validation and scoring rows with the feature arrays that the training jobs use."""
+    paths = table_path(data_dir, "claims_train"), table_path(data_dir, "claims_test")
+    return run_preparation_job(spark, *paths)

@@ -73,6 +73,7 @@ class DailyPredictedLoss(StreamJob):
             counted = batch.where("late_message IS NULL AND loss IS NOT NULL").drop("late_message")
             self._claims.write(version, counted)
             days = [str(day) for (day,) in counted.select("report_day").distinct().collect()]
+        # Spelled out as literals, the days reach the scan and let it skip the files of other days.
         is_touched = f"report_day IN ({', '.join(f'DATE {day!r}' for day in days) or 'NULL'})"
         totals = (
             self._claims.read(version)

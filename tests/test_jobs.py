@@ -73,9 +73,9 @@ def test_prepared_rows(spark, odd_dir):
 
 def test_prepare_command_names_the_slots(spark, csv_inputs, tmp_path):
     run("prepare", *csv_inputs, "--output", tmp_path / "out")
-    slots = sorted(spark.read.parquet(f"{tmp_path}/out/slots").collect())
-    assert [row.feature_name for row in slots[3:]] == ["idx_cat71", "idx_cat90", "cont1", "cont2"]
-    assert [row.is_categorical for row in slots] == [True] * 5 + [False] * 2
+    slots = Versions(spark, f"{tmp_path}/out").read("rows").schema["features"].metadata
+    assert slots["names"][3:] == ["idx_cat71", "idx_cat90", "cont1", "cont2"]
+    assert slots["categorical"] == [True] * 5 + [False] * 2
 
 
 def test_linear_job_reaches_the_least_squares_error(spark, medium_dir):
