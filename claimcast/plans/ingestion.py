@@ -46,11 +46,11 @@ class LoadedClaims:
         """Load the lines that no earlier load has handled. Headers always count as unhandled."""
         if self._versions.published():
             lines = lines.join(self.statuses(), _LINE_KEY, "left_anti")
-        judged = claim_files.parse_lines(lines).withColumn("status", claim_files.line_status())
+        checked = claim_files.parse_lines(lines).withColumn("status", claim_files.line_status())
         rejected_text = F.when(F.col("status") != "loaded", F.col("line_text"))
-        judged = stage(judged.withColumn("line_text", rejected_text))
-        claims = claim_files.as_claims(judged.where("status = 'loaded'"))
-        rejected = judged.where("status != 'loaded'")
+        checked = stage(checked.withColumn("line_text", rejected_text))
+        claims = claim_files.as_claims(checked.where("status = 'loaded'"))
+        rejected = checked.where("status != 'loaded'")
         self._versions.publish_tables(
             quarantine=rejected.select(*_LINE_KEY, "line_text", "status"),
             labelled=claims.where(claim_files.is_labelled_file()),
