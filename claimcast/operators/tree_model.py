@@ -1,8 +1,8 @@
 """Score claims with a forest or boosted model that is kept as a table of nodes.
 
 Spark turns the levels that the trees test into numbers, and each task moves a whole Arrow batch
-down all trees one depth at a time. The same trees as nested ``CASE`` expressions compile to
-methods too long for the JVM's JIT, and a freshly trained forest does not compile at all.
+down all trees one depth at a time. Nested ``CASE`` expressions are slower even for a few thousand
+nodes, and a freshly trained forest has up to millions.
 """
 
 from __future__ import annotations
