@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,13 @@ def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     A large file is read in blocks by many tasks. Each block numbers its own lines, and the line
     counts of the blocks before it turn those into numbers within the file.
     """
+    text = spark.read.text(paths)
+    names = Counter(path.rpartition("/")[2] for path in text.inputFiles())
+    if repeated := sorted(name for name, n_files in names.items() if n_files > 1):
+        raise ValueError(f"files are told apart by name, but several are named {repeated[0]}")
     # Staged, because a second scan might cut the files into different blocks.
     lines = stage(
-        spark.read.text(paths).selectExpr(
+        text.selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",

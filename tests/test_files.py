@@ -77,6 +77,13 @@ def test_lines_are_numbered_across_blocks(spark, files, tmp_path, settings):
     assert_same_rows(read_lines(spark, str(tmp_path)).collect(), expected)
 
 
+def test_files_of_one_name_in_different_folders_are_refused(spark, tmp_path):
+    for folder in ("monday", "tuesday"):
+        made_up.deliver({"train.csv": ["id", "1"]}, tmp_path / folder)
+    with pytest.raises(ValueError, match="train.csv"):
+        read_lines(spark, f"{tmp_path}/*day")
+
+
 def test_folder_is_read_into_named_columns(spark, tmp_path):
     files = {"a.csv": ["loss,cat2,id", '7,"x,y",3'], "b.csv": ["id,cont1", "4,oops"]}
     made_up.deliver(files, tmp_path)
