@@ -80,7 +80,8 @@ class Forest:
         sizes = np.diff(edges)
         n_in_probe = np.ceil(sizes * self.threshold).astype(np.int64)
         halves = np.column_stack([edges[:-1], edges[:-1] + n_in_probe]).ravel()
-        values = np.pad(shingles.astype(np.uint32), (0, 1))
+        # The last text's second half may be empty, yet must start inside the array.
+        values = np.pad(shingles.astype(np.uint32), (0, 1), mode="edge")
         seeds = np.arange(1, self.n_trees * TREE_DEPTH + 1, dtype=np.uint64)
         factors = scramble(seeds).astype(np.uint32) | 1
         minima = np.array([np.minimum.reduceat(values * factor, halves) for factor in factors])
