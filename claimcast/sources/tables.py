@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimcast.functions.sqltext import quoted
 from claimcast.schema import is_categorical
 from claimcast.sources import files
 
@@ -27,31 +29,64 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How CSV files spell missing values, and whether quoted fields may hold line breaks.
+
+    The defaults suit files from elsewhere: an empty field is missing, and a line is a row, which
+    lets many tasks read one file.
+    """
+
+    null_marker: str = ""
+    multi_line: bool = False
+
+    @property
+    def options(self) -> dict:
+        common = {"header": True, "escape": '"', "nullValue": self.null_marker}
+        exact_breaks = {"multiLine": True, "lineSep": "\n", "quoteAll": True}
+        return common | exact_breaks if self.multi_line else common
+
+
+PLAIN_CSV = CsvFormat()
+# Keeps empty strings and line breaks. Only a text that equals the marker comes back as missing.
+EXACT_CSV = CsvFormat(null_marker="\\N", multi_line=True)
+
+
+def _infer_csv_schema(reader: DataFrameReader, path: str) -> T.StructType:
+    inferred = reader.csv(path, inferSchema=True)
+    types = {field.name: field.dataType for field in inferred.schema}
+    texts = [name for name in types if types[name] == T.StringType() and not is_categorical(name)]
+    if texts:
+        # Spark calls a column without any value text. Here it is a number that is always missing.
+        n_values = inferred.selectExpr(*(f"count({quoted(name)})" for name in texts)).first()
+        for name in (name for name, count in zip(texts, n_values) if not count):
+            types[name] = T.LongType() if name == "id" else T.DoubleType()
+    types |= dict.fromkeys(filter(is_categorical, types), T.StringType())
+    return T.StructType([T.StructField(*field) for field in types.items()])
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    csv_format: CsvFormat = PLAIN_CSV,
+) -> DataFrame:
     """Headed CSV files that share one column order; a file with another header is an error.
 
     Without a schema the types are inferred, which costs an extra pass. Category codes stay text
     even if they look like numbers, so that ``01`` and ``1`` remain different levels.
     """
-    options = {"header": True, "escape": '"', "enforceSchema": False}
-    if schema is None:
-        inferred = spark.read.csv(path, inferSchema=True, **options).schema
-        schema = T.StructType(
-            [
-                T.StructField(field.name, T.StringType()) if is_categorical(field.name) else field
-                for field in inferred
-            ]
-        )
-    return spark.read.csv(path, schema=schema, **options)
-
-
-def read_input(spark: SparkSession, location: str) -> DataFrame:
+    reader = spark.read.options(enforceSchema=False, **csv_format.options)
+    return reader.csv(path, schema=_infer_csv_schema(reader, path) if schema is None else schema)
+
+
+def read_input(spark: SparkSession, location: str, csv_format: CsvFormat = PLAIN_CSV) -> DataFrame:
     """Read ``table:<catalog name>``, a path that ends in ``.parquet``, or else headed CSV."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if is_parquet(location):
         return spark.read.parquet(location)
-    return read_csv(spark, location)
+    return read_csv(spark, location, csv_format=csv_format)
 
 
 def is_parquet(location: str) -> bool:
@@ -75,19 +110,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def write_csv(table: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace a folder with headed CSV files that keep text exactly as it is.
+def write_csv(
+    table: DataFrame, path: str, single_file: bool = False, csv_format: CsvFormat = PLAIN_CSV
+) -> None:
+    """Replace a folder with headed CSV files, without trimming any text.
 
     A single file is written after a shuffle, so that the work before it stays parallel.
     """
-    (table.repartition(1) if single_file else table).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = (table.repartition(1) if single_file else table).write.options(**csv_format.options)
+    writer.csv(path, "overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def write_predictions(scored: DataFrame, path: str, single_file: bool = False) -> None:
