@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from claimcast.operators import claim_files
 from claimcast.operators.frames import union_all
-from claimcast.sources.lines import read_lines
+from claimcast.sources.files import escape_glob
+from claimcast.sources.lines import holds_lines, list_files, number_lines, read_lines
 from claimcast.sources.tables import read_table, table_path
-from claimcast.sources.versions import Versions
+from claimcast.sources.versions import MergedTable, Versions
 from claimcast.sources.workspace import new_folder, stage
 
 _LINE_KEY = ["file_name", "line_no"]
@@ -24,6 +25,7 @@ class LoadedClaims:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._versions = Versions(spark, folder)
+        self._files = MergedTable(self._versions, "files")
 
     def labelled(self) -> DataFrame:
         return self._versions.read_appended("labelled").drop(*_LINE_KEY)
@@ -42,10 +44,27 @@ class LoadedClaims:
         )
         return union_all([*loaded, self.quarantine().drop("line_text")])
 
-    def load(self, lines: DataFrame) -> None:
-        """Load the lines that no earlier load has handled. Headers always count as unhandled."""
+    def load_folder(self, location: str) -> None:
+        """Load the files that are new, or whose size or time has changed; no other is opened."""
+        spark, fresh = self._versions.spark, list_files(self._versions.spark, location)
         if self._versions.published():
-            lines = lines.join(self.statuses(), _LINE_KEY, "left_anti")
+            fresh = fresh.join(self._files.read(), ["file_name", "stamp"], "left_anti")
+        fresh = stage(fresh)
+        paths = sorted({escape_glob(path) for (path,) in fresh.select("path").collect()})
+        if paths or not self._versions.published():
+            self._load(number_lines(spark, paths or location), fresh.drop("path"))
+
+    def load(self, lines: DataFrame) -> None:
+        """Load those lines of a table that no earlier load has handled."""
+        self._load(lines, lines.selectExpr("file_name", "'' AS stamp").distinct())
+
+    def _load(self, lines: DataFrame, files: DataFrame) -> None:
+        version, names = self._versions.next_version(), files.select("file_name")
+        if version and not self._files.read().join(names, "file_name", "left_semi").isEmpty():
+            # Headers have no status, so they always stay.
+            handled = self.statuses().join(names, "file_name", "left_semi")
+            lines = lines.join(handled, _LINE_KEY, "left_anti")
+        self._files.write(version, files)
         checked = claim_files.parse_lines(lines).withColumn("status", claim_files.line_status())
         rejected_text = F.when(F.col("status") != "loaded", F.col("line_text"))
         checked = stage(checked.withColumn("line_text", rejected_text))
@@ -61,7 +80,10 @@ class LoadedClaims:
 def run_load_job(spark: SparkSession, input_path: str, output_path: str) -> LoadedClaims:
     """Load a folder of CSV files, or a table of their lines, into the tables at ``output_path``."""
     tables = LoadedClaims(spark, output_path)
-    tables.load(read_lines(spark, input_path))
+    if holds_lines(input_path):
+        tables.load(read_lines(spark, input_path))
+    else:
+        tables.load_folder(input_path)
     return tables
 
 

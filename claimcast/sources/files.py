@@ -58,3 +58,10 @@ def make_scratch_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def remove_scratch_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, provided that ``make_scratch_folder`` made it in this application."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

@@ -11,6 +11,8 @@ from claimcast.operators.joins import lookup_join
 from claimcast.sources.tables import CATALOG_PREFIX, is_parquet, read_input
 from claimcast.sources.workspace import stage
 
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 
 def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read files as ``file_name, line_no, line_text``, with lines counted from 1.
@@ -25,7 +27,7 @@ def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     # Staged, because a second scan might cut the files into different blocks.
     lines = stage(
         text.selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            f"{_FILE_NAME} AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             "value AS line_text",
@@ -42,8 +44,24 @@ def number_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``path``, ``file_name`` and a ``stamp`` of size and modification time; opens no file."""
+    return (
+        spark.read.format("binaryFile")
+        .load(location)
+        .selectExpr(
+            "path",
+            f"{_FILE_NAME} AS file_name",
+            "concat(length, '@', unix_micros(modificationTime)) AS stamp",
+        )
+    )
+
+
+def holds_lines(location: str) -> bool:
+    """Whether a location is a catalog or Parquet table of lines, not the files themselves."""
+    return location.startswith(CATALOG_PREFIX) or is_parquet(location)
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of a folder of CSV files, or a catalog or Parquet table that already holds them."""
-    if location.startswith(CATALOG_PREFIX) or is_parquet(location):
-        return read_input(spark, location)
-    return number_lines(spark, location)
+    """The lines of a folder of CSV files, or a table that already holds them."""
+    return read_input(spark, location) if holds_lines(location) else number_lines(spark, location)

@@ -12,11 +12,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcast.operators.frames import in_parallel
 from claimcast.sources import files
+from claimcast.sources.workspace import stage
 
 _MARKER = "_PUBLISHED"
 
-SNAPSHOT_EVERY = 32
+# So many stored parts of one size are merged into one of the next size.
+MERGE_WIDTH = 8
 
 
 @dataclass(frozen=True)
@@ -56,11 +59,20 @@ class Versions:
     def publish(self, version: int) -> None:
         files.touch(self.spark, self.path(version, _MARKER))
 
-    def publish_tables(self, **tables: DataFrame) -> int:
-        """Write the tables as the next version, publish them together and return its number."""
+    def publish_tables(self, **tables: DataFrame | Callable[[str], None]) -> int:
+        """Write the tables as the next version, publish them together and return its number.
+
+        In place of a table, a function may write anything else to the path that it is given.
+        """
         version = self.next_version()
-        for name, table in tables.items():
-            self.write(version, name, table)
+
+        def write(name: str) -> None:
+            if isinstance(tables[name], DataFrame):
+                self.write(version, name, tables[name])
+            else:
+                tables[name](self.path(version, name))
+
+        in_parallel(self.spark, write, tables, at_once=len(tables))
         self.publish(version)
         return version
 
@@ -74,30 +86,52 @@ class Versions:
         return self.spark.read.parquet(*(self.path(version, name) for version in versions))
 
 
+def _first_covered(version: int) -> int:
+    """The earliest version whose changes are part of what ``version`` stores."""
+    span = 1
+    while (version + 1) % (span * MERGE_WIDTH) == 0:
+        span *= MERGE_WIDTH
+    return version + 1 - span
+
+
+def covering_versions(first: int, last: int) -> list[int]:
+    """The few versions that together store all changes from ``first`` to ``last``."""
+    versions = []
+    while last >= first:
+        versions.append(last)
+        last = _first_covered(last) - 1
+    return versions
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table that every version changes, without being rewritten by every version.
 
-    Most versions store only their changes, and readers fold them into the last snapshot with
-    ``merge``, which must give the same result however the rows are batched: the newest row per
-    key, say, or sums per key. Every ``SNAPSHOT_EVERY``-th version stores the whole table.
+    Most versions store only their changes. Every 8th also takes in the 7 before it, every 64th the
+    63 before it, and so on. Both the parts to read and the times that a row is written thus grow
+    with the logarithm of the history. ``merge`` must give the same result however the rows are
+    batched: the newest row per key, say, or sums per key. Merged parts are sorted by ``sort_by``,
+    so that a filter on those columns skips most of their files.
     """
 
     versions: Versions
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def _since_snapshot(self, version: int) -> DataFrame:
-        snapshot = version - version % SNAPSHOT_EVERY
-        return self.versions.read_appended(self.name, range(snapshot, version + 1))
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    sort_by: tuple[str, ...] = ()
 
     def write(self, version: int, changes: DataFrame) -> DataFrame:
         """Store the changes of a version and return what was stored."""
-        if version and version % SNAPSHOT_EVERY == 0:
-            changes = self._since_snapshot(version - 1).unionByName(changes)
-        return self.versions.write(version, self.name, self.merge(changes))
+        taken_in = covering_versions(_first_covered(version), version - 1)
+        if not taken_in:
+            return self.versions.write(version, self.name, self.merge(changes))
+        merged = self.merge(self.versions.read_appended(self.name, taken_in).unionByName(changes))
+        if self.sort_by:
+            # Staged, because choosing the ranges would otherwise run a stream's batch twice.
+            ranged = stage(merged).repartitionByRange(*self.sort_by)
+            merged = ranged.sortWithinPartitions(*self.sort_by)
+        return self.versions.write(version, self.name, merged)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest published one."""
         version = self.versions.latest() if version is None else version
-        return self.merge(self._since_snapshot(version))
+        return self.merge(self.versions.read_appended(self.name, covering_versions(0, version)))

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.sources import files
 
+_SCOPED_FOLDERS: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -30,12 +35,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate results, which lasts as long as the application."""
+    """A new folder for intermediate results, kept until its ``scratch_scope`` or the run ends."""
     folder = new_folder(spark, "scratch")
     files.make_scratch_folder(spark, folder)
+    _SCOPED_FOLDERS.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that this thread makes inside the block when the block ends."""
+    made: list[str] = []
+    outer = _SCOPED_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_FOLDERS.reset(outer)
+        for folder in made:
+            files.remove_scratch_folder(spark, folder)
+
+
 def stage(table: DataFrame) -> DataFrame:
     """Compute a table once, keep it as Parquet in the shared folder and return its reader.
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from claimcast import schema
 from claimcast.sources.tables import stream_parquet, table_path
 from claimcast.sources.versions import Versions
+from claimcast.sources.workspace import scratch_scope
 
 LATE_AFTER_HOURS = 48
 
 _STREAM_SCHEMAS = {
     "claim_feed": schema.FEED_SCHEMA,
+    "claim_file_lines": schema.LINES_SCHEMA,
     "claim_settlements": schema.SETTLEMENT_SCHEMA,
     "claims_train": schema.LABELLED_SCHEMA,
 }
@@ -75,7 +77,8 @@ class StreamJob:
                 # The batch must still run, or the stream's own state would miss it.
                 batch.write.format("noop").mode("append").save()
             else:
-                write_batch(batch, version)
+                with scratch_scope(self.spark):
+                    write_batch(batch, version)
                 self.versions.publish(version)
 
         writer = stream.writeStream.foreachBatch(commit).trigger(**self._trigger)

@@ -11,6 +11,7 @@ from claimcast.functions.gaps import has_gap, is_finite
 from claimcast.functions.sqltext import quoted
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.frames import cached, union_all, where_computed
+from claimcast.operators.joins import lookup_join
 from claimcast.operators.ledger import MESSAGE_ORDER
 from claimcast.operators.ordering import latest
 from claimcast.operators.pairing import add_up_pair_sums, pair_sums
@@ -19,7 +20,7 @@ from claimcast.plans.inputs import prepared_labelled
 from claimcast.schema import SEGMENT
 from claimcast.sources.models import Model, saved_linear
 from claimcast.sources.versions import MergedTable
-from claimcast.sources.workspace import new_folder
+from claimcast.sources.workspace import new_folder, stage
 from claimcast.streaming.job import StreamJob, is_late, stream_table
 
 SETTLEMENT_HORIZON = timedelta(days=60)
@@ -43,7 +44,7 @@ class DailyPredictedLoss(StreamJob):
 
     @property
     def _claims(self) -> MergedTable:
-        return MergedTable(self.versions, "claims", _newest_per_claim_and_day)
+        return MergedTable(self.versions, "claims", _newest_per_claim_and_day, ("report_day", "id"))
 
     @property
     def _totals(self) -> MergedTable:
@@ -107,9 +108,13 @@ class AccuracyMonitor(StreamJob):
 
     Either side of a pair may arrive first, and arbitrarily late. Past events are therefore kept in
     a table rather than in the state of a stream-stream join, where a batch can skip them by time
-    and a claim with very many events does not land on one task.
+    and claim, and a claim with very many events does not land on one task.
     """
 
+    @property
+    def _events(self) -> MergedTable:
+        return MergedTable(self.versions, "events", sort_by=("at", "id", "event_id"))
+
     @property
     def _weeks(self) -> MergedTable:
         return MergedTable(self.versions, "weekly_sums", add_up_pair_sums)
@@ -129,18 +134,24 @@ class AccuracyMonitor(StreamJob):
         events = predictions.unionByName(outcomes)
         self._consume(events.dropDuplicates(["is_prediction", "event_id"]), self._write)
 
+    def _earlier_events(self, new: DataFrame, version: int) -> DataFrame:
+        """Stored events of the batch's claims, from the months within its events' horizon."""
+        near = ["false"]
+        for (month,) in new.select(F.trunc(F.to_date("at"), "month")).dropna().distinct().collect():
+            first, last = month - SETTLEMENT_HORIZON, month + timedelta(31) + SETTLEMENT_HORIZON
+            near.append(f"at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        old = self._events.read(version - 1).where(" OR ".join(near))
+        touched = new.select("id", F.lit(True).alias("is_touched")).distinct()
+        return stage(lookup_join(old, touched, ["id"]).where("is_touched").drop("is_touched"))
+
     def _write(self, batch: DataFrame, version: int) -> None:
-        new = self.versions.write(version, "events", batch.drop("event_id"))
+        stored = self._events.write(version, batch.withColumn("version", F.lit(version)))
+        new = stored.where(F.col("version") == version)
         meetings = [(new, new)]
         if version:
-            first, last = new.agg(F.min("at"), F.max("at")).first()
-            if first is not None:
-                earliest, newest = first - SETTLEMENT_HORIZON, last + SETTLEMENT_HORIZON
-                old = self.versions.read_appended("events", range(version)).where(
-                    f"at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{newest}'"
-                )
-                # A pair is counted in the batch that brings the later of its two events.
-                meetings = [(new, new.unionByName(old)), (old, new)]
+            # A pair is counted in the batch that brings the later of its two events.
+            old = self._earlier_events(new, version)
+            meetings = [(new, new.unionByName(old)), (old, new)]
         week = F.trunc(F.to_date("at"), "week")
         sums = (
             pair_sums(

@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimcast import schema
 from claimcast.operators import claim_files
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.frames import cached
-from claimcast.operators.joins import lookup_join
 from claimcast.operators.ledger import MESSAGE_ORDER
 from claimcast.operators.ordering import latest
 from claimcast.plans.scoring import score_with_status
 from claimcast.sources.files import escape_glob
 from claimcast.sources.lines import number_lines
 from claimcast.sources.models import Model, saved_linear, saved_trees
-from claimcast.sources.tables import read_table, stream_parquet, table_path, write_predictions
+from claimcast.sources.tables import read_table, write_predictions
 from claimcast.sources.versions import MergedTable
 from claimcast.sources.workspace import new_folder
 from claimcast.streaming.job import StreamJob, stream_table
@@ -89,19 +87,19 @@ class FileScoring(StreamJob):
 
         self._consume(listing.select("path"), write)
 
-    def watch_lines(self, path: str, model: Model) -> None:
-        """Pick up files from a Parquet table of lines. A file has arrived when its header has."""
-        headers = stream_parquet(self.spark, path, schema.LINES_SCHEMA).where(
-            (F.col("line_no") == 1) & F.col("file_name").startswith(self.prefix)
-        )
+    def score_lines(self, lines: DataFrame, model: Model) -> None:
+        """Score a stream of numbered lines, in any order. Each waits for its file's header."""
+        headers = MergedTable(self.versions, "headers")
 
         def write(batch: DataFrame, version: int) -> None:
-            lines = self.spark.read.schema(schema.LINES_SCHEMA).parquet(path)
-            lines = lines.where(F.col("file_name").startswith(self.prefix))
-            arrived = lookup_join(lines, batch, ["file_name"]).where("has_arrived")
-            self._write(arrived.drop("has_arrived"), model, version)
+            headers.write(version, batch.where("line_no = 1"))
+            known, body = headers.read(version), batch.where("line_no > 1")
+            if version:
+                body = body.unionByName(self.versions.read("waiting", version - 1))
+            self.versions.write(version, "waiting", body.join(known, "file_name", "left_anti"))
+            self._write(body.unionByName(known), model, version)
 
-        self._consume(headers.selectExpr("file_name", "true AS has_arrived"), write)
+        self._consume(lines.where(F.col("file_name").startswith(self.prefix)), write)
 
     def _write(self, lines: DataFrame, model: Model, version: int) -> None:
         usable = claim_files.parse_lines(lines).where("width_ok AND is_complete")
@@ -119,7 +117,7 @@ def stream_score_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved boosted model's prediction for each usable line of the delivered scoring files."""
     job = FileScoring(spark, new_folder(spark, "scored-files"))
     model = saved_trees(spark, data_dir, "boosted")
-    job.watch_lines(table_path(data_dir, "claim_file_lines"), model)
+    job.score_lines(stream_table(spark, data_dir, "claim_file_lines"), model)
     return job.results()
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from claimcast.functions.csv_fields import split_fields
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.plans import ingestion
+from claimcast.plans.scoring import run_scoring_job
 from claimcast.schema import CATEGORICALS, MEASURES
-from claimcast.sources.lines import read_lines
-from claimcast.sources.tables import read_csv, read_input, write_csv
+from claimcast.sources.lines import number_lines, read_lines
+from claimcast.sources.tables import EXACT_CSV, read_csv, read_input, write_csv
 from claimcast.sources.versions import Versions
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -60,9 +61,20 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 
 def test_claims_come_back_from_csv_unchanged(spark, odd_dir, tmp_path):
-    claims = read_input(spark, f"{odd_dir}/claims_train.parquet").where("cat90 != ''")
-    write_csv(claims, str(tmp_path / "out"))
-    assert_same_rows(read_input(spark, str(tmp_path / "out")).collect(), claims.collect(), 0)
+    breaks = F.lit(["", "a\nb", "a\r\nb", "\r", '"\n"', None])[F.pmod("id", F.lit(6)).cast("int")]
+    claims = read_input(spark, f"{odd_dir}/claims_train.parquet").withColumn("cat3", breaks)
+    write_csv(claims, f"{tmp_path}/out", csv_format=EXACT_CSV)
+    assert_same_rows(read_input(spark, f"{tmp_path}/out", EXACT_CSV).collect(), claims.collect(), 0)
+
+
+@pytest.mark.parametrize("n_claims", [0, 2])
+def test_scoring_a_file_whose_measure_has_no_values(spark, odd_dir, tmp_path, n_claims):
+    claims = [made_up.claim(random.Random(at), at, 0) | {"cont4": None} for at in range(n_claims)]
+    lines = [["id", *CATEGORICALS, *MEASURES, "loss"], *(claim.values() for claim in claims)]
+    made_up.deliver({"test.csv": list(map(made_up.csv_line, lines))}, tmp_path / "in")
+    paths = f"{odd_dir}/saved_tree_nodes.parquet", f"{tmp_path}/in", f"{tmp_path}/out"
+    scored = run_scoring_job(spark, *paths, model_name="boosted")
+    assert_same_rows(scored.collect(), [(at, "cont4", None) for at in range(n_claims)])
 
 
 def test_catalog_tables_are_inputs_too(spark):
@@ -118,3 +130,18 @@ def test_no_line_is_loaded_twice(spark, files, tmp_path, monkeypatch):
     assert drop_incomplete(tables.scoring()).count() == loaded.where(~is_labelled).count() > 50
     for row in tables.quarantine().collect():
         assert row.line_text == files[row.file_name][row.line_no - 1]
+
+
+def test_a_load_opens_only_new_files(spark, tmp_path, monkeypatch):
+    opened = []
+
+    def recording(spark, paths):
+        opened.append([path.rpartition("/")[2] for path in paths])
+        return number_lines(spark, paths)
+
+    monkeypatch.setattr(ingestion, "number_lines", recording)
+    for names in (["a.csv", "b.csv"], [], ["c.csv"]):
+        made_up.deliver(dict.fromkeys(names, ["id", "1"]), tmp_path / "in")
+        tables = ingestion.run_load_job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert opened == [["a.csv", "b.csv"], ["c.csv"]]
+    assert tables.statuses().count() == 3

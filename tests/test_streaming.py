@@ -10,9 +10,11 @@ from claimcast import schema
 from claimcast.operators import pairing
 from claimcast.plans.inputs import prepared_labelled
 from claimcast.sources import versions
+from claimcast.sources.files import glob
 from claimcast.sources.models import load_model, saved_linear, saved_trees
 from claimcast.sources.tables import read_csv, read_table, stream_parquet
 from claimcast.sources.versions import Versions
+from claimcast.sources.workspace import shared_folder
 from claimcast.streaming import monitoring, monitoring_sql, refit, scoring, scoring_sql
 from tests import by_hand, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -28,7 +30,7 @@ class Deliveries:
         self._monkeypatch = monkeypatch
         self.arrivals = []
         self.output = str(folder / "output")
-        monkeypatch.setattr(versions, "SNAPSHOT_EVERY", 2)
+        monkeypatch.setattr(versions, "MERGE_WIDTH", 2)
 
     def stream(self, name: str, declared: str):
         rows = pq.read_table(f"{self._data_dir}/{name}.parquet")
@@ -95,6 +97,44 @@ def test_files_in_a_folder_are_scored_once(spark, odd_dir, deliveries, tmp_path)
     assert_same_rows(exported.collect(), job.results().select("id", "loss").collect())
 
 
+def test_lines_that_come_before_or_after_their_header_are_scored(spark, odd_dir, deliveries):
+    def scratch_folders() -> set[str]:
+        return set(glob(spark, f"{shared_folder(spark)}/claimcast/scratch-*"))
+
+    lines = deliveries.stream("claim_file_lines", schema.LINES_SCHEMA)
+    job, before = scoring.FileScoring(spark, deliveries.output), scratch_folders()
+    model = saved_trees(spark, odd_dir, "boosted")
+    deliveries.play(lambda: job.score_lines(lines, model))
+    assert_matches_sql(job.results(), scoring_sql.SCORED_LINES, odd_dir)
+    assert scratch_folders() <= before
+
+
+def test_a_long_history_is_read_in_few_parts_and_rewritten_few_times():
+    class Recorded:
+        """Stands in for the folders, and for tables of which each version adds one row."""
+
+        def __init__(self, rows=()):
+            self.rows, self.stored, self.most_parts = list(rows), {}, 0
+
+        def unionByName(self, other):
+            return Recorded(self.rows + other.rows)
+
+        def write(self, version, name, table):
+            self.stored[version] = table.rows
+
+        def read_appended(self, name, parts):
+            self.most_parts = max(self.most_parts, len(parts))
+            return Recorded(row for part in parts for row in self.stored[part])
+
+    folders = Recorded()
+    table = versions.MergedTable(folders, "rows")
+    for version in range(1000):
+        table.write(version, Recorded([version]))
+        assert sorted(table.read(version).rows) == list(range(version + 1))
+    assert folders.most_parts <= 22
+    assert sum(map(len, folders.stored.values())) <= 4 * 1000
+
+
 def test_newest_message_wins_in_any_arrival_order(spark, odd_dir, deliveries, feed):
     job = scoring.CurrentPredictions(spark, deliveries.output)
     claims = read_table(spark, odd_dir, "claims_test")
