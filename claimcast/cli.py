@@ -11,10 +11,19 @@ from pyspark.sql import SparkSession
 
 from claimcast import schema
 from claimcast.operators.features import prepare_claims
-from claimcast.plans import ingestion, maintenance, preparation, scoring, training, tree_models
+from claimcast.plans import (
+    ensembles,
+    ingestion,
+    linear_models,
+    maintenance,
+    preparation,
+    scoring,
+    training,
+    tree_models,
+)
 from claimcast.plans.families import BOOSTED, FAMILIES, FOREST
 from claimcast.sources.models import load_model, save_model
-from claimcast.sources.tables import read_input, stream_parquet
+from claimcast.sources.tables import read_input, stream_parquet, write_predictions
 from claimcast.sources.versions import Versions
 from claimcast.streaming.monitoring import AccuracyMonitor, DailyPredictedLoss, InputQuality
 from claimcast.streaming.refit import LinearRefit
@@ -78,6 +87,21 @@ def search(spark: SparkSession, args: Arguments) -> None:
     Versions(spark, args.output).publish_tables(scores=scores)
 
 
+@_command("--labelled", "--scoring", "--output")
+def search_penalties(spark: SparkSession, args: Arguments) -> None:
+    """Cross-validate twelve linear penalties and save the winner as a model folder."""
+    tables = read_input(spark, args.labelled), read_input(spark, args.scoring)
+    linear_models.search_penalties(*tables, args.output).show()
+
+
+@_command("--labelled", "--scoring", "--output", "--single-file")
+def stack(spark: SparkSession, args: Arguments) -> None:
+    """Tune and blend all three families; write the model and predictions."""
+    tables = read_input(spark, args.labelled), read_input(spark, args.scoring)
+    scored = ensembles.stack_families(*tables, args.output)
+    write_predictions(scored, f"{args.output}/predictions", args.single_file)
+
+
 @_command("--model", "--model-name", "--scoring", "--output", "--unscored", "--single-file")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Export a saved model's predictions as CSV."""

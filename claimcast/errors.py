@@ -11,3 +11,7 @@ class NoTrainingRowsError(ValueError):
 
 class ModelError(ValueError):
     """A model is missing, malformed or too large for the requested use."""
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit that has to reach its optimum did not."""

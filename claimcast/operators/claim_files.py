@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimcast.functions import csv_fields
 from claimcast.functions.gaps import finite_sql
 from claimcast.functions.sqltext import text_array
-from claimcast.operators.frames import compute_once, spread
+from claimcast.operators.frames import compute_once
 from claimcast.operators.joins import lookup_join
 from claimcast.schema import CATEGORICALS, MEASURES
 
@@ -42,7 +42,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame, *header_facts: str) -> DataFrame:
     """The non-empty lines below the headers, with their ``fields`` and facts about their header."""
     facts = _headers(lines).withColumn("required", _required_names())
-    body = spread(lines.where("line_no > 1 AND line_text != ''"))
+    body = lines.where("line_no > 1 AND line_text != ''")
     joined = lookup_join(body, facts.selectExpr("file_name", *header_facts), ["file_name"])
     return compute_once(joined, fields=csv_fields.split_fields("line_text"))
 

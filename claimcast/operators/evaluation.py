@@ -6,15 +6,17 @@ finite. Any scored table fits after renaming its columns.
 
 from __future__ import annotations
 
-import hashlib
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcast.functions.arrays import scramble
 from claimcast.functions.metrics import error_metrics
 from claimcast.functions.splits import SEED
 from claimcast.operators.cleaning import drop_incomplete
@@ -25,8 +27,15 @@ from claimcast.sources.workspace import stage
 # The sketch misplaces a quantile by at most the share 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 2_000
 
-# Rows are resampled in this many random bundles per estimator.
-BOOTSTRAP_BUNDLES = 4_096
+# The distribution function of Poisson(1), scaled to 64 bits. Its tail beyond is below 1e-14.
+_POISSON_STEPS = (
+    np.cumsum([math.exp(-1) / math.factorial(k) for k in range(17)]) * 2.0**64
+).astype(np.uint64)
+
+# Rows whose weights for all resamples are in memory at once.
+_ROWS_PER_DRAW = 128
+
+_WORST_FIRST = ("abs_error", "id", "estimator", "estimate", "loss")
 
 
 def _counted(estimates: DataFrame) -> DataFrame:
@@ -125,18 +134,35 @@ def _within_one(ratio: str) -> Column:
     return F.expr(f"IF(abs({ratio}) > 1, sign({ratio}), {ratio})")
 
 
+def _worst_of_task(
+    segment: str, n_worst: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    order = [(segment, "ascending"), (_WORST_FIRST[0], "descending")]
+    order += [(name, "ascending") for name in _WORST_FIRST[1:]]
+    kept = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*kept, batch])
+        rows = rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(batch.schema)
+        rows = rows.sort_by(order, null_placement="at_start")
+        firsts = pc.rank(rows[segment], null_placement="at_start", tiebreaker="min").to_numpy()
+        kept = rows.filter(np.arange(1, len(rows) + 1) < firsts + n_worst).to_batches()
+    yield from kept
+
+
 def largest_errors(estimates: DataFrame, segment: str, n_worst: int = 10) -> DataFrame:
     """The worst distinct estimates of each segment.
 
-    Spark applies the limit within each task before the shuffle, so a large segment stays cheap.
+    Each task sends on only its own worst distinct rows, so neither a large segment nor many copies
+    of one row are shuffled.
     """
-    order = Window.partitionBy(segment).orderBy(
-        F.desc("abs_error"), "id", "estimator", "estimate", "loss"
-    )
+    order = Window.partitionBy(segment).orderBy(F.desc(_WORST_FIRST[0]), *_WORST_FIRST[1:])
+    # Adding zero turns -0.0 into 0.0, which Arrow would tell apart.
+    amounts = {name: F.col(name) + 0.0 for name in ("estimate", "loss")}
+    rows = _counted(estimates).withColumns(amounts | {"abs_error": _abs_error()})
+    rows = rows.select(segment, *_WORST_FIRST)
     return (
-        _counted(estimates)
+        rows.mapInArrow(partial(_worst_of_task, segment, n_worst), rows.schema)
         .distinct()
-        .withColumn("abs_error", _abs_error())
         .withColumn("rank_no", F.row_number().over(order))
         .where(F.col("rank_no") <= n_worst)
         .select(segment, "rank_no", "id", "estimator", "estimate", "loss", "abs_error")
@@ -182,26 +208,36 @@ def error_quantiles(estimates: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
 
 
-def _resample(
-    n_resamples: int, seed: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Weigh bundles for every resample. A bundle's draws depend on nothing but its own key."""
+def _draws(keys: np.ndarray, copies: np.ndarray, n_resamples: int) -> np.ndarray:
+    """How often each resample takes each row. A row's draws depend on nothing but its own key."""
+    bits = scramble(keys[:, None] ^ scramble(np.arange(n_resamples, dtype=np.uint64)))
+    draws = np.searchsorted(_POISSON_STEPS, bits)
+    for row in np.flatnonzero(copies > 1):
+        draws[row] = np.random.default_rng(keys[row]).poisson(copies[row], n_resamples)
+    return draws
+
+
+def _resample(n_resamples: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        totals: dict[str, np.ndarray] = {}
-        for estimator, copies, bundle, *sums in zip(*batch.to_pydict().values()):
-            key = hashlib.blake2b(repr((seed, estimator, copies, bundle)).encode(), digest_size=16)
-            draws = np.random.default_rng(int(key.hexdigest(), 16)).poisson(copies, n_resamples)
-            totals[estimator] = totals.get(estimator, 0.0) + np.outer(sums, draws)
-        for estimator, (n, absolute, squared) in totals.items():
-            yield pa.record_batch(
-                {
-                    "estimator": [estimator] * n_resamples,
-                    "resample": np.arange(n_resamples),
-                    "n": n,
-                    "absolute": absolute,
-                    "squared": squared,
-                }
-            )
+        keys, copies, errors = (batch[name].to_numpy() for name in ("key", "copies", "error"))
+        coded = batch["estimator"].dictionary_encode(null_encoding="encode")
+        for code, estimator in enumerate(coded.dictionary.to_pylist()):
+            own = np.flatnonzero(coded.indices.to_numpy() == code)
+            for rows in np.array_split(own, len(own) // _ROWS_PER_DRAW + 1):
+                draws = _draws(keys[rows].view(np.uint64), copies[rows], n_resamples)
+                powers = errors[rows] ** np.arange(3)[:, None]
+                totals[estimator] = totals.get(estimator, 0.0) + powers @ draws
+    for estimator, (n, absolute, squared) in totals.items():
+        yield pa.record_batch(
+            {
+                "estimator": pa.array([estimator] * n_resamples, pa.string()),
+                "resample": np.arange(n_resamples),
+                "n": n,
+                "absolute": absolute,
+                "squared": squared,
+            }
+        )
 
 
 def bootstrap_intervals(
@@ -209,32 +245,19 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Percentile intervals around each estimator's RMSE and MAE.
 
-    This is the bundled Poisson bootstrap of Chamandy et al. (2012). Rows are hashed into bundles
-    and summed, and only the bundles are resampled, so the resamples cost the same for any number of
-    rows. A row with ``k`` copies is drawn ``Poisson(k)`` times, as ``k`` separate rows would be.
+    This is the Poisson bootstrap: each resample takes each row a Poisson(1) number of times, which
+    tasks can draw on their own. A row with ``k`` copies is drawn ``Poisson(k)`` times, as ``k``
+    separate rows would be.
     """
-    bundle = F.pmod(F.xxhash64(F.lit(seed), "id", "error"), F.lit(BOOTSTRAP_BUNDLES))
-    bundles = (
-        _counted(estimates)
-        .groupBy("estimator", "id", _abs_error().alias("error"))
-        .agg(F.count("*").alias("copies"))
-        .groupBy("estimator", "copies", bundle.alias("bundle"))
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("error").alias("absolute"),
-            F.expr("sum(error * error) AS squared"),
-        )
-    )
-    exact = bundles.groupBy("estimator").agg(
-        F.expr("sum(copies * n) AS n_rows"),
-        F.expr("sqrt(sum(copies * squared) / sum(copies * n)) AS rmse"),
-        F.expr("sum(copies * absolute) / sum(copies * n) AS mae"),
-    )
+    counted = _counted(estimates)
+    exact = counted.groupBy("estimator").agg(*error_metrics("loss", "estimate", ["rmse", "mae"]))
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     bounds = (
-        bundles.repartition(estimates.sparkSession.sparkContext.defaultParallelism)
+        counted.groupBy("estimator", "id", _abs_error().alias("error"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("key", F.xxhash64(F.lit(seed), "estimator", "id", "error"))
         .mapInArrow(
-            partial(_resample, n_resamples, seed),
+            partial(_resample, n_resamples),
             "estimator string, resample bigint, n double, absolute double, squared double",
         )
         .groupBy("estimator", "resample")

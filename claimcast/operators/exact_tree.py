@@ -20,7 +20,6 @@ from claimcast.functions.arrays import to_matrix
 from claimcast.functions.sqltext import literal, quoted
 from claimcast.operators.exact_splits import best_cuts
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import spread
 from claimcast.operators.joins import lookup_join
 from claimcast.operators.sums import sum_into_array
 from claimcast.schema import is_categorical
@@ -204,7 +203,7 @@ def grow_exact_tree(
     """
     sizes = features.vocabulary.sizes
     binned = features.without([name for name in sizes if not sizes[name].fits_in_plan])
-    claims = spread(labelled.selectExpr(*map(quoted, features.columns), "label"))
+    claims = labelled.selectExpr(*map(quoted, features.columns), "label")
     rows = stage(binned.assemble(claims)).withColumn("node_no", F.lit(1).cast("bigint"))
     root = _Node(*rows.agg(F.count("*"), F.sum("label")).first())
     nodes = {1: root} if root.n_rows else {}

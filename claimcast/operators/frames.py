@@ -16,9 +16,6 @@ from claimcast.functions.sqltext import quoted
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Less input is done before a shuffle pays off, and more has row groups enough for several tasks.
-_BYTES_WORTH_SPREADING = range(2**20, 2**27)
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
@@ -43,19 +40,6 @@ def where_computed(table: DataFrame, *columns: str) -> DataFrame:
     return settled.where(present).drop(*(f"_{name}" for name in columns))
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores before heavy per-row work.
-
-    Such a file is one row group, which one task has to read. Any other input is left as it is.
-    """
-    if table.isStreaming:
-        return table
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
-    scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(scans.apply(at).stats().sizeInBytes()) for at in range(scans.size()))
-    return table.repartition(n_cores) if n_bytes in _BYTES_WORTH_SPREADING else table
-
-
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in the cache for the passes inside the block."""

@@ -8,11 +8,14 @@ from itertools import combinations
 
 import numpy as np
 
+from claimcast.errors import ConvergenceError
 from claimcast.operators.moments import Moments
 
 # A feature whose variance the others explain to within this share adds nothing to a fit.
 _COLLINEAR = 1e-11
 
+_MAX_ITERATIONS = 10_000
+
 
 @dataclass(frozen=True)
 class ElasticNet:
@@ -20,11 +23,12 @@ class ElasticNet:
 
     With ``b`` the coefficients of the standardised features, the fit minimises
     ``MSE / 2 + strength * (l1_share * sum|b| + (1 - l1_share) * sum(b^2) / (2 * sd(label)))``.
+    With ``max_iterations`` it may stop early. Without, it reaches the optimum or raises an error.
     """
 
     strength: float = 0.001
     l1_share: float = 0.001
-    max_iterations: int = 10_000
+    max_iterations: int | None = None
     tolerance: float = 1e-13
 
 
@@ -65,8 +69,10 @@ def _minimise(
         return point @ gram @ point / 2 - target @ point + l1 * np.abs(point).sum()
 
     current = _solve(gram, target, definite)
-    signs = np.sign(current)
-    for _ in range(settings.max_iterations if l1 else 0):
+    if not l1:
+        return current
+    signs, must_converge = np.sign(current), settings.max_iterations is None
+    for _ in range(_MAX_ITERATIONS if must_converge else settings.max_iterations):
         free = signs != 0
         goal = np.zeros_like(current)
         goal[free] = _solve(gram[np.ix_(free, free)], (target - l1 * signs)[free], definite)
@@ -76,7 +82,7 @@ def _minimise(
             pull = target - gram @ current
             entering = ~free & (np.abs(pull) > l1 + settings.tolerance)
             if not entering.any():
-                break
+                return current
             signs[entering] = np.sign(pull[entering])
             continue
         clipped = np.where(goal * signs < 0, 0.0, goal)
@@ -87,6 +93,8 @@ def _minimise(
             crossing = crossing[reach == reach.min()]
             current = current + reach.min() * (goal - current)
         current[crossing] = signs[crossing] = 0.0
+    if must_converge:
+        raise ConvergenceError(f"the elastic net did not converge in {_MAX_ITERATIONS} iterations")
     return current
 
 

@@ -1,23 +1,26 @@
 """Ridge regression with one effect per level, so that level ranks are not taken for magnitudes.
 
 One pass builds the normal equations of the measures and the most frequent levels. If that covers
-every level, solving them ends the fit. Otherwise they precondition conjugate gradients over all
-levels, which takes one pass per iteration and reaches the same optimum.
+every level, solving them ends the fit. Otherwise they precondition conjugate gradients, which reach
+the same optimum while the effects of the rarer levels, however many, stay in a table.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimcast.errors import ModelError, NoTrainingRowsError
+from claimcast.errors import ConvergenceError, NoTrainingRowsError
 from claimcast.functions.arrays import to_matrix
+from claimcast.functions.sqltext import array_of, text_array
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import spread
+from claimcast.operators.joins import lookup_join
 from claimcast.operators.linear_model import INTERCEPT, LinearModel
 from claimcast.operators.sums import sum_into_array
 from claimcast.sources.tables import small_table
@@ -26,19 +29,30 @@ from claimcast.sources.workspace import stage
 # Levels in the dense normal equations, which take 130 MB per task at this size.
 MAX_DENSE_LEVELS = 4_000
 
-# Levels in the whole model. Like MLlib's linear models, each pass sends all effects to the tasks.
-MAX_LEVELS = 16_000_000
-
 _MAX_ITERATIONS = 1_000
 _RELATIVE_RESIDUAL = 1e-10
 
 
 @dataclass(frozen=True, eq=False)
 class _Design:
-    """Positions of the unknowns: the levels column by column, the slopes, then the intercept."""
+    """Positions of the dense unknowns: the levels column by column, the slopes, the intercept.
+
+    A column keeps its ``top`` most frequent levels. Any others share one further position, which is
+    not ``kept`` in the equations.
+    """
 
     is_categorical: np.ndarray
     sizes: np.ndarray
+    top: int
+
+    @classmethod
+    def of(cls, features: FeatureSet) -> _Design:
+        slots = features.slots
+        sizes = np.array([slot.n_levels for slot in slots if slot.is_categorical], np.intp)
+        ranks = range(1, sizes.max(initial=0) + 1)
+        top = bisect_right(ranks, MAX_DENSE_LEVELS, key=lambda n: np.minimum(sizes, n).sum())
+        is_categorical = np.array([slot.is_categorical for slot in slots], bool)
+        return cls(is_categorical, np.minimum(sizes, top + 1), top)
 
     @property
     def starts(self) -> np.ndarray:
@@ -52,11 +66,19 @@ class _Design:
     def n_unknowns(self) -> int:
         return self.n_levels + int((~self.is_categorical).sum()) + 1
 
+    @property
+    def ranks(self) -> np.ndarray:
+        return np.arange(self.n_levels) - self.starts.repeat(self.sizes)
+
+    @property
+    def kept(self) -> np.ndarray:
+        return np.append(self.ranks < self.top, np.ones(self.n_unknowns - self.n_levels, bool))
+
     def split(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """A batch as its level numbers, and its measures followed by a column of ones."""
         features = to_matrix(batch["features"])
         measures = np.column_stack([features[:, ~self.is_categorical], np.ones(len(features))])
-        return features[:, self.is_categorical].astype(np.intp), measures
+        return np.minimum(features[:, self.is_categorical], self.top).astype(np.intp), measures
 
     def transposed_times(self, numbers, measures, per_row: np.ndarray) -> np.ndarray:
         weights = per_row.repeat(numbers.shape[1])
@@ -65,12 +87,11 @@ class _Design:
 
 
 def _normal_equations(rows: DataFrame, design: _Design) -> tuple[np.ndarray, np.ndarray]:
-    """``X'X`` and ``X'y``. Level numbers beyond a column's size count as its last level."""
-    n_levels, starts = design.n_levels, design.starts
+    """``X'X`` and ``X'y`` for the kept dense unknowns."""
+    n_levels, starts, kept = design.n_levels, design.starts, design.kept
 
     def accumulate(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         numbers, measures = design.split(batch)
-        numbers = np.minimum(numbers, design.sizes - 1)
         positions = np.ascontiguousarray((numbers + starts).T)
         for column, (start, size) in enumerate(zip(starts, design.sizes)):
             end = start + size
@@ -80,67 +101,84 @@ def _normal_equations(rows: DataFrame, design: _Design) -> tuple[np.ndarray, np.
             totals[n_levels + offset] += design.transposed_times(numbers, measures, per_row)
 
     totals = sum_into_array(rows, (design.n_unknowns + 1, design.n_unknowns), accumulate)
-    lower = np.tril(totals[:-1])
-    return lower + np.tril(lower, -1).T, totals[-1]
-
-
-def _gradient(rows: DataFrame, design: _Design, point: np.ndarray, with_label: bool) -> np.ndarray:
-    """``X'(X point - y)``, or ``X'X point`` without the label."""
-
-    def accumulate(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        numbers, measures = design.split(batch)
-        fitted = point[numbers + design.starts].sum(axis=1) + measures @ point[design.n_levels :]
-        if with_label:
-            fitted -= batch["label"].to_numpy()
-        totals += design.transposed_times(numbers, measures, fitted)
-
-    return sum_into_array(rows, design.n_unknowns, accumulate)
-
-
-def _solve(rows: DataFrame, design: _Design, penalty: np.ndarray) -> np.ndarray:
-    ranks = range(1, design.sizes.max(initial=0) + 1)
-    top = bisect_right(ranks, MAX_DENSE_LEVELS, key=lambda n: np.minimum(design.sizes, n).sum())
-
-    def among_top(layout: _Design) -> np.ndarray:
-        rank = np.arange(layout.n_levels) - layout.starts.repeat(layout.sizes)
-        return np.append(rank < top, np.ones(layout.n_unknowns - layout.n_levels, bool))
-
-    # The rarer levels of a column are lumped into one extra level, which is then left out.
-    lumped = _Design(design.is_categorical, np.minimum(design.sizes, top + 1))
-    gram, target = _normal_equations(rows, lumped)
-    if not gram[-1, -1]:
-        raise NoTrainingRowsError("there are no complete labelled claims to fit effects on")
-    kept, dense = among_top(lumped), among_top(design)
-    gram, target = gram[np.ix_(kept, kept)], target[kept]
-    gram[np.diag_indices_from(gram)] += penalty[dense]
-    if dense.all():
-        return np.linalg.solve(gram, target)
-
+    lower = np.tril(totals[:-1])[np.ix_(kept, kept)]
+    return lower + np.tril(lower, -1).T, totals[-1][kept]
+
+
+class _RareLevels:
+    """The claims that have a rare level. A ``cell`` is level number * columns + column."""
+
+    def __init__(self, rows: DataFrame, design: _Design):
+        slots = np.flatnonzero(design.is_categorical)
+        cells = (f"bigint(features[{slot}]) * {len(slots)} + {at}" for at, slot in enumerate(slots))
+        rare = f"filter({array_of(cells, 'BIGINT')}, cell -> cell >= {design.top * len(slots)})"
+        rows = rows.selectExpr("*", f"{rare} AS cells", "monotonically_increasing_id() AS row")
+        self._design, self._rows = design, stage(rows.where("size(cells) > 0"))
+        self.uses = self._rows.selectExpr("row", "label", "explode(cells) AS cell")
+
+    def respond(self, dense: np.ndarray, rare: DataFrame, n_rare: int) -> DataFrame:
+        """All terms of ``X'X direction`` that involve a rare level, as a ``response`` per cell.
+
+        The dense unknowns take the negative cells, so that those index them from the end.
+        """
+        design, padded = self._design, np.zeros(self._design.n_unknowns)
+        padded[design.kept] = dense
+
+        def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                (numbers, measures), from_rare = design.split(batch), batch["from_rare"].to_numpy()
+                fitted = from_rare + padded[numbers + design.starts].sum(axis=1)
+                fitted += measures @ padded[design.n_levels :]
+                users = batch["cells"].value_parent_indices().to_numpy()
+                yield pa.record_batch({"cell": batch["cells"].flatten(), "term": fitted[users]})
+                to_dense = design.transposed_times(numbers, measures, from_rare)[design.kept]
+                yield pa.record_batch({"cell": np.arange(-len(to_dense), 0), "term": to_dense})
+
+        used = lookup_join(self.uses, rare.select("cell", "direction"), ["cell"], 16 * n_rare)
+        per_row = used.groupBy("row").agg(F.sum("direction").alias("from_rare"))
+        terms = self._rows.join(per_row, "row").mapInArrow(multiply, "cell bigint, term double")
+        return terms.groupBy("cell").agg(F.sum("term").alias("response"))
+
+
+def _conjugate_gradients(
+    gram: np.ndarray, target: np.ndarray, levels: _RareLevels, penalty: float
+) -> tuple[np.ndarray, DataFrame]:
+    """The dense unknowns, and the ``weight`` of each rare ``cell``.
+
+    Every vector of the method has two halves: an array for the former and a column for the latter.
+    """
     # Not ``inv``: some OpenBLAS builds deadlock in it once the process has forked to start the JVM.
     inverse = np.linalg.pinv(gram, hermitian=True)
-    intercept_only = np.append(np.zeros(design.n_unknowns - 1), 1.0)
-    frequency = _gradient(rows, design, intercept_only, with_label=False)
-
-    def precondition(residual: np.ndarray) -> np.ndarray:
-        scaled = np.empty_like(residual)
-        scaled[dense] = inverse @ residual[dense]
-        scaled[~dense] = residual[~dense] / (frequency + penalty)[~dense]
-        return scaled
-
-    point = np.zeros(design.n_unknowns)
-    residual = -_gradient(rows, design, point, with_label=True)
-    direction = precondition(residual)
-    size = initial_size = residual @ direction
+    scaled = F.col("residual") / F.col("diagonal")
+    rare = stage(
+        levels.uses.groupBy("cell")
+        .agg((F.count("*") + penalty).alias("diagonal"), F.sum("label").alias("residual"))
+        .withColumns({"weight": F.lit(0.0), "direction": scaled})
+    )
+    n_rare, point, residual, direction = rare.count(), 0 * target, target, inverse @ target
+
+    def residual_size() -> float:
+        return residual @ inverse @ residual + rare.agg(F.sum(scaled * rare.residual)).first()[0]
+
+    size = initial_size = residual_size()
     for _ in range(_MAX_ITERATIONS):
         if size <= initial_size * _RELATIVE_RESIDUAL**2:
-            return point
-        response = _gradient(rows, design, direction, with_label=False) + penalty * direction
-        step = size / (direction @ response)
+            return point, rare.select("cell", "weight")
+        both = stage(levels.respond(direction, rare, n_rare).join(rare, "cell", "left"))
+        response = gram @ direction
+        for cell, term in both.where("cell < 0").select("cell", "response").collect():
+            response[cell] += term
+        rare, answer = both.where("cell >= 0"), F.col("response") + penalty * F.col("direction")
+        curvature = direction @ response + rare.agg(F.sum(answer * rare.direction)).first()[0]
+        step = float(size / curvature)
         point, residual = point + step * direction, residual - step * response
-        scaled = precondition(residual)
-        size, previous_size = residual @ scaled, size
-        direction = scaled + size / previous_size * direction
-    raise ModelError(f"the level effects did not converge in {_MAX_ITERATIONS} iterations")
+        rare = rare.withColumn("weight", F.col("weight") + step * F.col("direction"))
+        rare = rare.withColumn("residual", F.col("residual") - step * answer)
+        size, previous_size = residual_size(), size
+        carried = float(size / previous_size)
+        direction = inverse @ residual + carried * direction
+        rare = rare.withColumn("direction", scaled + carried * F.col("direction")).drop("response")
+    raise ConvergenceError(f"the level effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
 def fit_level_effects(
@@ -152,29 +190,31 @@ def fit_level_effects(
     """
     spark = labelled.sparkSession
     features = FeatureSet.fit(labelled, excluded=())
-    design = _Design(
-        np.array([slot.is_categorical for slot in features.slots], bool),
-        np.array([slot.n_levels for slot in features.slots if slot.is_categorical], np.intp),
-    )
-    if design.n_levels > MAX_LEVELS:
-        raise ModelError(f"{design.n_levels} levels are more than a model of {MAX_LEVELS} can hold")
+    design = _Design.of(features)
+    rows = stage(features.assemble(labelled).select("features", "label"))
+    gram, target = _normal_equations(rows, design)
+    if not gram[-1, -1]:
+        raise NoTrainingRowsError("there are no complete labelled claims to fit effects on")
+
+    n_columns = len(design.sizes)
+    cells = design.ranks * n_columns + np.arange(n_columns).repeat(design.sizes)
+    cells = cells[design.ranks < design.top].tolist()
     measures = [slot.column for slot in features.slots if not slot.is_categorical]
-    penalty = np.repeat([level_penalty, slope_penalty, 0.0], [design.n_levels, len(measures), 1])
-    rows = stage(features.assemble(spread(labelled)).select("features", "label"))
-    solution = _solve(rows, design, penalty)
-
-    positions = np.arange(len(design.sizes)).repeat(design.sizes)
-    effects = pa.table(
-        {
-            "column_name": pa.array(features.categoricals, pa.string()).take(positions),
-            "idx": np.arange(design.n_levels) - design.starts[positions],
-            "weight": solution[: design.n_levels],
-        }
+    gram += np.diag([level_penalty] * len(cells) + [slope_penalty] * len(measures) + [0.0])
+    if design.kept.all():
+        solution, rare = np.linalg.solve(gram, target), None
+    else:
+        rare_levels = _RareLevels(rows, design)
+        solution, rare = _conjugate_gradients(gram, target, rare_levels, level_penalty)
+
+    effects = small_table(spark, zip(cells, solution), "cell bigint, weight double")
+    column = f"array_position({text_array(features.categoricals)}, column_name) - 1"
+    named_effects = (
+        features.vocabulary.table.selectExpr("*", f"bigint(idx) * {n_columns} + {column} AS cell")
+        .join(effects if rare is None else effects.unionByName(rare), "cell")
+        .selectExpr("column_name AS feature", "level_code", "weight")
     )
-    named_effects = features.vocabulary.table.join(
-        spark.createDataFrame(effects), ["column_name", "idx"]
-    ).selectExpr("column_name AS feature", "level_code", "weight")
-    slopes = zip([*measures, INTERCEPT], solution[design.n_levels :])
+    slopes = zip([*measures, INTERCEPT], solution[len(cells) :])
     named_slopes = small_table(
         spark,
         [(name, "", weight) for name, weight in slopes],

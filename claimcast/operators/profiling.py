@@ -13,7 +13,6 @@ from claimcast.functions.gaps import gap_sql, is_floating
 from claimcast.functions.sqltext import column_array, literal, quoted, text_array
 from claimcast.operators.evaluation import QUANTILE_ACCURACY
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import spread
 from claimcast.operators.moments import total_moments
 from claimcast.sources.tables import small_table
 
@@ -61,7 +60,7 @@ def distinct_estimates(table: DataFrame) -> DataFrame:
         f"{estimate.format(quoted(name))} AS approx_distinct)"
         for name in table.columns
     )
-    summarised = spread(table).selectExpr(*hashes).selectExpr(f"array({summaries}) AS summaries")
+    summarised = table.selectExpr(*hashes).selectExpr(f"array({summaries}) AS summaries")
     return summarised.select(F.inline("summaries"))
 
 

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcast.errors import ConvergenceError
 from claimcast.functions.arrays import to_matrix
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import spread
 from claimcast.operators.least_squares import ElasticNet, LinearFit, fit_unpenalised
 from claimcast.operators.linear_model import apply_fit, fit_linear
 from claimcast.operators.moments import total_moments
@@ -74,7 +74,7 @@ def fit_median(
     improves the error by less than the share ``tolerance``. Large inputs need only a few steps.
     """
     n_features = len(features.columns)
-    rows = stage(features.assemble(spread(labelled)).select("features", "label"))
+    rows = stage(features.assemble(labelled).select("features", "label"))
     moments = total_moments(rows, n_features)
     fit = fit_unpenalised(moments)
     if not moments.n_rows:
@@ -89,5 +89,5 @@ def fit_median(
         errors = _absolute_errors(rows, trials) / moments.n_rows
         point, mae = trials[errors.argmin()], float(errors.min())
         if step_no >= 2 and errors[0] - mae <= tolerance * mae:
-            break
-    return LinearFit(float(point[0]), point[1:]), mae
+            return LinearFit(float(point[0]), point[1:]), mae
+    raise ConvergenceError(f"the median fit was still improving after {_MAX_STEPS} steps")

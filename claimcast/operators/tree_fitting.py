@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimcast.errors import NoTrainingRowsError
 from claimcast.functions.splits import SEED
@@ -28,7 +29,15 @@ from claimcast.sources.workspace import scratch_folder, stage
 # Every task of a fit sends a histogram for every open node, however few rows it holds. Tasks below
 # the lower size would only add such traffic; tasks above the upper size would not fit in memory.
 MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 250_000
+
+# A fit that runs alone uses this many tasks as soon as it has the rows for them.
+_TASKS_OF_A_LONE_FIT = 8
+
+# Heap that MLlib needs per node while a model grows: the node, its statistics and their copies.
+_HEAP_BYTES_PER_NODE = 3_000
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,8 +49,10 @@ class Forest:
     max_bins: int = 30
     seed: int = SEED
 
-    def estimator(self) -> RandomForestRegressor:
+    def estimator(self, repeats: int = 1) -> RandomForestRegressor:
+        """For rows that are each given ``repeats`` times: a row is still drawn once on average."""
         return RandomForestRegressor(
+            subsamplingRate=1 / repeats,
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
@@ -67,7 +78,8 @@ class Boosting:
     step_size: float = 0.1
     seed: int = SEED
 
-    def estimator(self) -> GBTRegressor:
+    def estimator(self, repeats: int = 1) -> GBTRegressor:
+        """Giving each row ``repeats`` times changes no mean or variance, so needs no setting."""
         return GBTRegressor(
             maxIter=self.num_trees,
             maxDepth=self.max_depth,
@@ -86,33 +98,51 @@ class Boosting:
 TreeSettings = Forest | Boosting
 
 
+def fits_in_heap(spark: SparkSession, settings: TreeSettings, n_rows: int) -> int:
+    """How many such models can grow in the application's heap at once. Warns if none can."""
+    n_nodes = settings.num_trees * min(2 ** (settings.max_depth + 1), max(n_rows, 1))
+    needed = n_nodes * _HEAP_BYTES_PER_NODE
+    available = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if needed > available:
+        logger.warning(
+            "%s on %d rows may need %.1f GB of heap, but spark.driver.memory gives %.1f GB",
+            *(settings, n_rows, needed / 1e9, available / 1e9),
+        )
+    return available // needed
+
+
 def as_vectors(rows: DataFrame) -> DataFrame:
     """Turn the ``features`` arrays of assembled claims into MLlib vectors."""
     return rows.withColumn("features", array_to_vector("features"))
 
 
 def cached_vectors(
-    rows: DataFrame, n_rows: int, fits_at_once: int = 1
+    rows: DataFrame, n_rows: int, least_tasks: int = _TASKS_OF_A_LONE_FIT
 ) -> AbstractContextManager[DataFrame]:
-    """Assembled claims as cached vectors, partitioned so that the running fits share the cores.
-
-    The rows are sorted because bootstrap weights are drawn by position: a partition that is rebuilt
-    after an executor is lost must get the same draws.
-    """
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / fits_at_once)
-    n_tasks = max(min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-    dealt = rows.repartition(n_tasks).sortWithinPartitions("id", "label", "features")
-    return cached(as_vectors(dealt))
-
-
-def _slot_metadata(features: FeatureSet, n_rows: int) -> dict:
-    """Tell MLlib which slots are unordered categories.
+    """Assembled claims as cached vectors, in a layout that depends on nothing but the rows.
 
-    MLlib refuses more categories than rows, so on so few rows a column is split by level rank.
+    MLlib draws bootstrap weights by partition and position. Hashing and sorting the rows gives each
+    the same draws on any cluster, for any input order and after any lost executor or restart. Many
+    copies of one row are dealt out in lots, so that they do not meet in one task.
     """
+    n_tasks = min(least_tasks, n_rows // MIN_ROWS_PER_TASK)
+    n_tasks = max(n_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    lots = (
+        rows.groupBy(*rows.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {MIN_ROWS_PER_TASK}L)) AS first_copy")
+    )
+    order = [*rows.columns, "first_copy"]
+    dealt = lots.repartition(n_tasks, *order).sortWithinPartitions(*order)
+    copies = f"explode(sequence(first_copy, least(first_copy + {MIN_ROWS_PER_TASK - 1}, count)))"
+    return cached(as_vectors(dealt.selectExpr("*", copies).select(*rows.columns)))
+
+
+def _slot_metadata(features: FeatureSet) -> dict:
+    """Tell MLlib which slots are unordered categories. A single level is just a constant."""
     attributes = {"nominal": [], "numeric": []}
     for position, slot in enumerate(features.slots):
-        if slot.is_categorical and 1 < slot.n_levels <= n_rows:
+        if slot.is_categorical and slot.n_levels > 1:
             attributes["nominal"].append({"idx": position, "num_vals": slot.n_levels})
         else:
             attributes["numeric"].append({"idx": position})
@@ -140,6 +170,8 @@ class TreeFit:
     model: RandomForestRegressionModel | GBTRegressionModel
     settings: TreeSettings
     features: FeatureSet
+    # How often MLlib was given each row.
+    repeats: int = 1
 
     def importances(self) -> dict[str, float]:
         """Each input column's share of the variance that the splits remove."""
@@ -168,13 +200,13 @@ class TreeFit:
         spark = vocabulary.table.sparkSession
         path = f"{scratch_folder(spark)}/model"
         self.model.save(path)
+        counted = self.repeats if isinstance(self.settings, Boosting) else 1
         saved = spark.read.parquet(f"{path}/data").selectExpr(
             "treeID",
             *(f"nodeData.{name}" for name in ("id", "leftChild", "rightChild")),
             "nodeData.prediction AS node_value",
-            "nodeData.rawCount AS n_rows",
+            f"nodeData.rawCount div {counted} AS n_rows",
             "nodeData.split.featureIndex AS slot",
-            "nodeData.split.numCategories > 0 AS is_subset",
             "nodeData.split.leftCategoriesOrThreshold AS bounds",
         )
         # The depth limit bounds the size of a tree, whatever the number of claims.
@@ -193,9 +225,7 @@ class TreeFit:
             "IF(slot < 0, 'leaf', IF(size(levels) > 0, 'cat', 'cont')) AS kind",
             f"coalesce(get({text_array(self.features.columns)}, slot), '') AS feature",
             "IF(slot >= 0 AND size(levels) = 0, get(bounds, 0), 0D) AS threshold",
-            """filter(levels, (level, idx) -> IF(
-                   is_subset, array_contains(bounds, double(idx)), idx <= get(bounds, 0)
-               )) AS left_levels""",
+            "filter(levels, (level, idx) -> array_contains(bounds, double(idx))) AS left_levels",
             "node_value",
             f"{weights}[treeID] AS tree_weight",
             "n_rows",
@@ -212,13 +242,17 @@ def fit_vectors(
     too_wide = set(features.columns) - set(features.with_at_most(settings.max_bins).columns)
     if too_wide:
         raise ValueError(f"{sorted(too_wide)} have more levels than the {settings.max_bins} bins")
-    described = vectors.withMetadata("features", _slot_metadata(features, n_rows))
-    return TreeFit(settings.estimator().fit(described), settings, features)
+    # MLlib wants at least as many rows as a column has levels, even if most levels do not occur.
+    repeats = math.ceil(max(slot.n_levels or 1 for slot in features.slots) / n_rows)
+    repeated = vectors.selectExpr("features", "label", f"explode(sequence(1, {repeats}))")
+    described = repeated.withMetadata("features", _slot_metadata(features))
+    return TreeFit(settings.estimator(repeats).fit(described), settings, features, repeats)
 
 
 def fit_rows(rows: DataFrame, features: FeatureSet, settings: TreeSettings) -> TreeFit:
-    """Fit one model on a stored table of ``id``, ``features`` and ``label``, using all cores."""
+    """Fit one model on a stored table of ``id``, ``features`` and ``label``."""
     n_rows = rows.count()
+    fits_in_heap(rows.sparkSession, settings, n_rows)
     with cached_vectors(rows, n_rows) as vectors:
         return fit_vectors(vectors, n_rows, features, settings)
 

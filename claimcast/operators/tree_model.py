@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from claimcast.errors import ModelError
 from claimcast.functions.arrays import to_lists, to_matrix
 from claimcast.functions.sqltext import array_of, quoted
 from claimcast.operators.levels import LevelLookup
-from claimcast.sources.workspace import stage
 
 NODE_COLUMNS = (
     "tree_no",
@@ -35,13 +35,13 @@ NODE_COLUMNS = (
     "tree_weight",
 )
 
-# The most nodes sent to a task at once: one full tree of depth 20, about 100 MB.
-MAX_NODES_PER_PASS = 2**21
+# Trees are fetched and walked in groups of about this many nodes, which take some 100 MB.
+NODES_PER_GROUP = 2**21
 
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """The nodes of a model as parallel arrays. A right child directly follows its left sibling.
+    """The nodes of some trees as parallel arrays. A right child directly follows its left sibling.
 
     ``slot`` is the position of the tested feature in ``columns``, or -1 in a leaf, and ``value``
     includes the tree's weight. A categorical node owns the run of ``level_turns_right`` that starts
@@ -102,22 +102,32 @@ def _link_children(tree_no: np.ndarray, node_no: np.ndarray, is_split: np.ndarra
     return left
 
 
-def _lay_out(nodes: pa.Table) -> Trees:
+def _tested_inputs(nodes: pa.Table) -> tuple[list[str], dict[str, list[str]]]:
+    """The columns that the splits test, and the levels that they name."""
+    is_cat, is_cont = (pc.equal(nodes["kind"], kind) for kind in ("cat", "cont"))
+    columns = sorted(nodes["feature"].filter(pc.or_(is_cat, is_cont)).unique().to_pylist())
+    tests, levels = nodes.select(["feature", "left_levels"]).filter(is_cat), {}
+    for name in sorted(tests["feature"].unique().to_pylist()):
+        listed = tests["left_levels"].filter(pc.equal(tests["feature"], name))
+        levels[name] = pc.list_flatten(listed).unique().to_pylist()
+    return columns, levels
+
+
+def _lay_out(nodes: pa.Table, columns: list[str], levels: dict[str, list[str]]) -> Trees:
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     tree_no, node_no = nodes["tree_no"].to_numpy(), nodes["node_no"].to_numpy()
     is_cat, is_cont = (pc.equal(nodes["kind"], kind).to_numpy() for kind in ("cat", "cont"))
     is_split = is_cat | is_cont
-    columns = sorted(nodes["feature"].filter(is_split).unique().to_pylist())
     slot = pc.index_in(nodes["feature"], pa.array(columns, pa.string())).fill_null(-1).to_numpy()
 
-    levels, route, turns = {}, np.zeros(len(nodes), np.intp), [np.zeros(1, bool)]
+    route, turns = np.zeros(len(nodes), np.intp), [np.zeros(1, bool)]
     for position in np.unique(slot[is_cat]):
         tests = np.flatnonzero(is_cat & (slot == position))
         listed = nodes["left_levels"].take(tests).combine_chunks()
-        coded = listed.flatten().dictionary_encode()
-        levels[columns[position]] = coded.dictionary.to_pylist()
-        right = np.ones((len(tests), len(coded.dictionary) + 1), bool)
-        right[listed.value_parent_indices().to_numpy(), coded.indices.to_numpy()] = False
+        known = pa.array(levels[columns[position]], pa.string())
+        numbers = pc.index_in(listed.flatten(), known).to_numpy()
+        right = np.ones((len(tests), len(known) + 1), bool)
+        right[listed.value_parent_indices().to_numpy(), numbers] = False
         route[tests] = sum(map(len, turns)) + np.arange(len(tests)) * right.shape[1]
         turns.append(right.ravel())
     return Trees(
@@ -148,64 +158,61 @@ class TreeModel:
         self.table = table
 
     @cached_property
-    def _trees_if_small(self) -> Trees | None:
-        nodes = self.table.select(*NODE_COLUMNS).limit(MAX_NODES_PER_PASS + 1).toArrow()
-        if not len(nodes):
+    def groups(self) -> list[Trees]:
+        """All trees by ascending number, in groups that read the same array of features.
+
+        The number of trees and their depth bound the size, whatever the number of claims.
+        """
+        sizes = dict(sorted(self.table.groupBy("tree_no").count().collect()))
+        if not sizes:
             raise ModelError("the tree model has no nodes")
-        return _lay_out(nodes) if len(nodes) <= MAX_NODES_PER_PASS else None
+        ends, parts = dict(zip(sizes, accumulate(sizes.values()))), []
+        for _, numbers in groupby(sizes, lambda tree_no: ends[tree_no] // NODES_PER_GROUP):
+            group = self.table.where(F.col("tree_no").isin(*numbers))
+            parts.append(group.select(*NODE_COLUMNS).toArrow())
+        columns, levels = _tested_inputs(pa.concat_tables(parts))
+        return [_lay_out(part, columns, levels) for part in parts]
 
     @property
-    def trees(self) -> Trees:
-        """The whole model in memory, for work that needs all trees at once."""
-        if self._trees_if_small is None:
-            raise ModelError(f"more than {MAX_NODES_PER_PASS} nodes are needed at once")
-        return self._trees_if_small
+    def columns(self) -> list[str]:
+        """The claim columns that some tree tests, by name."""
+        return self.groups[0].columns
+
+    @property
+    def tree_numbers(self) -> list[int]:
+        return [number for trees in self.groups for number in trees.tree_no[trees.roots].tolist()]
 
     def with_features(self, claims: DataFrame, output: str = "features") -> DataFrame:
-        """Append the values that the trees test, as an array in the order of ``trees.columns``."""
-        trees = self.trees
-        schema.require_inputs(claims, trees.columns, "the input of the model")
-        lookup = LevelLookup.numbering(claims.sparkSession, trees.levels)
+        """Append the values that the trees test, as an array in the order of ``columns``."""
+        levels = self.groups[0].levels
+        schema.require_inputs(claims, self.columns, "the input of the model")
+        lookup = LevelLookup.numbering(claims.sparkSession, levels)
         values = (
-            lookup.sql(name, len(trees.levels[name])) if name in trees.levels else quoted(name)
-            for name in trees.columns
+            lookup.sql(name, len(levels[name])) if name in levels else quoted(name)
+            for name in self.columns
         )
         return lookup.append(claims, {output: array_of(values, "DOUBLE")})
 
     def with_leaves(self, claims: DataFrame) -> DataFrame:
-        """Append ``leaves``: the ``node_no`` reached in each tree, by ascending ``tree_no``."""
-        trees = self.trees
+        """Append ``leaves``: the ``node_no`` reached in each of the ``tree_numbers``."""
+        groups = self.groups
 
         @F.arrow_udf("array<bigint>")
-        def find_leaves(features: pa.Array) -> pa.Array:
-            return to_lists(trees.node_no[trees.leaves(to_matrix(features))])
+        def find_leaves(tested: pa.Array) -> pa.Array:
+            features = to_matrix(tested)
+            return to_lists(np.hstack([trees.node_no[trees.leaves(features)] for trees in groups]))
 
-        tested = self.with_features(claims, "_tested")
-        return tested.withColumn("leaves", find_leaves("_tested")).drop("_tested")
+        encoded = self.with_features(claims, "_tested")
+        return encoded.withColumn("leaves", find_leaves("_tested")).drop("_tested")
 
     def score(self, claims: DataFrame, output: str = "prediction") -> DataFrame:
-        """Append the prediction. This needs no shuffle, and unknown levels simply turn right."""
-        trees = self._trees_if_small
-        if trees is None:
-            return self._score_in_passes(claims, output)
+        """Append the prediction, in one scan without a shuffle. Unknown levels turn right."""
+        groups = self.groups
 
         @F.arrow_udf("double")
-        def predict(features: pa.Array) -> pa.Array:
-            return pa.array(trees.predict(to_matrix(features)))
-
-        tested = self.with_features(claims, "_tested")
-        return tested.withColumn(output, predict("_tested")).drop("_tested")
-
-    def _score_in_passes(self, claims: DataFrame, output: str) -> DataFrame:
-        """Add up a model that is too large for one task, a few trees per pass."""
-        sizes = sorted(self.table.groupBy("tree_no").count().collect())
-        per_pass = MAX_NODES_PER_PASS // max(n_nodes for _, n_nodes in sizes)
-        if not per_pass:
-            raise ModelError(f"a single tree has more than {MAX_NODES_PER_PASS} nodes")
-        claims = claims.withColumn(output, F.lit(0.0))
-        for first in range(0, len(sizes), per_pass):
-            numbers = [tree_no for tree_no, _ in sizes[first : first + per_pass]]
-            some_trees = TreeModel(self.table.where(F.col("tree_no").isin(numbers)))
-            part = some_trees.score(claims, "_part")
-            claims = stage(part.withColumn(output, F.col(output) + F.col("_part")).drop("_part"))
-        return claims
+        def predict(tested: pa.Array) -> pa.Array:
+            features = to_matrix(tested)
+            return pa.array(sum(trees.predict(features) for trees in groups))
+
+        encoded = self.with_features(claims, "_tested")
+        return encoded.withColumn(output, predict("_tested")).drop("_tested")

@@ -22,6 +22,7 @@ from claimcast.operators.tree_fitting import (
     cached_vectors,
     fit_rows,
     fit_vectors,
+    fits_in_heap,
 )
 from claimcast.sources import files
 from claimcast.sources.workspace import stage
@@ -29,13 +30,10 @@ from claimcast.sources.workspace import stage
 Settings = ElasticNet | TreeSettings
 
 # The columns by which out-of-fold predictions of one claim find each other; copies share them.
-ROW_KEY = ("id", "features_hash", "label")
+ROW_KEY = ("id", "claim_hash", "label")
 
 MAX_FITS_AT_ONCE = 10
 
-# Heap that MLlib needs per node while a model grows: the node, its statistics and their copies.
-_HEAP_BYTES_PER_NODE = 3_000
-
 
 @dataclass(frozen=True)
 class Scores:
@@ -87,6 +85,12 @@ class LinearSearch:
         )
 
 
+def keyed_rows(claims: DataFrame, features: FeatureSet) -> DataFrame:
+    """Stored rows of ``fold``, ``features`` and a ``ROW_KEY`` that all feature sets agree on."""
+    keyed = claims.withColumn("claim_hash", F.expr("xxhash64(*)"))
+    return stage(features.assemble(keyed).select(*ROW_KEY, "fold", "features"))
+
+
 def _shared_fits(grid: Sequence[TreeSettings]) -> dict[TreeSettings, list[TreeSettings]]:
     """Group the candidates that differ only in their number of trees under the largest of them."""
     groups: dict[TreeSettings, list[TreeSettings]] = {}
@@ -97,11 +101,8 @@ def _shared_fits(grid: Sequence[TreeSettings]) -> dict[TreeSettings, list[TreeSe
 
 def _fits_at_once(spark: SparkSession, n_rows: int, grid: Sequence[TreeSettings]) -> int:
     """As many fits as the heap has room for models and the executors for copies of the rows."""
-    context = spark.sparkContext
-    n_nodes = max(each.num_trees * min(2 ** (each.max_depth + 1), n_rows) for each in grid)
-    heap_bytes = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    by_heap = heap_bytes // (n_nodes * _HEAP_BYTES_PER_NODE)
-    by_rows = context.defaultParallelism * MAX_ROWS_PER_TASK // n_rows
+    by_heap = min(fits_in_heap(spark, largest, n_rows) for largest in _shared_fits(grid))
+    by_rows = spark.sparkContext.defaultParallelism * 4 * MAX_ROWS_PER_TASK // n_rows
     return max(1, min(MAX_FITS_AT_ONCE, by_heap, by_rows))
 
 
@@ -124,9 +125,8 @@ class TreeSearch:
         self._spark = claims.sparkSession
         self._keep_predictions = keep_predictions
         self.features = features
-        rows = features.assemble(claims).select("id", "fold", "features", "label")
-        self.rows = stage(rows).withColumn("features_hash", F.xxhash64("features"))
-        checksum = F.sum(F.hash("id", "features_hash", "label"))
+        self.rows = keyed_rows(claims, features)
+        checksum = F.sum(F.hash(*ROW_KEY, "features"))
         folds = sorted(map(tuple, self.rows.groupBy("fold").agg(F.count("*"), checksum).collect()))
         if not folds:
             raise NoTrainingRowsError("there are no complete labelled claims to cross-validate")
@@ -174,7 +174,7 @@ class TreeSearch:
         if pending:
             n_rows = sum(self._fold_sizes.values())
             at_once = min(len(pending), _fits_at_once(self._spark, n_rows, grid))
-            with cached_vectors(self.rows, n_rows, at_once) as vectors:
+            with cached_vectors(self.rows, n_rows, least_tasks=1) as vectors:
                 vectors.count()
                 in_parallel(
                     self._spark, lambda fit: self._fit_and_record(vectors, *fit), pending, at_once

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.errors import ModelError
-from claimcast.functions.sqltext import literal, text_array
+from claimcast.functions.sqltext import literal, quoted, text_array
 from claimcast.operators import ordering
 from claimcast.operators.joins import lookup_join
 from claimcast.operators.levels import (
@@ -78,9 +78,18 @@ class Vocabulary:
         """SQL for the number of a row's level. A null or unknown level gets the level count."""
         return self.lookup.sql(column, default=float(self.n_levels(column)))
 
-    def encode(self, claims: DataFrame) -> DataFrame:
-        """Append the level number of every column as the double ``idx_<column>``."""
-        numbers = {encoded_name(name): self.number_sql(name) for name in self.columns}
+    def _known_number_sql(self, column: str) -> str:
+        level = f"coalesce(concat('\"', {quoted(column)}, '\"'), 'null')"
+        message = f"concat({literal(f'{column} has the unknown level ')}, {level})"
+        return f"double(coalesce({self.lookup.sql(column)}, raise_error({message})))"
+
+    def encode(self, claims: DataFrame, strict: bool = False) -> DataFrame:
+        """Append the level number of every column as the double ``idx_<column>``.
+
+        A null or unknown level gets the level count or, if ``strict``, fails the job by its name.
+        """
+        number_sql = self._known_number_sql if strict else self.number_sql
+        numbers = {encoded_name(name): number_sql(name) for name in self.columns}
         return self.lookup.append(claims, numbers)
 
     def extended(self, claims: DataFrame, arrival: Sequence[str]) -> DataFrame:

@@ -96,7 +96,7 @@ def score_incomplete_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_trees(spark, data_dir, "boosted")
     claims = read_table(spark, data_dir, "claims_test")
     examples = inputs.complete_labelled(spark, data_dir)
-    filled = fill_gaps(claims.where(has_gap(claims.schema)), examples, model.trees.columns)
+    filled = fill_gaps(claims.where(has_gap(claims.schema)), examples, model.columns)
     return model.score(filled, "loss").select("id", "n_filled", "loss")
 
 

@@ -1,24 +1,28 @@
 """Save and load models.
 
-A model is a plain table: weights for a linear model, nodes for trees. A model folder holds versions
-of that table, so saving replaces the current model in one step and scoring jobs never see half of
-one.
+A model is a plain table: weights for a linear model or a blend, nodes for trees. A model folder
+holds versions of that table, so saving replaces the current model in one step and scoring jobs
+never see half of one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast.errors import ModelError
-from claimcast.operators.linear_model import LinearModel
+from claimcast.operators.blend import Blend
+from claimcast.operators.linear_model import INTERCEPT, LinearModel
 from claimcast.operators.tree_model import TreeModel
 from claimcast.sources.tables import read_table
 from claimcast.sources.versions import Versions
 
-Model = LinearModel | TreeModel
+Model = LinearModel | TreeModel | Blend
 
 PARAMETERS = "parameters"
+PIPELINE = "pipeline"
 
 
 def model_from_table(table: DataFrame, name: str | None = None) -> Model:
@@ -30,17 +34,34 @@ def model_from_table(table: DataFrame, name: str | None = None) -> Model:
     return TreeModel(table) if "node_no" in table.columns else LinearModel(table)
 
 
-def save_model(model: Model, path: str, **attachments: DataFrame) -> int:
-    """Make ``model`` the current one in a folder, with further tables; return its version."""
+def save_model(model: Model, path: str, **attachments: DataFrame | Callable[[str], None]) -> int:
+    """Make ``model`` the current one in a folder, with further outputs; return its version."""
+    members = model.members if isinstance(model, Blend) else {}
+    tables = {f"members/{name}": member.table for name, member in members.items()}
     versions = Versions(model.table.sparkSession, path)
-    return versions.publish_tables(**{PARAMETERS: model.table}, **attachments)
+    return versions.publish_tables(**{PARAMETERS: model.table}, **tables, **attachments)
 
 
 def load_model(spark: SparkSession, path: str, name: str | None = None) -> Model:
     """The current model of a folder written by ``save_model``, or the model in a Parquet table."""
     versions = Versions(spark, path)
-    table = versions.read(PARAMETERS) if versions.published() else spark.read.parquet(path)
-    return model_from_table(table, name)
+    if not (published := versions.published()):
+        return model_from_table(spark.read.parquet(path), name)
+    table = versions.read(PARAMETERS, published[-1])
+    if "member" not in table.columns:
+        return model_from_table(table, name)
+    members = {
+        member: model_from_table(versions.read(f"members/{member}", published[-1]))
+        for member, _ in table.collect()
+        if member != INTERCEPT
+    }
+    return Blend(table, members)
+
+
+def pipeline_path(spark: SparkSession, path: str) -> str:
+    """Where ``PipelineModel.load`` finds the current model of a training job's model folder."""
+    versions = Versions(spark, path)
+    return versions.path(versions.latest(), PIPELINE)
 
 
 def saved_linear(spark: SparkSession, data_dir: str) -> LinearModel:

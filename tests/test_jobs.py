@@ -6,10 +6,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimcast import cli
 from claimcast.errors import NoTrainingRowsError, SchemaError
+from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.features import prepare_claims
 from claimcast.operators.tree_fitting import Boosting, Forest
 from claimcast.operators.tree_model import TreeModel
@@ -18,7 +20,7 @@ from claimcast.plans.families import LINEAR, TreeFamily
 from claimcast.plans.report import read_report
 from claimcast.plans.scoring import score_incomplete_claims
 from claimcast.plans.training import TrainingOutputs
-from claimcast.sources.models import load_model, save_model, saved_trees
+from claimcast.sources.models import load_model, pipeline_path, save_model, saved_trees
 from claimcast.sources.tables import read_table
 from claimcast.sources.versions import Versions
 from tests import by_hand, made_up
@@ -100,6 +102,7 @@ def test_training_from_csv_and_scoring_with_its_model(spark, csv_inputs, tmp_pat
     for _ in range(2):
         run("train", "linear", *csv_inputs, "--output", output, "--single-file")
     assert len(list((output / "predictions").glob("*.csv"))) == 1
+    assert pipeline_path(spark, f"{output}/model").endswith("v00000001/pipeline")
 
     report, predictions = report_values(spark, output / "report"), exported(output / "predictions")
     assert int(report["counts", "scoring"]) == len(predictions)
@@ -132,19 +135,41 @@ def test_tree_job_picks_and_reports_the_better_candidate(spark, grid, tmp_path):
     assert [key for section, key in report if section == "importances"][-1] == "cont1"
     expected = [(row.id, row.prediction) for row in scored if row.split == "scoring"]
     assert_same_rows(exported(tmp_path / "predictions"), expected)
+    pipeline = PipelineModel.load(pipeline_path(spark, outputs.model))
+    from_pipeline = pipeline.transform(drop_incomplete(labelled.drop("loss")))
+    assert_same_rows(from_pipeline.select("id", "prediction").collect(), expected)
 
 
-def test_exported_mllib_model_predicts_like_the_converged_fit(spark, medium_dir):
-    labelled = by_hand.complete_rows(medium_dir, "claims_train")
-    unlabelled = by_hand.complete_rows(medium_dir, "claims_test")
-    x, scoring_x = (by_hand.encode(rows, labelled + unlabelled) for rows in (labelled, unlabelled))
-    fit = by_hand.elastic_net(x, by_hand.losses(labelled))
-    ids = [row["id"] for row in unlabelled]
-    expected = sorted(zip(ids, by_hand.predict_linear(fit, scoring_x)))
-    actual = sorted(training.export_mllib_model(spark, medium_dir).collect())
-    assert [row.id for row in actual] == [claim_id for claim_id, _ in expected]
-    # MLlib's optimiser is still a little short of the optimum after its ten iterations.
-    assert by_hand.rmse(np.subtract(actual, expected)[:, 1]) < 0.02 * by_hand.losses(labelled).std()
+def test_exported_pipeline_predicts_what_the_linear_job_does(spark, small_dir):
+    from_job = training.linear_loss_job(spark, small_dir).where("split = 'scoring'")
+    from_pipeline = training.export_mllib_model(spark, small_dir)
+    assert_same_rows(from_pipeline.collect(), from_job.select("id", "prediction").collect())
+
+
+def test_all_effective_settings_are_listed(spark, tmp_path):
+    labelled = spark.createDataFrame(made_up.narrow_claims(200))
+    families = [LINEAR, TreeFamily("forest", (Forest(1, 2), Forest(3, 2)), n_folds=2)]
+    listed = training.tuned_params(labelled, labelled, families, str(tmp_path)).collect()
+    values = {tuple(row[:3]): row.value for row in listed}
+    assert values["linear", "validator", "n_folds"] == "10"
+    assert values["linear", "regressor", "fit_intercept"] == "True"
+    assert values["forest", "validator", "grid_num_trees"] == "[1, 3]"
+    assert values["forest", "regressor", "impurity"] == "variance"
+    assert values["forest", "regressor", "bootstrap"] == "True"
+
+
+def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path):
+    run("search-penalties", *csv_inputs, "--output", tmp_path / "winner")
+    claims = prepare_claims(spark.createDataFrame(made_up.narrow_claims(400))).labelled
+    scored = load_model(spark, f"{tmp_path}/winner").score(claims).dropna().collect()
+    errors = [row.prediction - row.label for row in scored]
+    assert by_hand.rmse(errors) < 0.5 * np.std([row.label for row in scored])
+
+
+def test_retraining_is_promoted_exactly_if_it_beats_the_saved_model(spark, odd_dir):
+    (outcome,) = maintenance.retrain_and_promote(spark, odd_dir).collect()
+    assert outcome.n_cases > 0
+    assert outcome.promoted == (outcome.retrained_rmse < outcome.saved_rmse)
 
 
 def test_incomplete_claims_are_scored_with_typical_values(spark, odd_dir):

@@ -45,7 +45,7 @@ def test_metrics_read_only_the_columns_they_need(spark, small_dir):
 
 def test_worst_errors_are_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(evaluation.largest_errors_per_segment(spark, small_dir))
-    assert "row_number(), 10, Partial" in plan
+    assert plan.index("MapInArrow") > plan.rindex("Exchange")
 
 
 def test_vocabulary_jobs_do_not_grow_with_the_columns(spark, small_dir):
@@ -64,6 +64,10 @@ def test_levels_are_numbered_as_by_the_string_indexer(spark):
     assert vocabulary.level_lists(["cat1"])["cat1"] == indexer.labels == list("CBZA")
     strangers = spark.createDataFrame([("Q",), (None,), ("Z",)], "cat1 string")
     assert [row.idx_cat1 for row in vocabulary.encode(strangers).collect()] == [4.0, 4.0, 2.0]
+    assert vocabulary.encode(strangers.where("cat1 = 'Z'"), strict=True).first().idx_cat1 == 2.0
+    for level, shown in [("'Q'", '"Q"'), ("NULL", "null")]:
+        with pytest.raises(Exception, match=f"cat1 has the unknown level {shown}"):
+            vocabulary.encode(strangers.where(f"cat1 <=> {level}"), strict=True).collect()
 
 
 def test_columns_get_their_role_by_exact_name(spark):

@@ -9,18 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcast.errors import ModelError, SchemaError
-from claimcast.operators import exact_tree, tree_model, tuning
+from claimcast.operators import exact_tree, tree_fitting, tree_model, tuning
 from claimcast.operators.explanation import rank_importances
 from claimcast.operators.features import prepare_claims
 from claimcast.operators.tree_fitting import Boosting, Forest, as_vectors, fit_trees
 from claimcast.operators.tree_model import TreeModel
-from claimcast.plans import ensembles, explanation, tree_models
+from claimcast.plans import ensembles, explanation, explanation_sql, tree_models
 from claimcast.plans.families import BOOSTED, FOREST, TreeFamily
 from claimcast.plans.inputs import complete_scoring
-from claimcast.sources.models import saved_trees
+from claimcast.sources.models import load_model, saved_trees
 from tests import by_hand, made_up
 from tests.by_hand import NodeTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 SMALL_FOREST = Forest(num_trees=4, max_depth=4)
 SMALL_BOOSTING = Boosting(num_trees=3, max_depth=3)
@@ -82,11 +82,45 @@ def test_boosted_nodes_hold_mean_targets_and_optimal_level_splits(labelled, rows
             node = table.nodes[tree_no, number]
             assert (node["n_rows"], node["tree_weight"]) == (len(at), 1 if tree_no == 1 else 0.1)
             assert node["node_value"] == pytest.approx(targets[at].mean(), abs=1e-6)
+            columns = ["cat1", "cat2", "cat71", "cat90"]
+            best_gain, *_ = by_hand.best_split([rows[i] for i in at], targets[at], columns)
             if node["kind"] != "leaf":
                 gain = spread[number] - spread[2 * number] - spread[2 * number + 1]
-                columns = ["cat1", "cat2", "cat71", "cat90"]
-                best_gain, *_ = by_hand.best_split([rows[i] for i in at], targets[at], columns)
                 assert gain >= best_gain - 1e-3
+            elif number < 2**SMALL_BOOSTING.max_depth:
+                assert best_gain < 1e-3
+
+
+def test_levels_stay_unordered_with_fewer_rows_than_levels(spark):
+    claims = [(1, "A", 0.0), (2, "B", 100.0), (3, "C", 0.0)]
+    labelled = spark.createDataFrame(claims, "id long, cat1 string, loss double")
+    prepared = prepare_claims(labelled, spark.createDataFrame([(4, "D")], "id long, cat1 string"))
+    model = fit_trees(prepared.labelled, prepared.features, Boosting(1, 1)).to_model()
+    assert all(row.prediction == row.label for row in model.score(prepared.labelled).collect())
+    assert model.table.where("node_no = 1").first().n_rows == 3
+
+
+def test_forest_does_not_depend_on_the_layout_of_its_input(labelled, monkeypatch):
+    monkeypatch.setattr(tree_fitting, "MIN_ROWS_PER_TASK", 100)
+    hot = labelled.where("id = 5").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 250)))
+    claims = labelled.unionByName(hot.drop("copy"))
+    first, second = (
+        tree_models.fresh_importances(layout, SMALL_FOREST).collect()
+        for layout in (claims, claims.repartition(3))
+    )
+    assert_same_rows(first, second)
+
+
+def test_standard_forest_averages_fifteen_bootstrap_trees(spark, tmp_path):
+    claims = made_up.narrow_claims(40)
+    data_dir = made_up.write_folder(tmp_path, {"claims_train": claims})
+    table = NodeTable(tree_models.fit_forest_trees(spark, data_dir).toArrow().to_pylist())
+    fitted = list(filter(by_hand.is_complete, claims.to_pylist()))
+    roots = [table.nodes[tree_no, 1] for tree_no in range(1, 16)]
+    assert sum(root["tree_weight"] for root in roots) == pytest.approx(1)
+    assert np.mean([root["n_rows"] for root in roots]) == pytest.approx(len(fitted), rel=0.15)
+    errors = [table.predict(row) - row["loss"] for row in fitted]
+    assert by_hand.rmse(errors) < 0.7 * by_hand.losses(fitted).std()
 
 
 def test_first_trees_of_a_forest_are_the_smaller_forest(prepared):
@@ -144,8 +178,8 @@ def test_search_resumes_after_a_stop_but_not_on_other_data(labelled, tmp_path, m
             raise InterruptedError
         return real_fit(*arguments)
 
-    def search(claims):
-        return tree_models.search_on_id_folds(claims, family, str(tmp_path)).collect()
+    def search(claims, folder="stopped"):
+        return tree_models.search_on_id_folds(claims, family, str(tmp_path / folder)).collect()
 
     monkeypatch.setattr(tuning, "fit_vectors", fit_or_stop)
     with pytest.raises(InterruptedError):
@@ -155,6 +189,7 @@ def test_search_resumes_after_a_stop_but_not_on_other_data(labelled, tmp_path, m
     assert {row.mean_rmse for row in scores if row.is_best} == {min(r.mean_rmse for r in scores)}
     search(labelled.withColumn("loss", F.col("loss") + 1))
     assert len(fits) == 9
+    assert_same_rows(search(labelled, "uninterrupted"), scores)
 
 
 def test_error_curve(labelled, rows):
@@ -186,17 +221,38 @@ def test_stack_predicts_unseen_claims_well(spark, labelled, tmp_path):
     paid = {row["id"]: row["loss"] for row in filter(by_hand.is_complete, unseen.to_pylist())}
     errors = [row.loss - paid[row.id] for row in predicted if row.id in paid]
     assert by_hand.rmse(errors) < 0.4 * np.std(list(paid.values()))
+    complete = prepare_claims(labelled, scoring).scoring
+    reloaded = load_model(spark, f"{tmp_path}/model").score(complete)
+    assert_same_rows(reloaded.select("id", "prediction").collect(), predicted)
 
 
-def test_model_too_large_for_one_task_is_scored_in_passes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(tree_model, "MAX_NODES_PER_PASS", 100)
+@pytest.fixture
+def small_groups(monkeypatch):
+    monkeypatch.setattr(tree_model, "NODES_PER_GROUP", 20)
+
+
+def test_large_model_is_scored_in_one_scan_of_its_input(spark, odd_dir, small_groups):
     model, table = saved_trees(spark, odd_dir, "forest"), NodeTable.saved(odd_dir, "forest")
-    assert len(table.nodes) > 100
-    scored = model.score(complete_scoring(spark, odd_dir)).select("id", "prediction")
+    claims = complete_scoring(spark, odd_dir)
+    scored = model.score(claims).select("id", "prediction")
+    assert len(model.groups) > 1 and scored.inputFiles() == claims.inputFiles()
     expected = [(r["id"], table.predict(r)) for r in by_hand.complete_rows(odd_dir, "claims_test")]
     assert_same_rows(scored.collect(), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (explanation.saved_tree_importances, explanation_sql.SPLIT_GAINS),
+        (explanation.partial_dependence, explanation_sql.MEAN_RESPONSES),
+        (explanation.prediction_reasons, explanation_sql.TOP_REASONS),
+    ],
+    ids=["gains", "dependence", "reasons"],
+)
+def test_explanations_add_up_over_groups_of_trees(spark, odd_dir, small_groups, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
 def test_unusable_models_and_inputs_are_refused(spark, odd_dir):
     model, claims = saved_trees(spark, odd_dir, "forest"), complete_scoring(spark, odd_dir)
     with pytest.raises(SchemaError, match="cat71"):
@@ -209,7 +265,7 @@ def test_unusable_models_and_inputs_are_refused(spark, odd_dir):
         saved_trees(spark, odd_dir, "jungle").score(claims)
 
 
-def test_permutation_loss_is_the_mean_over_all_donors(spark, odd_dir):
+def test_permutation_loss_is_the_mean_over_all_donors(spark, odd_dir, small_groups):
     claims = by_hand.complete_rows(odd_dir, "claims_train")
     table = NodeTable.saved(odd_dir, "boosted")
 
