@@ -3,5 +3,5 @@
 The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Unless its
 docstring says otherwise, an operator returns every input row, repeated ones too, with all its
 columns and appends its own, which replace input columns of the same name. A null text counts as an
-empty one, texts are processed whole however long they are, and an empty table gives an empty result.
+empty one, texts of any length are processed whole, and an empty table gives an empty result.
 """

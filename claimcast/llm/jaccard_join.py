@@ -99,7 +99,7 @@ def _verified_links(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFr
     depth = forest.choose_depth(dict(texts.groupBy("probe_depth").count().collect()))
     visitors = texts.select("node", "text_key", "copies", "paths")
     visitors = settle(visitors.join(_visits(texts, depth), "node"))
-    bodies = attach(docs.select("text_key", "text"), visitors.select("text_key", "node"), "text_key")
+    bodies = attach(docs, visitors.select("text_key", "node"), "text_key")
     bodies = bodies.where(F.col("node").isNotNull()).select("node", "text").dropDuplicates(["node"])
     tiles = (
         visitors.join(bodies, "node")

@@ -19,9 +19,9 @@ def _join_without(lines: Column, dropped: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """Drop the lines that ``min_docs`` or more documents share, except in the largest ``doc_id``.
 
-    Appends ``n_lines`` (before dropping), ``n_dropped`` and ``kept_text``. Lines end at a line feed.
-    They are compared without white space at their ends and with A to Z lower-cased, and those that
-    then have fewer than ``min_chars`` code points always stay.
+    Appends ``n_lines`` (before dropping), ``n_dropped`` and ``kept_text``. Lines end at a line
+    feed. They are compared without white space at their ends and with A to Z lower-cased, and
+    those that then have fewer than ``min_chars`` code points always stay.
 
     A null or empty text is one empty line. Rows with one id count as one document. Rows with a null
     id are not counted, but lose the lines that the others make frequent.

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimcast.llm.words import bounds, hash_ngrams, hash_words, ranges, scramble, split_words
+from claimcast.functions.arrays import scramble
+from claimcast.llm.words import bounds, hash_ngrams, hash_words, ranges, split_words
 
 TREE_DEPTH = 8
 
@@ -46,7 +47,7 @@ class Forest:
         return 1 - (1 - self.threshold**depth) ** self.n_trees
 
     def choose_depth(self, probe_depths: Mapping[int, int]) -> int:
-        """Shorten the matched prefix until the expected and the measured recall reach the target."""
+        """Shorten the matched prefix until expected and measured recall both reach the target."""
         n_probes, n_found = sum(probe_depths.values()), 0
         for depth in range(TREE_DEPTH, 1, -1):
             n_found += probe_depths.get(depth, 0)
@@ -102,7 +103,7 @@ class Forest:
     def links(
         self, texts: pa.Array, paths: np.ndarray, depth: int, eligible: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text's verified partners among those that share a node and that ``eligible`` marks."""
+        """Each text's verified partners among the ``eligible`` ones that share a node with it."""
         shingles, edges = self.shingle_sets(texts)
         sets = np.split(np.unique(shingles, return_inverse=True)[1], edges[1:-1])
         sizes, held = np.diff(edges), np.zeros(len(shingles), np.int32)
@@ -124,7 +125,7 @@ def _share_a_node(paths: np.ndarray, depth: int) -> np.ndarray:
     meet = np.zeros((len(paths), len(paths)), bool)
     for prefixes in paths.T >> bits_below(depth):
         leaves = np.argsort(prefixes)
-        first, last = (np.searchsorted(prefixes[leaves], prefixes, end) for end in ("left", "right"))
+        first, last = (prefixes[leaves].searchsorted(prefixes, end) for end in ("left", "right"))
         texts = np.repeat(np.arange(len(paths)), last - first)
         meet[texts, leaves[ranges(first, last - first)]] = True
     return meet

@@ -73,8 +73,8 @@ def pack_pieces(
     """Append to each piece the ``sequence_id`` it goes to and its gapless ``offset`` there.
 
     Only lengths are shuffled to plan this. Pieces are dealt, in the order of a hash of ``doc_id``
-    and ``piece``, into equal groups of at most ``group_pieces``. Each group is then a fair sample of
-    the lengths and is packed on its own, which wastes less than one sequence per group by rounding.
+    and ``piece``, into equal groups of at most ``group_pieces``. Each group is then a fair sample
+    of the lengths and is packed on its own, which wastes under one sequence per group by rounding.
     Repeated pieces are all placed. A length outside 1 to ``capacity`` is an error.
     """
     pieces, restore = set_aside(pieces, "doc_id", "piece", "length")
@@ -102,7 +102,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -85,7 +85,7 @@ def _propose_rules(sample: DataFrame, n_trees: int, depth: int) -> list[Rule]:
         numTrees=n_trees, maxDepth=depth, maxBins=512, minInstancesPerNode=2, seed=1
     )
     listing = learner.fit(_examples(sample, map(F.col, STATISTICS))).toDebugString
-    branches = re.findall(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", listing, re.MULTILINE)
+    branches = re.findall(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", listing)
     rules, path = set(), {}
     for indent, feature, comparison, threshold in branches:
         path = {level: step for level, step in path.items() if level < len(indent)}

@@ -80,7 +80,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
+    """Each document's class and link count, at a Jaccard index of 0.8 on five-word shingles."""
     linked = link_similar_documents(read_table(spark, data_dir, "documents"))
     return linked.select("doc_id", "class_id", "n_links")
 
@@ -102,8 +102,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token ids, and list what reading the files gives back."""
-    docs = read_table(spark, data_dir, "documents")
-    store = TokenStore.write(docs, scratch_folder(spark), tokenizer_path(STORAGE_TOKENIZER), end_id=2)
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_path(STORAGE_TOKENIZER)
+    store = TokenStore.write(docs, scratch_folder(spark), tokenizer, end_id=2)
     return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

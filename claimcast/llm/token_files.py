@@ -100,7 +100,7 @@ class TokenStore:
         return store
 
     def documents(self) -> DataFrame:
-        """Every stored document: ``doc_id``, ``start``, ``n_tokens``, little-endian uint32 ``ids``."""
+        """Every document: ``doc_id``, ``start``, ``n_tokens``, little-endian uint32 ``ids``."""
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -110,7 +110,8 @@ def segment_hosts(
     word_counts = settle(word_counts)
     n_words = word_counts.agg(F.sum("n")).first()[0] or 0
     floor = max(round(n_words * _RARE_WORD_SHARE), 1)
-    known = small_table(hosts.sparkSession, [(w, floor) for w in known_words], "word string, n long")
+    floors = [(word, floor) for word in known_words]
+    known = small_table(hosts.sparkSession, floors, "word string, n long")
 
     substrings = (
         hosts.select("host")
@@ -172,7 +173,7 @@ class NaiveBayes:
         return cls(math.log(n_rows[True] / n_rows[False]), occurrences.groupBy("token").agg(weight))
 
     def score(self, addresses: DataFrame) -> DataFrame:
-        """The ``block_odds`` (natural log) of distinct rows of ``host``, ``path`` and ``tokens``."""
+        """The ``block_odds`` (natural log) of distinct rows of ``host, path, tokens``."""
         occurrences = addresses.select("host", "path", F.explode_outer("tokens").alias("token"))
         odds = self.prior + F.coalesce(F.sum("weight"), F.lit(0.0))
         weighted = attach(occurrences, self.weights, "token")

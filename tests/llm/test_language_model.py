@@ -39,7 +39,7 @@ def markov_text(seed: int) -> str:
     """Each word mostly follows from the two before it."""
     draw, states = random.Random(seed), [seed % 7, seed % 5]
     for _ in range(60):
-        states.append((states[-1] + states[-2] + 1) % 7 if draw.random() < 0.9 else draw.randrange(7))
+        states.append((sum(states[-2:]) + 1) % 7 if draw.random() < 0.9 else draw.randrange(7))
     return " ".join(f"s{state}" for state in states)
 
 

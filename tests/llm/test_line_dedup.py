@@ -29,7 +29,8 @@ def test_both_thresholds_and_who_keeps_the_line(spark):
     common, short, rare = "é" * 39 + "a", "é" * 39, "r" * 40
     rows = [(at, f"{common}\n{short}\n{rare}\n{rare}") for at in range(4)]
     rows += [(9, f" {short}A\r\n{short}\n{common}")]
-    kept = {row[0]: row[2:] for row in collect(remove_repeated_lines(documents(spark, rows)), *ADDED)}
+    result = remove_repeated_lines(documents(spark, rows))
+    kept = {row[0]: row[2:] for row in collect(result, *ADDED)}
     assert kept[0] == kept[3] == (4, 1, f"{short}\n{rare}\n{rare}")
     assert kept[9] == (3, 0, rows[-1][1])
 

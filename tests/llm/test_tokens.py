@@ -86,7 +86,8 @@ def test_swaps_keep_every_piece_and_never_worsen_the_packing(sizes):
 
 def test_odd_documents_are_cut_packed_and_assembled_without_loss(spark):
     draw = random.Random(0)
-    rows = odd_rows() + [(at, prose(at, draw.randrange(60))) for at in range(200)] + [(7, "a b")] * 90
+    rows = odd_rows() + [(at, prose(at, draw.randrange(60))) for at in range(200)]
+    rows += [(7, "a b")] * 90
     pieces = cut_into_pieces(documents(spark, rows), tokenizer_path(PACKING_TOKENIZER), 128)
     packed = pack_pieces(pieces.selectExpr("*", "1 AS row", "1 AS offset"), 128, group_pieces=400)
     placed = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))

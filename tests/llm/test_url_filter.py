@@ -66,8 +66,9 @@ def test_parsing_and_the_longest_rule(spark):
 
 
 def test_the_model_splits_hosts_and_learns_from_the_company_of_suspect_words(spark, at_scale):
-    clean = [f"http://{h}.example/news/{at}" for h in ("gardennews", "cityroads") for at in range(30)]
-    spam = [f"http://{h}.example/win/{at}" for h in ("bestcasinobonus", "freebets") for at in range(4)]
+    good, bad = ("gardennews", "cityroads"), ("bestcasinobonus", "freebets")
+    clean = [f"http://{name}.example/news/{at}" for name in good for at in range(30)]
+    spam = [f"http://{name}.example/win/{at}" for name in bad for at in range(4)]
     unlisted, excused = "http://freebonus.example/win/", "http://freebets.example/ok"
     tied = [Rule("allow", "a.example", "/"), Rule("block", "example", "/ab")]
     rules = [Rule("allow", "freebets.example", "/ok"), *tied]
@@ -80,7 +81,8 @@ def test_the_model_splits_hosts_and_learns_from_the_company_of_suspect_words(spa
 
 def test_naive_bayes_odds_by_hand(spark):
     rows = [("a", "", ["x", "x", "y"], True), ("b", "", ["y"], False), ("c", "", [], False)]
-    table = small_table(spark, rows, "host string, path string, tokens array<string>, blocked boolean")
+    schema = "host string, path string, tokens array<string>, blocked boolean"
+    table = small_table(spark, rows, schema)
     odds = {row.host: row.block_odds for row in NaiveBayes.fit(table).score(table).collect()}
     prior, x, y = 1.5 / 2.5, (2.7 / 4.4) / (0.3 / 1.6), (1.7 / 4.4) / (1.3 / 1.6)
     scale = (4.4 / 0.7) / (1.6 / 0.3)
