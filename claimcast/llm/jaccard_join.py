@@ -3,7 +3,8 @@
 Equal texts are joined as one. Texts that share a node of the LSH forest are laid out in blocks of
 bounded size, neighbours together. One task verifies the candidates within a block or between two,
 and returns a link count and a spanning tree, never the pairs. A large group of near copies thus
-spreads over many tasks, and its output grows with texts times blocks.
+spreads over many tasks. Counting its links takes every pair of its blocks; finding its class does
+not.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _visits(texts: DataFrame, depth: int) -> DataFrame:
-    """Each text that has candidates: its own ``block``, and the ``blocks`` that hold them."""
+def _shared_leaves(texts: DataFrame, depth: int) -> DataFrame:
+    """Each text's ``prefix`` in the trees where others have it too, and the least ``neighbour``."""
     paths = texts.select(
         "node",
         F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
@@ -64,19 +65,55 @@ def _visits(texts: DataFrame, depth: int) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    leaves = settle(attach(leaves, shared, "prefix").where(F.col("neighbour").isNotNull()))
+    return attach(leaves, shared, "prefix").where(F.col("neighbour").isNotNull())
 
-    homes = leaves.groupBy("node", "load").agg(F.min("neighbour").alias("neighbour"))
-    placed = running_totals(homes, [], ["neighbour", "node"], ["load"])
+
+def _in_blocks(leaves: DataFrame, home: str) -> DataFrame:
+    """Give the leaves of each text one ``block``, near those of the texts with the same home."""
+    leaves = settle(leaves)
+    homes = leaves.groupBy("node", "load").agg(F.min(home).alias("home"))
+    placed = running_totals(homes, [], ["home", "node"], ["load"])
     placed = placed.selectExpr("node", f"(load_through - load) div {BLOCK_SHINGLES} AS block")
-    leaves = settle(leaves.select("node", "prefix").join(placed, "node"))
+    return settle(leaves.join(placed, "node"))
+
+
+def _all_visits(leaves: DataFrame) -> DataFrame:
+    """For each leaf, the ``blocks`` to visit: all that hold its prefix."""
     reach = leaves.groupBy("prefix").agg(F.collect_set("block").alias("blocks"))
-    return (
-        attach(leaves, reach.where(F.size("blocks") > 1), "prefix")
-        .select("node", "block", F.explode(F.coalesce("blocks", F.array("block"))).alias("other"))
-        .groupBy("node", "block")
-        .agg(F.collect_set("other").alias("blocks"))
+    visits = attach(leaves, reach.where(F.size("blocks") > 1), "prefix")
+    return visits.withColumn("blocks", F.coalesce("blocks", F.array("block")))
+
+
+def _nearby_visits(leaves: DataFrame) -> DataFrame:
+    """Only a leaf's own block, and the adjacent ones towards which its prefix extends."""
+    reach = leaves.groupBy("prefix").agg(F.min("block").alias("low"), F.max("block").alias("high"))
+    first, last = "IF(low < block, block - 1, block)", "IF(high > block, block + 1, block)"
+    visits = attach(leaves, reach.where("low < high"), "prefix")
+    return visits.withColumn("blocks", F.expr(f"sequence({first}, {last})"))
+
+
+def _crossing_visits(leaves: DataFrame, roots: DataFrame) -> DataFrame:
+    """Visits that cover all candidates from different components.
+
+    The members of a prefix's largest component need not meet each other, only the outsiders.
+    """
+    leaves = leaves.drop("block").join(roots, "node", "left")
+    leaves = leaves.withColumn("root", F.coalesce("root", "node"))
+    mixed = (
+        leaves.groupBy("prefix", "root")
+        .count()
+        .groupBy("prefix")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+    leaves = _in_blocks(attach(leaves, mixed, "prefix").where(F.col("main").isNotNull()), "root")
+    reach = leaves.groupBy("prefix").agg(
+        F.collect_set("block").alias("of_all"),
+        F.expr("collect_set(block) FILTER (WHERE root != main) AS of_outsiders"),
     )
+    visits = attach(leaves, reach, "prefix")
+    return visits.withColumn("blocks", F.expr("IF(root = main, of_outsiders, of_all)"))
 
 
 def _verify(tile: pa.Table, forest: Forest, depth: int) -> pa.Table:
@@ -95,44 +132,54 @@ def _verify(tile: pa.Table, forest: Forest, depth: int) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
-def _verified_links(docs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    depth = forest.choose_depth(dict(texts.groupBy("probe_depth").count().collect()))
-    visitors = texts.select("node", "text_key", "copies", "paths")
-    visitors = settle(visitors.join(_visits(texts, depth), "node"))
-    bodies = attach(docs, visitors.select("text_key", "node"), "text_key")
-    bodies = bodies.where(F.col("node").isNotNull()).select("node", "text").dropDuplicates(["node"])
-    tiles = (
-        visitors.join(bodies, "node")
-        .select("node", "block", "copies", "paths", "text", F.explode("blocks").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("low", "high")
-    )
-    schema = "node long, root long, n_links long"
-    return tiles.applyInArrow(lambda tile: _verify(tile, forest, depth), schema)
-
-
-def _with_classes(docs: DataFrame, forest: Forest) -> DataFrame:
-    """Append ``class_id``, ``n_links`` and whether the text ``leads`` its class; null if alone."""
-    docs = docs.withColumn("text_key", digest("text"))
-    texts = settle(_distinct_texts(docs, forest))
-    verified = settle(_verified_links(docs, texts, forest))
-    n_links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    members = settle(
-        texts.select("node", "text_key", "doc_id", "copies")
-        .join(n_links, "node", "left")
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
-        .where("n_links > 0")
-        .join(connected_components(verified.select("node", "root")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    leaders = members.groupBy("root").agg(
-        F.min("doc_id").alias("class_id"), F.min_by("node", seniority).alias("leader")
-    )
-    classes = attach(members, leaders, "root").select(
-        "text_key", "class_id", "n_links", (F.col("node") == F.col("leader")).alias("leads")
-    )
-    return attach(docs, classes, "text_key")
+class _Search:
+    """The distinct texts of some documents, and their leaves in the forest."""
+
+    def __init__(self, docs: DataFrame, forest: Forest):
+        self._docs, self._forest = docs.withColumn("text_key", digest("text")), forest
+        self._texts = settle(_distinct_texts(self._docs, forest))
+        probe_depths = dict(self._texts.groupBy("probe_depth").count().collect())
+        self._depth = forest.choose_depth(probe_depths)
+        self.leaves = _in_blocks(_shared_leaves(self._texts, self._depth), "neighbour")
+
+    def verify(self, visits: DataFrame) -> DataFrame:
+        """Send each text to the tiles that its leaves visit, and store what ``_verify`` finds."""
+        blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
+        visitors = visits.groupBy("node", "block").agg(blocks)
+        visitors = settle(visitors.join(self._texts.drop("doc_id"), "node"))
+        bodies = attach(self._docs, visitors.select("text_key", "node"), "text_key")
+        bodies = bodies.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+        tiles = (
+            visitors.join(bodies, "node")
+            .select("node", "block", "copies", "paths", "text", F.explode("blocks").alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .groupBy("low", "high")
+        )
+        forest, depth, schema = self._forest, self._depth, "node long, root long, n_links long"
+        return settle(tiles.applyInArrow(lambda tile: _verify(tile, forest, depth), schema))
+
+    def with_classes(self, verified: DataFrame) -> DataFrame:
+        """The documents with ``class_id``, ``n_links`` and whether their text ``leads`` its class.
+
+        All three are null for a document without links.
+        """
+        n_links = verified.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        members = settle(
+            self._texts.select("node", "text_key", "doc_id", "copies")
+            .join(n_links, "node", "left")
+            .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+            .where("n_links > 0")
+            .join(connected_components(verified.select("node", "root")), "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+        )
+        seniority = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+        leaders = members.groupBy("root").agg(
+            F.min("doc_id").alias("class_id"), F.min_by("node", seniority).alias("leader")
+        )
+        classes = attach(members, leaders, "root").select(
+            "text_key", "class_id", "n_links", (F.col("node") == F.col("leader")).alias("leads")
+        )
+        return attach(self._docs, classes, "text_key")
 
 
 def link_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -146,7 +193,8 @@ def link_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     other. Every row is a document, whatever its id. A class with only null ids has a null name.
     """
     docs, restore = set_aside(docs, "doc_id", "text")
-    result = _with_classes(docs, forest).withColumns(
+    search = _Search(docs, forest)
+    result = search.with_classes(search.verify(_all_visits(search.leaves))).withColumns(
         {
             "class_id": F.coalesce("class_id", F.col("doc_id").cast("long")),
             "n_links": F.coalesce("n_links", F.lit(0)),
@@ -156,9 +204,17 @@ def link_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """Keep exactly one row of each class of ``link_similar_documents``: one with its least id."""
+    """Keep exactly one row of each class of ``link_similar_documents``: one with its least id.
+
+    Adjacent blocks are verified first, which connects most of a large group with linear work. Only
+    candidates that still lie in different components are verified after that.
+    """
     docs, restore = set_aside(docs, "doc_id", "text")
-    classed = _with_classes(docs, forest)
+    search = _Search(docs, forest)
+    nearby = search.verify(_nearby_visits(search.leaves))
+    roots = connected_components(nearby.select("node", "root"))
+    crossing = search.verify(_crossing_visits(search.leaves, roots))
+    classed = search.with_classes(nearby.unionByName(crossing))
     alone = classed.where(F.col("leads").isNull())
     leading = classed.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
     return restore(alone.unionByName(leading.dropDuplicates(["text_key"])))

@@ -36,19 +36,31 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
-def test_odd_rows_chains_and_hot_groups_match_brute_force_over_many_blocks(spark, monkeypatch):
+@pytest.fixture
+def tangled(monkeypatch):
+    """Odd rows, a hot group, a chain and pairs at the threshold, over blocks of 16 texts."""
     monkeypatch.setattr("claimcast.llm.jaccard_join.BLOCK_SHINGLES", 8192)
     chain, border = prose(11, 400).split(), prose(12, 105).split()
     rows = odd_rows() + [(at, edited(prose(10, 150), at, at % 4)) for at in range(100)]
     rows += [(200 + at, " ".join(chain[8 * at : 8 * at + 100])) for at in range(30)]
     rows += [(300, " ".join(border[:104])), (301, " ".join(border[:84]))]
     rows += [(302, " ".join(border[21:104])), (303, edited(prose(2, 20_000), 0, 50))]
-    result = collect(link_similar_documents(documents(spark, rows)), "class_id", "n_links")
-    assert_same_rows(result, brute_force(rows))
+    return rows
+
+
+def test_classes_and_link_counts_match_brute_force(spark, tangled):
+    result = collect(link_similar_documents(documents(spark, tangled)), "class_id", "n_links")
+    assert_same_rows(result, brute_force(tangled))
     by_id = {row[0]: row[2:] for row in result}
     assert [by_id[at] for at in (229, 301, 302)] == [(200, 1), (300, 1), (302, 0)]
 
 
+def test_skipping_pairs_that_are_already_connected_gives_the_same_classes(spark, tangled):
+    rows = [(at, text) for at, (_, text) in enumerate(tangled)]
+    expected = [(at, text) for at, text, class_id, _ in brute_force(rows) if at == class_id]
+    assert_same_rows(collect(drop_near_duplicates(documents(spark, rows))), expected)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(3, text), (3, text), (3, f"{text} end"), (4, text.upper()), (None, text)]
