@@ -127,12 +127,14 @@ class LevelLookup:
     def append(self, claims: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Append named SQL expressions that are built from ``sql``."""
         joined = [name for name in self.sizes if name not in self.inlined]
-        result = claims
-        for name in joined:
+        result, n_bytes = claims, 0
+        for name in sorted(joined, key=lambda name: self.sizes[name].n_bytes):
+            # All broadcasts of one scan are held together, so they share one limit.
+            n_bytes += self.sizes[name].n_bytes
             levels = self.table.where(F.col("column_name") == name).select(
                 F.col("level_code").alias(name), F.col("value").alias(f"_found_{name}")
             )
-            result = lookup_join(result, levels, [name], self.sizes[name].n_bytes)
+            result = lookup_join(result, levels, [name], n_bytes)
         kept = map(quoted, claims.columns) if joined else ["*"]
         added = (f"{sql} AS {quoted(name)}" for name, sql in outputs.items())
         return result.selectExpr(*kept, *added)
