@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from claimcast.errors import NoTrainingRowsError
 from claimcast.functions.splits import SEED
 from claimcast.functions.sqltext import array_of, literal, sum_of, text_array
 from claimcast.operators.features import FeatureSet
-from claimcast.operators.frames import cached
+from claimcast.operators.frames import cached, in_parallel
 from claimcast.operators.tree_model import TreeModel
 from claimcast.sources.workspace import scratch_folder, stage
 
@@ -31,11 +31,17 @@ from claimcast.sources.workspace import scratch_folder, stage
 MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 250_000
 
+_CACHED_ROWS_PER_CORE = 1_000_000
+
 # A fit that runs alone uses this many tasks as soon as it has the rows for them.
 _TASKS_OF_A_LONE_FIT = 8
 
-# Heap that MLlib needs per node while a model grows: the node, its statistics and their copies.
-_HEAP_BYTES_PER_NODE = 3_000
+# A forest is grown in groups of this many trees. The size is fixed because it decides the draws.
+TREES_PER_GROUP = 5
+
+# Heap per node while MLlib grows a tree, with its statistics and their copies, and afterwards.
+_GROWING_NODE_BYTES = 3_000
+_FINISHED_NODE_BYTES = 200
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +69,13 @@ class Forest:
             checkpointInterval=3,
         )
 
+    @property
+    def groups(self) -> list[Forest]:
+        """The smaller forests that make up this one. MLlib adds the partition number to a seed."""
+        firsts = range(0, self.num_trees, TREES_PER_GROUP)
+        sizes = (min(TREES_PER_GROUP, self.num_trees - first) for first in firsts)
+        return [replace(self, num_trees=n, seed=self.seed + i * 2**32) for i, n in enumerate(sizes)]
+
     @property
     def tree_weights(self) -> list[float]:
         return [1 / self.num_trees] * self.num_trees
@@ -90,6 +103,11 @@ class Boosting:
             checkpointInterval=1,
         )
 
+    @property
+    def groups(self) -> list[Boosting]:
+        """Each tree needs those before it, so all are grown together."""
+        return [self]
+
     @property
     def tree_weights(self) -> list[float]:
         return [1.0] + [self.step_size] * (self.num_trees - 1)
@@ -98,17 +116,22 @@ class Boosting:
 TreeSettings = Forest | Boosting
 
 
-def fits_in_heap(spark: SparkSession, settings: TreeSettings, n_rows: int) -> int:
-    """How many such models can grow in the application's heap at once. Warns if none can."""
-    n_nodes = settings.num_trees * min(2 ** (settings.max_depth + 1), max(n_rows, 1))
-    needed = n_nodes * _HEAP_BYTES_PER_NODE
+def fits_at_once(spark: SparkSession, settings: TreeSettings, n_rows: int) -> int:
+    """As many fits as the heap has room for models and the executors for copies of the rows.
+
+    This decides only how long a job takes, never its result. Warns if the heap may be too small.
+    """
+    per_node = settings.groups[0].num_trees * _GROWING_NODE_BYTES
+    per_node += settings.num_trees * _FINISHED_NODE_BYTES
+    needed = per_node * min(2 ** (settings.max_depth + 1), max(n_rows, 1))
     available = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
     if needed > available:
         logger.warning(
             "%s on %d rows may need %.1f GB of heap, but spark.driver.memory gives %.1f GB",
             *(settings, n_rows, needed / 1e9, available / 1e9),
         )
-    return available // needed
+    rows_in_memory = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+    return max(min(available // needed, rows_in_memory // max(n_rows, 1)), 1)
 
 
 def as_vectors(rows: DataFrame) -> DataFrame:
@@ -117,7 +140,7 @@ def as_vectors(rows: DataFrame) -> DataFrame:
 
 
 def cached_vectors(
-    rows: DataFrame, n_rows: int, least_tasks: int = _TASKS_OF_A_LONE_FIT
+    rows: DataFrame, n_rows: int, least_tasks: int
 ) -> AbstractContextManager[DataFrame]:
     """Assembled claims as cached vectors, in a layout that depends on nothing but the rows.
 
@@ -233,10 +256,23 @@ class TreeFit:
         return TreeModel(nodes)
 
 
+def _one_forest(
+    parts: list[RandomForestRegressionModel], whole: RandomForestRegressor
+) -> RandomForestRegressionModel:
+    """All trees of some forests as one. Only MLlib's JVM class has a constructor for that."""
+    gateway = SparkSession.active().sparkContext._gateway
+    classes = gateway.jvm.org.apache.spark.ml.regression
+    trees = gateway.new_array(classes.DecisionTreeRegressionModel, whole.getNumTrees())
+    for at, tree in enumerate(tree for part in parts for tree in part.trees):
+        trees[at] = tree._java_obj
+    merged = classes.RandomForestRegressionModel(whole.uid, trees, parts[0].numFeatures)
+    return RandomForestRegressionModel(merged).copy(whole.extractParamMap())
+
+
 def fit_vectors(
-    vectors: DataFrame, n_rows: int, features: FeatureSet, settings: TreeSettings
+    vectors: DataFrame, n_rows: int, features: FeatureSet, settings: TreeSettings, at_once: int = 1
 ) -> TreeFit:
-    """Fit one model on ``n_rows`` rows of ``features`` vectors and ``label``."""
+    """Fit on ``n_rows`` of ``features`` and ``label``, ``at_once`` groups of trees at a time."""
     if not n_rows:
         raise NoTrainingRowsError("there are no complete labelled claims to fit trees on")
     too_wide = set(features.columns) - set(features.with_at_most(settings.max_bins).columns)
@@ -246,15 +282,19 @@ def fit_vectors(
     repeats = math.ceil(max(slot.n_levels or 1 for slot in features.slots) / n_rows)
     repeated = vectors.selectExpr("features", "label", f"explode(sequence(1, {repeats}))")
     described = repeated.withMetadata("features", _slot_metadata(features))
-    return TreeFit(settings.estimator(repeats).fit(described), settings, features, repeats)
+    estimators = [group.estimator(repeats) for group in settings.groups]
+    parts = in_parallel(vectors.sparkSession, lambda each: each.fit(described), estimators, at_once)
+    model = parts[0] if len(parts) == 1 else _one_forest(parts, settings.estimator(repeats))
+    return TreeFit(model, settings, features, repeats)
 
 
 def fit_rows(rows: DataFrame, features: FeatureSet, settings: TreeSettings) -> TreeFit:
     """Fit one model on a stored table of ``id``, ``features`` and ``label``."""
     n_rows = rows.count()
-    fits_in_heap(rows.sparkSession, settings, n_rows)
-    with cached_vectors(rows, n_rows) as vectors:
-        return fit_vectors(vectors, n_rows, features, settings)
+    at_once = min(len(settings.groups), fits_at_once(rows.sparkSession, settings, n_rows))
+    least_tasks = math.ceil(_TASKS_OF_A_LONE_FIT / len(settings.groups))
+    with cached_vectors(rows, n_rows, least_tasks) as vectors:
+        return fit_vectors(vectors, n_rows, features, settings, at_once)
 
 
 def fit_trees(claims: DataFrame, features: FeatureSet, settings: TreeSettings) -> TreeFit:

@@ -7,7 +7,7 @@ import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.errors import NoTrainingRowsError
@@ -16,13 +16,12 @@ from claimcast.operators.frames import in_parallel
 from claimcast.operators.least_squares import ElasticNet, LinearFit, fit_elastic_net
 from claimcast.operators.moments import Moments, moments_by
 from claimcast.operators.tree_fitting import (
-    MAX_ROWS_PER_TASK,
     TreeFit,
     TreeSettings,
     cached_vectors,
     fit_rows,
     fit_vectors,
-    fits_in_heap,
+    fits_at_once,
 )
 from claimcast.sources import files
 from claimcast.sources.workspace import stage
@@ -99,13 +98,6 @@ def _shared_fits(grid: Sequence[TreeSettings]) -> dict[TreeSettings, list[TreeSe
     return {max(group, key=lambda each: each.num_trees): group for group in groups.values()}
 
 
-def _fits_at_once(spark: SparkSession, n_rows: int, grid: Sequence[TreeSettings]) -> int:
-    """As many fits as the heap has room for models and the executors for copies of the rows."""
-    by_heap = min(fits_in_heap(spark, largest, n_rows) for largest in _shared_fits(grid))
-    by_rows = spark.sparkContext.defaultParallelism * 4 * MAX_ROWS_PER_TASK // n_rows
-    return max(1, min(MAX_FITS_AT_ONCE, by_heap, by_rows))
-
-
 class TreeSearch:
     """Cross-validation of tree models, as a long search that resumes after a stop.
 
@@ -173,7 +165,8 @@ class TreeSearch:
         ]
         if pending:
             n_rows = sum(self._fold_sizes.values())
-            at_once = min(len(pending), _fits_at_once(self._spark, n_rows, grid))
+            room = (fits_at_once(self._spark, largest, n_rows) for largest in _shared_fits(grid))
+            at_once = min(MAX_FITS_AT_ONCE, *room)
             with cached_vectors(self.rows, n_rows, least_tasks=1) as vectors:
                 vectors.count()
                 in_parallel(
