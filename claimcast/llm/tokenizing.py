@@ -66,6 +66,8 @@ class Encoder:
         """The uint32 ids of all texts end to end, and the bounds of each text's ids."""
         data, text_edges = raw_bytes(texts)
         is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        # A text's last blank precedes no word of its own, whatever the next text starts with.
+        is_cut[text_edges - 1] = False
         is_cut[text_edges] = True
         cuts = np.flatnonzero(is_cut)
 
