@@ -22,6 +22,9 @@ _SLICE_BYTES = 6 * 2**20
 _MAX_REMEMBERED = 1_000_000
 _FRAGMENTS_PER_CALL = 500
 
+# The first bytes, in UTF-8, of all control characters and white space.
+_BLANK_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+
 # Has every kind of cut, to show whether a tokenizer gives the same ids with and without them.
 _PROBE = "So it is, in the U.S. Army...  it's 1,000.5 \n\n of the\nÉcole  's e.g., x.com\n"
 
@@ -36,10 +39,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Marks the last blank before a word, and a full stop or comma after an ASCII letter."""
-    # In UTF-8, all white space beyond ASCII starts with one of these bytes.
-    starts_word = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
     this, following = data[:-1], data[1:]
     is_letter = (this | 0x20) - np.uint8(ord("a")) < 26
     cuts = np.zeros(len(data) + 1, bool)
@@ -57,6 +58,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # An added token is matched first, and does not take the blank before it as a word would.
+        no_word = [*_BLANK_STARTS, *(token.encode()[0] for token in added)]
+        self._starts_word = ~np.isin(np.arange(256), no_word)
         probe = " ".join([_PROBE, *added, _PROBE])
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         self._may_cut = True
@@ -65,7 +69,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts end to end, and the bounds of each text's ids."""
         data, text_edges = raw_bytes(texts)
-        is_cut = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _safe_cuts(data, self._starts_word) & self._may_cut
         # A text's last blank precedes no word of its own, whatever the next text starts with.
         is_cut[text_edges - 1] = False
         is_cut[text_edges] = True

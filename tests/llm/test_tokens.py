@@ -48,7 +48,7 @@ def as_bytes(ids: list[int]) -> bytes:
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, STORAGE_TOKENIZER])
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
-@example(texts=["\n\n", "a"])
+@example(texts=["\n\n", "a", "b\n\n<|endoftext|>"])
 def test_encoding_by_fragments_equals_encoding_whole_texts(name, texts):
     ids, edges = encoder(name).encode(pa.array(texts, pa.string()))
     actual = [ids[start:stop].tolist() for start, stop in zip(edges, edges[1:])]
