@@ -18,12 +18,16 @@ from claimcast.llm.columns import ascii_lower, bind, indices, or_empty, row_key,
 from claimcast.llm.staging import attach, settle
 from claimcast.operators.frames import union_all
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Listed singly, they become one bit table in Java's regexes.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+
+
+def _split(text: Column | str) -> Column:
+    return F.array_remove(F.split(or_empty(text), f"[{_SEPARATORS}]+"), "")
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_WORD), 0)
+    return _split(ascii_lower(text))
 
 
 @dataclass(frozen=True)
@@ -36,28 +40,33 @@ class Winnowing:
     def gram_words(self) -> int:
         return min(self.lengths) // 2 + 1
 
-    def fingerprints(self, words: Column) -> Column:
-        """The kept k-grams as (hash, position, gram_words). Of equal hashes the first is kept."""
-        k = self.gram_words
-        span = min(self.lengths) - k + 1
-
-        def least_from(hashes: Column, first: Column) -> Column:
-            seen = F.slice(hashes, first + 1, span)
-            return first + F.array_position(seen, F.array_min(seen)).cast("int") - 1
-
-        def keep_least(hashes: Column) -> Column:
-            firsts = indices(F.size(hashes) - span + 1)
-            kept = F.array_distinct(F.transform(firsts, lambda first: least_from(hashes, first)))
-            return F.transform(
-                kept,
-                lambda at: F.struct(
-                    hashes[at].alias("hash"), at.alias("position"), F.lit(k).alias("gram_words")
-                ),
-            )
-
-        starts = indices(F.size(words) - k + 1)
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, k)))
-        return bind(hashes, keep_least)
+    def fingerprints(self, texts: DataFrame) -> DataFrame:
+        """For each row's ``text``, one row per kept k-gram: ``hash``, ``position``, ``gram_words``.
+
+        Windows are rows rather than array elements, so that Spark compiles the work on them.
+        """
+        window = min(self.lengths)
+        span = window - self.gram_words + 1
+
+        def gram(offset: int) -> Column:
+            places = (F.col("first") + (offset + at) for at in range(self.gram_words))
+            return F.xxhash64(*(F.get("words", place) for place in places))
+
+        grams = {f"gram_{offset}": gram(offset) for offset in range(span)}
+        least = F.least(*grams) if span > 1 else F.col("gram_0")
+        offset = F.coalesce(*(F.when(F.col(g) == F.col("hash"), at) for at, g in enumerate(grams)))
+        # The choice changes only if the k-gram that came in, or the one that left, is the least.
+        is_new = (F.col("first") == 0) | (offset == span - 1) | (gram(-1) <= F.col("hash"))
+        return (
+            texts.withColumn("words", F.transform(_words("text"), lambda word: F.xxhash64(word)))
+            .withColumn("first", F.explode(indices(F.size("words") - window + 1)))
+            .select("*", F.stack(F.lit(1), *grams.values()).alias(*grams))
+            .withColumn("hash", least)
+            .where(is_new)
+            .withColumn("position", F.col("first") + offset)
+            .withColumn("gram_words", F.lit(self.gram_words))
+            .drop("words", "first", *grams)
+        )
 
     def windows_around(self, words: Column, hits: Column) -> Column:
         """Every window of these lengths that contains the k-gram of a hit."""
@@ -99,17 +108,12 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _fingerprint_hits(docs: DataFrame, windows: DataFrame, schemes: list[Winnowing]) -> DataFrame:
     """For each ``row`` that shares fingerprints with the benchmark, these ``hits``."""
+    phrases = windows.withColumnRenamed("phrase", "text")
     wanted = union_all(
-        windows.where(F.col("length").isin(*scheme.lengths)).select(
-            F.inline(bind(F.split("phrase", " "), scheme.fingerprints))
-        )
+        scheme.fingerprints(phrases.where(F.col("length").isin(*scheme.lengths)))
         for scheme in schemes
     )
-
-    def fingerprints(words: Column) -> Column:
-        return F.concat(*(scheme.fingerprints(words) for scheme in schemes))
-
-    offered = docs.select("row", F.inline(bind(_words("text"), fingerprints)))
+    offered = union_all(scheme.fingerprints(docs) for scheme in schemes)
     return (
         attach(offered, wanted.select("hash", F.lit(True).alias("wanted")).distinct(), "hash")
         .where("wanted")
@@ -158,7 +162,7 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
         .agg(union_of(positions).alias("hit_words"), union_of("item_ids").alias("item_ids"))
     )
     hit_words = F.coalesce("hit_words", F.array())
-    result = docs.withColumn("n_words", F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long"))
+    result = docs.withColumn("n_words", F.size(_split("text")).cast("long"))
     result = result.join(overlaps, "row", "left").withColumns(
         {
             "n_hit": F.size(hit_words).cast("long"),
