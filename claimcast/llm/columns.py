@@ -55,3 +55,14 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def indices(count: Column) -> Column:
     """The array 0, 1, ..., ``count`` - 1, which is empty unless the count is positive."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+def count_below(entries: Column, point: Column) -> Column:
+    """How many elements of a sorted array are less than a point, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(entries, further - 1) < point, further).otherwise(count)
+
+    powers = F.sequence(F.length(F.bin(F.size(entries))) - 1, F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.columns import bind, indices, or_empty, set_aside
+from claimcast.llm.columns import bind, count_below, or_empty, set_aside
 
 # Patterns for the symbols that k-mers are made of. Long words are taken in parts, so that a text
 # without spaces still has many symbols.
@@ -25,45 +25,33 @@ CHARACTERS = r"(?s)."
 
 _HEX_DIGITS = 8
 
+# Longs sort much faster than structs, so a hash and a position share one: the position takes these
+# low bits, which hold any array index.
+_POSITION = 2**31 - 1
 
-def _occurrence_numbers(values: Column) -> Column:
-    """For each element of a sorted array, how many equal ones precede it."""
-    firsts = F.filter(
-        indices(F.size(values)), lambda at: ~F.get(values, at - 1).eqNullSafe(values[at])
-    )
 
-    def count_runs(edges: Column) -> Column:
-        runs = indices(F.size(edges) - 1)
-        return F.transform(runs, lambda run: F.sequence(F.lit(0), edges[run + 1] - edges[run] - 1))
+def _hash_part(entry: Column) -> Column:
+    return entry.bitwiseAND(~_POSITION)
 
-    return F.flatten(bind(F.array_append(firsts, F.size(values)), count_runs))
+
+def _position(entry: Column) -> Column:
+    return entry.bitwiseAND(_POSITION)
 
 
 def _ring(kmers: Column) -> Column:
-    """(rank, position) of every k-mer, sorted by rank: a hash of k-mer and occurrence number."""
+    """The positions of all k-mers, sorted by a hash of the k-mer and its occurrence number."""
 
     def ranked(grouped: Column) -> Column:
-        return F.zip_with(
-            grouped,
-            bind(grouped["kmer"], _occurrence_numbers),
-            lambda entry, occurrence: F.struct(
-                F.xxhash64(entry["kmer"], occurrence).alias("rank"),
-                entry["position"].alias("position"),
-            ),
-        )
-
-    entries = F.transform(kmers, lambda kmer, at: F.struct(kmer.alias("kmer"), at.alias("position")))
-    return F.sort_array(bind(F.sort_array(entries), ranked))
+        def rank(entry: Column, at: Column) -> Column:
+            kmer = _hash_part(entry)
+            is_repeat = F.get(grouped, at - 1) >= kmer
+            occurrence = F.when(is_repeat, at - count_below(grouped, kmer)).otherwise(0)
+            return _hash_part(F.xxhash64(kmer, occurrence)).bitwiseOR(_position(entry))
 
+        return F.transform(grouped, rank)
 
-def _count_below(ring: Column, point: Column) -> Column:
-    """How many ranks of the ring are less than a point, by binary search."""
-
-    def advance(count: Column, power: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), power)
-        return F.when(F.get(ring, further - 1)["rank"] < point, further).otherwise(count)
-
-    return F.aggregate(F.sequence(F.length(F.bin(F.size(ring))) - 1, F.lit(0)), F.lit(0), advance)
+    entries = F.transform(kmers, lambda kmer, at: _hash_part(kmer).bitwiseOR(at))
+    return F.sort_array(bind(F.sort_array(entries), ranked))
 
 
 @dataclass(frozen=True)
@@ -109,10 +97,10 @@ class OrderMinHash:
     def _components(self, kmers: Column, ring: Column) -> Column:
         def component(first: Column) -> Column:
             places = F.sequence(first, first + self.tuple_size - 1)
-            positions = F.transform(places, lambda place: ring[place % F.size(ring)]["position"])
+            positions = F.transform(places, lambda place: _position(ring[place % F.size(ring)]))
             hashed = F.xxhash64(F.transform(F.sort_array(positions), lambda at: kmers[at]))
             return F.lpad(F.hex(hashed.bitwiseAND(16**_HEX_DIGITS - 1)), _HEX_DIGITS, "0")
 
         points = (at * 2**64 // self.n_components - 2**63 for at in range(self.n_components))
         points = F.expr(f"array({', '.join(f'{point}L' for point in points)})")
-        return F.transform(F.transform(points, lambda point: _count_below(ring, point)), component)
+        return F.transform(F.transform(points, lambda point: count_below(ring, point)), component)

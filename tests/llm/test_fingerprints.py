@@ -24,17 +24,18 @@ def brute_force(text: str | None, method: OrderMinHash) -> str:
     symbols = re.findall(method.symbols, text or "", re.ASCII)
     starts = range(max(len(symbols) - method.k + 1, 1))
     grams = [map(str.encode, symbols[at : at + method.k]) for at in starts]
-    kmers = [struct.pack("<Q", chained_hash(gram)) for gram in grams]
+    kmers = [chained_hash(gram) for gram in grams]
     seen, ranks = Counter(), []
-    for kmer in kmers:
-        ranks.append(chained_hash([kmer, struct.pack("<i", seen[kmer])]))
+    for position, kmer in enumerate(kmers):
+        numbered = [struct.pack("<Q", kmer >> 31 << 31), struct.pack("<i", seen[kmer])]
+        ranks.append(chained_hash(numbered) >> 31 << 31 | position)
         seen[kmer] += 1
     components = []
     for number in range(method.n_components):
         point = (number * 2**64 // method.n_components + 2**63) % 2**64
         least = np.resize(np.argsort(np.array(ranks, np.uint64) - point), method.tuple_size)
-        components.append(chained_hash(kmers[at] for at in sorted(least)) % 2**32)
-    return "".join(f"{component:08X}" for component in components)
+        components.append(chained_hash(struct.pack("<Q", kmers[at]) for at in sorted(least)))
+    return "".join(f"{component % 2**32:08X}" for component in components)
 
 
 def likeness(spark, pairs, method=OrderMinHash()) -> list[float]:
