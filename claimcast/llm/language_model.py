@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimcast.llm.columns import set_aside
 from claimcast.llm.shards import SHARD_BYTES, Shards
+from claimcast.llm.staging import settle
 from claimcast.llm.words import bounds, hash_ngrams, hash_words, ranges, split_words
 
 MAX_ORDER = 3
@@ -142,7 +143,7 @@ def fit_mixtures(
 
 
 def _learn_weights(events: DataFrame, order: int, floor: float) -> np.ndarray:
-    table = events.groupBy("cell").agg(F.sum("n").alias("n")).toArrow().sort_by("cell")
+    table = settle(events.groupBy("cell").agg(F.sum("n").alias("n"))).toArrow().sort_by("cell")
     buckets, *octaves = np.unravel_index(table["cell"].to_numpy(), _cell_shape(order))
     estimates = np.column_stack([np.full(len(table), floor), *0.5 ** np.array(octaves)])
     usable = np.arange(order + 1) <= np.arange(_N_BUCKETS)[:, None] // _OCTAVES
