@@ -2,8 +2,8 @@
 
 The probability of a token mixes a uniform floor with the maximum-likelihood estimates of each
 order. The mixture depends on a bucket: how long the longest context seen in training is, and how
-often it was seen, in powers of two. To learn the mixtures, each training document in turn is deleted
-from the counts and predicted by the rest, and expectation-maximisation fits those held-out events.
+often it was seen, in powers of two. To learn the mixtures, each training document in turn is
+deleted from the counts and predicted by the rest, and expectation-maximisation fits those events.
 """
 
 from __future__ import annotations
