@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcast.llm.columns import ascii_lower, or_empty, set_aside
+from claimcast.llm.columns import ascii_lower, digest, or_empty, set_aside
 from claimcast.llm.staging import attach, settle
 from claimcast.sources.tables import small_table
 
@@ -107,37 +107,37 @@ def segment_hosts(
     A host fetches the counts of its own substrings by a join, so the dictionary may have any size.
     ``known_words`` count as words even if the corpus lacks them.
     """
-    word_counts = settle(word_counts)
     n_words = word_counts.agg(F.sum("n")).first()[0] or 0
     floor = max(round(n_words * _RARE_WORD_SHARE), 1)
     floors = [(word, floor) for word in known_words]
     known = small_table(hosts.sparkSession, floors, "word string, n long")
 
+    # Substrings carry a digest instead of the host, which keeps the work linear in its length.
+    hosts = settle(hosts.select("host").distinct().withColumn("site", digest("host")))
+    from_each_letter = F.lit(rf"(?=(\p{{L}}{{1,{MAX_WORD_LETTERS}}}))")
+    rests = F.regexp_extract_all(ascii_lower("host"), from_each_letter, 1)
     substrings = (
-        hosts.select("host")
-        .distinct()
-        .withColumn("run", F.explode(_letter_runs("host")))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("run"))))
-        .select("host", F.substring("run", F.col("start"), MAX_WORD_LETTERS).alias("rest"))
+        hosts.select("site", F.explode(F.array_distinct(rests)).alias("rest"))
         .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("rest"))))
-        .select("host", F.left("rest", "letters").alias("word"))
+        .select("site", F.left("rest", "letters").alias("word"))
     )
     wanted = word_counts.unionByName(known).join(substrings.select("word").distinct(), "word")
     dictionary = wanted.groupBy("word").agg(F.max("n").alias("n"))
     entry = F.when(F.col("n").isNotNull(), F.struct("word", "n"))
     lattices = (
         attach(substrings, dictionary, "word")
-        .groupBy("host")
+        .groupBy("site")
         .agg(F.map_from_entries(F.collect_set(entry)).alias("counts"))
+        .join(hosts, "site")
+        .select("host", _letter_runs("host").alias("runs"), "counts")
     )
 
-    def split_host(host: str, counts: dict[str, int]) -> list[str]:
-        runs = re.findall(r"[^\W\d_]+", host)
+    def split_runs(runs: list[str], counts: dict[str, int]) -> list[str]:
         return [word for run in runs for word in viterbi_split(run, counts, n_words)]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [split_host(row["host"], dict(row["counts"])) for row in batch.to_pylist()]
+            words = [split_runs(row["runs"], dict(row["counts"])) for row in batch.to_pylist()]
             lists = pa.array(words, pa.list_(pa.string()))
             yield pa.record_batch({"host": batch["host"], "host_words": lists})
 
@@ -173,11 +173,31 @@ class NaiveBayes:
         return cls(math.log(n_rows[True] / n_rows[False]), occurrences.groupBy("token").agg(weight))
 
     def score(self, addresses: DataFrame) -> DataFrame:
-        """The ``block_odds`` (natural log) of distinct rows of ``host, path, tokens``."""
-        occurrences = addresses.select("host", "path", F.explode_outer("tokens").alias("token"))
+        """The ``block_odds`` (natural log) of each ``address``, given once with its ``tokens``."""
+        occurrences = addresses.select("address", F.explode_outer("tokens").alias("token"))
         odds = self.prior + F.coalesce(F.sum("weight"), F.lit(0.0))
         weighted = attach(occurrences, self.weights, "token")
-        return weighted.groupBy("host", "path").agg(odds.alias("block_odds"))
+        return weighted.groupBy("address").agg(odds.alias("block_odds"))
+
+
+def _parse(pages: DataFrame, word_counts: DataFrame, known_words: Sequence[str]) -> DataFrame:
+    """Append the url's ``host`` and ``path``, their digest ``address``, and the ``host_words``."""
+    host, path = (F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", at) for at in (1, 2))
+    pages = pages.withColumns({"host": ascii_lower(host), "path": path})
+    return attach(pages, segment_hosts(pages, word_counts, known_words), "host").withColumns(
+        {
+            "address": digest(F.concat("host", "path")),
+            "host_words": F.coalesce("host_words", F.array()),
+        }
+    )
+
+
+def _tokenise(parsed: DataFrame, *kept: str) -> DataFrame:
+    """Each distinct ``address`` with its ``tokens``: host words, and path words after a slash."""
+    path_words = F.transform(_letter_runs("path"), lambda word: F.concat(F.lit("/"), word))
+    tokens = F.concat("host_words", path_words).alias("tokens")
+    distinct = parsed.select("address", "path", "host_words", *kept).distinct()
+    return settle(distinct.select("address", tokens, *kept))
 
 
 def judge_urls(
@@ -185,45 +205,36 @@ def judge_urls(
     rules: Sequence[Rule],
     word_counts: DataFrame,
     suspect_words: Sequence[str] = SUSPECT_WORDS,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Give the ``url`` of every row a ``verdict``: allow or block.
 
     Also appends ``host`` (A to Z lower-cased), ``path``, the deciding ``rule`` or null, and the
-    model's ``host_words`` and ``block_odds``. ``word_counts`` comes from ``count_words``. The model
-    learns from all distinct addresses, taking those with a suspect word in their host as blocked,
-    and so also learns the words that go with them. Rules state policy and are not learnt from.
+    model's ``host_words`` and ``block_odds``. ``word_counts`` comes from ``count_words``.
+
+    The model learns from the distinct rows of ``labelled`` (``url``, boolean ``blocked``) that have
+    no null. Without that table it learns from all distinct addresses, taking those with a suspect
+    word in their host as blocked, and so also learns the words that go with them. Rules state
+    policy and are not learnt from.
 
     A null url, or one without ``://``, has an empty host and path and gets the prior odds. Even
-    odds allow. Equal urls get equal verdicts.
+    odds allow. Equal urls get equal verdicts, and a url of any length is read whole.
     """
     pages, restore = set_aside(pages, "url")
-    pattern = "://([^/?#]*)([^?#]*)"
-    pages = pages.withColumns(
-        {
-            "host": ascii_lower(F.regexp_extract(or_empty("url"), pattern, 1)),
-            "path": F.regexp_extract(or_empty("url"), pattern, 2),
-        }
-    )
-    segmented = segment_hosts(pages, word_counts, suspect_words)
-    pages = attach(pages, segmented, "host")
-    pages = pages.withColumn("host_words", F.coalesce("host_words", F.array()))
-
-    path_words = F.transform(_letter_runs("path"), lambda word: F.concat(F.lit("/"), word))
-    addresses = settle(
-        pages.select("host", "path", "host_words")
-        .distinct()
-        .select(
-            "host",
-            "path",
-            F.concat("host_words", path_words).alias("tokens"),
-            F.exists("host_words", lambda word: word.isin(*suspect_words)).alias("blocked"),
-        )
-    )
-    odds = NaiveBayes.fit(addresses).score(addresses)
+    word_counts = settle(word_counts)
+    pages = _parse(pages, word_counts, suspect_words)
+    addresses = _tokenise(pages)
+    if labelled is None:
+        is_suspect = F.exists("tokens", lambda token: token.isin(*suspect_words))
+        examples = addresses.withColumn("blocked", is_suspect)
+    else:
+        usable = labelled.select("url", "blocked").dropna()
+        examples = _tokenise(_parse(usable, word_counts, suspect_words), "blocked")
+    odds = NaiveBayes.fit(examples).score(addresses)
 
     rule = _longest_rule(rules)
     guess = F.when(F.col("block_odds") > 0, "block").otherwise("allow")
-    judged = attach(pages, odds, "host", "path").withColumns(
+    judged = attach(pages, odds, "address").withColumns(
         {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], guess)}
     )
     return restore(judged, "host", "path", "rule", "verdict", "host_words", "block_odds")

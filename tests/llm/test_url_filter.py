@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from itertools import product
+import random
+from itertools import permutations, product
 
 import pytest
 from hypothesis import given, settings
@@ -16,10 +17,11 @@ from claimcast.sources.tables import small_table
 PAGE = "<p class='tag'>Best garden news, bonus tips, free roads and city library loads</p>"
 
 
-def judge(spark, urls, rules=URL_RULES):
+def judge(spark, urls, rules=URL_RULES, **options):
     rows = [(url, PAGE if url else None, "extra", "extra") for url in urls]
     pages = small_table(spark, rows, "url string, html string, host string, tokens string")
-    judged = judge_urls(pages.repartition(3), rules, count_words(pages, "html")).collect()
+    counts = count_words(pages, "html")
+    judged = judge_urls(pages.repartition(3), rules, counts, **options).collect()
     assert sorted(map(str, urls)) == sorted(str(row.url) for row in judged)
     assert all(row.tokens == "extra" for row in judged)
     return {row.url: row for row in judged}
@@ -79,11 +81,32 @@ def test_the_model_splits_hosts_and_learns_from_the_company_of_suspect_words(spa
     assert blocked == {*spam, unlisted, "http://a.example/ab"}
 
 
+def test_labels_carry_over_to_hosts_that_were_held_out(spark):
+    topics = {True: ["bonus", "tips", "loads"], False: ["garden", "city", "library"]}
+    sites = [
+        (f"http://{''.join(words)}.example/", blocked)
+        for blocked, own in topics.items()
+        for words in permutations([*own, "best", "free"], 3)
+    ]
+    random.Random(1).shuffle(sites)
+    held_out, unusable = dict(sites[:60]), [(None, True), (sites[0][0], None)]
+    labelled = small_table(spark, sites[60:] * 2 + unusable, "url string, blocked boolean")
+    judged = judge(spark, list(held_out), labelled=labelled)
+    assert {url: row.verdict == "block" for url, row in judged.items()} == held_out
+
+
+def test_very_long_hosts_and_paths_are_read_whole(spark):
+    words = [*random.Random(2).choices(["garden", "news", "city", "library"], k=20_000), "casino"]
+    long_host, long_path = f"http://{''.join(words)}/", f"http://news/{'/'.join(words * 5)}"
+    judged = judge(spark, [long_host, long_path])
+    assert judged[long_host].host_words == words
+    assert (judged[long_host].verdict, judged[long_path].verdict) == ("block", "allow")
+
+
 def test_naive_bayes_odds_by_hand(spark):
-    rows = [("a", "", ["x", "x", "y"], True), ("b", "", ["y"], False), ("c", "", [], False)]
-    schema = "host string, path string, tokens array<string>, blocked boolean"
-    table = small_table(spark, rows, schema)
-    odds = {row.host: row.block_odds for row in NaiveBayes.fit(table).score(table).collect()}
+    rows = [("a", ["x", "x", "y"], True), ("b", ["y"], False), ("c", [], False)]
+    table = small_table(spark, rows, "address string, tokens array<string>, blocked boolean")
+    odds = {row.address: row.block_odds for row in NaiveBayes.fit(table).score(table).collect()}
     prior, x, y = 1.5 / 2.5, (2.7 / 4.4) / (0.3 / 1.6), (1.7 / 4.4) / (1.3 / 1.6)
     scale = (4.4 / 0.7) / (1.6 / 0.3)
     expected = {"a": prior * x * x * y * scale**3, "b": prior * y * scale, "c": prior}
