@@ -4,6 +4,10 @@ Exploding, grouping and joining back would shuffle a row with a key, a document
 every word, twice. Here the documents are cut into shards of a few megabytes. A shard aggregates its
 own n-grams and sends each hash bucket one row of sorted keys. The bucket answers in the same order,
 so neither positions nor documents travel, and the hottest key costs one entry per shard.
+
+No bucket hears from much more than ``FAN_IN`` senders. More shards than that are dealt into
+regions, each of which combines its keys and then asks finer buckets as if it were one shard. Rows
+thus stay well filled, and tasks bounded, however large the corpus and however hot a key.
 """
 
 from __future__ import annotations
@@ -25,8 +29,11 @@ from claimcast.operators.frames import union_all
 # A task needs about forty times this much memory.
 SHARD_BYTES = 6 * 2**20
 
+# One level of buckets serves about 100 GB of text, and two serve more than a petabyte.
+FAN_IN = 2**14
+
 _BLOCK_SCHEMA = "shard long, bucket long, keys binary, values binary"
-_ANSWER_SCHEMA = "shard long, bucket long, totals binary, bucket_keys long, bucket_sum long"
+_ANSWER_SCHEMA = "shard long, bucket long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -34,11 +41,11 @@ class Totals:
     """For each key that a shard sent, the aggregate of that key over all shards."""
 
     answers: DataFrame
+    bucket_sizes: DataFrame
 
     def census(self) -> tuple[int, int]:
         """The number of distinct keys whose total is not zero, and the sum of their totals."""
-        buckets = self.answers.select("bucket", "bucket_keys", "bucket_sum").distinct()
-        n_keys, total = buckets.agg(F.sum("bucket_keys"), F.sum("bucket_sum")).first()
+        n_keys, total = self.bucket_sizes.agg(F.sum("bucket_keys"), F.sum("bucket_sum")).first()
         return n_keys or 0, total or 0
 
 
@@ -55,26 +62,88 @@ def _thaw(frozen: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(frozen.as_buffer(), options=options).read_next_batch()
 
 
-def _answer(blocks: pa.Table, combine: np.ufunc) -> pa.Table:
-    """Aggregate the keys of one bucket, and give each block the totals of its own keys."""
-    key_bytes, edges = raw_bytes(blocks["keys"])
-    keys, values = key_bytes.view(np.uint64), raw_bytes(blocks["values"])[0].view(np.int64)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.concatenate([[1], np.diff(keys[order]) != 0]))
-    per_key = combine.reduceat(values[order], firsts)
-    totals = np.empty_like(values)
-    totals[order] = np.repeat(per_key, np.diff(firsts, append=len(keys)))
-    return pa.table(
+def _blocks(shard: int, keys: np.ndarray, values: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """Sorted keys and their values, as one row for each bucket that they fall in."""
+    # A bucket is a range of keys, so answers sorted by bucket are sorted by key.
+    buckets = (((keys >> 32) * np.uint64(n_buckets)) >> 32).view(np.int64)
+    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    edges = np.append(firsts, len(keys))
+    return pa.record_batch(
         {
-            "shard": blocks["shard"],
-            "bucket": blocks["bucket"],
-            "totals": binary_runs(totals, edges // keys.itemsize),
-            "bucket_keys": np.full(len(blocks), np.count_nonzero(per_key)),
-            "bucket_sum": np.full(len(blocks), per_key.sum()),
+            "shard": np.full(len(firsts), shard),
+            "bucket": buckets[firsts],
+            "keys": binary_runs(keys, edges),
+            "values": binary_runs(values, edges),
         }
     )
 
 
+class _Bucket:
+    """The blocks that one bucket was sent, and their sorted distinct ``keys``."""
+
+    def __init__(self, blocks: pa.Table):
+        key_bytes, edges = raw_bytes(blocks["keys"])
+        keys = key_bytes.view(np.uint64)
+        self._blocks, self._edges, self._order = blocks, edges // keys.itemsize, np.argsort(keys)
+        keys = keys[self._order]
+        self._firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        self.keys = keys[self._firsts]
+
+    def combined(self, combine: np.ufunc) -> np.ndarray:
+        values = raw_bytes(self._blocks["values"])[0].view(np.int64)
+        return combine.reduceat(values[self._order], self._firsts)
+
+    def answers(self, per_key: np.ndarray) -> dict:
+        """For each block, the totals of its own keys."""
+        totals = np.empty(len(self._order), np.int64)
+        totals[self._order] = np.repeat(per_key, np.diff(self._firsts, append=len(totals)))
+        senders = {name: self._blocks[name] for name in ("shard", "bucket")}
+        return senders | {"totals": binary_runs(totals, self._edges)}
+
+
+def _answer(blocks: DataFrame, combine: np.ufunc) -> Totals:
+    """Answer blocks of which each bucket gets few enough for one task."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        bucket = _Bucket(received)
+        per_key = bucket.combined(combine)
+        sizes = {
+            "bucket_keys": np.full(len(received), np.count_nonzero(per_key)),
+            "bucket_sum": np.full(len(received), per_key.sum()),
+        }
+        return pa.table(bucket.answers(per_key) | sizes)
+
+    schema = f"{_ANSWER_SCHEMA}, bucket_keys long, bucket_sum long"
+    answers = settle(blocks.groupBy("bucket").applyInArrow(answer, schema))
+    return Totals(answers, answers.select("bucket", "bucket_keys", "bucket_sum").distinct())
+
+
+def _exchange(blocks: DataFrame, n_senders: int, n_buckets: int, combine: np.ufunc) -> Totals:
+    """Answer the blocks of any number of senders, through as many levels of regions as needed."""
+    n_regions = -(-n_senders // FAN_IN)
+    if n_regions <= 1:
+        return _answer(blocks, combine)
+    n_parts = min(n_regions, FAN_IN)
+
+    def ask(received: pa.Table) -> pa.Table:
+        bucket, region = _Bucket(received), received["region"][0].as_py()
+        return pa.table(_blocks(region, bucket.keys, bucket.combined(combine), n_buckets * n_parts))
+
+    def pass_on(received: pa.Table, parts: pa.Table) -> pa.Table:
+        per_key = raw_bytes(parts.sort_by("part")["totals"])[0].view(np.int64)
+        return pa.table(_Bucket(received).answers(per_key))
+
+    blocks = settle(blocks.withColumn("region", F.pmod(F.xxhash64("shard"), n_regions)))
+    buckets = blocks.groupBy("region", "bucket")
+    asked = buckets.applyInArrow(ask, _BLOCK_SCHEMA)
+    overall = _exchange(asked, n_regions, n_buckets * n_parts, combine)
+    parts = overall.answers.selectExpr(
+        "shard AS region", f"bucket div {n_parts} AS bucket", "bucket AS part", "totals"
+    )
+    paired = buckets.cogroup(parts.groupBy("region", "bucket"))
+    return Totals(settle(paired.applyInArrow(pass_on, _ANSWER_SCHEMA)), overall.bucket_sizes)
+
+
 class Shards:
     """The rows of a table with a ``text`` column, stored once in groups of bounded size.
 
@@ -90,7 +159,7 @@ class Shards:
 
         frozen = docs.mapInArrow(freeze, "rows binary")
         self._shards = settle(frozen.withColumn("shard", F.monotonically_increasing_id()))
-        self._n_buckets = self._shards.count()
+        self._n_shards = self._shards.count()
         self._fields = docs.schema.fields
 
     def aggregate(
@@ -100,26 +169,13 @@ class Shards:
         given: Sequence[Totals] = (),
     ) -> Totals:
         """Combine by key what ``summarise`` returns: sorted distinct uint64 keys, int64 values."""
-        n_buckets = self._n_buckets
+        n_buckets = min(self._n_shards, FAN_IN)
 
         def send(shard: int, rows: pa.RecordBatch, *totals: np.ndarray) -> pa.RecordBatch:
-            keys, values = summarise(rows, *totals)
-            # A bucket is a range of keys, so answers sorted by bucket are sorted by key.
-            buckets = (((keys >> 32) * np.uint64(n_buckets)) >> 32).view(np.int64)
-            firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            edges = np.append(firsts, len(keys))
-            return pa.record_batch(
-                {
-                    "shard": np.full(len(firsts), shard),
-                    "bucket": buckets[firsts],
-                    "keys": binary_runs(keys, edges),
-                    "values": binary_runs(values, edges),
-                }
-            )
-
-        buckets = self._each_shard(send, _BLOCK_SCHEMA, given).groupBy("bucket")
-        answers = buckets.applyInArrow(lambda blocks: _answer(blocks, combine), _ANSWER_SCHEMA)
-        return Totals(settle(answers))
+            return _blocks(shard, *summarise(rows, *totals), n_buckets)
+
+        blocks = self._each_shard(send, _BLOCK_SCHEMA, given)
+        return _exchange(blocks, self._n_shards, n_buckets, combine)
 
     def map(self, compute: Callable[..., dict], schema: str, given: Sequence[Totals]) -> DataFrame:
         """The rows that ``compute`` returns for each shard, as a dictionary of columns."""
