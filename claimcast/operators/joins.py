@@ -18,6 +18,9 @@ ROWS_PER_SALT = 1_000_000
 # without salt.
 MAX_HOT_KEYS = 100_000
 
+# A stream cannot be searched for hot keys beforehand, so each of its keys is split this many ways.
+STREAM_SALTS = 32
+
 
 def _value_bytes(value: str, data_type: T.DataType) -> str:
     """SQL for the memory that a value takes in a broadcast row."""
@@ -60,6 +63,12 @@ def _salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> Dat
     return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
+def _evenly_salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    salted = facts.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: list[str], n_bytes: int | None = None
 ) -> DataFrame:
@@ -74,6 +83,5 @@ def lookup_join(
     if n_bytes <= MAX_BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), on, "left")
     if facts.isStreaming:
-        # A stream cannot be searched for hot keys beforehand; its batch size bounds them instead.
-        return facts.join(lookup, on, "left")
+        return _evenly_salted_left_join(facts, lookup, on)
     return _salted_left_join(facts, lookup, on)

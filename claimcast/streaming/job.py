@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,21 @@ def is_late() -> Column:
     return F.expr(f"(received_at > reported_at + INTERVAL {LATE_AFTER_HOURS} HOURS) IS TRUE")
 
 
+def drop_repeats(stream: DataFrame, *key: str) -> DataFrame:
+    """Keep one row of each key, over all batches and restarts. Null is a key like any other.
+
+    Spark shuffles every copy to the task that remembers its key. Copies are therefore first
+    dropped within each Arrow batch, so that a flood of one message does not land on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = [batch[name].dictionary_encode(null_encoding="encode").indices for name in key]
+            yield batch.take(np.unique(np.column_stack(codes), axis=0, return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries with RocksDB state, unless the session has chosen a state store itself.

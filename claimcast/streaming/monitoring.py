@@ -21,7 +21,7 @@ from claimcast.schema import SEGMENT
 from claimcast.sources.models import Model, saved_linear
 from claimcast.sources.versions import MergedTable
 from claimcast.sources.workspace import new_folder, stage
-from claimcast.streaming.job import StreamJob, is_late, stream_table
+from claimcast.streaming.job import StreamJob, drop_repeats, is_late, stream_table
 
 SETTLEMENT_HORIZON = timedelta(days=60)
 
@@ -132,7 +132,7 @@ class AccuracyMonitor(StreamJob):
             "loss AS amount",
         )
         events = predictions.unionByName(outcomes)
-        self._consume(events.dropDuplicates(["is_prediction", "event_id"]), self._write)
+        self._consume(drop_repeats(events, "is_prediction", "event_id"), self._write)
 
     def _earlier_events(self, new: DataFrame, version: int) -> DataFrame:
         """Stored events of the batch's claims, from the months within its events' horizon."""
@@ -211,12 +211,10 @@ class InputQuality(StreamJob):
             "n_unseen": F.col("has_unseen"),
             "n_late": is_late(),
         }
-        messages = (
-            known.lookup.append(feed, {"has_unseen": unseen or "false"})
-            .select("message_id", day, *(flag.cast("int").alias(n) for n, flag in flags.items()))
-            .dropDuplicates(["message_id"])
-            .drop("message_id")
+        flagged = known.lookup.append(feed, {"has_unseen": unseen or "false"}).select(
+            "message_id", day, *(flag.cast("int").alias(name) for name, flag in flags.items())
         )
+        messages = drop_repeats(flagged, "message_id").drop("message_id")
         deliveries = feed.select(day, F.lit(1).alias("n_deliveries"))
         counts = deliveries.unionByName(messages, allowMissingColumns=True)
         self._consume(counts, lambda batch, version: self._days.write(version, batch))

@@ -17,7 +17,7 @@ from claimcast.sources.models import Model, saved_linear, saved_trees
 from claimcast.sources.tables import read_table, write_predictions
 from claimcast.sources.versions import MergedTable
 from claimcast.sources.workspace import new_folder
-from claimcast.streaming.job import StreamJob, stream_table
+from claimcast.streaming.job import StreamJob, drop_repeats, stream_table
 
 MAX_FILES_PER_BATCH = 1_000
 
@@ -32,7 +32,7 @@ class MessageScoring(StreamJob):
         results = score_with_status(feed, model).select(
             "message_id", "id", "status", "loss", "first_gap", "unscored_claim"
         )
-        self._consume(results.dropDuplicates(["message_id"]), self._write)
+        self._consume(drop_repeats(results, "message_id"), self._write)
 
     def _write(self, batch: DataFrame, version: int) -> None:
         with cached(batch):

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.ml.feature import StringIndexer
@@ -16,6 +17,7 @@ from claimcast.operators.vocabulary import Vocabulary
 from claimcast.plans import evaluation, inputs
 from claimcast.schema import CATEGORICALS
 from claimcast.sources.models import saved_linear, saved_trees
+from claimcast.streaming.job import drop_repeats
 from tests.comparing import assert_same_rows
 
 
@@ -104,3 +106,33 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, at_scale, hot_
     assert_same_rows(joined.collect(), facts.join(lookup, "k", "left").collect())
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
     assert max(n_rows for _, n_rows, _ in per_task) < 2000
+
+
+@pytest.fixture
+def hot_stream(spark, tmp_path, settings):
+    """6,000 rows, read by 24 tasks: a third with key 7, a third without a key, a third distinct."""
+    keys = spark.range(0, 6000, numPartitions=24).selectExpr("array(id, 7, NULL)[id % 3] AS k")
+    keys.write.parquet(inbox := str(tmp_path / "inbox"))
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    return spark.readStream.schema("k long").parquet(inbox)
+
+
+def drain(stream, folder):
+    """All rows of a stream, and the progress of its only batch."""
+    writer = stream.writeStream.trigger(availableNow=True)
+    query = writer.start(str(folder / "rows"), checkpointLocation=str(folder / "checkpoint"))
+    query.awaitTermination()
+    return stream.sparkSession.read.parquet(str(folder / "rows")).collect(), query.recentProgress[0]
+
+
+def test_a_stream_join_spreads_hot_keys(spark, at_scale, hot_stream, tmp_path):
+    joined = joins.lookup_join(hot_stream, spark.range(6000).selectExpr("id k", "-id found"), ["k"])
+    rows, _ = drain(joined.withColumn("task", F.spark_partition_id()), tmp_path)
+    assert len(rows) == 6000 and all(row.found == (row.k and -row.k) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 2000
+
+
+def test_a_stream_drops_most_copies_before_its_shuffle(hot_stream, tmp_path):
+    rows, progress = drain(drop_repeats(hot_stream, "k"), tmp_path)
+    assert Counter(row.k for row in rows) == Counter([7, None, *range(0, 6000, 3)])
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 2 * 24
