@@ -7,7 +7,15 @@ import pyarrow as pa
 import pytest
 
 from claimcast.operators.tree_model import NODE_COLUMNS
-from claimcast.plans import evaluation, explanation, maintenance, preparation, profiling, scoring
+from claimcast.plans import (
+    evaluation,
+    explanation,
+    ingestion,
+    maintenance,
+    preparation,
+    profiling,
+    scoring,
+)
 from claimcast.schema import CATEGORICALS, MEASURES
 from claimcast.streaming import monitoring
 from claimcast.streaming import scoring as stream_scoring
@@ -31,6 +39,12 @@ def named(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def csv_line(*values) -> str:
+    return ",".join(map(str, claim(*values).values()))
+
+
+HEADER = ",".join(["id", *CATEGORICALS, *MEASURES])
+
 TABLES = {
     "claims_train": [
         claim(1, "A", 0.2, loss=100.0),
@@ -39,6 +53,16 @@ TABLES = {
         claim(4, "B", None, loss=50.0),
     ],
     "claims_test": [claim(10, "B", 0.2), claim(11, "C", 0.8)],
+    "claim_file_lines": named(
+        "file_name line_no line_text",
+        ("test.csv", 1, HEADER),
+        ("test.csv", 2, csv_line(10, "B", 0.2)),
+        ("test.csv", 3, csv_line(11, '"A,B"', "high")),
+        ("test.csv", 4, csv_line(12, "A", "")),
+        ("test.csv", 5, "13,A"),
+        ("train.csv", 1, HEADER),
+        ("train.csv", 2, csv_line(1, "A", 0.2)),
+    ),
     "claim_feed": [
         message(1, 0, 20, "A", 0.2),
         message(1, 0, 20, "A", 0.2),
@@ -84,7 +108,53 @@ TABLES = {
 ANSWERS = {
     scoring.score_saved_linear: ("true", "*", [(10, 530.0)]),
     scoring.score_saved_forest: ("true", "*", [(10, 800.0), (11, 800.0)]),
+    scoring.score_saved_boosted: ("true", "*", [(10, None, 200.0), (11, None, 500.0)]),
     scoring.prediction_intervals: ("true", "*", [(10, 200.0, 300.0, 3), (11, 500.0, 300.0, 3)]),
+    ingestion.load_files_with_quarantine: (
+        "true",
+        "line_no status",
+        [(2, "loaded"), (3, "bad_number"), (4, "incomplete"), (5, "bad_width"), (2, "bad_header")],
+    ),
+    ingestion.read_claim_files: (
+        "file_name = 'test.csv'",
+        "id cats[0] conts[0] conts[1]",
+        [(10, "B", 0.2, 0.5), (11, "A,B", None, 0.5), (12, "A", None, 0.5), (13, "A", None, None)],
+    ),
+    ingestion.infer_file_schemas: (
+        "file_name = 'test.csv' AND field_no IN (1, 2, 118, 119)",
+        "column_name n_values data_type",
+        [("id", 4, "int"), ("cat1", 4, "string"), ("cont1", 2, "string"), ("cont2", 3, "double")],
+    ),
+    ingestion.validate_file_schemas: (
+        "true",
+        "*",
+        [("test.csv", "cont1", "not_numeric", 1, 3), ("train.csv", "loss", "missing", 1, 1)],
+    ),
+    preparation.drop_incomplete_claims: (
+        "id > 1",
+        "id cats[0] conts[0] label",
+        [(2, "A", 0.8, 300.0), (3, "B", 0.8, 800.0), (10, "B", 0.2, None), (11, "C", 0.8, None)],
+    ),
+    preparation.select_feature_columns: (
+        "column_name IN ('id', 'cat1', 'cat109', 'cont1')",
+        "*",
+        [
+            ("id", "key", None, False, None, None),
+            ("cat1", "categorical", 3, False, "idx_cat1", 0),
+            ("cat109", "categorical", 1, False, None, None),
+            ("cont1", "numeric", None, False, "cont1", 111),
+        ],
+    ),
+    preparation.encode_categoricals: (
+        "true",
+        "id idx_cats[0]",
+        [(1, 0.0), (2, 0.0), (3, 1.0), (10, 1.0), (11, 2.0)],
+    ),
+    preparation.encode_with_training_vocabulary: (
+        "true",
+        "id idx_cats[0] n_unknown",
+        [(10, 1.0, 0), (11, 2.0, 1)],
+    ),
     preparation.missing_value_report: (
         "n_missing > 0",
         "*",
@@ -105,6 +175,16 @@ ANSWERS = {
         "id loss outcome",
         [(2, 350.0, "updated"), (3, 800.0, "kept"), (4, 50.0, "kept"), (20, 130.0, "inserted")],
     ),
+    profiling.feature_correlations: (
+        "correlation IS NOT NULL",
+        "*",
+        [("cat1", "cont1", 0.5), ("cat1", "loss", sqrt(12 / 13)), ("cont1", "loss", sqrt(27 / 52))],
+    ),
+    profiling.best_split_per_feature: (
+        "n_values > 1",
+        "*",
+        [("cat1", 2, 80_000.0, 12 / 13), ("cont1", 2, 45_000.0, 27 / 52)],
+    ),
     profiling.numeric_drift: ("column_name = 'cont1'", "*", [("cont1", 3, 2, 0.6, 0.5, 1 / 6)]),
     profiling.categorical_drift: (
         "psi > 0",
@@ -163,6 +243,7 @@ ANSWERS = {
         "*",
         [(1, 20, "scored", 30.0), (2, 20, "scored", 590.0), (3, 10, "unseen_level", None)],
     ),
+    stream_scoring.stream_score_claim_files: ("true", "*", [("test.csv", 2, 10, 200.0)]),
     stream_scoring.stream_upsert_predictions: (
         "true",
         "*",
@@ -191,5 +272,16 @@ def data_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("query", ANSWERS, ids=lambda query: query.__name__)
 def test_answer(spark, data_dir, query):
     condition, columns, expected = ANSWERS[query]
-    actual = query(spark, data_dir).where(condition).select(*columns.split())
+    actual = query(spark, data_dir).where(condition).selectExpr(*columns.split())
     assert_same_rows(actual.collect(), expected)
+
+
+def test_repeated_claims(spark, tmp_path):
+    more = {
+        "claims_train": [claim(1, "A", 0.2, loss=150.0), claim(10, "B", 0.3, loss=70.0)],
+        "claims_test": [claim(11, "C", 0.8)],
+    }
+    tables = {name: pa.Table.from_pylist(TABLES[name] + rows) for name, rows in more.items()}
+    report = preparation.repeated_claim_report(spark, made_up.write_folder(tmp_path, tables))
+    expected = [(1, 2, 0, 1, 100.0, 150.0), (10, 1, 1, 2, 70.0, 70.0), (11, 0, 2, 1, None, None)]
+    assert_same_rows(report.collect(), expected)
