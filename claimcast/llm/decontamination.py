@@ -148,7 +148,9 @@ def find_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int =
     def extend(words: Column) -> Column:
         return F.concat(*(scheme.windows_around(words, F.col("hits")) for scheme in schemes))
 
-    suspects = docs.join(settle(_fingerprint_hits(docs, windows, schemes)), "row")
+    # Spark splits a much-repeated row over tasks only if no later step needs the join's layout.
+    hits = settle(_fingerprint_hits(docs, windows, schemes))
+    suspects = settle(docs.select("row", "text").join(hits, "row"))
     candidates = suspects.select("row", F.inline(bind(_words("text"), extend)))
 
     def union_of(arrays: Column | str) -> Column:

@@ -48,7 +48,8 @@ def remove_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 4
         .agg(F.collect_set("position").alias("dropped"))
     )
     dropped = F.coalesce("dropped", F.array())
-    result = docs.join(drops, "row", "left").withColumns(
+    # Spark splits a much-repeated row over tasks only if no aggregate feeds the join directly.
+    result = docs.join(settle(drops), "row", "left").withColumns(
         {
             "n_lines": F.size(lines).cast("long"),
             "n_dropped": F.size(dropped).cast("long"),

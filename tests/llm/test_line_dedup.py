@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from claimcast.llm.line_dedup import remove_repeated_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import collect, documents, lower, odd_rows, prose
@@ -45,3 +47,22 @@ def test_odd_rows_and_a_hot_line_match_brute_force_with_salted_joins(spark, at_s
 
 def test_empty_table(spark):
     assert collect(remove_repeated_lines(documents(spark, [])), *ADDED) == []
+
+
+def test_a_much_repeated_row_is_split_over_tasks(spark, at_scale, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    is_copy, numbers = F.col("id") % 3 == 0, " ".join(map(str, range(3000)))
+    docs = spark.range(0, 1200, numPartitions=12).select(
+        F.when(is_copy, 0).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_copy, numbers).otherwise("footer " * 10).alias("text"),
+    )
+    sums = F.count("*"), F.sum("n_dropped"), F.count_if(F.col("kept_text") == numbers)
+    per_task = remove_repeated_lines(docs).groupBy(F.spark_partition_id()).agg(*sums).collect()
+    _, n_rows, n_dropped, n_copies = zip(*per_task)
+    assert (sum(n_rows), sum(n_dropped), sum(n_copies)) == (1200, 799, 400)
+    assert max(n_copies) < 200
