@@ -1,7 +1,10 @@
 """Every query whose result SQL can state gives the rows that DuckDB computes."""
 
+from unittest.mock import Mock
+
 import pytest
 
+from claimcast.operators import joins
 from claimcast.plans import (
     evaluation,
     evaluation_sql,
@@ -109,6 +112,15 @@ def test_on_the_paths_for_large_tables(spark, odd_dir, at_scale, query):
     assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
 
 
+@each_of([stream_scoring.stream_score_claims, monitoring.stream_input_quality])
+def test_streams_with_levels_too_many_to_broadcast(spark, odd_dir, at_scale, monkeypatch, query):
+    monkeypatch.setattr("claimcast.operators.levels.MAX_INLINE_LEVELS", 5)
+    salted = Mock(wraps=joins._evenly_salted_left_join)
+    monkeypatch.setattr(joins, "_evenly_salted_left_join", salted)
+    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+    assert salted.called
+
+
 @each_of(DEFINED_WITHOUT_CLAIMS)
 def test_without_complete_claims(spark, gappy_dir, query):
     assert_matches_sql(query(spark, gappy_dir), STATEMENTS[query], gappy_dir)
