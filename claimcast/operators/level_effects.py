@@ -20,6 +20,7 @@ from claimcast.errors import ConvergenceError, NoTrainingRowsError
 from claimcast.functions.arrays import to_matrix
 from claimcast.functions.sqltext import array_of, text_array
 from claimcast.operators.features import FeatureSet
+from claimcast.operators.frames import union_all
 from claimcast.operators.joins import lookup_join
 from claimcast.operators.linear_model import INTERCEPT, LinearModel
 from claimcast.operators.sums import sum_into_array
@@ -74,12 +75,24 @@ class _Design:
     def kept(self) -> np.ndarray:
         return np.append(self.ranks < self.top, np.ones(self.n_unknowns - self.n_levels, bool))
 
-    def split(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """A batch as its level numbers, and its measures followed by a column of ones."""
-        features = to_matrix(batch["features"])
+    @property
+    def rare_cells_sql(self) -> str:
+        """SQL for a row's rare levels. A ``cell`` is level number * columns + column."""
+        slots = np.flatnonzero(self.is_categorical)
+        cells = (f"bigint(features[{slot}]) * {len(slots)} + {at}" for at, slot in enumerate(slots))
+        return f"filter({array_of(cells, 'BIGINT')}, cell -> cell >= {self.top * len(slots)})"
+
+    def split(self, assembled: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Feature arrays as level numbers, and as measures followed by a column of ones."""
+        features = to_matrix(assembled)
         measures = np.column_stack([features[:, ~self.is_categorical], np.ones(len(features))])
         return np.minimum(features[:, self.is_categorical], self.top).astype(np.intp), measures
 
+    def times(self, numbers, measures, dense: np.ndarray) -> np.ndarray:
+        padded = np.zeros(self.n_unknowns)
+        padded[self.kept] = dense
+        return padded[numbers + self.starts].sum(axis=1) + measures @ padded[self.n_levels :]
+
     def transposed_times(self, numbers, measures, per_row: np.ndarray) -> np.ndarray:
         weights = per_row.repeat(numbers.shape[1])
         per_level = np.bincount((numbers + self.starts).ravel(), weights, self.n_levels)
@@ -87,17 +100,20 @@ class _Design:
 
 
 def _normal_equations(rows: DataFrame, design: _Design) -> tuple[np.ndarray, np.ndarray]:
-    """``X'X`` and ``X'y`` for the kept dense unknowns."""
+    """``X'WX`` and ``X'Wy`` for the kept dense unknowns."""
     n_levels, starts, kept = design.n_levels, design.starts, design.kept
 
     def accumulate(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        numbers, measures = design.split(batch)
+        numbers, measures = design.split(batch["features"])
         positions = np.ascontiguousarray((numbers + starts).T)
+        weights, labels = (batch[name].to_numpy() for name in ("row_weight", "weighted_label"))
+        repeated = np.tile(weights, len(starts))
         for column, (start, size) in enumerate(zip(starts, design.sizes)):
             end = start + size
-            pairs = positions[: column + 1] + numbers[:, column] * end
-            totals[start:end, :end] += np.bincount(pairs.ravel(), None, size * end).reshape(-1, end)
-        for offset, per_row in enumerate([*measures.T, batch["label"].to_numpy()]):
+            pairs = (positions[: column + 1] + numbers[:, column] * end).ravel()
+            sums = np.bincount(pairs, repeated[: len(pairs)], size * end)
+            totals[start:end, :end] += sums.reshape(-1, end)
+        for offset, per_row in enumerate([*(measures.T * weights), labels]):
             totals[n_levels + offset] += design.transposed_times(numbers, measures, per_row)
 
     totals = sum_into_array(rows, (design.n_unknowns + 1, design.n_unknowns), accumulate)
@@ -106,29 +122,26 @@ def _normal_equations(rows: DataFrame, design: _Design) -> tuple[np.ndarray, np.
 
 
 class _RareLevels:
-    """The claims that have a rare level. A ``cell`` is level number * columns + column."""
+    """The claims that have a rare level."""
 
     def __init__(self, rows: DataFrame, design: _Design):
-        slots = np.flatnonzero(design.is_categorical)
-        cells = (f"bigint(features[{slot}]) * {len(slots)} + {at}" for at, slot in enumerate(slots))
-        rare = f"filter({array_of(cells, 'BIGINT')}, cell -> cell >= {design.top * len(slots)})"
-        rows = rows.selectExpr("*", f"{rare} AS cells", "monotonically_increasing_id() AS row")
+        rows = rows.selectExpr("*", f"{design.rare_cells_sql} AS cells")
         self._design, self._rows = design, stage(rows.where("size(cells) > 0"))
-        self.uses = self._rows.selectExpr("row", "label", "explode(cells) AS cell")
+        self.uses = self._rows.withColumn("cell", F.explode("cells")).drop("features", "cells")
 
     def respond(self, dense: np.ndarray, rare: DataFrame, n_rare: int) -> DataFrame:
-        """All terms of ``X'X direction`` that involve a rare level, as a ``response`` per cell.
+        """All terms of ``X'WX direction`` that involve a rare level, as a ``response`` per cell.
 
         The dense unknowns take the negative cells, so that those index them from the end.
         """
-        design, padded = self._design, np.zeros(self._design.n_unknowns)
-        padded[design.kept] = dense
+        design = self._design
 
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                (numbers, measures), from_rare = design.split(batch), batch["from_rare"].to_numpy()
-                fitted = from_rare + padded[numbers + design.starts].sum(axis=1)
-                fitted += measures @ padded[design.n_levels :]
+                numbers, measures = design.split(batch["features"])
+                weights = batch["row_weight"].to_numpy()
+                from_rare = weights * batch["from_rare"].to_numpy()
+                fitted = from_rare + weights * design.times(numbers, measures, dense)
                 users = batch["cells"].value_parent_indices().to_numpy()
                 yield pa.record_batch({"cell": batch["cells"].flatten(), "term": fitted[users]})
                 to_dense = design.transposed_times(numbers, measures, from_rare)[design.kept]
@@ -152,7 +165,10 @@ def _conjugate_gradients(
     scaled = F.col("residual") / F.col("diagonal")
     rare = stage(
         levels.uses.groupBy("cell")
-        .agg((F.count("*") + penalty).alias("diagonal"), F.sum("label").alias("residual"))
+        .agg(
+            (F.sum("row_weight") + penalty).alias("diagonal"),
+            F.sum("weighted_label").alias("residual"),
+        )
         .withColumns({"weight": F.lit(0.0), "direction": scaled})
     )
     n_rare, point, residual, direction = rare.count(), 0 * target, target, inverse @ target
@@ -181,6 +197,94 @@ def _conjugate_gradients(
     raise ConvergenceError(f"the level effects did not converge in {_MAX_ITERATIONS} iterations")
 
 
+@dataclass(frozen=True, eq=False)
+class Effects:
+    """The dense unknowns, which end with the intercept, and a ``weight`` per rare ``cell``."""
+
+    dense: np.ndarray
+    rare: DataFrame | None = None
+
+    def plus(self, other: Effects, times: float) -> Effects:
+        dense = self.dense + times * other.dense
+        if other.rare is None:
+            return Effects(dense, self.rare)
+        scaled = other.rare.withColumn("weight", times * F.col("weight"))
+        terms = union_all(part for part in (self.rare, scaled) if part is not None)
+        return Effects(dense, stage(terms.groupBy("cell").agg(F.sum("weight").alias("weight"))))
+
+    def dot(self, other: Effects) -> float:
+        """The scalar product of all effects and slopes, without the intercept."""
+        product = float(self.dense[:-1] @ other.dense[:-1])
+        if self.rare is None or other.rare is None:
+            return product
+        paired = self.rare.join(other.rare.withColumnRenamed("weight", "other"), "cell")
+        return product + paired.selectExpr("sum(weight * other)").first()[0]
+
+
+class LevelRegression:
+    """Complete claims as stored ``rows``, for one ridge regression or a series of weighted ones."""
+
+    def __init__(self, labelled: DataFrame, features: FeatureSet):
+        self._features, self._design = features, _Design.of(features)
+        numbered = F.monotonically_increasing_id().alias("row")
+        self.rows = stage(features.assemble(labelled).select(numbered, "features", "label"))
+
+    def constant(self, intercept: float) -> Effects:
+        return Effects(np.append(np.zeros(self._design.kept.sum() - 1), intercept))
+
+    def solve(self, rows: DataFrame, level_penalty: float, slope_penalty: float) -> Effects:
+        """Fit the ``rows``, each with a ``row_weight`` and a ``weighted_label`` including it."""
+        design, rows = self._design, rows.select("row", "features", "row_weight", "weighted_label")
+        gram, target = _normal_equations(rows, design)
+        if not gram[-1, -1]:
+            raise NoTrainingRowsError("there are no complete labelled claims to fit effects on")
+        n_effects, n_slopes = (design.ranks < design.top).sum(), (~design.is_categorical).sum()
+        gram += np.diag(np.repeat([level_penalty, slope_penalty, 0.0], [n_effects, n_slopes, 1]))
+        if design.kept.all():
+            return Effects(np.linalg.solve(gram, target))
+        rare_levels = _RareLevels(rows, design)
+        return Effects(*_conjugate_gradients(gram, target, rare_levels, level_penalty))
+
+    def with_fitted(self, rows: DataFrame, effects: Effects, output: str) -> DataFrame:
+        """Append to the ``rows`` the value that the effects give each."""
+        design, dense = self._design, effects.dense
+
+        @F.arrow_udf("double")
+        def from_dense(assembled: pa.Array) -> pa.Array:
+            return pa.array(design.times(*design.split(assembled), dense))
+
+        if effects.rare is None:
+            return rows.withColumn(output, from_dense("features"))
+        uses = self.rows.selectExpr("row", f"explode({design.rare_cells_sql}) AS cell")
+        used = lookup_join(uses, effects.rare, ["cell"])
+        per_row = used.groupBy("row").agg(F.sum("weight").alias("from_rare"))
+        fitted = from_dense("features") + F.coalesce("from_rare", F.lit(0.0))
+        return rows.join(per_row, "row", "left").withColumn(output, fitted).drop("from_rare")
+
+    def named(self, effects: Effects) -> DataFrame:
+        """The effects as ``feature, level_code, weight``, with the ``frequency`` of each level."""
+        spark, design, features = self.rows.sparkSession, self._design, self._features
+        n_columns = len(design.sizes)
+        cells = design.ranks * n_columns + np.arange(n_columns).repeat(design.sizes)
+        cells = cells[design.ranks < design.top].tolist()
+        dense = small_table(spark, zip(cells, effects.dense), "cell bigint, weight double")
+        column = f"array_position({text_array(features.categoricals)}, column_name) - 1"
+        cell = F.expr(f"bigint(idx) * {n_columns} + {column}")
+        named_effects = (
+            features.vocabulary.table.withColumn("cell", cell)
+            .join(dense if effects.rare is None else dense.unionByName(effects.rare), "cell")
+            .selectExpr("column_name AS feature", "level_code", "weight", "frequency")
+        )
+        measures = [slot.column for slot in features.slots if not slot.is_categorical]
+        slopes = zip([*measures, INTERCEPT], effects.dense[len(cells) :])
+        named_slopes = small_table(
+            spark,
+            [(name, "", weight) for name, weight in slopes],
+            "feature string, level_code string, weight double",
+        )
+        return named_effects.unionByName(named_slopes, allowMissingColumns=True)
+
+
 def fit_level_effects(
     labelled: DataFrame, level_penalty: float = 50.0, slope_penalty: float = 1.0
 ) -> LinearModel:
@@ -188,36 +292,7 @@ def fit_level_effects(
 
     Every input column takes part, nothing is standardised and the intercept is free.
     """
-    spark = labelled.sparkSession
-    features = FeatureSet.fit(labelled, excluded=())
-    design = _Design.of(features)
-    rows = stage(features.assemble(labelled).select("features", "label"))
-    gram, target = _normal_equations(rows, design)
-    if not gram[-1, -1]:
-        raise NoTrainingRowsError("there are no complete labelled claims to fit effects on")
-
-    n_columns = len(design.sizes)
-    cells = design.ranks * n_columns + np.arange(n_columns).repeat(design.sizes)
-    cells = cells[design.ranks < design.top].tolist()
-    measures = [slot.column for slot in features.slots if not slot.is_categorical]
-    gram += np.diag([level_penalty] * len(cells) + [slope_penalty] * len(measures) + [0.0])
-    if design.kept.all():
-        solution, rare = np.linalg.solve(gram, target), None
-    else:
-        rare_levels = _RareLevels(rows, design)
-        solution, rare = _conjugate_gradients(gram, target, rare_levels, level_penalty)
-
-    effects = small_table(spark, zip(cells, solution), "cell bigint, weight double")
-    column = f"array_position({text_array(features.categoricals)}, column_name) - 1"
-    named_effects = (
-        features.vocabulary.table.selectExpr("*", f"bigint(idx) * {n_columns} + {column} AS cell")
-        .join(effects if rare is None else effects.unionByName(rare), "cell")
-        .selectExpr("column_name AS feature", "level_code", "weight")
-    )
-    slopes = zip([*measures, INTERCEPT], solution[len(cells) :])
-    named_slopes = small_table(
-        spark,
-        [(name, "", weight) for name, weight in slopes],
-        "feature string, level_code string, weight double",
-    )
-    return LinearModel(stage(named_effects.unionByName(named_slopes)))
+    regression = LevelRegression(labelled, FeatureSet.fit(labelled, excluded=()))
+    rows = regression.rows.selectExpr("*", "1D AS row_weight", "label AS weighted_label")
+    effects = regression.solve(rows, level_penalty, slope_penalty)
+    return LinearModel(stage(regression.named(effects).drop("frequency")))

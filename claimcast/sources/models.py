@@ -1,8 +1,8 @@
 """Save and load models.
 
-A model is a plain table: weights for a linear model or a blend, nodes for trees. A model folder
-holds versions of that table, so saving replaces the current model in one step and scoring jobs
-never see half of one.
+A model is a plain table: weights for a linear model or a blend, factors for a tariff, nodes for
+trees. A model folder holds versions of that table, so saving replaces the current model in one step
+and scoring jobs never see half of one.
 """
 
 from __future__ import annotations
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from claimcast.errors import ModelError
 from claimcast.operators.blend import Blend
 from claimcast.operators.linear_model import INTERCEPT, LinearModel
+from claimcast.operators.tariff import Tariff
 from claimcast.operators.tree_model import TreeModel
 from claimcast.sources.tables import read_table
 from claimcast.sources.versions import Versions
 
-Model = LinearModel | TreeModel | Blend
+Model = LinearModel | TreeModel | Blend | Tariff
 
 PARAMETERS = "parameters"
 PIPELINE = "pipeline"
+SETTINGS = "settings"
 
 
 def model_from_table(table: DataFrame, name: str | None = None) -> Model:
@@ -31,6 +33,8 @@ def model_from_table(table: DataFrame, name: str | None = None) -> Model:
         if name is None:
             raise ModelError("the table holds named models; say which one to use")
         table = table.where(F.col("model_name") == name).drop("model_name")
+    if "factor" in table.columns:
+        return Tariff(table)
     return TreeModel(table) if "node_no" in table.columns else LinearModel(table)
 
 
@@ -64,6 +68,11 @@ def pipeline_path(spark: SparkSession, path: str) -> str:
     return versions.path(versions.latest(), PIPELINE)
 
 
+def saved_settings(spark: SparkSession, path: str) -> DataFrame:
+    """What the search behind the current model of a folder tried, and which values won."""
+    return Versions(spark, path).read(SETTINGS)
+
+
 def saved_linear(spark: SparkSession, data_dir: str) -> LinearModel:
     """The linear model kept in a data folder."""
     return LinearModel(read_table(spark, data_dir, "saved_linear_weights"))
