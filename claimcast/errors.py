@@ -9,6 +9,10 @@ class NoTrainingRowsError(ValueError):
     """No complete labelled claim is left to fit a model on."""
 
 
+class UnseenLevelError(ValueError):
+    """A delivery holds a level that the vocabulary lacks."""
+
+
 class ModelError(ValueError):
     """A model is missing, malformed or too large for the requested use."""
 

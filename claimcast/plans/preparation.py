@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcast import schema
-from claimcast.functions.splits import random_fold, random_split
+from claimcast.functions.splits import fold_by_id, random_fold, random_split
 from claimcast.functions.sqltext import column_array, sum_of
-from claimcast.operators.cleaning import count_gaps, find_repeated_ids
+from claimcast.operators.cleaning import count_gaps, drop_incomplete, find_repeated_ids
+from claimcast.operators.deliveries import encode_deliveries
 from claimcast.operators.features import describe_columns, prepare_claims
 from claimcast.operators.frames import in_parallel, union_all
+from claimcast.operators.target_encoding import TargetEncoder
 from claimcast.operators.vocabulary import Vocabulary, encoded_name
 from claimcast.plans import inputs
 from claimcast.plans.families import FOREST
@@ -92,6 +94,24 @@ def encode_with_training_vocabulary(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def encode_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level numbers of each day's complete messages, unless one of them has an unseen level."""
+    vocabulary = inputs.prepared_together(spark, data_dir).features.vocabulary
+    messages = drop_incomplete(read_table(spark, data_dir, "claim_feed")).selectExpr(
+        "message_id", "id", "to_date(received_at) AS received_day", *vocabulary.columns
+    )
+    return encode_deliveries(messages, vocabulary, "received_day")
+
+
+def target_encode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The many-levelled columns as smoothed mean losses, each learnt without the claim's fold."""
+    fold = F.when(F.col("label").isNotNull(), fold_by_id())
+    labelled = inputs.complete_labelled(spark, data_dir).withColumn("fold", fold)
+    encoder = TargetEncoder.fit(labelled, schema.MANY_LEVELLED)
+    encoded = encoder.encode(_complete_claims(spark, data_dir).withColumn("fold", fold))
+    return encoded.select("table_name", "id", "fold", *encoder.outputs)
+
+
 def run_preparation_job(spark: SparkSession, labelled_path: str, scoring_path: str) -> DataFrame:
     """Read, check, clean, split and encode claims from headed CSV files or tables."""
     prepared = prepare_claims(read_input(spark, labelled_path), read_input(spark, scoring_path))

@@ -1,6 +1,7 @@
 """The results of the preparation queries, stated in DuckDB SQL."""
 
 from claimcast.plans.claims_sql import (
+    COMPLETE_MESSAGES,
     IS_MANY_LEVELLED,
     LABELLED,
     SCORING,
@@ -9,7 +10,7 @@ from claimcast.plans.claims_sql import (
     packed,
     vocabulary_of,
 )
-from claimcast.schema import CATEGORICALS, MEASURES
+from claimcast.schema import CATEGORICALS, MANY_LEVELLED, MEASURES
 
 COMPLETE_CLAIMS = f"""
 WITH {LABELLED}, {SCORING}
@@ -96,3 +97,43 @@ LEFT JOIN vocabulary USING (column_name, level_code) LEFT JOIN sizes USING (colu
 WHERE NOT {IS_MANY_LEVELLED}
 GROUP BY row_no, id
 """
+
+LEVEL_NUMBERS_OF_ACCEPTED_DAYS = f"""
+WITH {LABELLED}, {SCORING}, {COMPLETE_MESSAGES}, {vocabulary_of("labelled", "scoring")},
+numbered AS (
+    SELECT message_id, id, received_at::DATE AS received_day,
+           list(idx::DOUBLE ORDER BY column_no) AS numbers,
+           first(column_name ORDER BY column_no) FILTER (idx IS NULL) AS unseen_column,
+           first(level_code ORDER BY column_no) FILTER (idx IS NULL) AS unseen_level
+    FROM {levels_of("messages", "message_id, id, received_at")}
+    LEFT JOIN vocabulary USING (column_name, level_code)
+    WHERE NOT {IS_MANY_LEVELLED} GROUP BY message_id, id, received_at)
+SELECT message_id, id, received_day,
+       IF(count(unseen_column) OVER (PARTITION BY received_day) = 0, numbers, NULL) AS idx_cats,
+       unseen_column, unseen_level
+FROM numbered
+"""
+
+_MEANS_SIDE_BY_SIDE = ", ".join(
+    f"max(smoothed) FILTER (column_name = '{name}') AS te_{name}" for name in MANY_LEVELLED
+)
+
+OUT_OF_FOLD_MEANS = f"""
+WITH {LABELLED}, {SCORING},
+claims AS (
+    SELECT 'claims_train' AS table_name, row_no, id, ((id % 10 + 10) % 10)::INT AS fold, cats, loss
+    FROM labelled UNION ALL SELECT 'claims_test', row_no, id, -1, cats, NULL FROM scoring),
+bases AS (
+    SELECT own.fold, cats, loss FROM (SELECT DISTINCT fold FROM claims) AS own
+    JOIN claims ON claims.fold NOT IN (own.fold, -1)),
+priors AS (SELECT fold, avg(loss) AS overall FROM bases GROUP BY fold),
+totals AS (
+    SELECT fold, column_name, level_code, count(*) AS n, sum(loss) AS total
+    FROM {levels_of("bases", "fold, loss")} WHERE {IS_MANY_LEVELLED} GROUP BY ALL),
+means AS (
+    SELECT *, (coalesce(total, 0) + 20 * overall) / (coalesce(n, 0) + 20) AS smoothed
+    FROM {levels_of("claims", "table_name, row_no, id, fold")}
+    LEFT JOIN totals USING (fold, column_name, level_code) LEFT JOIN priors USING (fold))
+SELECT table_name, id, nullif(means.fold, -1) AS fold, {_MEANS_SIDE_BY_SIDE}
+FROM means GROUP BY table_name, row_no, id, means.fold
+"""

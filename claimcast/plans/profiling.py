@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimcast import schema
 from claimcast.operators import drift, profiling
 from claimcast.operators.exact_splits import screen_columns
+from claimcast.operators.interactions import screen_pairs
 from claimcast.plans import inputs
 from claimcast.sources.tables import read_table
 
@@ -35,6 +36,12 @@ def best_split_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_columns(inputs.complete_labelled(spark, data_dir))
 
 
+def screen_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of categorical features, by how much of the loss only their crossing explains."""
+    labelled = inputs.complete_labelled(spark, data_dir).drop(*schema.MANY_LEVELLED)
+    return screen_pairs(labelled, schema.categorical_columns(labelled))
+
+
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each measure is distributed alike in the labelled and the scoring claims."""
     labelled, scoring = inputs.claim_tables(spark, data_dir)

@@ -6,6 +6,8 @@ import pytest
 
 from claimcast.operators import joins
 from claimcast.plans import (
+    actuarial,
+    actuarial_sql,
     evaluation,
     evaluation_sql,
     explanation,
@@ -34,6 +36,9 @@ STATEMENTS = {
     preparation.fit_vocabulary: preparation_sql.POOLED_VOCABULARY,
     preparation.encode_categoricals: preparation_sql.LEVEL_NUMBERS,
     preparation.encode_with_training_vocabulary: preparation_sql.LEVEL_NUMBERS_FROM_TRAINING,
+    preparation.encode_strictly: preparation_sql.LEVEL_NUMBERS_OF_ACCEPTED_DAYS,
+    preparation.target_encode_levels: preparation_sql.OUT_OF_FOLD_MEANS,
+    actuarial.month_end_reserves: actuarial_sql.MONTHLY_RESERVES,
     scoring.score_saved_linear: scoring_sql.LINEAR_PREDICTIONS,
     scoring.score_saved_forest: scoring_sql.FOREST_PREDICTIONS,
     scoring.score_saved_boosted: scoring_sql.BOOSTED_PREDICTIONS_OR_GAPS,
@@ -68,6 +73,8 @@ STATEMENTS = {
 }
 
 SIZE_DEPENDENT = [
+    preparation.encode_strictly,
+    preparation.target_encode_levels,
     preparation.encode_categoricals,
     scoring.prediction_intervals,
     ingestion.read_claim_files,
@@ -80,6 +87,9 @@ SIZE_DEPENDENT = [
 ]
 
 DEFINED_WITHOUT_CLAIMS = [
+    preparation.encode_strictly,
+    preparation.target_encode_levels,
+    actuarial.month_end_reserves,
     preparation.select_feature_columns,
     preparation.encode_with_training_vocabulary,
     scoring.score_saved_boosted,
