@@ -6,12 +6,14 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from claimcast import schema
 from claimcast.operators.features import prepare_claims
 from claimcast.plans import (
+    actuarial,
     ensembles,
     ingestion,
     linear_models,
@@ -22,7 +24,7 @@ from claimcast.plans import (
     tree_models,
 )
 from claimcast.plans.families import BOOSTED, FAMILIES, FOREST
-from claimcast.sources.models import load_model, save_model
+from claimcast.sources.models import load_model, pipeline_path, save_model, saved_settings
 from claimcast.sources.tables import read_input, stream_parquet, write_predictions
 from claimcast.sources.versions import Versions
 from claimcast.streaming.monitoring import AccuracyMonitor, DailyPredictedLoss, InputQuality
@@ -49,6 +51,7 @@ _OPTIONS = {
     "--save-as": {"help": "write the result there as Parquet instead of showing its first rows"},
     "--unscored": {"help": "where to set aside the claims that get no prediction"},
     "--single-file": {"action": "store_true", "help": "write the predictions as one CSV file"},
+    "--months": {"nargs": "+", "type": date.fromisoformat, "help": "a day of each month to close"},
     "--interval": {"help": "keep running at this pace, such as '1 minute', instead of stopping"},
 }
 
@@ -102,6 +105,34 @@ def stack(spark: SparkSession, args: Arguments) -> None:
     write_predictions(scored, f"{args.output}/predictions", args.single_file)
 
 
+@_command("--labelled", "--scoring", "--output")
+def export_trees(spark: SparkSession, args: Arguments) -> None:
+    """Tune both tree families, and say from where plain Spark can load the winners."""
+    training.run_export_job(spark, args.labelled, args.scoring, args.output)
+    for family in (FOREST, BOOSTED):
+        print(pipeline_path(spark, f"{args.output}/{family.name}/model"))
+
+
+@_command("--model")
+def settings(spark: SparkSession, args: Arguments) -> None:
+    """List the candidates and the winning values of a saved, tuned model."""
+    listed = saved_settings(spark, args.model)
+    listed.show(listed.count(), truncate=False)
+
+
+@_command("--labelled", "--output")
+def tariff(spark: SparkSession, args: Arguments) -> None:
+    """Fit a base amount with multiplying factors and save them as a model folder."""
+    actuarial.publish_tariff(read_input(spark, args.labelled), args.output)
+
+
+@_command("--feed", "--settlements", "--model", "--model-name", "--output", "--months")
+def close_months(spark: SparkSession, args: Arguments) -> None:
+    """Write the claims open at each month's end with their reserves; by default for all months."""
+    ledger = spark.read.parquet(args.feed), spark.read.parquet(args.settlements)
+    actuarial.ReserveBook(spark, args.output).close(*ledger, _model(spark, args), args.months)
+
+
 @_command("--model", "--model-name", "--scoring", "--output", "--unscored", "--single-file")
 def score(spark: SparkSession, args: Arguments) -> None:
     """Export a saved model's predictions as CSV."""

@@ -13,14 +13,22 @@ from claimcast import cli
 from claimcast.errors import NoTrainingRowsError, SchemaError
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.features import prepare_claims
+from claimcast.operators.settings import list_settings
 from claimcast.operators.tree_fitting import Boosting, Forest
 from claimcast.operators.tree_model import TreeModel
+from claimcast.operators.tuning import Scores
 from claimcast.plans import linear_models, maintenance, preparation, training, tree_models
-from claimcast.plans.families import LINEAR, TreeFamily
+from claimcast.plans.families import FAMILIES, LINEAR, TreeFamily
 from claimcast.plans.report import read_report
 from claimcast.plans.scoring import score_incomplete_claims
 from claimcast.plans.training import TrainingOutputs
-from claimcast.sources.models import load_model, pipeline_path, save_model, saved_trees
+from claimcast.sources.models import (
+    load_model,
+    pipeline_path,
+    save_model,
+    saved_settings,
+    saved_trees,
+)
 from claimcast.sources.tables import read_table
 from claimcast.sources.versions import Versions
 from tests import by_hand, made_up
@@ -108,6 +116,7 @@ def test_training_from_csv_and_scoring_with_its_model(spark, csv_inputs, tmp_pat
     assert int(report["counts", "scoring"]) == len(predictions)
     assert len(predictions) + int(report["counts", "scoring_dropped"]) == 83
     assert report["best_settings", "max_iterations"] == "10"
+    assert report["model_params", "standardise"] == "true"
     assert float(report["validation_metrics", "r2"]) > 0.7
 
     scoring = ["score", "--model", output / "model", *csv_inputs[2:]]
@@ -137,7 +146,8 @@ def test_tree_job_picks_and_reports_the_better_candidate(spark, grid, tmp_path):
     assert_same_rows(exported(tmp_path / "predictions"), expected)
     pipeline = PipelineModel.load(pipeline_path(spark, outputs.model))
     from_pipeline = pipeline.transform(drop_incomplete(labelled.drop("loss")))
-    assert_same_rows(from_pipeline.select("id", "prediction").collect(), expected)
+    from_pipeline.select("id", "prediction").write.parquet(f"{tmp_path}/consumed")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/consumed").collect(), expected)
 
 
 def test_exported_pipeline_predicts_what_the_linear_job_does(spark, small_dir):
@@ -150,12 +160,46 @@ def test_all_effective_settings_are_listed(spark, tmp_path):
     labelled = spark.createDataFrame(made_up.narrow_claims(200))
     families = [LINEAR, TreeFamily("forest", (Forest(1, 2), Forest(3, 2)), n_folds=2)]
     listed = training.tuned_params(labelled, labelled, families, str(tmp_path)).collect()
-    values = {tuple(row[:3]): row.value for row in listed}
-    assert values["linear", "validator", "n_folds"] == "10"
-    assert values["linear", "regressor", "fit_intercept"] == "True"
-    assert values["forest", "validator", "grid_num_trees"] == "[1, 3]"
-    assert values["forest", "regressor", "impurity"] == "variance"
-    assert values["forest", "regressor", "bootstrap"] == "True"
+    values = {row[:3]: row[3:] for row in listed}
+    assert len(values) == len(listed) == 9 + 11
+    assert values["linear", "validator", "num_folds"] == ("10", "10")
+    assert values["forest", "model", "num_trees"] == ("1,3", "3")
+    saved = saved_settings(spark, f"{tmp_path}/forest/model").collect()
+    assert saved == [row[1:] for row in listed if row.family == "forest"]
+
+
+_TREE_DEFAULTS = "impurity=variance subsampling_rate=1 min_leaf_rows=1 min_gain=0"
+STANDARD_SETTINGS = {
+    "linear": "loss=squared intercept=true standardise=true strength=0.001 l1_share=0.001 "
+    "max_iterations=10 tolerance=1e-6",
+    "forest": f"{_TREE_DEFAULTS} bootstrap=true feature_subset=onethird max_depth=20 "
+    "num_trees=5,10,15 max_bins=23,27,30",
+    "boosted": f"{_TREE_DEFAULTS} bootstrap=false feature_subset=all loss=squared max_depth=10 "
+    "rounds=10 step_size=0.1 max_bins=25,27,29",
+}
+
+
+@pytest.mark.parametrize("name", STANDARD_SETTINGS)
+def test_standard_settings_when_all_candidates_tie(spark, name):
+    family = FAMILIES[name]
+    listed = list_settings(Scores({0: 1}, dict.fromkeys(family.grid, {0: 1.0})), family.n_folds)
+    expected = f"num_folds=10 metric=rmse {STANDARD_SETTINGS[name]}".split()
+    assert sorted(f"{each.param}={each.candidates}" for each in listed) == sorted(expected)
+    assert all(each.value == each.candidates.split(",")[0] for each in listed)
+
+
+def test_exported_tree_winners_predict_alike_after_reloading(spark, csv_inputs, tmp_path):
+    grids = {"forest": (Forest(1, 1), Forest(6, 4)), "boosted": (Boosting(3, 3),)}
+    families = [TreeFamily(name, grid, n_folds=2) for name, grid in grids.items()]
+    half_written = tmp_path / "forest" / "model" / "v00000000" / "pipeline" / "metadata"
+    half_written.mkdir(parents=True)
+    (half_written / "part-00000").write_text('{"class":')
+    rows = training.run_export_job(spark, *csv_inputs[1::2], str(tmp_path), families).collect()
+    forest, boosted = (sorted(row[1:3] for row in rows if row.family == name) for name in grids)
+    assert forest == boosted
+    assert {row.split for row in rows} == {"training", "validation", "scoring"}
+    reloaded = [row.reloaded_prediction for row in rows]
+    assert reloaded == pytest.approx([row.prediction for row in rows], rel=1e-9)
 
 
 def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path):
@@ -164,6 +208,8 @@ def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path)
     scored = load_model(spark, f"{tmp_path}/winner").score(claims).dropna().collect()
     errors = [row.prediction - row.label for row in scored]
     assert by_hand.rmse(errors) < 0.5 * np.std([row.label for row in scored])
+    strength = saved_settings(spark, f"{tmp_path}/winner").where("param = 'strength'").first()
+    assert strength.value in strength.candidates.split(",")
 
 
 def test_retraining_is_promoted_exactly_if_it_beats_the_saved_model(spark, odd_dir):
