@@ -15,6 +15,10 @@ from claimcast.operators.levels import ColumnSize, aggregate_levels, measure_col
 from claimcast.sources.workspace import stage
 
 
+def mean_name(column: str) -> str:
+    return f"te_{column}"
+
+
 @dataclass(frozen=True)
 class TargetEncoder:
     """For each level, one of its ``means`` per fold left out, and a last one from all folds."""
@@ -59,25 +63,22 @@ class TargetEncoder:
         table = stage(by_fold.groupBy("column_name", "level_code").agg(means))
         return cls(table, tuple(columns), priors)
 
-    @property
-    def outputs(self) -> list[str]:
-        return [f"te_{name}" for name in self.columns]
-
-    def encode(self, claims: DataFrame) -> DataFrame:
+    def encode(self, claims: DataFrame, fold: Column | None = None) -> DataFrame:
         """Append the measures ``te_<column>``, learnt without the claim's own ``fold``.
 
-        A null fold takes the means of all folds. An unknown level gets the overall mean.
+        A claim without a fold takes the means of all folds. An unknown level gets the overall mean.
         """
         sizes = dict.fromkeys(self.columns, ColumnSize()) | measure_columns(self.table)
         priors = F.array(*map(F.lit, self.priors)).cast("array<double>")
-        basis = F.coalesce("fold", F.lit(len(self.priors) - 1))
+        basis = F.coalesce(F.lit(fold), F.lit(len(self.priors) - 1))
         joined, n_bytes = claims, 0
         for name in sorted(self.columns, key=sizes.get):
             # All broadcasts of one scan are held together, so they share one limit.
             n_bytes += sizes[name].n_bytes + sizes[name].n_levels * 8 * (len(self.priors) + 3)
             levels = self.table.where(F.col("column_name") == name).select(
-                F.col("level_code").alias(name), F.col("means").alias(f"te_{name}")
+                F.col("level_code").alias(name), F.col("means").alias(mean_name(name))
             )
             joined = lookup_join(joined, levels, [name], n_bytes)
-        encodings = (F.get(F.coalesce(name, priors), basis).alias(name) for name in self.outputs)
+        outputs = map(mean_name, self.columns)
+        encodings = (F.get(F.coalesce(name, priors), basis).alias(name) for name in outputs)
         return joined.select(*claims.columns, *encodings)

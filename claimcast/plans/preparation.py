@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from claimcast.operators.cleaning import count_gaps, drop_incomplete, find_repea
 from claimcast.operators.deliveries import encode_deliveries
 from claimcast.operators.features import describe_columns, prepare_claims
 from claimcast.operators.frames import in_parallel, union_all
-from claimcast.operators.target_encoding import TargetEncoder
+from claimcast.operators.target_encoding import TargetEncoder, mean_name
 from claimcast.operators.vocabulary import Vocabulary, encoded_name
 from claimcast.plans import inputs
 from claimcast.plans.families import FOREST
@@ -103,13 +105,25 @@ def encode_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_deliveries(messages, vocabulary, "received_day")
 
 
+def with_target_encodings(
+    labelled: DataFrame, scoring: DataFrame, columns: Sequence[str] = schema.MANY_LEVELLED
+) -> tuple[DataFrame, DataFrame]:
+    """The complete claims of both tables with one more measure per column, ready for training."""
+    labelled = drop_incomplete(schema.checked_labelled(labelled))
+    scoring = drop_incomplete(schema.checked_scoring(scoring, labelled))
+    folded = labelled.withColumns({"label": F.col("loss"), "fold": fold_by_id()})
+    encoder = TargetEncoder.fit(folded, columns)
+    return encoder.encode(labelled, fold_by_id()), encoder.encode(scoring)
+
+
 def target_encode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The many-levelled columns as smoothed mean losses, each learnt without the claim's fold."""
-    fold = F.when(F.col("label").isNotNull(), fold_by_id())
-    labelled = inputs.complete_labelled(spark, data_dir).withColumn("fold", fold)
-    encoder = TargetEncoder.fit(labelled, schema.MANY_LEVELLED)
-    encoded = encoder.encode(_complete_claims(spark, data_dir).withColumn("fold", fold))
-    return encoded.select("table_name", "id", "fold", *encoder.outputs)
+    labelled, scoring = with_target_encodings(*inputs.claim_tables(spark, data_dir))
+    labelled = labelled.withColumns({"table_name": F.lit("claims_train"), "fold": fold_by_id()})
+    scoring = scoring.withColumn("table_name", F.lit("claims_test"))
+    return labelled.unionByName(scoring, allowMissingColumns=True).select(
+        "table_name", "id", "fold", *map(mean_name, schema.MANY_LEVELLED)
+    )
 
 
 def run_preparation_job(spark: SparkSession, labelled_path: str, scoring_path: str) -> DataFrame:

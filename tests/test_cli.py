@@ -16,6 +16,8 @@ COMMANDS = {
     f"merge-settlements {LABELLED} {FEED} {SETTLEMENTS}": "v00000000/claims.parquet",
     f"extend-vocabulary {LABELLED} {SCORING} {FEED}": "v00000001/levels",
     f"publish {FOREST}": "v00000000/parameters",
+    f"tariff {LABELLED}": "v00000000/parameters",
+    f"close-months {FEED} {SETTLEMENTS} {FOREST} --months 2024-03-31": "v00000000/claims",
     f"stream-messages {FEED} {FOREST}": "v00000000/predictions",
     f"stream-predictions {SCORING} {FEED} {FOREST}": "v00000001/predictions",
     f"stream-totals {FEED} {FOREST}": "v00000000/totals",

@@ -202,7 +202,7 @@ def test_exported_tree_winners_predict_alike_after_reloading(spark, csv_inputs,
     assert reloaded == pytest.approx([row.prediction for row in rows], rel=1e-9)
 
 
-def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path):
+def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path, capsys):
     run("search-penalties", *csv_inputs, "--output", tmp_path / "winner")
     claims = prepare_claims(spark.createDataFrame(made_up.narrow_claims(400))).labelled
     scored = load_model(spark, f"{tmp_path}/winner").score(claims).dropna().collect()
@@ -210,6 +210,8 @@ def test_winner_of_the_penalty_search_can_be_loaded(spark, csv_inputs, tmp_path)
     assert by_hand.rmse(errors) < 0.5 * np.std([row.label for row in scored])
     strength = saved_settings(spark, f"{tmp_path}/winner").where("param = 'strength'").first()
     assert strength.value in strength.candidates.split(",")
+    run("settings", "--model", tmp_path / "winner")
+    assert strength.candidates in capsys.readouterr().out
 
 
 def test_retraining_is_promoted_exactly_if_it_beats_the_saved_model(spark, odd_dir):

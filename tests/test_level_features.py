@@ -4,15 +4,18 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimcast.errors import UnseenLevelError
 from claimcast.operators.deliveries import encode_deliveries, encode_delivery
+from claimcast.operators.features import prepare_claims
 from claimcast.operators.interactions import screen_pairs
 from claimcast.operators.target_encoding import TargetEncoder
 from claimcast.operators.vocabulary import Vocabulary
+from claimcast.plans.preparation import with_target_encodings
 from claimcast.plans.profiling import screen_interactions
 from claimcast.sources.tables import small_table
-from tests import by_hand
+from tests import by_hand, made_up
 from tests.comparing import assert_same_rows
 
 
@@ -51,7 +54,7 @@ def test_a_lone_refused_delivery_names_column_and_level(messages, vocabulary):
 def encodings(spark, labelled: list[tuple], asked: list[tuple]) -> list[float | None]:
     table = small_table(spark, labelled, "cat1 string, fold int, label double")
     encoder = TargetEncoder.fit(table, ["cat1"], n_folds=2, prior_rows=2.0)
-    encoded = encoder.encode(small_table(spark, asked, "cat1 string, fold int"))
+    encoded = encoder.encode(small_table(spark, asked, "cat1 string, fold int"), F.col("fold"))
     assert encoded.columns == ["cat1", "fold", "te_cat1"]
     found = {row[:2]: row.te_cat1 for row in encoded.collect()}
     return [found[key] for key in asked]
@@ -68,6 +71,13 @@ def test_no_loss_reaches_its_own_fold_even_through_rounding(spark):
     assert encodings(spark, [("A", 0, 8.0)], [("A", 0), ("A", None)]) == [None, 8.0]
 
 
+def test_target_encodings_become_features_of_the_training_jobs(spark):
+    claims = spark.createDataFrame(made_up.narrow_claims(50))
+    labelled, scoring = with_target_encodings(claims, claims.drop("loss"), ["cat116"])
+    assert labelled.columns == [*claims.columns, "te_cat116"]
+    assert prepare_claims(labelled, scoring).features.columns[-2:] == ("cont2", "te_cat116")
+
+
 def analysed(first: list[str], second: list[str], losses: np.ndarray) -> tuple:
     """The figures of one pair, by least squares on the single claims."""
 
