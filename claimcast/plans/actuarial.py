@@ -55,7 +55,9 @@ class ReserveBook:
         days = reserves.months_with_messages(feed) if months is None else months
         firsts = sorted({day.replace(day=1) for day in days})
         version = self._versions.next_version()
-        reserves.open_claims(feed, settlements, model, firsts).write.parquet(
+        claims = reserves.open_claims(feed, settlements, model, firsts)
+        # Whatever the session's setting, no month of a run that stopped here may survive.
+        claims.write.option("partitionOverwriteMode", "static").parquet(
             self._versions.path(version, "claims"), mode="overwrite", partitionBy="close_month"
         )
         closings = self._closings() | dict.fromkeys(firsts, version)

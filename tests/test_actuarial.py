@@ -102,7 +102,7 @@ ENTRIES = [
 ]
 
 
-def test_closing_a_month_again_replaces_only_that_month(spark, tmp_path):
+def test_closing_a_month_again_replaces_only_that_month(spark, tmp_path, settings):
     columns = "message_id bigint, id bigint, received_at timestamp_ntz, cont1 double"
     feed = small_table(spark, MESSAGES, columns)
     weights = [("intercept", "", 0.0), ("cont1", "", 100.0)]
@@ -116,6 +116,9 @@ def test_closing_a_month_again_replaces_only_that_month(spark, tmp_path):
     ]
     assert_same_rows(summarise_reserves(book.read()).collect(), expected)
 
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    left_by_a_stopped_run = f"{tmp_path}/v00000001/claims"
+    book.read().write.parquet(left_by_a_stopped_run, partitionBy="close_month")
     all_settled = [(claim, claim, day(1, 1), day(1, 1), 1.0) for claim in range(6)]
     book.close(feed, small_table(spark, all_settled, SETTLEMENT_SCHEMA), model, [date(2024, 2, 29)])
     assert_same_rows(summarise_reserves(book.read()).collect(), expected[::2])
