@@ -2,9 +2,10 @@
 
 Equal texts are joined as one. Texts that share a node of the LSH forest are laid out in blocks of
 bounded size, neighbours together. One task verifies the candidates within a block or between two,
-and returns a link count and a spanning tree, never the pairs. A large group of near copies thus
-spreads over many tasks. Counting its links takes every pair of its blocks; finding its class does
-not.
+and returns a link count and a spanning tree, never the pairs.
+
+A large group of near copies is not compared pair by pair. Each member is measured against the
+group's consensus, and those near enough form a clique, whose links follow from its size.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcast.llm.columns import digest, set_aside
@@ -22,6 +23,7 @@ from claimcast.llm.lsh_forest import Forest, bits_below
 from claimcast.llm.staging import attach, settle
 from claimcast.llm.words import text_slices
 from claimcast.operators.ordering import running_totals
+from claimcast.sources.tables import small_table
 
 # A block holds this many shingles plus one text. A text counts as at least _LEAST_LOAD shingles,
 # which bounds the number of texts as well.
@@ -31,6 +33,8 @@ _LEAST_LOAD = 512
 # Small enough for a slice's shingles to stay in the processor's cache through all hash functions.
 _SKETCH_BYTES = 2**20
 
+_LINKS_SCHEMA = "node long, root long, n_links long"
+
 
 def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
     """One row per text, numbered as ``node``: its sketch, least ``doc_id`` and ``copies``."""
@@ -68,24 +72,34 @@ def _shared_leaves(texts: DataFrame, depth: int) -> DataFrame:
     return attach(leaves, shared, "prefix").where(F.col("neighbour").isNotNull())
 
 
-def _in_blocks(leaves: DataFrame, home: str) -> DataFrame:
-    """Give the leaves of each text one ``block``, near those of the texts with the same home."""
-    leaves = settle(leaves)
-    homes = leaves.groupBy("node", "load").agg(F.min(home).alias("home"))
+def _lay_out(leaves: DataFrame, home: Column) -> DataFrame:
+    """Each text's ``home``, an aggregate of its leaves, and a ``block`` near the others there."""
+    homes = leaves.groupBy("node", "load").agg(home.alias("home"))
     placed = running_totals(homes, [], ["home", "node"], ["load"])
-    placed = placed.selectExpr("node", f"(load_through - load) div {BLOCK_SHINGLES} AS block")
-    return settle(leaves.join(placed, "node"))
+    return placed.selectExpr("node", "home", f"(load_through - load) div {BLOCK_SHINGLES} AS block")
+
+
+def _in_blocks(leaves: DataFrame, home: Column) -> DataFrame:
+    return settle(leaves.join(_lay_out(leaves, home).drop("home"), "node"))
 
 
-def _all_visits(leaves: DataFrame) -> DataFrame:
-    """For each leaf, the ``blocks`` to visit: all that hold its prefix."""
-    reach = leaves.groupBy("prefix").agg(F.collect_set("block").alias("blocks"))
-    visits = attach(leaves, reach.where(F.size("blocks") > 1), "prefix")
-    return visits.withColumn("blocks", F.coalesce("blocks", F.array("block")))
+def _crowds(leaves: DataFrame) -> DataFrame:
+    """The layout of the texts whose home spans over two blocks, and the ``fullest`` of those."""
+    placed = settle(_lay_out(leaves, F.mode("neighbour", deterministic=True)))
+    crowded = (
+        placed.groupBy("home", "block")
+        .count()
+        .groupBy("home")
+        .agg(F.max(F.struct("count", "block"))["block"].alias("fullest"), F.count("*").alias("n"))
+        .where("n > 2")
+        .drop("n")
+    )
+    return attach(placed, crowded, "home").where(F.col("fullest").isNotNull())
 
 
 def _nearby_visits(leaves: DataFrame) -> DataFrame:
     """Only a leaf's own block, and the adjacent ones towards which its prefix extends."""
+    leaves = _in_blocks(leaves, F.min("neighbour")).withColumn("root", F.col("node"))
     reach = leaves.groupBy("prefix").agg(F.min("block").alias("low"), F.max("block").alias("high"))
     first, last = "IF(low < block, block - 1, block)", "IF(high > block, block + 1, block)"
     visits = attach(leaves, reach.where("low < high"), "prefix")
@@ -97,7 +111,7 @@ def _crossing_visits(leaves: DataFrame, roots: DataFrame) -> DataFrame:
 
     The members of a prefix's largest component need not meet each other, only the outsiders.
     """
-    leaves = leaves.drop("block").join(roots, "node", "left")
+    leaves = leaves.join(roots, "node", "left")
     leaves = leaves.withColumn("root", F.coalesce("root", "node"))
     mixed = (
         leaves.groupBy("prefix", "root")
@@ -107,22 +121,29 @@ def _crossing_visits(leaves: DataFrame, roots: DataFrame) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    leaves = _in_blocks(attach(leaves, mixed, "prefix").where(F.col("main").isNotNull()), "root")
+    leaves = settle(attach(leaves, mixed, "prefix").where(F.col("main").isNotNull()))
+    # Lone texts lie apart from all components, so that outsiders fill few blocks.
+    leaves = _in_blocks(leaves, F.expr("min(IF(root = node, -1 - neighbour, root))"))
     reach = leaves.groupBy("prefix").agg(
         F.collect_set("block").alias("of_all"),
         F.expr("collect_set(block) FILTER (WHERE root != main) AS of_outsiders"),
     )
-    visits = attach(leaves, reach, "prefix")
-    return visits.withColumn("blocks", F.expr("IF(root = main, of_outsiders, of_all)"))
+    visits = attach(leaves, reach.where(F.size("of_all") > 1), "prefix")
+    others = F.expr("IF(root = main, of_outsiders, of_all)")
+    return visits.withColumn("blocks", F.coalesce(others, F.array("block")))
 
 
 def _verify(tile: pa.Table, forest: Forest, depth: int) -> pa.Table:
-    """For each linked text of one or two blocks: its linked rows, and a ``root`` it connects to."""
+    """For each linked text of one or two blocks: its linked rows, and a ``root`` it connects to.
+
+    Texts that come with the same ``root`` are not compared.
+    """
     tile = tile.sort_by("node").combine_chunks().to_batches()[0]
     nodes, blocks, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
     paths = tile["paths"].flatten().to_numpy().reshape(len(tile), -1)
     # Pairs within a block belong to that block's own tile, so that each pair is counted once.
     eligible = np.triu((blocks[:, None] != blocks) | (tile["low"][0] == tile["high"][0]), 1)
+    eligible &= np.not_equal.outer(tile["root"].to_numpy(), tile["root"].to_numpy())
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for text, partners in forest.links(tile["text"], paths, depth, eligible):
         n_links[text] += copies[partners].sum()
@@ -140,23 +161,56 @@ class _Search:
         self._texts = settle(_distinct_texts(self._docs, forest))
         probe_depths = dict(self._texts.groupBy("probe_depth").count().collect())
         self._depth = forest.choose_depth(probe_depths)
-        self.leaves = _in_blocks(_shared_leaves(self._texts, self._depth), "neighbour")
+        self.leaves = settle(_shared_leaves(self._texts, self._depth))
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Append to one row per node its ``text``, ``paths`` and ``copies``."""
+        nodes = settle(nodes.join(self._texts.drop("doc_id"), "node"))
+        bodies = attach(self._docs, nodes.select("text_key", "node"), "text_key")
+        bodies = bodies.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
+        return nodes.join(bodies, "node")
+
+    def cliques(self) -> DataFrame:
+        """The texts of each large group that must all be linked, as ``verify`` would list them.
+
+        One block proposes the group's centre. A poor centre makes the clique small, never wrong.
+        """
+        forest = self._forest
+
+        def propose(block: pa.Table) -> pa.Table:
+            centre = forest.consensus(block["text"].combine_chunks())
+            return pa.table({"home": block["home"][:1], "centre": [centre.tobytes()]})
+
+        def admit(block: pa.Table, proposal: pa.Table) -> pa.Table:
+            centre = np.frombuffer(proposal["centre"][0].as_py(), np.uint64)
+            near = forest.in_clique(block["text"].combine_chunks(), centre)
+            return block.select(["home", "node", "copies"]).filter(near)
+
+        crowds = _crowds(self.leaves)
+        if crowds.isEmpty():
+            return small_table(crowds.sparkSession, [], _LINKS_SCHEMA)
+        crowds = self._with_texts(crowds)
+        crowds = settle(crowds.select("home", "block", "fullest", "node", "copies", "text"))
+        proposers = crowds.where("block = fullest").groupBy("home")
+        centres = proposers.applyInArrow(propose, "home long, centre binary")
+        proposals = attach(settle(crowds.select("home", "block").distinct()), centres, "home")
+        paired = crowds.groupBy("home", "block").cogroup(proposals.groupBy("home", "block"))
+        members = settle(paired.applyInArrow(admit, "home long, node long, copies long"))
+        sizes = members.groupBy("home").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+        return attach(members, sizes, "home").selectExpr("node", "root", "n - copies AS n_links")
 
     def verify(self, visits: DataFrame) -> DataFrame:
         """Send each text to the tiles that its leaves visit, and store what ``_verify`` finds."""
         blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
-        visitors = visits.groupBy("node", "block").agg(blocks)
-        visitors = settle(visitors.join(self._texts.drop("doc_id"), "node"))
-        bodies = attach(self._docs, visitors.select("text_key", "node"), "text_key")
-        bodies = bodies.where("node IS NOT NULL").select("node", "text").dropDuplicates(["node"])
         tiles = (
-            visitors.join(bodies, "node")
-            .select("node", "block", "copies", "paths", "text", F.explode("blocks").alias("other"))
+            self._with_texts(visits.groupBy("node", "root", "block").agg(blocks))
+            .withColumn("other", F.explode("blocks"))
+            .select("node", "root", "block", "other", "copies", "paths", "text")
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .groupBy("low", "high")
         )
-        forest, depth, schema = self._forest, self._depth, "node long, root long, n_links long"
-        return settle(tiles.applyInArrow(lambda tile: _verify(tile, forest, depth), schema))
+        forest, depth = self._forest, self._depth
+        return settle(tiles.applyInArrow(lambda tile: _verify(tile, forest, depth), _LINKS_SCHEMA))
 
     def with_classes(self, verified: DataFrame) -> DataFrame:
         """The documents with ``class_id``, ``n_links`` and whether their text ``leads`` its class.
@@ -194,7 +248,9 @@ def link_similar_documents(docs: DataFrame, forest: Forest = Forest()) -> DataFr
     """
     docs, restore = set_aside(docs, "doc_id", "text")
     search = _Search(docs, forest)
-    result = search.with_classes(search.verify(_all_visits(search.leaves))).withColumns(
+    cliques = search.cliques()
+    crossing = search.verify(_crossing_visits(search.leaves, cliques.select("node", "root")))
+    result = search.with_classes(cliques.unionByName(crossing)).withColumns(
         {
             "class_id": F.coalesce("class_id", F.col("doc_id").cast("long")),
             "n_links": F.coalesce("n_links", F.lit(0)),

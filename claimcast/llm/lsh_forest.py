@@ -100,6 +100,22 @@ class Forest:
             "paths": pa.ListArray.from_arrays(path_edges, paths),
         }
 
+    def consensus(self, texts: pa.Array) -> np.ndarray:
+        """The shingles that more than half of the texts have."""
+        shingles, n_texts = np.unique(self.shingle_sets(texts)[0], return_counts=True)
+        return shingles[2 * n_texts > len(texts)]
+
+    def in_clique(self, texts: pa.Array, centre: np.ndarray) -> np.ndarray:
+        """Which texts are so near a set of shingles that any two such texts must be linked.
+
+        Two texts share at least the centre less what either is missing, and together hold at most
+        the centre and the extra shingles of both. Each may use half of the threshold's slack.
+        """
+        shingles, edges = self.shingle_sets(texts)
+        common = np.diff(bounds(np.isin(shingles, centre))[edges])
+        missing, extra = len(centre) - common, np.diff(edges) - common
+        return (len(centre) - 2 * missing) / (len(centre) + 2 * extra) > self.threshold
+
     def links(
         self, texts: pa.Array, paths: np.ndarray, depth: int, eligible: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import random
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark import Accumulator
 
 from claimcast.llm.components import connected_components
 from claimcast.llm.jaccard_join import drop_near_duplicates, link_similar_documents
@@ -61,6 +65,34 @@ def test_skipping_pairs_that_are_already_connected_gives_the_same_classes(spark,
     assert_same_rows(collect(drop_near_duplicates(documents(spark, rows))), expected)
 
 
+def test_a_tight_group_gets_exact_link_counts_without_comparing_its_pairs(spark, monkeypatch):
+    @dataclass(frozen=True)
+    class CountingForest(Forest):
+        n_pairs: Accumulator | None = None
+
+        def links(self, texts, paths, depth, eligible):
+            self.n_pairs.add(int(eligible.sum()))
+            return Forest.links(self, texts, paths, depth, eligible)
+
+    monkeypatch.setattr("claimcast.llm.jaccard_join.BLOCK_SHINGLES", 8192)
+    rows = [(at, edited(prose(20, 300), at % 280, 2)) for at in range(300)]
+    rows += [(400 + n_edits, edited(prose(20, 300), 400, n_edits)) for n_edits in (5, 6, 7, 12)]
+    forest = CountingForest(n_pairs=spark.sparkContext.accumulator(0))
+    linked = link_similar_documents(documents(spark, rows), forest)
+    assert_same_rows(collect(linked, "class_id", "n_links"), brute_force(rows))
+    assert 0 < forest.n_pairs.value < 5 * len(rows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 45), max_size=6), min_size=2, max_size=6))
+def test_any_two_texts_of_a_clique_reach_the_threshold(changes):
+    forest, sets = Forest(shingle_words=1), [set(range(30)) ^ change for change in changes]
+    texts = pa.array([" ".join(map(str, words)) for words in sets])
+    admitted = forest.in_clique(texts, forest.consensus(texts))
+    members = [words for words, near in zip(sets, admitted) if near]
+    assert all(5 * len(a & b) >= 4 * len(a | b) for a, b in combinations(members, 2))
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(3, text), (3, text), (3, f"{text} end"), (4, text.upper()), (None, text)]
