@@ -42,3 +42,16 @@ def test_boosted_search_scores_equal_those_of_mllib(labelled, treat_as_large, tm
     treat_as_large()
     found = tree_models.search_on_id_folds(labelled, family, f"{tmp_path}/large").collect()
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("winner", [Forest(2, 8), Boosting(2, 2)], ids=["forest", "boosted"])
+def test_exported_pipeline_holds_all_nodes(spark, treat_as_large, tmp_path, winner):
+    treat_as_large()
+    claims = made_up.narrow_claims(300)
+    tables = {"labelled": claims, "scoring": claims.drop_columns("loss")}
+    folder = made_up.write_folder(tmp_path, tables)
+    paths = [f"{folder}/{name}.parquet" for name in tables]
+    families = [TreeFamily("trees", (winner,), n_folds=2)]
+    rows = training.run_export_job(spark, *paths, f"{folder}/exports", families).toPandas()
+    assert rows.prediction.nunique() > 4
+    np.testing.assert_allclose(rows.reloaded_prediction, rows.prediction, 1e-9)
