@@ -44,6 +44,19 @@ def test_boosted_search_scores_equal_those_of_mllib(labelled, treat_as_large, tm
     assert_same_rows(found, expected)
 
 
+def test_forest_is_the_same_wherever_its_nodes_are_split(labelled, treat_as_large, monkeypatch):
+    treat_as_large()
+    hot = labelled.where("id = 5").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 250)))
+    prepared, forest = prepare_claims(labelled.unionByName(hot.drop("copy"))), Forest(2, 6)
+    in_branches = fit_trees(prepared.labelled, prepared.features, forest).nodes
+    monkeypatch.setattr(tree_growth, "MAX_ROWS_PER_BRANCH", 2)
+    monkeypatch.setattr(tree_growth, "_MAX_UNSHUFFLED_BYTES", 0)
+    in_passes = fit_trees(prepared.labelled.repartition(3), prepared.features, forest).nodes
+    assert_same_rows(in_branches.collect(), in_passes.collect())
+    sizes = [root.n_rows for root in in_passes.where("node_no = 1").collect()]
+    assert sizes == pytest.approx([prepared.labelled.count()] * 2, rel=0.15)
+
+
 @pytest.mark.parametrize("winner", [Forest(2, 8), Boosting(2, 2)], ids=["forest", "boosted"])
 def test_exported_pipeline_holds_all_nodes(spark, treat_as_large, tmp_path, winner):
     treat_as_large()
