@@ -57,6 +57,23 @@ def test_forest_is_the_same_wherever_its_nodes_are_split(labelled, treat_as_larg
     assert sizes == pytest.approx([prepared.labelled.count()] * 2, rel=0.15)
 
 
+def test_forest_leaves_and_importances_fit_the_claims(labelled, treat_as_large):
+    treat_as_large()
+    prepared = prepare_claims(labelled)
+    fit = fit_trees(prepared.labelled, prepared.features, Forest(num_trees=3))
+    table, losses = by_hand.NodeTable(fit.to_model().table.toArrow().to_pylist()), defaultdict(list)
+    for row in prepared.labelled.toArrow().to_pylist():
+        for tree_no in (1, 2, 3):
+            for node in table.path(row, tree_no):
+                losses[tree_no, node["node_no"]].append(row["label"])
+    assert set(losses) == set(table.nodes)
+    for key, own in losses.items():
+        assert min(own) - 1e-6 <= table.nodes[key]["node_value"] <= max(own) + 1e-6
+    importances = fit.importances()
+    assert max(importances, key=importances.get) == "cont1" and importances["cat5"] == 0
+    assert list(importances.values()) == pytest.approx(fit.model.featureImportances.toArray())
+
+
 @pytest.mark.parametrize("winner", [Forest(2, 8), Boosting(2, 2)], ids=["forest", "boosted"])
 def test_exported_pipeline_holds_all_nodes(spark, treat_as_large, tmp_path, winner):
     treat_as_large()
