@@ -74,6 +74,31 @@ def test_forest_leaves_and_importances_fit_the_claims(labelled, treat_as_large):
     assert list(importances.values()) == pytest.approx(fit.model.featureImportances.toArray())
 
 
+def test_forest_search_resumes_with_the_errors_of_single_fits(
+    labelled, treat_as_large, monkeypatch, tmp_path
+):
+    treat_as_large()
+    prepared, forest = prepare_claims(labelled), Forest(2, 5)
+    folded = prepared.labelled.withColumn("fold", F.expr("int(id % 2)"))
+    search = tuning.TreeSearch(folded, prepared.features, str(tmp_path))
+    predict, folds = tree_growth.BinnedClaims.forest_predictions, []
+
+    def predict_or_stop(claims, fold, *settings):
+        folds.append(fold)
+        if len(folds) == 2:
+            raise InterruptedError
+        return predict(claims, fold, *settings)
+
+    monkeypatch.setattr(tree_growth.BinnedClaims, "forest_predictions", predict_or_stop)
+    with pytest.raises(InterruptedError):
+        search.score([forest])
+    scores = search.score([forest])
+    assert folds == [0, 1, 1]
+    model = tree_fitting.fit_rows(search.rows.where("fold = 0"), search.features, forest).to_model()
+    errors = [row.prediction - row.label for row in model.score(folded.where("fold = 1")).collect()]
+    assert scores.rmse[forest][1] == pytest.approx(by_hand.rmse(errors))
+
+
 @pytest.mark.parametrize("winner", [Forest(2, 8), Boosting(2, 2)], ids=["forest", "boosted"])
 def test_exported_pipeline_holds_all_nodes(spark, treat_as_large, tmp_path, winner):
     treat_as_large()
