@@ -110,3 +110,14 @@ def test_exported_pipeline_holds_all_nodes(spark, treat_as_large, tmp_path, winn
     rows = training.run_export_job(spark, *paths, f"{folder}/exports", families).toPandas()
     assert rows.prediction.nunique() > 4
     np.testing.assert_allclose(rows.reloaded_prediction, rows.prediction, 1e-9)
+
+
+def test_stack_scores_each_copy_of_a_claim_once(labelled, treat_as_large, tmp_path):
+    treat_as_large()
+    twice, families = labelled.unionByName(labelled), [TreeFamily("forest", (Forest(3, 5),))]
+    scored = ensembles.stack_families(twice, labelled.drop("loss"), str(tmp_path), families, 2)
+    prepared = prepare_claims(twice, labelled.drop("loss"))
+    assert scored.count() == prepared.scoring.count()
+    held_out = labelled.sparkSession.read.parquet(f"{tmp_path}/progress/*/*/*/held_out")
+    assert held_out.count() == prepared.labelled.count()
+    assert held_out.distinct().count() == prepared.labelled.distinct().count()
