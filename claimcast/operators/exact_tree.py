@@ -51,17 +51,21 @@ class _Node:
 def _gain_bounds(histogram: np.ndarray, min_side: int) -> tuple[np.ndarray, np.ndarray]:
     """Per bin, the gain of a cut at its end, and a bound on the gain of any cut within it.
 
-    A bin holds its row count, its sum of deviations from the node's mean, and the sum of the
-    positive ones. A cut gains ``D^2 * n / (L * R)``, where ``D`` sums the deviations on the left.
+    A bin holds its row count, its sum of deviations from the node's mean, the sum of the
+    positive ones and that of their squares. A cut gains ``D^2 * n / (L * R)``, where ``D`` sums the
+    deviations on either side. ``D^2`` is at most that side's rows times its squares, which rules
+    out the outermost bins, where ``L`` or ``R`` is tiny.
     """
-    counts, deviations, upward = histogram
+    counts, deviations, upward, squares = histogram
     n_rows, left_rows, left_sum = counts.sum(), counts.cumsum(), deviations.cumsum()
     fewest, most = np.clip([left_rows - counts + 1, left_rows], min_side, n_rows - min_side)
     at_end = np.where(most == left_rows, left_sum**2 * n_rows / (most * (n_rows - most)), 0.0)
     extreme = np.maximum(np.abs(left_sum - deviations + upward), np.abs(left_sum - upward))
     balance = np.minimum(fewest * (n_rows - fewest), most * (n_rows - most))
     allowed = (counts > 0) & (left_rows >= min_side) & (left_rows - counts < n_rows - min_side)
-    return at_end, np.where(allowed, extreme**2 * n_rows / balance, 0.0)
+    left_squares, right_squares = squares.cumsum(), squares[::-1].cumsum()[::-1]
+    by_squares = np.minimum(left_squares / (n_rows - most), right_squares / fewest)
+    return at_end, np.where(allowed, np.minimum(extreme**2 / balance, by_squares) * n_rows, 0.0)
 
 
 class _Shortlister:
@@ -89,13 +93,14 @@ class _Shortlister:
             node = np.searchsorted(numbers, batch["node_no"].to_numpy())
             cells = (bins.astype(np.intp) + starts[:-1] + node[:, None] * starts[-1]).ravel()
             deviations = (batch["label"].to_numpy() - means[node]).repeat(bins.shape[1])
-            for layer, weights in zip(totals, (None, deviations, np.maximum(deviations, 0))):
+            amounts = (None, deviations, np.maximum(deviations, 0), deviations**2)
+            for layer, weights in zip(totals, amounts):
                 layer += np.bincount(cells, weights, layer.size).reshape(layer.shape)
 
-        shape = (3, len(nodes), starts[-1])
+        shape = (4, len(nodes), starts[-1])
         return sum_into_array(rows.select("node_no", "features", "label"), shape, accumulate)
 
-    def _stretches(self, histograms: np.ndarray) -> dict[str, Stretch]:
+    def _stretches(self, histograms: np.ndarray) -> dict[str, list[Stretch]]:
         reached, bounds = 0.0, {}
         for name, histogram in zip(self._columns, np.split(histograms, self._starts[1:-1], axis=1)):
             if name in self._edges:
@@ -108,19 +113,20 @@ class _Shortlister:
                 means = (histogram[1] / np.maximum(histogram[0], 1))[by_mean]
                 at_end = at_end[:-1][~np.isclose(means[:-1], means[1:])]
             reached = at_end.max(initial=reached)
-        stretches = dict.fromkeys(self._unbinned, _WHOLE_COLUMN)
+        stretches = dict.fromkeys(self._unbinned, [_WHOLE_COLUMN])
         for name, bound in bounds.items():
             promising = np.flatnonzero(bound > reached * (1 - 1e-6))
             if len(promising) and name in self._edges:
                 ends = np.concatenate([[-np.inf], self._edges[name], [np.inf]])
-                stretches[name] = (ends[promising[0]], ends[promising[-1] + 1])
+                runs = np.split(promising, np.flatnonzero(np.diff(promising) > 1) + 1)
+                stretches[name] = [(ends[run[0]], ends[run[-1] + 1]) for run in runs]
             elif len(promising):
-                stretches[name] = _WHOLE_COLUMN
+                stretches[name] = [_WHOLE_COLUMN]
         return stretches
 
     def shortlist(
         self, rows: DataFrame, nodes: Mapping[int, _Node]
-    ) -> dict[int, dict[str, Stretch]]:
+    ) -> dict[int, dict[str, list[Stretch]]]:
         """For each node that may have a useful split, the stretches in which its best one lies."""
         histograms = self._histograms(rows, nodes)
         found = {number: self._stretches(histograms[:, at]) for at, number in enumerate(nodes)}
@@ -132,20 +138,24 @@ def _by_node(choices: Mapping[int, str]) -> str:
     return f"CASE node_no {branches} END"
 
 
-def _cell_sql(name: str, stretch: Stretch) -> str:
-    """A row's cell in one column. Values outside the stretch fall into one cell on either side."""
+def _cell_sql(name: str, stretches: Sequence[Stretch]) -> str:
+    """A row's cell in one column. Values before, between or after the stretches share a cell."""
     value = quoted(name)
     if is_categorical(name):
         parts = ("0D", value, "0D")
     else:
-        (low, high), (bottom, top) = map(literal, stretch), map(literal, _WHOLE_COLUMN)
-        position = f"IF({value} <= {low}, {bottom}, IF({value} > {high}, {top}, {value}))"
-        parts = (position, "''", value)
+        branches = " ".join(
+            f"WHEN {value} <= {low} THEN {low} WHEN {value} <= {high} THEN {value}"
+            for low, high in (map(literal, stretch) for stretch in stretches)
+        )
+        parts = (f"CASE {branches} ELSE {literal(math.inf)} END", "''", value)
     template = "struct({} AS feature, {} AS position, {} AS level_code, {} AS value)"
     return template.format(literal(name), *parts)
 
 
-def _exact_cells(rows: DataFrame, shortlist: Mapping[int, Mapping[str, Stretch]]) -> DataFrame:
+def _exact_cells(
+    rows: DataFrame, shortlist: Mapping[int, Mapping[str, Sequence[Stretch]]]
+) -> DataFrame:
     cells = {
         number: f"array({', '.join(_cell_sql(*item) for item in stretches.items())})"
         for number, stretches in shortlist.items()

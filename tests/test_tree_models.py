@@ -309,6 +309,24 @@ def test_exact_tree_with_coarse_bins_and_a_many_levelled_column(labelled, rows,
     assert_same_rows(tree.collect(), grow_by_hand(rows, list(wide.features.columns), 5))
 
 
+def test_exact_tree_sorts_few_values_of_a_large_node(spark, monkeypatch):
+    monkeypatch.setattr(exact_tree, "N_BINS", 32)
+    claims = spark.range(100_000, numPartitions=2).selectExpr(
+        "id", "rand(1) AS cont1", "rand(20) AS cont2", "randn(300) + int(cont1 > 0.5) AS loss"
+    )
+    real_cuts, n_cells = exact_tree.best_cuts, []
+
+    def counted_cuts(cells, *arguments):
+        n_cells.append(cells.count())
+        return real_cuts(cells, *arguments)
+
+    monkeypatch.setattr(exact_tree, "best_cuts", counted_cuts)
+    large = prepare_claims(claims)
+    root = exact_tree.grow_exact_tree(large.labelled, large.features, max_depth=1).first()
+    assert (root.feature, root.threshold) == ("cont1", pytest.approx(0.5, abs=0.01))
+    assert n_cells[0] < 20_000
+
+
 def test_exact_tree_does_not_split_equal_losses(prepared, rows):
     flat = prepared.labelled.withColumn("label", F.lit(0.1))
     tree = exact_tree.grow_exact_tree(flat, prepared.features)
