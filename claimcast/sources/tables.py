@@ -19,6 +19,9 @@ CATALOG_PREFIX = "table:"
 # Bounds the work that is repeated when a stream stops in the middle of a backlog.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# A CSV file whose fields may hold line breaks is read by one task. So many claims take some 80 MB.
+MAX_ROWS_PER_UNSPLITTABLE_FILE = 100_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -118,6 +121,8 @@ def write_csv(
     A single file is written after a shuffle, so that the work before it stays parallel.
     """
     writer = (table.repartition(1) if single_file else table).write.options(**csv_format.options)
+    if csv_format.multi_line and not single_file:
+        writer = writer.option("maxRecordsPerFile", MAX_ROWS_PER_UNSPLITTABLE_FILE)
     writer.csv(path, "overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 

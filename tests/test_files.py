@@ -77,6 +77,17 @@ def test_scoring_a_file_whose_measure_has_no_values(spark, odd_dir, tmp_path, n_
     assert_same_rows(scored.collect(), [(at, "cont4", None) for at in range(n_claims)])
 
 
+def test_csv_with_line_breaks_is_written_in_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimcast.sources.tables.MAX_ROWS_PER_UNSPLITTABLE_FILE", 10)
+    claims = spark.range(35, numPartitions=1).withColumn("cat1", F.lit("A\nB"))
+    for single_file, n_files in [(False, 4), (True, 1)]:
+        folder = tmp_path / str(n_files)
+        write_csv(claims, str(folder), single_file, EXACT_CSV)
+        assert len(list(folder.glob("*.csv"))) == n_files
+        read_back = read_csv(spark, str(folder), csv_format=EXACT_CSV)
+        assert_same_rows(read_back.collect(), claims.collect())
+
+
 def test_catalog_tables_are_inputs_too(spark):
     spark.range(3).createOrReplaceTempView("three_ids")
     assert read_input(spark, "table:three_ids").count() == 3
