@@ -44,6 +44,15 @@ def test_boosted_search_scores_equal_those_of_mllib(labelled, treat_as_large, tm
     assert_same_rows(found, expected)
 
 
+def test_boosted_nodes_and_importances_equal_those_of_mllib(labelled, treat_as_large):
+    prepared = prepare_claims(labelled)
+    expected = fit_trees(prepared.labelled, prepared.features, SHALLOW_BOOSTING)
+    treat_as_large()
+    found = fit_trees(prepared.labelled, prepared.features, SHALLOW_BOOSTING)
+    assert_same_rows(found.to_model().table.collect(), expected.to_model().table.collect())
+    assert found.importances() == pytest.approx(expected.importances())
+
+
 def test_forest_is_the_same_wherever_its_nodes_are_split(labelled, treat_as_large, monkeypatch):
     treat_as_large()
     hot = labelled.where("id = 5").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 250)))
