@@ -38,7 +38,9 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
 
 
-def _salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+def _salted_left_join(
+    facts: DataFrame, lookup: DataFrame, on: list[str], n_tasks: int | None
+) -> DataFrame:
     """A shuffle join that splits the hot keys of ``facts`` and copies only their partners.
 
     The salt is the number of the input partition. That separates even identical rows and, unlike a
@@ -60,6 +62,8 @@ def _salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str]) -> Dat
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = with_salt(facts, F.spark_partition_id() % n_salts)
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if n_tasks:
+        salted, copied = (side.repartition(n_tasks, *on, "_salt") for side in (salted, copied))
     return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
 
 
@@ -70,12 +74,16 @@ def _evenly_salted_left_join(facts: DataFrame, lookup: DataFrame, on: list[str])
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: list[str], n_bytes: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    n_bytes: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to every row of ``facts``.
 
     The lookup is broadcast if its measured size allows, and joined with salted keys otherwise. Pass
-    ``n_bytes`` if that size is already known.
+    ``n_bytes`` if that size is already known, and ``n_tasks`` to size the shuffle of wide rows.
     """
     if n_bytes is None:
         lookup = stage(lookup)
@@ -84,4 +92,4 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), on, "left")
     if facts.isStreaming:
         return _evenly_salted_left_join(facts, lookup, on)
-    return _salted_left_join(facts, lookup, on)
+    return _salted_left_join(facts, lookup, on, n_tasks)

@@ -14,6 +14,10 @@ from claimcast.sources.workspace import stage
 
 MESSAGE_ORDER = ("received_at", "message_id")
 ENTRY_ORDER = ("settled_at", "entry_id")
+OUTCOMES = ("kept", "updated", "inserted")
+
+# A claim takes about 2 KB while it is sorted, some twenty times its size in a file.
+CLAIMS_PER_TASK = 100_000
 
 
 def current_losses(settlements: DataFrame) -> DataFrame:
@@ -28,6 +32,22 @@ def settled_cases(feed: DataFrame, settlements: DataFrame) -> DataFrame:
     return clean_labelled(newest.join(current_losses(settlements), "id"))
 
 
+def _tasks_for(claims: DataFrame) -> int:
+    cores = claims.sparkSession.sparkContext.defaultParallelism
+    return max(claims.count() // CLAIMS_PER_TASK + 1, cores)
+
+
+def _with_latest_message(claims: DataFrame, feed: DataFrame) -> DataFrame:
+    """Join each claim to its latest message, in sorts whose size does not grow with the feed.
+
+    A claim's messages are first reduced per input partition, so that a busy claim is spread too.
+    """
+    n_tasks, messages = _tasks_for(feed), feed.withColumn("_source", F.spark_partition_id())
+    for by in (["id", "_source"], ["id"]):
+        messages = latest(messages.repartition(n_tasks, *by), by, MESSAGE_ORDER)
+    return messages.drop("_source").join(claims.repartition(n_tasks, "id"), "id")
+
+
 def apply_settlements(labelled: DataFrame, feed: DataFrame, settlements: DataFrame) -> DataFrame:
     """The labelled table after the ledger, with an ``outcome``: kept, updated or inserted.
 
@@ -42,12 +62,11 @@ def apply_settlements(labelled: DataFrame, feed: DataFrame, settlements: DataFra
         columns = (f"{loss} AS loss" if c == "loss" else quoted(c) for c in labelled.columns)
         return table.selectExpr(*columns, f"{outcome} AS outcome")
 
-    remaining = lookup_join(labelled, current, ["id"], measure_bytes(current)).where(
-        "has_entry IS NULL OR settled IS NOT NULL"
-    )
+    joined = lookup_join(labelled, current, ["id"], measure_bytes(current), _tasks_for(labelled))
+    remaining = joined.where("has_entry IS NULL OR settled IS NOT NULL")
     known_ids = labelled.select("id").distinct()
     newly_settled = current.where("settled IS NOT NULL").join(known_ids, "id", "left_anti")
-    inserted = latest(feed, ["id"], MESSAGE_ORDER).join(newly_settled, "id")
+    inserted = _with_latest_message(newly_settled, feed)
     return as_rows(
         remaining, "coalesce(settled, loss)", "IF(has_entry, 'updated', 'kept')"
     ).unionByName(as_rows(inserted, "settled", "'inserted'"))

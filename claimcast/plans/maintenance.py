@@ -10,7 +10,7 @@ from claimcast.errors import ModelError, NoTrainingRowsError
 from claimcast.functions.sqltext import column_array
 from claimcast.operators.cleaning import drop_incomplete
 from claimcast.operators.features import prepare_claims
-from claimcast.operators.ledger import MESSAGE_ORDER, apply_settlements, settled_cases
+from claimcast.operators.ledger import MESSAGE_ORDER, OUTCOMES, apply_settlements, settled_cases
 from claimcast.operators.tree_fitting import Boosting, TreeSettings, fit_trees
 from claimcast.operators.tree_model import TreeModel
 from claimcast.operators.vocabulary import Vocabulary
@@ -36,11 +36,14 @@ class SettledClaims:
 
     def merge(self, labelled: DataFrame, feed: DataFrame, settlements: DataFrame) -> DataFrame:
         """Publish ``labelled`` with the ledger applied; return it with each row's ``outcome``."""
-        merged = apply_settlements(labelled, feed, settlements)
+        merged = stage(apply_settlements(labelled, feed, settlements))
         version = self._versions.next_version()
         path = self._versions.path(version, "claims.parquet")
         # The outcome only names the subfolder, so the files hold nothing but claim columns.
-        merged.write.parquet(path, mode="overwrite", partitionBy="outcome")
+        # Each is written on its own, because ``partitionBy`` would sort all claims of a task.
+        for outcome in OUTCOMES:
+            claims = merged.where(F.col("outcome") == outcome).drop("outcome")
+            claims.write.parquet(f"{path}/outcome={outcome}", mode="overwrite")
         self._versions.publish(version)
         return self._versions.spark.read.schema(merged.schema).parquet(path)
 

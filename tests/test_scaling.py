@@ -3,6 +3,7 @@
 import contextlib
 import io
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -10,13 +11,14 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimcast.operators import joins
+from claimcast.operators import joins, ledger
 from claimcast.operators.features import FeatureSet, prepare_claims
 from claimcast.operators.ordering import running_totals
 from claimcast.operators.vocabulary import Vocabulary
 from claimcast.plans import evaluation, inputs
 from claimcast.schema import CATEGORICALS
 from claimcast.sources.models import saved_linear, saved_trees
+from claimcast.sources.tables import read_table
 from claimcast.streaming.job import drop_repeats
 from tests.comparing import assert_same_rows
 
@@ -108,6 +110,20 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, at_scale, hot_
     assert max(n_rows for _, n_rows, _ in per_task) < 2000
 
 
+def test_merge_shuffles_grow_with_the_claims(spark, odd_dir, at_scale, monkeypatch):
+    names = ("claims_train", "claim_feed", "claim_settlements")
+    labelled, feed, settlements = (read_table(spark, odd_dir, name) for name in names)
+    labelled = labelled.select("id", "cat1", "loss")
+    feed = feed.select("id", "cat1", *ledger.MESSAGE_ORDER)
+    expected = ledger.apply_settlements(labelled, feed, settlements).collect()
+    monkeypatch.setattr(ledger, "CLAIMS_PER_TASK", 5)
+    merged = ledger.apply_settlements(labelled, feed, settlements)
+    sizes = set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(merged))))
+    cores = spark.sparkContext.defaultParallelism
+    assert sizes == {max(table.count() // 5 + 1, cores) for table in (labelled, feed)}
+    assert_same_rows(merged.collect(), expected)
+
+
 @pytest.fixture
 def hot_stream(spark, tmp_path, settings):
     """6,000 rows, read by 24 tasks: a third with key 7, a third without a key, a third distinct."""
