@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimcast.errors import ConvergenceError, NoTrainingRowsError
 from claimcast.functions.arrays import to_matrix
+from claimcast.functions.bundles import Bundles, per_level
 from claimcast.functions.sqltext import array_of, text_array
 from claimcast.operators.features import FeatureSet
 from claimcast.operators.frames import union_all
@@ -30,6 +31,9 @@ from claimcast.sources.workspace import stage
 # Levels in the dense normal equations, which take 130 MB per task at this size.
 MAX_DENSE_LEVELS = 4_000
 
+# Two bundles of this many codes have fewer combinations than an Arrow batch has rows.
+_CODES_PER_BUNDLE = 64
+
 _MAX_ITERATIONS = 1_000
 _RELATIVE_RESIDUAL = 1e-10
 
@@ -100,25 +104,34 @@ class _Design:
 
 
 def _normal_equations(rows: DataFrame, design: _Design) -> tuple[np.ndarray, np.ndarray]:
-    """``X'WX`` and ``X'Wy`` for the kept dense unknowns."""
-    n_levels, starts, kept = design.n_levels, design.starts, design.kept
+    """``X'WX`` and ``X'Wy`` for the kept dense unknowns.
+
+    Levels are counted per pair of bundles, of which there are far fewer than pairs of columns.
+    Tasks fill one of each two mirrored blocks, and half of each block on the diagonal.
+    """
+    n_levels, kept = design.n_levels, design.kept
+    bundles = Bundles(design.sizes, _CODES_PER_BUNDLE)
+    layout = [(size, *bundles.levels(at, design.starts)) for at, size in enumerate(bundles.n_codes)]
 
     def accumulate(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         numbers, measures = design.split(batch["features"])
-        positions = np.ascontiguousarray((numbers + starts).T)
         weights, labels = (batch[name].to_numpy() for name in ("row_weight", "weighted_label"))
-        repeated = np.tile(weights, len(starts))
-        for column, (start, size) in enumerate(zip(starts, design.sizes)):
-            end = start + size
-            pairs = (positions[: column + 1] + numbers[:, column] * end).ravel()
-            sums = np.bincount(pairs, repeated[: len(pairs)], size * end)
-            totals[start:end, :end] += sums.reshape(-1, end)
-        for offset, per_row in enumerate([*(measures.T * weights), labels]):
-            totals[n_levels + offset] += design.transposed_times(numbers, measures, per_row)
+        codes, amounts = bundles.pack(numbers), np.array([*(measures.T * weights), labels])
+        # ``bincount`` would copy Arrow's read-only array in every call.
+        weights = weights.copy()
+        for at, (size, positions, holds) in enumerate(layout):
+            for other, (other_size, other_positions, other_holds) in enumerate(layout[: at + 1]):
+                sums = np.bincount(codes[other] * size + codes[at], weights, other_size * size)
+                block = per_level(per_level(sums.reshape(-1, size), holds).T, other_holds)
+                totals[positions[:, None], other_positions] += block / 2 if other == at else block
+            sums = np.array([np.bincount(codes[at], amount, size) for amount in amounts])
+            totals[n_levels:, positions] += per_level(sums, holds)
+        totals[n_levels:-1, n_levels:] += amounts[:-1] @ measures / 2
+        totals[-1, n_levels:] += labels @ measures
 
     totals = sum_into_array(rows, (design.n_unknowns + 1, design.n_unknowns), accumulate)
-    lower = np.tril(totals[:-1])[np.ix_(kept, kept)]
-    return lower + np.tril(lower, -1).T, totals[-1][kept]
+    half = totals[:-1][np.ix_(kept, kept)]
+    return half + half.T, totals[-1][kept]
 
 
 class _RareLevels:

@@ -5,9 +5,12 @@ from datetime import date, datetime
 from math import nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimcast.errors import ConvergenceError
+from claimcast.functions.arrays import to_lists
+from claimcast.operators import level_effects
 from claimcast.operators.cleaning import clean_labelled
 from claimcast.operators.linear_model import LinearModel
 from claimcast.operators.reserves import summarise_reserves
@@ -46,6 +49,32 @@ def test_tariff_is_the_optimum(spark, odd_dir):
     assert_is_optimal(tariff, by_hand.read_rows(odd_dir, "claims_train"))
 
 
+def test_normal_equations_do_not_count_every_pair_of_columns(monkeypatch):
+    rng, sizes = np.random.default_rng(3), np.array([2] * 60 + [1, 5, 70, 3])
+    numbers, (measure, weights, labels) = rng.integers(sizes, size=(200, 64)), rng.random((3, 200))
+    features = to_lists(np.column_stack([numbers, measure]))
+    batch = pa.record_batch({"features": features, "row_weight": weights, "weighted_label": labels})
+    bincount, counted = np.bincount, []
+
+    def sum_one_batch(rows, shape, accumulate):
+        accumulate(rows, totals := np.zeros(shape))
+        return totals
+
+    def counting(cells, *arguments):
+        counted.append(len(cells))
+        return bincount(cells, *arguments)
+
+    monkeypatch.setattr(level_effects, "sum_into_array", sum_one_batch)
+    monkeypatch.setattr(np, "bincount", counting)
+    design = level_effects._Design(np.arange(65) < 64, sizes, 70)
+    gram, target = level_effects._normal_equations(batch, design)
+    indicators = (np.eye(size)[column] for size, column in zip(sizes, numbers.T))
+    matrix = np.column_stack([*indicators, measure, np.ones(200)])
+    np.testing.assert_allclose(gram, matrix.T * weights @ matrix)
+    np.testing.assert_allclose(target, labels @ matrix)
+    assert sum(counted) < 200 * 200
+
+
 def test_tariff_with_levels_beyond_the_dense_limit(spark, monkeypatch):
     monkeypatch.setattr("claimcast.operators.level_effects.MAX_DENSE_LEVELS", 1)
     claims = made_up.narrow_claims(60).select(["id", "cat1", "loss"])
