@@ -53,6 +53,12 @@ def test_boosted_nodes_and_importances_equal_those_of_mllib(labelled, treat_as_l
     assert found.importances() == pytest.approx(expected.importances())
 
 
+def test_error_curve_equals_that_of_mllib(labelled, treat_as_large):
+    expected = tree_models.error_by_tree_count(labelled, Boosting(3, 2)).collect()
+    treat_as_large()
+    assert_same_rows(tree_models.error_by_tree_count(labelled, Boosting(3, 2)).collect(), expected)
+
+
 def test_forest_is_the_same_wherever_its_nodes_are_split(labelled, treat_as_large, monkeypatch):
     treat_as_large()
     hot = labelled.where("id = 5").withColumn("copy", F.explode(F.array_repeat(F.lit(0), 250)))
