@@ -8,11 +8,14 @@ from functools import cached_property
 import numpy as np
 
 from claimcast.functions.arrays import scramble
-from claimcast.functions.bundles import Bundles, per_level
+from claimcast.functions.bundles import Bundles
 
 # A bin, or a combination of levels, is stored in one byte.
 N_CODES = 256
 
+# So many rows stay in the processor's cache on their way down a tree.
+_ROWS_PER_WALK = 8_192
+
 
 def thresholds_of(values: np.ndarray, copies: np.ndarray, max_bins: int) -> np.ndarray:
     """Midpoints between values that give bins of about equal size, by the rule of MLlib."""
@@ -34,6 +37,7 @@ class Bins:
 
     A tree is an array of nodes by ascending ``node_no``. Each has the weighted count ``n``, the
     ``total`` and the ``squares`` of its targets, and its tested ``slot``, which is -1 in a leaf.
+    A histogram holds ``count + 1j * total`` per bin, so that one addition serves both.
     """
 
     def __init__(self, n_levels: Sequence[int | None], max_bins: int):
@@ -55,9 +59,20 @@ class Bins:
             codes += map(np.searchsorted, of_fit, features.T[self.measures])
         return np.array(codes, np.uint8)
 
-    def codes_of(self, codes: np.ndarray, fit: int) -> np.ndarray:
-        first = self.n_bundles + fit * len(self.measures)
-        return np.vstack([codes[: self.n_bundles], codes[first : first + len(self.measures)]])
+    def rows_of(self, fit: int) -> np.ndarray:
+        """The rows of the codes that one fit reads."""
+        own = self.n_bundles + fit * len(self.measures) + np.arange(len(self.measures))
+        return np.concatenate([np.arange(self.n_bundles), own])
+
+    def unpack(self, codes: np.ndarray) -> np.ndarray:
+        """The codes of one fit as bins, with a row per claim and a column per slot."""
+        binned = np.empty((codes.shape[1], len(self.widths)), np.uint8)
+        for start in range(0, len(binned), _ROWS_PER_WALK):
+            part = slice(start, start + _ROWS_PER_WALK)
+            own = codes[:, part].astype(np.intp)
+            columns = [bins.take(own[at]) for bins, at in zip(self.bin_of_code, self.code_row)]
+            binned[part] = np.array(columns).T
+        return binned
 
     @cached_property
     def bin_of_code(self) -> np.ndarray:
@@ -77,75 +92,103 @@ class Bins:
         nodes["node_no"], nodes["slot"] = numbers, -1
         return nodes
 
-    def walk(self, tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    def walk(self, tree: np.ndarray, codes: np.ndarray, fit: int = 0) -> np.ndarray:
         """The position of the leaf that each claim reaches."""
         slot, n_rows = tree["slot"], codes.shape[1]
-        goes_left = np.take_along_axis(tree["goes_left"], self.bin_of_code[slot], axis=1)
-        child = 2 * np.cumsum(slot >= 0)[:, None] - goes_left
-        step = np.where(slot[:, None] >= 0, child, np.arange(len(tree))[:, None])
-        first, rows, at = self.code_row[slot] * n_rows, np.arange(n_rows), np.zeros(n_rows, np.intp)
-        for _ in range(int(tree["node_no"][-1]).bit_length() - 1):
-            at = step.take(at * N_CODES + codes.take(first.take(at) + rows))
-        return at
-
-    def histograms(self, codes, node, n_nodes: int, weights, targets) -> np.ndarray:
-        """Counts and target sums per node and bin of every feature."""
-        found, amounts = np.zeros((2, n_nodes, self.widths.sum())), (weights, weights * targets)
-        for row, (positions, holds) in zip(codes, self._cells):
-            size = len(positions if holds is None else holds)
-            cells = node * size + row
-            for layer, amount in zip(found, amounts):
-                sums = np.bincount(cells, amount, n_nodes * size).reshape(n_nodes, size)
-                layer[:, positions] = per_level(sums, holds)
-        return found
+        splits = np.flatnonzero(slot >= 0)
+        tested = splits[:, None] * self.widths.max() + self.bin_of_code[slot[splits]]
+        turns = np.zeros((len(tree), N_CODES), np.uint8)
+        turns[splits] = tree["goes_left"].take(tested)
+        right = np.where(slot >= 0, 2 * np.cumsum(slot >= 0), np.arange(len(tree)))
+        step = right.astype(np.min_scalar_type(len(tree)))[:, None] - turns
+        first = self.rows_of(fit)[self.code_row[slot]] * n_rows
+        reached = np.zeros(n_rows, np.intp)
+        for start in range(0, n_rows, _ROWS_PER_WALK):
+            rows, at = np.arange(start, min(start + _ROWS_PER_WALK, n_rows)), np.intp(0)
+            for _ in range(int(tree["node_no"][-1]).bit_length() - 1):
+                at = step.take(at * N_CODES + codes.take(first.take(at) + rows)).astype(np.intp)
+            reached[start : start + len(rows)] = at
+        return reached
+
+    def histograms(self, codes, rows, node, n_nodes: int, amounts, fit: int = 0) -> np.ndarray:
+        """The sums of the ``amounts`` of some ``rows``, per node and bin of every feature."""
+        found, cells = np.empty((self.widths.sum(), n_nodes), complex), np.empty_like(rows)
+        for at, (positions, holds) in zip(self.rows_of(fit), self._cells):
+            sums = np.zeros((len(positions if holds is None else holds), n_nodes), complex)
+            np.add(codes[at].take(rows) * np.uint32(n_nodes), node, out=cells)
+            np.add.at(sums.ravel(), cells, amounts)
+            found[positions] = sums if holds is None else (holds.T @ sums.view(float)).view(complex)
+        return found.T.copy()
+
+    def tried_bins(self, histograms: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """The bins of each node's ``slots`` in one run, cut from whole histograms."""
+        is_tried = np.zeros((len(slots), len(self.widths)), bool)
+        np.put_along_axis(is_tried, slots, True, axis=1)
+        return histograms[is_tried.repeat(self.widths, axis=1)]
+
+    def count_tried_bins(self, binned, sizes, amounts, slots) -> np.ndarray:
+        """The same run, counted from rows that come node by node, ``sizes`` of them each."""
+        widths = self.widths.take(slots)
+        tested = slots.repeat(sizes, axis=0)
+        tested += np.arange(0, binned.size, binned.shape[1])[:, None]
+        cells = (widths.cumsum().reshape(widths.shape) - widths).repeat(sizes, axis=0)
+        cells += binned.take(tested)
+        sums = np.zeros(widths.sum(), complex)
+        np.add.at(sums, cells.ravel(), amounts.repeat(slots.shape[1]))
+        return sums
 
     def candidates(self, nodes: np.ndarray, n_tried: int, salt: np.uint64) -> np.ndarray:
         """The slots that each node may test, in order. The draw follows from salt and number."""
         seeds = scramble(nodes["node_no"].astype(np.uint64) + salt)
         draws = scramble(seeds[:, None] + np.arange(len(self.widths), dtype=np.uint64))
-        return np.sort(np.argpartition(draws, n_tried - 1)[:, :n_tried])
+        lowest = np.flatnonzero(draws <= np.partition(draws, n_tried - 1)[:, n_tried - 1, None])
+        return lowest.reshape(-1, n_tried) - np.arange(0, draws.size, len(self.widths))[:, None]
 
-    def split(self, nodes, slots, offsets, counts, sums) -> np.ndarray:
-        """Give the nodes their best split, if any lowers the error, and return their children.
+    def split(self, nodes: np.ndarray, slots: np.ndarray, tried_bins: np.ndarray) -> np.ndarray:
+        """Give the nodes their best split, if any lowers the error; return the sums sent left.
 
-        The histogram of each of a node's ``slots`` starts at its ``offsets`` in ``counts`` and
-        ``sums``. Levels are ordered by mean target, and absent ones go right.
+        Only bins that hold rows are looked at. Levels are ordered by mean target, and absent ones
+        go right.
         """
-        gains, cuts = np.zeros(slots.shape), np.zeros(slots.shape, np.intp)
-        kinds = np.where(self.is_categorical, self.widths, -self.widths)
-        tried, n, total = kinds[slots], nodes["n"][:, None], nodes["total"][:, None]
-
-        def ordered_cells(first: np.ndarray, kind: int) -> np.ndarray:
-            cells = first[:, None] + np.arange(abs(kind))
-            if kind < 0:
-                return cells
-            present = counts.take(cells)
-            means = np.where(present > 0, sums.take(cells) / np.maximum(present, 1), np.inf)
-            return first[:, None] + np.argsort(means, kind="stable")
-
-        for kind in np.unique(kinds[self.widths > 1]):
-            pairs = np.flatnonzero(tried == kind)
-            node, first = pairs // slots.shape[1], offsets.take(pairs)
-            cells = first[:, None] if kind == 2 else ordered_cells(first, kind)[:, :-1]
-            n_left, left = counts.take(cells).cumsum(axis=1), sums.take(cells).cumsum(axis=1)
-            balance = n_left * (n[node] - n_left)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gap = left / n_left - (total[node] - left) / (n[node] - n_left)
-                gain = np.where(balance > 0, gap * gap * balance, 0.0)
-            best = gain.argmax(axis=1)
-            cuts.ravel()[pairs], gains.ravel()[pairs] = best, gain[np.arange(len(best)), best]
-
-        winner = (np.arange(len(nodes)), gains.argmax(axis=1))
-        nodes["gain"] = gains[winner] / np.maximum(nodes["n"], 1)
-        is_split, kind_of = gains[winner] > 0, tried[winner]
-        first, cut = offsets[winner], cuts[winner]
-        nodes["slot"] = np.where(is_split, slots[winner], -1)
-        children = self.leaves((2 * nodes["node_no"][:, None] + [0, 1]).ravel())
-        for kind in np.unique(kind_of[is_split]):
-            at = np.flatnonzero(is_split & (kind_of == kind))
-            cells, is_left = ordered_cells(first[at], kind), np.arange(abs(kind)) <= cut[at, None]
-            nodes["goes_left"][at[:, None], cells - first[at, None]] = is_left
-            for name, amounts in (("n", counts), ("total", sums)):
-                children[name][2 * at] = (amounts.take(cells) * is_left).sum(axis=1)
-                children[name][2 * at + 1] = nodes[name][at] - children[name][2 * at]
-        return children[is_split.repeat(2)]
+        if not len(nodes):
+            return np.zeros(0, complex)
+        widths, is_categorical = self.widths.take(slots.ravel()), self.is_categorical.take(slots)
+        filled = np.flatnonzero(tried_bins.real > 0)
+        test = np.arange(slots.size, dtype=np.int32).repeat(widths).take(filled).astype(np.intp)
+        sums, keys = tried_bins.take(filled), test.astype(complex)
+        keys.imag = sums.imag / sums.real * is_categorical.take(test)
+        order = keys.argsort(kind="stable")
+        sums = sums.take(order)
+
+        edges = np.concatenate([[0], np.flatnonzero(test[1:] != test[:-1]) + 1, [len(test)]])
+        firsts, sizes = edges[: -1 : slots.shape[1]], np.diff(edges[:: slots.shape[1]])
+        whole = nodes["n"] + 1j * nodes["total"]
+        # Sums are exact, so this brings the running sum back to zero at the last bin of each test.
+        sums[edges[1:] - 1] -= whole.repeat(slots.shape[1])
+        left = sums.cumsum()
+        right = whole.repeat(sizes) - left
+        gap = left.imag / np.maximum(left.real, 1) - right.imag / right.real
+        gains = gap * gap * (left.real * right.real)
+
+        best = np.maximum.reduceat(gains, firsts)
+        ties = np.flatnonzero(gains == best.repeat(sizes))
+        cut = ties[np.searchsorted(ties, firsts)]
+        winner, is_split = test[cut], best > 0
+        nodes["gain"], nodes["slot"] = best / nodes["n"], np.where(is_split, slots.take(winner), -1)
+
+        offsets, n_left = (widths.cumsum() - widths)[winner], (cut + 1 - edges[winner]) * is_split
+        last = np.where(is_split & ~is_categorical.take(winner), filled[order[cut]] - offsets, -1)
+        goes_left = np.arange(self.widths.max()) <= last[:, None]
+        node = np.arange(len(nodes)).repeat(n_left)
+        sent = np.arange(len(node)) + (cut + 1 - n_left.cumsum())[node]
+        goes_left[node, filled[order[sent]] - offsets[node]] = True
+        nodes["goes_left"] = goes_left
+        return left[cut]
+
+    def children(self, nodes: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The children of those nodes that are split, given the sums that each sends ``left``."""
+        at = np.flatnonzero(nodes["slot"] >= 0)
+        children = self.leaves((2 * nodes["node_no"][at, None] + [0, 1]).ravel())
+        for name, part in (("n", left.real[at]), ("total", left.imag[at])):
+            children[name][::2], children[name][1::2] = part, nodes[name][at] - part
+        return children

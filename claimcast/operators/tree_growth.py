@@ -38,8 +38,11 @@ MAX_ROWS_PER_BRANCH = 200_000
 # As in MLlib, the thresholds of the bins are the quantiles of about this many rows.
 THRESHOLD_ROWS = 10_000
 
+# Counting a row for its node's candidates costs as much as so many bins of a whole histogram.
+_BINS_PER_ROW = 8
+
 _COPIES_PER_LOT = 1_000
-_ROWS_PER_STEP = 8_192
+_CELLS_PER_STEP = 2**18
 _MAX_UNSHUFFLED_BYTES = 64 * 2**20
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(18)])
 
@@ -65,18 +68,24 @@ class _Tree:
     max_depth: int
     salt: np.uint64 | None = None
 
-    def sample(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The codes, weights and targets of a block's rows."""
-        weights, targets = np.ones(len(block["label"])), block["label"]
+    def weights(self, block: Block) -> np.ndarray:
+        """How often each row of a block is drawn."""
+        weights = np.ones(len(block["label"]), np.uint8)
         if self.salt is not None:
             draws = scramble(block["row_key"].view(np.uint64) ^ self.salt) / 2.0**64
-            weights *= np.searchsorted(_POISSON_CDF, draws)
+            weights[:] = np.searchsorted(_POISSON_CDF, draws)
         if self.held_out is not None:
             weights *= block["fold"] != self.held_out
+        return weights
+
+    def targets(self, block: Block, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        targets = block["label"][rows]
         if "fitted" in block:
-            targets = 2 * (targets - block["fitted"][self.fit])
-        codes = self.bins.codes_of(block["codes"], self.fit)
-        return codes, weights, np.rint(targets / self.grid) * self.grid
+            targets = 2 * (targets - block["fitted"][self.fit][rows])
+        return np.rint(targets / self.grid) * self.grid
+
+    def walk(self, nodes: np.ndarray, block: Block) -> np.ndarray:
+        return self.bins.walk(nodes, block["codes"], self.fit)
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
         n_slots = len(self.bins.widths)
@@ -126,20 +135,26 @@ def _pack_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _histograms(growing: list, block: Block) -> Iterator[tuple[int, np.ndarray]]:
     for index, tree, nodes, wanted in growing:
-        codes, weights, targets = tree.sample(block)
-        place = np.full(len(nodes), -1)
+        place = np.full(len(nodes), -1, np.int32)
         place[wanted] = np.arange(len(wanted))
-        node = place.take(tree.bins.walk(nodes, codes))
+        node, weights = place.take(tree.walk(nodes, block)), tree.weights(block)
         rows = np.flatnonzero((node >= 0) & (weights > 0))
-        taken = codes.take(rows, axis=1), node[rows], len(wanted), weights[rows], targets[rows]
-        yield index, tree.bins.histograms(*taken)
+        amounts = _amounts(weights[rows], tree.targets(block, rows))
+        counted = rows, node[rows].view(np.uint32), len(wanted), amounts
+        yield index, tree.bins.histograms(block["codes"], *counted, tree.fit)
+
+
+def _amounts(weights: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """What each row adds to a histogram."""
+    amounts = weights.astype(complex)
+    amounts.imag = weights * targets
+    return amounts
 
 
 def _leaf_squares(tree: _Tree, nodes: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The leaf of each row, and the sum of squared targets in each leaf."""
-    codes, weights, targets = tree.sample(block)
-    at = tree.bins.walk(nodes, codes)
-    return at, np.bincount(at, weights * targets**2, len(nodes))
+    at = tree.walk(nodes, block)
+    return at, np.bincount(at, tree.weights(block) * tree.targets(block) ** 2, len(nodes))
 
 
 def _set_squares(nodes: np.ndarray, of_leaves: np.ndarray) -> None:
@@ -157,41 +172,107 @@ def _add_round(trees: list[_Tree], grown: Broadcast, weight: float, block: Block
     return block | {"fitted": block.get("fitted", 0.0) + np.array(values), "squares": squares}
 
 
+def _steps(costs: np.ndarray) -> list[slice]:
+    """Runs of nodes whose cells fit in the processor's cache together."""
+    firsts = np.flatnonzero(np.diff(costs.cumsum() // _CELLS_PER_STEP, prepend=-1)).tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(costs)]))
+
+
+def _split_by_histograms(tree: _Tree, nodes: np.ndarray, histograms: np.ndarray) -> np.ndarray:
+    bins, left = tree.bins, np.zeros(len(nodes), complex)
+    for step in _steps(np.full(len(nodes), 4 * histograms.shape[1])):
+        slots = tree.candidates(nodes[step])
+        left[step] = bins.split(nodes[step], slots, bins.tried_bins(histograms[step], slots))
+    return left
+
+
+def _split_by_rows(tree: _Tree, nodes, sizes, rows, binned, amounts) -> np.ndarray:
+    bins, left, ends = tree.bins, np.zeros(len(nodes), complex), np.append(0, sizes.cumsum())
+    for step in _steps(sizes * len(bins.widths) // 3 + bins.widths.sum()):
+        own, slots = rows[ends[step.start] : ends[step.stop]], tree.candidates(nodes[step])
+        sums = bins.count_tried_bins(binned.take(own, axis=0), sizes[step], amounts[own], slots)
+        left[step] = bins.split(nodes[step], slots, sums)
+    return left
+
+
+def _rows_in(chosen: np.ndarray, n_nodes: int, rows: np.ndarray, node: np.ndarray):
+    """The rows of the ``chosen`` nodes, and the position among those of each row's node."""
+    place = np.full(n_nodes, len(chosen), np.min_scalar_type(len(chosen)))
+    place[chosen] = np.arange(len(chosen))
+    place = place.take(node)
+    inside = np.flatnonzero(place < len(chosen))
+    return rows.take(inside), place.take(inside)
+
+
+def _move_down(level: np.ndarray, binned: np.ndarray, rows: np.ndarray, node: np.ndarray):
+    """The rows whose node is split, and the position in the next level of the child they go to."""
+    slot = level["slot"].astype(np.intp)
+    moving = np.flatnonzero((slot >= 0).take(node))
+    rows, node = rows.take(moving), node.take(moving)
+    bin_no = binned.take(rows * binned.shape[1] + slot.take(node))
+    goes_left = level["goes_left"].take(node * level["goes_left"].shape[1] + bin_no)
+    return rows, (2 * np.cumsum(slot >= 0) - 1).take(node) - goes_left
+
+
 def _finish_branches(tree: _Tree, level, node, codes, weights, targets):
-    """All nodes from ``level`` down, and the position among them of each row's leaf."""
-    bins, levels = tree.bins, []
-    binned = np.array(list(map(np.take, bins.bin_of_code, codes[bins.code_row]))).T.copy()
-    rows, reached, amounts = np.arange(len(node)), np.zeros(len(node), np.intp), weights * targets
+    """The nodes from ``level`` down, and the position among them of each undrawn row's leaf.
+
+    A large node has the histogram of its parent less that of its smaller sibling, so its own rows
+    are not counted.
+    """
+    bins, levels, n_done = tree.bins, [], 0
+    binned, amounts = bins.unpack(codes), _amounts(weights, targets)
+    rows, undrawn = np.flatnonzero(weights), np.flatnonzero(weights == 0)
+    reached, node, undrawn_node = np.zeros(len(node), np.intp), node[rows], node[undrawn]
+    pairs = parents = None
     while len(level):
-        reached[rows] = sum(map(len, levels)) + node
-        level["squares"] = np.bincount(node, amounts[rows] * targets[rows], len(level))
-        is_drawn = weights[rows] > 0
-        sizes = np.bincount(node[is_drawn], minlength=len(level))
+        reached[undrawn] = n_done + undrawn_node
+        sizes = np.bincount(node, minlength=len(level))
         is_open = tree.may_split(level) & (sizes > 1)
-        used = is_drawn & is_open[node]
-        waiting, opened = rows[used][np.argsort(node[used])], np.flatnonzero(is_open)
-        ends = np.flatnonzero(np.diff(sizes[opened].cumsum() // _ROWS_PER_STEP)) + 1
-        children = [level[:0]]
-        for step in filter(len, np.split(opened, ends)):
-            nodes, counts = level[step], sizes[step]
-            own, waiting = np.split(waiting, [counts.sum()])
-            slots = tree.candidates(nodes)
-            widths = bins.widths[slots]
-            offsets = widths.cumsum().reshape(widths.shape) - widths
-            cells = binned.take(slots.repeat(counts, axis=0) + own[:, None] * binned.shape[1])
-            cells = (offsets.repeat(counts, axis=0) + cells).ravel()
-            sums = (
-                np.bincount(cells, each[own].repeat(slots.shape[1]), widths.sum())
-                for each in (weights, amounts)
-            )
-            children.append(bins.split(nodes, slots, offsets, *sums))
-            level[step] = nodes
-        levels.append(level)
+        level["squares"] = np.bincount(node, amounts.imag[rows] * targets[rows], len(level))
+        is_large = is_open & (sizes * _BINS_PER_ROW >= bins.widths.sum())
+
+        if parents is None:
+            known = np.flatnonzero(is_large)
+        else:
+            larger = 2 * pairs + (sizes[2 * pairs] < sizes[2 * pairs + 1])
+            known, parents = larger[is_large[larger]] ^ 1, parents[is_large[larger]]
+        own, place = _rows_in(known, len(level), rows, node)
+        sums = bins.histograms(codes, own, place, len(known), amounts[own])
+        if parents is not None:
+            known, sums = np.append(known, known ^ 1), np.concatenate([sums, parents - sums])
+        known, sums = known[is_open[known]], sums[is_open[known]]
+        left, nodes = np.zeros(len(level), complex), level.take(known)
+        left[known] = _split_by_histograms(tree, nodes, sums)
+        level[known], is_open[known] = nodes, False
+
+        small = np.flatnonzero(is_open)
+        own, place = _rows_in(small, len(level), rows, node)
+        own, nodes = own[place.argsort(kind="stable")], level.take(small)
+        left[small] = _split_by_rows(tree, nodes, sizes[small], own, binned, amounts)
+        level[small] = nodes
+
         is_split = level["slot"] >= 0
-        rows, node = rows[is_split[node]], node[is_split[node]]
-        goes_left = level["goes_left"][node, binned[rows, level["slot"][node]]]
-        node, level = 2 * is_split.cumsum()[node] - 1 - goes_left, np.concatenate(children)
-    return np.concatenate(levels), reached
+        pairs, parents = is_split.cumsum()[known[is_split[known]]] - 1, sums[is_split[known]]
+        rows, node = _move_down(level, binned, rows, node)
+        undrawn, undrawn_node = _move_down(level, binned, undrawn, undrawn_node)
+        levels.append(level)
+        n_done, level = n_done + len(level), bins.children(level, left)
+    return np.concatenate(levels), reached[weights == 0]
+
+
+def _assign_lots(tops: list[np.ndarray], limit: int) -> list[np.ndarray]:
+    """Per tree, the lot of each unfinished leaf or -1. Lots are numbered from the largest down."""
+    lots, loads = [], []
+    for nodes in tops:
+        sizes = nodes["n"] * ((nodes["slot"] < 0) & (nodes["n"] <= limit))
+        lot_of, is_open = np.full(len(nodes), -1), sizes > 0
+        _, own = np.unique(((sizes.cumsum() - sizes) // limit)[is_open], return_inverse=True)
+        lot_of[is_open] = len(loads) + own
+        lots.append(lot_of)
+        loads += np.bincount(own, sizes[is_open]).tolist()
+    numbers = np.append(np.argsort(np.argsort(loads)[::-1]), -1)
+    return [numbers[lot_of] for lot_of in lots]
 
 
 class BinnedClaims:
@@ -298,23 +379,22 @@ class BinnedClaims:
                 sums = counted.pop(index)
                 if index in parents:
                     at = np.concatenate([at, np.where(at % 2, at + 1, at - 1)])
-                    sums = np.concatenate([sums, parents.pop(index) - sums], axis=1)
+                    sums = np.concatenate([sums, parents.pop(index) - sums])
                 else:
-                    nodes["n"], nodes["total"] = sums[:, 0, : bins.widths[0]].sum(axis=1)
+                    whole = sums[0, : bins.widths[0]].sum()
+                    nodes["n"], nodes["total"] = whole.real, whole.imag
                 order = np.argsort(at)
                 order = order[tree.may_split(nodes[at[order]], above)]
-                at, sums = at[order], sums.take(order, axis=1)
+                at, sums = at[order], sums[order]
                 level = nodes[at]
-                slots = tree.candidates(level)
-                offsets = np.arange(len(at))[:, None] * width + bins.starts[slots]
-                children = bins.split(level, slots, offsets, *sums)
+                children = bins.children(level, _split_by_histograms(tree, level, sums))
                 nodes[at] = level
                 grown[index] = np.concatenate([nodes, children])
                 pairs = np.flatnonzero(tree.may_split(children, above).reshape(-1, 2).any(axis=1))
                 if len(pairs):
                     smaller = children["n"].reshape(-1, 2).argmin(axis=1)[pairs]
                     wanted[index] = len(nodes) + 2 * pairs + smaller
-                    parents[index] = sums[:, np.flatnonzero(level["slot"] >= 0)[pairs]]
+                    parents[index] = sums[np.flatnonzero(level["slot"] >= 0)[pairs]]
         return grown
 
     def _boost(self, weights: Sequence[float], max_depth: int) -> list[tuple[_Tree, np.ndarray]]:
@@ -350,20 +430,17 @@ class BinnedClaims:
 
         Gives the new nodes or, to ``predict``, the leaf values of the held-out rows that go along.
         """
-        lots = []
-        for _, nodes in tops:
-            sizes = nodes["n"] * ((nodes["slot"] < 0) & (nodes["n"] <= limit))
-            lots.append(np.where(sizes > 0, (sizes.cumsum() - sizes) // limit, -1).astype(int))
+        lots = _assign_lots([nodes for _, nodes in tops], limit)
 
         def deal(block: Block) -> Iterator[tuple[int, int, bytes]]:
             for (tree, nodes), lot_of in zip(tops, lots):
-                codes, weights, targets = tree.sample(block)
-                at = tree.bins.walk(nodes, codes).astype(np.int32)
+                codes, weights = block["codes"][tree.bins.rows_of(tree.fit)], tree.weights(block)
+                at, targets = tree.walk(nodes, block).astype(np.int32), tree.targets(block)
                 is_needed = (weights > 0) | (predict and block["fold"] == tree.held_out)
                 lot = np.where(is_needed, lot_of[at], -1)
                 for number in np.unique(lot[lot >= 0]).tolist():
                     rows = np.flatnonzero(lot == number)
-                    drawn = weights[rows].astype(np.uint8)
+                    drawn = weights[rows]
                     keys = block["row_key"][rows[drawn == 0]]
                     piece = at[rows], codes.take(rows, axis=1), drawn, targets[rows], keys
                     yield tree.number, number, pickle.dumps(piece)
@@ -374,13 +451,14 @@ class BinnedClaims:
             at, codes, drawn, targets, keys = (np.concatenate(part, axis=-1) for part in parts)
             (tree, top), roots = tops[number], np.flatnonzero(lots[number] == lot)
             nodes, reached = _finish_branches(
-                tree, top[roots], np.searchsorted(roots, at), codes, drawn.astype(float), targets
+                tree, top[roots], np.searchsorted(roots, at), codes, drawn, targets
             )
-            return tree.reached(keys, nodes, reached[drawn == 0]) if predict else tree.table(nodes)
+            return tree.reached(keys, nodes, reached) if predict else tree.table(nodes)
 
         dealt = self._blocks.flatMap(deal).toDF("tree int, lot int, piece binary")
-        n_lots = max(sum(int(lot_of.max()) + 1 for lot_of in lots), 1)
-        grouped = dealt.repartition(n_lots, "tree", "lot").groupBy("tree", "lot")
+        n_lots = max(1, *(int(lot_of.max()) + 1 for lot_of in lots))
+        # Hashing would give some tasks several lots and others none.
+        grouped = dealt.repartitionById(n_lots, "lot").groupBy("lot")
         return grouped.applyInArrow(finish, _REACHED_SCHEMA if predict else NODES_SCHEMA)
 
     def _node_table(self, grown: list, above: int = 0) -> DataFrame:
@@ -394,8 +472,7 @@ class BinnedClaims:
             for block in (_as_block(batch) for batch in batches if len(batch)):
                 for tree, nodes in grown:
                     if len(rows := np.flatnonzero(block["fold"] == tree.held_out)):
-                        codes = tree.bins.codes_of(block["codes"], tree.fit).take(rows, axis=1)
-                        at = tree.bins.walk(nodes, codes)
+                        at = tree.bins.walk(nodes, block["codes"].take(rows, axis=1), tree.fit)
                         is_final = (nodes["n"][at] > above) | (nodes["n"][at] == 0)
                         keys = block["row_key"][rows[is_final]]
                         yield from tree.reached(keys, nodes, at[is_final]).to_batches()

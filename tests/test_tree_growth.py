@@ -136,3 +136,14 @@ def test_stack_scores_each_copy_of_a_claim_once(labelled, treat_as_large, tmp_pa
     held_out = labelled.sparkSession.read.parquet(f"{tmp_path}/progress/*/*/*/held_out")
     assert held_out.count() == prepared.labelled.count()
     assert held_out.distinct().count() == prepared.labelled.distinct().count()
+
+
+def test_each_task_finishes_one_lot_of_a_forest(labelled, treat_as_large):
+    treat_as_large()
+    prepared = prepare_claims(labelled)
+    rows = prepared.features.assemble(prepared.labelled).select("id", "features", "label")
+    with tree_growth.BinnedClaims(rows, prepared.features, 30) as claims:
+        branches = claims._branches(*claims._forest_tops(0, 6, 5, 1), predict=False)
+        tasks = branches.select(F.spark_partition_id(), "treeID").distinct().collect()
+    assert len(tasks) >= 12
+    assert sorted(task for task, _ in tasks) == list(range(len(tasks)))
