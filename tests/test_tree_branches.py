@@ -20,11 +20,11 @@ def sample():
     return tree, binned, rng.poisson(2.5, N_ROWS).astype(np.uint8), targets
 
 
-def finish(tree, binned, weights, targets):
+def finish(tree, binned, weights, targets, predict=False):
     root, codes = tree.bins.leaves([1]), tree.bins.encode(binned, [tree.thresholds])
     root["n"], root["total"] = weights.sum(), weights @ targets
     at_root = np.zeros(N_ROWS, np.intp)
-    return tree_growth._finish_branches(tree, root, at_root, codes, weights, targets)
+    return tree_growth._finish_branches(tree, root, at_root, codes, weights, targets, predict)
 
 
 def gain_of(is_left, weights, targets):
@@ -72,3 +72,11 @@ def test_larger_siblings_are_not_counted(sample, monkeypatch):
     monkeypatch.setattr(tree_growth, "_BINS_PER_ROW", 0)
     assert np.array_equal(finish(*sample)[0], nodes)
     assert n_counted < 0.7 * sum(counted)
+
+
+def test_held_out_rows_get_their_leaves_of_the_whole_tree_from_fewer_nodes(sample):
+    (whole, expected), (needed, found) = finish(*sample), finish(*sample, predict=True)
+    assert len(found) == (sample[2] == 0).sum() > 50
+    for name in ("node_no", "n", "total"):
+        assert np.array_equal(needed[name][found], whole[name][expected])
+    assert len(needed) < 0.6 * len(whole)
