@@ -32,6 +32,9 @@ from claimcast.sources.workspace import stage
 MIN_ROWS_PER_BLOCK = 10_000
 MAX_ROWS_PER_BLOCK = 250_000
 
+# A task reads its blocks one by one, and sends the sum of their histograms.
+MAX_BLOCKS_PER_TASK = 4
+
 # A node with at most this many rows is finished by one task.
 MAX_ROWS_PER_BRANCH = 200_000
 
@@ -128,9 +131,18 @@ def _as_block(rows: pa.Table | pa.RecordBatch) -> Block:
     return block | {"codes": codes.reshape(len(rows), -1).T.copy()}
 
 
-def _pack_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        yield pa.record_batch({"block": [pickle.dumps(_as_block(pa.Table.from_batches(batches)))]})
+def _pack_blocks(n_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.record_batch({"block": [pickle.dumps(_as_block(pa.Table.from_batches(held)))]})
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield packed(held)
+            held = []
+    if held:
+        yield packed(held)
 
 
 def _histograms(growing: list, block: Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -298,10 +310,12 @@ class BinnedClaims:
         self._thresholds = self._find_thresholds(rows, sizes, max_bins)
         self._rows = stage(self._encode(rows))
         cores = self._spark.sparkContext.defaultParallelism
-        n_blocks = cores * math.ceil(self._n_rows / (cores * MAX_ROWS_PER_BLOCK))
-        n_blocks = min(n_blocks, math.ceil(self._n_rows / MIN_ROWS_PER_BLOCK))
+        n_tasks = cores * math.ceil(self._n_rows / cores / MAX_ROWS_PER_BLOCK / MAX_BLOCKS_PER_TASK)
+        n_tasks = min(n_tasks, math.ceil(self._n_rows / MIN_ROWS_PER_BLOCK))
+        n_blocks = n_tasks * math.ceil(self._n_rows / (n_tasks * MAX_ROWS_PER_BLOCK))
+        pack = partial(_pack_blocks, math.ceil(self._n_rows / n_blocks))
         dealt = self._rows.select("row_key", "fold", "label", "codes")
-        packed = dealt.repartition(n_blocks, "row_key").mapInArrow(_pack_block, "block binary")
+        packed = dealt.repartition(n_tasks, "row_key").mapInArrow(pack, "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
 
     def __enter__(self) -> BinnedClaims:

@@ -147,3 +147,21 @@ def test_each_task_finishes_one_lot_of_a_forest(labelled, treat_as_large):
         tasks = branches.select(F.spark_partition_id(), "treeID").distinct().collect()
     assert len(tasks) >= 12
     assert sorted(task for task, _ in tasks) == list(range(len(tasks)))
+
+
+def test_tasks_add_up_several_blocks_to_the_same_trees(
+    labelled, treat_as_large, monkeypatch, settings
+):
+    treat_as_large()
+    prepared, spark = prepare_claims(labelled), labelled.sparkSession
+    rows = prepared.features.assemble(prepared.labelled).select("id", "features", "label")
+    with tree_growth.BinnedClaims(rows, prepared.features, 29) as claims:
+        expected = claims.boosted_nodes([1.0, 0.1], 2).collect()
+    small = rows.count() // (3 * spark.sparkContext.defaultParallelism) + 1
+    monkeypatch.setattr(tree_growth, "MIN_ROWS_PER_BLOCK", 1)
+    monkeypatch.setattr(tree_growth, "MAX_ROWS_PER_BLOCK", small)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": small})
+    with tree_growth.BinnedClaims(rows, prepared.features, 29) as claims:
+        sizes = claims._blocks.map(lambda block: len(block["label"])).collect()
+        assert max(sizes) <= small and len(sizes) > 2 * claims._blocks.getNumPartitions()
+        assert_same_rows(claims.boosted_nodes([1.0, 0.1], 2).collect(), expected)
