@@ -165,3 +165,15 @@ def test_tasks_add_up_several_blocks_to_the_same_trees(
         sizes = claims._blocks.map(lambda block: len(block["label"])).collect()
         assert max(sizes) <= small and len(sizes) > 2 * claims._blocks.getNumPartitions()
         assert_same_rows(claims.boosted_nodes([1.0, 0.1], 2).collect(), expected)
+
+
+def test_boosted_folds_are_predicted_without_a_shuffle(labelled):
+    prepared = prepare_claims(labelled)
+    folded = prepared.labelled.withColumn("fold", F.expr("int(id % 2)"))
+    rows = tuning.keyed_rows(folded, prepared.features)
+    with tree_growth.BinnedClaims(rows, prepared.features, 29, [0, 1]) as claims:
+        held_out = claims.boosted_predictions([[1.0], [1.0, 0.1]], 2)[1]
+    assert "Exchange" not in held_out._jdf.queryExecution().executedPlan().toString()
+    found = held_out.collect()
+    assert len(found) == rows.where("fold = 1").count()
+    assert len({row.predictions[0] for row in found}) == 4
