@@ -143,9 +143,12 @@ def test_each_task_finishes_one_lot_of_a_forest(labelled, treat_as_large):
     prepared = prepare_claims(labelled)
     rows = prepared.features.assemble(prepared.labelled).select("id", "features", "label")
     with tree_growth.BinnedClaims(rows, prepared.features, 30) as claims:
-        branches = claims._branches(*claims._forest_tops(0, 6, 5, 1), predict=False)
+        tops, limit = claims._forest_tops(0, 6, 5, 1)
+        branches = claims._branches(tops, limit, predict=False)
         tasks = branches.select(F.spark_partition_id(), "treeID").distinct().collect()
-    assert len(tasks) >= 12
+    lots = tree_growth._assign_lots([nodes for _, nodes in tops], limit)
+    assert set(tasks) == {(lot, tree) for tree in range(6) for lot in lots[tree] if lot >= 0}
+    assert {tree for _, tree in tasks} == set(range(6))
     assert sorted(task for task, _ in tasks) == list(range(len(tasks)))
 
 
