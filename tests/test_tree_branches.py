@@ -80,3 +80,9 @@ def test_held_out_rows_get_their_leaves_of_the_whole_tree_from_fewer_nodes(sampl
     for name in ("node_no", "n", "total"):
         assert np.array_equal(needed[name][found], whole[name][expected])
     assert len(needed) < 0.6 * len(whole)
+
+
+def test_codes_unpack_to_their_bins_up_to_a_whole_byte():
+    bins = Bins([1, *[2] * 9, 3, 5, 17, 256, None], 256)
+    binned = np.random.default_rng(4).integers(0, bins.widths, (9_000, len(bins.widths)))
+    assert np.array_equal(bins.unpack(bins.encode(binned, [[np.arange(255) + 0.5]])), binned)
