@@ -28,6 +28,7 @@ from claimcast.functions.splits import SEED
 from claimcast.functions.sqltext import array_of, literal, sum_of, text_array
 from claimcast.operators.features import FeatureSet
 from claimcast.operators.frames import cached, in_parallel
+from claimcast.operators.packed_features import PACKED, FeatureReader, pack_features
 from claimcast.operators.stock_trees import stock_model
 from claimcast.operators.tree_bins import N_CODES
 from claimcast.operators.tree_growth import BinnedClaims
@@ -364,17 +365,18 @@ def _grow(rows: DataFrame, features: FeatureSet, settings: TreeSettings) -> Grow
 
 
 def fit_rows(rows: DataFrame, features: FeatureSet, settings: TreeSettings) -> Fit:
-    """Fit one model on a stored table of ``id``, ``features`` and ``label``."""
+    """Fit one model on a stored table of ``id``, assembled or packed features, and ``label``."""
     n_rows = rows.count()
     if not suits_mllib(settings, n_rows):
         return _grow(rows, features, settings)
     at_once = min(len(settings.groups), fits_at_once(rows.sparkSession, settings, n_rows))
     least_tasks = math.ceil(_TASKS_OF_A_LONE_FIT / len(settings.groups))
-    with cached_vectors(rows, n_rows, least_tasks) as vectors:
+    assembled = FeatureReader(rows, features).assembled(rows)
+    with cached_vectors(assembled, n_rows, least_tasks) as vectors:
         return fit_vectors(vectors, n_rows, features, settings, at_once)
 
 
 def fit_trees(claims: DataFrame, features: FeatureSet, settings: TreeSettings) -> Fit:
     """Fit one model on complete labelled claims."""
-    rows = stage(features.assemble(claims).select("id", "features", "label"))
+    rows = stage(pack_features(claims, features).select("id", PACKED, "label"))
     return fit_rows(rows, features, settings)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from claimcast.functions.arrays import scramble, to_lists, to_matrix
 from claimcast.functions.sqltext import array_of, literal, sum_of
 from claimcast.operators.features import FeatureSet
+from claimcast.operators.packed_features import FeatureReader
 from claimcast.operators.tree_bins import Bins, thresholds_of
 from claimcast.sources.workspace import stage
 
@@ -303,7 +304,7 @@ def _predictions_sql(variants: list[list[float]]) -> str:
 
 
 class BinnedClaims:
-    """Assembled claims as blocks of byte codes, which are cached inside a ``with`` statement.
+    """Assembled or packed claims as blocks of byte codes, cached inside a ``with`` statement.
 
     There is one fit on all rows or, given ``folds``, one fit without each of them.
     """
@@ -313,6 +314,7 @@ class BinnedClaims:
     ):
         self._spark, self._folds = rows.sparkSession, list(folds) or [None]
         self._bins = Bins([slot.n_levels for slot in features.slots], max_bins)
+        self._reader = FeatureReader(rows, features)
         rows = rows if folds else rows.withColumn("fold", F.lit(0))
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum(F.col("label") ** 2)).collect()
         self._n_rows = sum(n_rows for _, n_rows, _ in totals)
@@ -344,7 +346,7 @@ class BinnedClaims:
         if not len(self._bins.measures):
             return [[] for _ in self._folds]
         wanted = max(THRESHOLD_ROWS, max_bins**2)
-        measures = F.expr(array_of((f"features[{slot}]" for slot in self._bins.measures), "DOUBLE"))
+        measures = F.expr(array_of(map(self._reader.sql, self._bins.measures), "DOUBLE"))
         draw = F.shiftrightunsigned(F.xxhash64("id", "label", measures), 11) / float(2**53)
         rows = rows.select("fold", draw.alias("draw"), measures.alias("measures"))
         shares, parts = {fold: 1.2 * wanted / n_rows for fold, n_rows in sizes.items()}, {}
@@ -364,16 +366,16 @@ class BinnedClaims:
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         """The rows with ``codes`` for features, and a ``row_key`` that tells even copies apart."""
-        bins, thresholds = self._bins, self._thresholds
+        bins, thresholds, reader = self._bins, self._thresholds, self._reader
 
         @F.arrow_udf("binary")
         def encode(features: pa.Array) -> pa.Array:
-            codes = bins.encode(to_matrix(features), thresholds)
+            codes = bins.encode(reader.matrix(features), thresholds)
             buffers = [None, pa.py_buffer(codes.T.tobytes())]
             packed = pa.Array.from_buffers(pa.binary(len(codes)), len(features), buffers)
             return packed.cast(pa.binary())
 
-        coded = rows.withColumn("codes", encode("features")).drop("features")
+        coded = rows.withColumn("codes", encode(reader.column)).drop(reader.column)
         last_copy = f"least(first_copy + {_COPIES_PER_LOT - 1}, count)"
         return (
             coded.groupBy(*coded.columns)
