@@ -193,3 +193,13 @@ def test_a_fold_is_walked_again_only_if_a_large_node_stays_a_leaf(labelled, dept
     assert ("MapInArrow" in plan) == scans_again
     assert len(found) == rows.where("fold = 0").count()
     assert all(row.predictions[0] > 0 for row in found)
+
+
+@pytest.mark.parametrize("kept", ["true", "id % 4 != 0"], ids=["validated", "unvalidated"])
+def test_error_curve_needs_no_vectors(labelled, treat_as_large, monkeypatch, settings, kept):
+    claims, boosting = labelled.where(kept), Boosting(3, 2)
+    expected = tree_models.error_by_tree_count(claims, boosting).collect()
+    treat_as_large()
+    monkeypatch.delattr(tree_fitting, "array_to_vector")
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
+    assert_same_rows(tree_models.error_by_tree_count(claims, boosting).collect(), expected)
