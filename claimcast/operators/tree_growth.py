@@ -188,6 +188,12 @@ def _add_round(trees: list[_Tree], grown: Broadcast, weight: float, block: Block
     return block | {"fitted": block.get("fitted", 0.0) + np.array(values), "squares": squares}
 
 
+def _between_rounds(roots: list, block: Block) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+    """Per fit, the squares in the leaves of the last tree and the histogram of the next root."""
+    yield from ((("squares", fit), sums) for fit, sums in enumerate(block["squares"]))
+    yield from ((("root", fit), sums) for fit, sums in _histograms(roots, block))
+
+
 def _steps(costs: np.ndarray) -> list[slice]:
     """Runs of nodes whose cells fit in the processor's cache together."""
     firsts = np.flatnonzero(np.diff(costs.cumsum() // _CELLS_PER_STEP, prepend=-1)).tolist()
@@ -389,22 +395,26 @@ class BinnedClaims:
         held_out, thresholds = self._folds[fit], self._thresholds[fit]
         return _Tree(self._bins, self._grid, fit, held_out, thresholds, *settings)
 
-    def _split_large_nodes(self, blocks, trees: list[_Tree], above: int) -> list[np.ndarray]:
+    def _split_large_nodes(
+        self, blocks, trees: list[_Tree], above: int, roots: Sequence[np.ndarray] = ()
+    ) -> list[np.ndarray]:
         """Grow the trees together until no leaf with more than ``above`` rows can be split.
 
-        Only the smaller of two siblings is counted; the other has the rest of their parent.
+        Only the smaller of two siblings is counted; the other has the rest of their parent. Given
+        the histograms of the ``roots``, the first pass is not needed.
         """
         bins, width = self._bins, int(self._bins.widths.sum())
-        grown = [bins.leaves([1]) for _ in trees]
+        grown, counted = [bins.leaves([1]) for _ in trees], dict(enumerate(roots))
         wanted, parents = dict.fromkeys(range(len(trees)), np.array([0])), {}
         while wanted:
             growing = [(index, trees[index], grown[index], at) for index, at in wanted.items()]
-            parts = blocks.flatMap(partial(_histograms, growing))
-            n_bytes = 16 * width * sum(map(len, wanted.values())) * blocks.getNumPartitions()
-            if n_bytes <= _MAX_UNSHUFFLED_BYTES:
-                counted = parts.reduceByKeyLocally(add)
-            else:
-                counted = parts.reduceByKey(add, len(wanted)).collectAsMap()
+            if not counted:
+                parts = blocks.flatMap(partial(_histograms, growing))
+                n_bytes = 16 * width * sum(map(len, wanted.values())) * blocks.getNumPartitions()
+                if n_bytes <= _MAX_UNSHUFFLED_BYTES:
+                    counted = parts.reduceByKeyLocally(add)
+                else:
+                    counted = parts.reduceByKey(add, len(wanted)).collectAsMap()
             wanted = {}
             for index, tree, nodes, at in growing:
                 sums = counted.pop(index)
@@ -429,18 +439,25 @@ class BinnedClaims:
         return grown
 
     def _boost(self, weights: Sequence[float], max_depth: int) -> list[tuple[_Tree, np.ndarray]]:
-        """The trees of all fits. Each round caches the blocks anew, with their predictions."""
-        blocks, finished, held = self._blocks, [], []
+        """The trees of all fits. Each round caches the blocks anew, with their predictions.
+
+        The pass that does so also counts the roots of the next round.
+        """
+        blocks, finished, held, roots = self._blocks, [], [], []
+        fits, unsplit = range(len(self._folds)), (self._bins.leaves([1]), np.array([0]))
         try:
             for number, weight in enumerate(weights):
-                trees = [self._tree(fit, number, max_depth) for fit in range(len(self._folds))]
-                grown = list(zip(trees, self._split_large_nodes(blocks, trees, above=1)))
+                trees = [self._tree(fit, number, max_depth) for fit in fits]
+                grown = list(zip(trees, self._split_large_nodes(blocks, trees, 1, roots)))
                 shared = self._spark.sparkContext.broadcast([nodes for _, nodes in grown])
                 blocks = blocks.map(partial(_add_round, trees, shared, weight))
                 held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-                squares = blocks.flatMap(lambda block: enumerate(block["squares"]))
-                for fit, of_leaves in squares.reduceByKeyLocally(add).items():
-                    _set_squares(grown[fit][1], of_leaves)
+                going_on = fits if number + 1 < len(weights) else ()
+                coming = [(at, self._tree(at, number + 1, max_depth), *unsplit) for at in going_on]
+                sums = blocks.flatMap(partial(_between_rounds, coming)).reduceByKeyLocally(add)
+                roots = [sums["root", fit] for fit in going_on]
+                for fit in fits:
+                    _set_squares(grown[fit][1], sums["squares", fit])
                 if len(held) > 1:
                     held.pop(0).unpersist()
                 finished += grown

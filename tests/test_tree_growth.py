@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
@@ -203,3 +204,17 @@ def test_error_curve_needs_no_vectors(labelled, treat_as_large, monkeypatch, set
     monkeypatch.delattr(tree_fitting, "array_to_vector")
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
     assert_same_rows(tree_models.error_by_tree_count(claims, boosting).collect(), expected)
+
+
+def test_a_boosting_round_takes_one_pass_per_depth(labelled, treat_as_large, monkeypatch):
+    treat_as_large()
+    prepared, passes, add_up = prepare_claims(labelled), [], RDD.reduceByKeyLocally
+
+    def count_and_add_up(parts, add):
+        passes.append(parts)
+        return add_up(parts, add)
+
+    monkeypatch.setattr(RDD, "reduceByKeyLocally", count_and_add_up)
+    nodes = fit_trees(prepared.labelled, prepared.features, Boosting(4, 2)).nodes
+    assert nodes.count() == 4 * 7
+    assert len(passes) == 1 + 4 * 2
