@@ -184,16 +184,21 @@ def test_boosted_folds_are_predicted_without_a_shuffle(labelled):
 
 
 @pytest.mark.parametrize("depth, scans_again", [(0, True), (20, False)])
-def test_a_fold_is_walked_again_only_if_a_large_node_stays_a_leaf(labelled, depth, scans_again):
+def test_a_fold_is_walked_again_only_if_a_large_node_stays_a_leaf(
+    labelled, treat_as_large, depth, scans_again
+):
+    treat_as_large()
     prepared = prepare_claims(labelled)
-    folded = prepared.labelled.withColumn("fold", F.expr("int(id % 10)"))
+    folded = prepared.labelled.withColumn("fold", F.expr("int(id % 10 = 0)"))
     rows = tuning.keyed_rows(folded, prepared.features)
-    with tree_growth.BinnedClaims(rows, prepared.features, 30, [0]) as claims:
-        held_out = claims.forest_predictions(0, [[0.5, 0.5]], depth, 1)
+    with tree_growth.BinnedClaims(rows, prepared.features, 30, [1]) as claims:
+        held_out = claims.forest_predictions(1, [[0.5, 0.5]], depth, 1)
         plan, found = held_out._jdf.queryExecution().executedPlan().toString(), held_out.collect()
     assert ("MapInArrow" in plan) == scans_again
-    assert len(found) == rows.where("fold = 0").count()
-    assert all(row.predictions[0] > 0 for row in found)
+    assert len(found) == rows.where("fold = 1").count()
+    fit = tree_fitting.fit_rows(rows.where("fold = 0"), prepared.features, Forest(2, depth, seed=1))
+    expected = fit.to_model().score(folded.where("fold = 1")).select("id", "prediction").collect()
+    assert_same_rows([(row.id, row.predictions[0]) for row in found], expected)
 
 
 @pytest.mark.parametrize("kept", ["true", "id % 4 != 0"], ids=["validated", "unvalidated"])
